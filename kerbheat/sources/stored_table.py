@@ -1,0 +1,95 @@
+"""A Parquet table that takes each batch of changes whole and once.
+
+Overwriting Parquet in place can be interrupted halfway. Here a batch writes the partitions it touches to a
+new folder and then creates one small commit file, which names the current folders and the batches applied. A
+stop before that leaves the table as it was. Nothing is ever deleted, and a table has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbheat.sources import storage
+
+
+class Batch(NamedTuple):
+    """Identifies a batch of changes. A ``source`` gives its batches ascending numbers."""
+
+    source: str
+    number: int
+
+
+class StoredTable:
+    """The table in ``folder``. ``partition`` maps a row to one of a moderate number of integers."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column) -> None:
+        self._spark, self._folder, self._partition = spark, folder, partition.cast("long")
+        self._schema = StructType.fromDDL(schema)
+        commits = [name for name in storage.list_names(spark, f"{folder}/commits") if not storage.is_hidden(name)]
+        self._state = {"version": 0, "applied": {}, "partitions": {}}
+        if commits:
+            self._state = json.loads(storage.read_text(spark, f"{folder}/commits/{commits[-1]}"))
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
+    def has_applied(self, batch: Batch) -> bool:
+        return self._state["applied"].get(batch.source, -1) >= batch.number
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which ``rows`` belong. Runs a job."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
+    def current_folders(self, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that hold the table now. Any other under ``data`` is spent once no reader needs it."""
+        return [
+            f"{self._folder}/data/{write}/part={partition}"
+            for partition, writes in self._state["partitions"].items()
+            if partitions is None or int(partition) in partitions
+            for write in writes
+        ]
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or only the given ones. Later commits don't disturb the frame."""
+        folders = self.current_folders(partitions)
+        if not folders:
+            return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
+        return self._spark.read.schema(self._schema).parquet(*map(storage.literal_path, folders))
+
+    def replace(self, batch: Batch, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Empty ``partitions`` and add ``rows``, in one commit. A batch that was applied before is ignored."""
+        if self.has_applied(batch):
+            return
+        version = self.version + 1
+        write = f"{version:010d}-{uuid.uuid4().hex}"
+        target = f"{self._folder}/data/{write}"
+        rows.select(*self._schema.names, self._partition.alias("part")).write.partitionBy("part").parquet(target)
+        current = {key: writes for key, writes in self._state["partitions"].items() if int(key) not in partitions}
+        for name in storage.list_names(self._spark, target):
+            if key := storage.partition_value(name, "part"):
+                current[key] = [*current.get(key, []), write]
+        applied = {**self._state["applied"], batch.source: batch.number}
+        state = {"version": version, "applied": applied, "partitions": current}
+        storage.create_text(self._spark, f"{self._folder}/commits", f"{version:010d}.json", json.dumps(state))
+        self._state = state
+
+    def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Add ``rows`` without rewriting anything."""
+        self.replace(batch, rows, partitions=())
+
+    def upsert(self, batch: Batch, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Put ``rows`` in place of those with equal ``keys``, which must decide the partition.
+
+        Returns the partitions concerned.
+        """
+        touched = self.partitions_of(rows)
+        kept = self.read(touched).join(rows, list(keys), "left_anti")
+        self.replace(batch, kept.unionByName(rows), touched)
+        return touched
