@@ -21,11 +21,6 @@ def month_of(timestamp: Column) -> Column:
     return F.trunc(timestamp.cast("date"), "month")
 
 
-def month_number(timestamp: Column) -> Column:
-    """The calendar month as a number such as 201201."""
-    return F.year(timestamp) * 100 + F.month(timestamp)
-
-
 def hour_of_week(timestamp: Column) -> Column:
     """0 for the first hour of Monday, up to 167 for the last hour of Sunday."""
     return F.weekday(timestamp) * 24 + F.hour(timestamp)

@@ -13,6 +13,7 @@ from kerbheat.functions.times import month_of
 from kerbheat.operators.getis_ord import hot_cells
 from kerbheat.operators.line_quality import classify_trips
 from kerbheat.operators.parsing import parse_events
+from kerbheat.plans.literals import literal_table
 from kerbheat.plans.parallel import run_each
 from kerbheat.sources import storage
 from kerbheat.sources.trip_files import list_archive, read_trips
@@ -85,5 +86,5 @@ def _folder_for(table: str, file_name: str) -> str:
 def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
     path = storage.literal_path(table)
     if not storage.matches_any(spark, path):
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)

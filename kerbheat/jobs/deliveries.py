@@ -1,36 +1,34 @@
 """Stored tables that follow deliveries of new, repeated and corrected trips.
 
-Every delivery is one commit, and a table remembers which it has taken. After a stop, or with deliveries that
+Every delivery is one commit, and a store remembers which it has taken. After a stop, or with deliveries that
 were seen before, the jobs can simply be run again.
 """
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbheat.functions.times import month_number
 from kerbheat.grid import CITY
 from kerbheat.operators.cells import count_by_cell, within_period
 from kerbheat.operators.parsing import parse_events
 from kerbheat.operators.trip_versions import current_versions
 from kerbheat.plans.lineage import materialise, scratch_folder
-from kerbheat.sources.stored_table import Batch, StoredTable
-
-_TRIPS_SCHEMA = """
-    trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double,
-    first_received_at timestamp_ntz, received_at timestamp_ntz
-"""
-_COUNTS_SCHEMA = "x bigint, y bigint, pickup_date date, point_count bigint"
+from kerbheat.sources.store import Batch, Change, Store, Table, by_month
 
 # Runs of 2**28 ids share one of 256 partitions, so a delivery of recent trips rewrites only a few of them.
-_ID_RUN_BITS = 28
-_TRIP_PARTITIONS = 256
+CURRENT_TRIPS = Table(
+    "trips",
+    """trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double,
+    first_received_at timestamp_ntz, received_at timestamp_ntz""",
+    "pmod(shiftright(trip_id, 28), 256)",
+)
+CELL_COUNTS = Table("counts", "x bigint, y bigint, pickup_date date, point_count bigint", by_month("pickup_date"))
 
 
 class Delivery(NamedTuple):
-    """Versions of trips in the stored table's columns, and the ``partitions`` of that table they belong to."""
+    """Versions of trips in the columns of ``CURRENT_TRIPS``, and the ``partitions`` that they belong to."""
 
     batch: Batch
     versions: DataFrame
@@ -39,7 +37,7 @@ class Delivery(NamedTuple):
 
 def delivery_of(name: str, trips: DataFrame) -> Delivery:
     """A delivery of raw trip rows. Its ``name`` must not be used for other rows."""
-    return Delivery(Batch(name, 0), _versions(trips), trips.agg(F.collect_set(_trip_partition())).first()[0])
+    return Delivery(Batch(name, 0), _versions(trips), CURRENT_TRIPS.partitions_of(trips))
 
 
 def monthly_deliveries(trips: DataFrame) -> list[Delivery]:
@@ -49,43 +47,35 @@ def monthly_deliveries(trips: DataFrame) -> list[Delivery]:
     """
     spark = trips.sparkSession
     folder = scratch_folder(spark, "deliveries")
-    versions = _versions(trips).withColumn("month", month_number(F.col("received_at")))
+    versions = _versions(trips).withColumn("month", F.expr(by_month("received_at")))
     versions.write.partitionBy("month").parquet(folder)
-    by_month = spark.read.schema(versions.schema).parquet(folder)
-    months = by_month.groupBy("month").agg(F.count("*"), F.collect_set(_trip_partition())).collect()
+    split = spark.read.schema(versions.schema).parquet(folder)
+    months = split.groupBy("month").agg(F.count("*"), F.collect_set(F.expr(CURRENT_TRIPS.partition))).collect()
     return [
-        Delivery(Batch(str(month), size), by_month.where(F.col("month") == month).drop("month"), partitions)
+        Delivery(Batch(str(month), size), split.where(F.col("month") == month).drop("month"), partitions)
         for month, size, partitions in sorted(months)
     ]
 
 
 def merge_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
     """Merge deliveries, in any order, into the table of current trips in ``folder``, and return that table."""
-    trips = _trip_table(spark, folder)
+    store = Store(spark, folder)
     for delivery in deliveries:
-        _merge(trips, delivery)
-    return trips.read()
+        if not store.has_applied(delivery.batch):
+            store.commit(delivery.batch, _merged_trips(store, delivery))
+    return store.read(CURRENT_TRIPS)
 
 
 def refresh_cell_counts(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
-    """Keep the current trips' count for each square and date in ``folder``, and return those counts.
+    """Keep the current trips, and their count for each square and date, in ``folder``; return the counts.
 
     Only the difference that a delivery makes is counted, and only the months that it changes are rewritten.
-    The counts are committed before the trips they were compared with, so a stop between the two is harmless.
     """
-    trips = _trip_table(spark, f"{folder}/trips")
-    counts = StoredTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, month_number(F.col("pickup_date")))
+    store = Store(spark, folder)
     for delivery in deliveries:
-        if not counts.has_applied(delivery.batch):
-            if counts.version != trips.version:
-                raise RuntimeError("a delivery was interrupted; it has to be applied again before any other")
-            changes = materialise(_count_changes(trips.read(delivery.partitions), delivery.versions))
-            months = counts.partitions_of(changes)
-            cells = counts.read(months).unionByName(changes).groupBy("x", "y", "pickup_date")
-            updated = cells.agg(F.sum("point_count").alias("point_count")).where(F.col("point_count") > 0)
-            counts.replace(delivery.batch, updated, months)
-        _merge(trips, delivery)
-    return counts.read()
+        if not store.has_applied(delivery.batch):
+            store.commit(delivery.batch, _merged_trips(store, delivery), _updated_counts(store, delivery))
+    return store.read(CELL_COUNTS)
 
 
 def _versions(trips: DataFrame) -> DataFrame:
@@ -95,21 +85,20 @@ def _versions(trips: DataFrame) -> DataFrame:
     )
 
 
-def _trip_partition() -> Column:
-    return F.pmod(F.shiftright("trip_id", _ID_RUN_BITS), _TRIP_PARTITIONS)
-
-
-def _trip_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, _TRIPS_SCHEMA, _trip_partition())
+def _merged_trips(store: Store, delivery: Delivery) -> Change:
+    stored = store.read(CURRENT_TRIPS, delivery.partitions)
+    return Change(CURRENT_TRIPS, current_versions(stored.unionByName(delivery.versions)), delivery.partitions)
 
 
-def _merge(trips: StoredTable, delivery: Delivery) -> None:
-    if not trips.has_applied(delivery.batch):
-        merged = current_versions(trips.read(delivery.partitions).unionByName(delivery.versions))
-        trips.replace(delivery.batch, merged, delivery.partitions)
+def _updated_counts(store: Store, delivery: Delivery) -> Change:
+    differences = materialise(_differences(store.read(CURRENT_TRIPS, delivery.partitions), delivery.versions))
+    months = CELL_COUNTS.partitions_of(differences)
+    cells = store.read(CELL_COUNTS, months).unionByName(differences).groupBy("x", "y", "pickup_date")
+    counts = cells.agg(F.sum("point_count").alias("point_count"))
+    return Change(CELL_COUNTS, counts.where(F.col("point_count") > 0), months)
 
 
-def _count_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
+def _differences(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """By how much each count changes: a newer version adds itself and takes away the one it supersedes."""
     pairs = current_versions(versions).alias("new").join(stored.alias("old"), "trip_id", "left")
     is_newer = F.col("old.received_at").isNull() | (F.col("new.received_at") > F.col("old.received_at"))

@@ -16,6 +16,7 @@ from kerbheat.grid import CITY, Grid
 from kerbheat.learning.kmeans import fit_centres
 from kerbheat.learning.summaries import summarise_points
 from kerbheat.operators.cells import clip_to_grid
+from kerbheat.plans.literals import literal_table
 
 _SCHEMA = """
     component_id bigint, weight double, mean_lon double, mean_lat double,
@@ -49,7 +50,7 @@ def hot_spot_ellipses(
     summary = summarise_points(clip_to_grid(points, grid), min_variance**0.5, at_least=k)
     centres = np.array(fit_centres(summary, ("lon", "lat"), k, seed, _SEEDING_STEPS))
     if len(centres) < k:
-        return spark.createDataFrame([], _SCHEMA)
+        return literal_table(spark, [], _SCHEMA)
     mixture = _Mixture(np.full(k, 1 / k), centres, np.tile(min_variance * np.eye(2), (k, 1, 1)))
     reached = -np.inf
     for _ in range(max_steps):
@@ -59,7 +60,7 @@ def hot_spot_ellipses(
         reached = log_density
     spreads = mixture.covariances[:, [0, 1, 0], [0, 1, 1]]
     components = sorted(np.column_stack([mixture.weights, mixture.means, spreads]).tolist(), reverse=True)
-    return spark.createDataFrame([(number, *values) for number, values in enumerate(components)], _SCHEMA)
+    return literal_table(spark, [(number, *values) for number, values in enumerate(components)], _SCHEMA)
 
 
 def _improve(summary: DataFrame, mixture: _Mixture, min_variance: float) -> tuple[_Mixture, float]:

@@ -30,22 +30,26 @@ def forecast_zone_demand(
     """``actual_count`` and ``predicted_count`` for each zone and held-out date.
 
     One linear model for all zones learns how far to move from a zone's long-run mean towards its recent days
-    and its usual count on that weekday. Rows weigh inversely to their variance, so busy zones don't decide
-    alone.
+    and its usual count on that weekday. It sees counts capped at about twice the level before them, so that a
+    one-off crowd doesn't echo through later forecasts. Rows weigh inversely to their variance.
     """
-    days = _split(daily_counts(events, zones), held_out_days, min_days)
     history = _History(["rectangle"])
-    count = F.col("point_count")
+    count, level, capped, usual = map(F.col, ("point_count", "level", "capped", "usual"))
     views = {
-        "weekday": history.weekday_mean(count),
-        "yesterday": history.recent_mean(count, 1),
-        "last_week": history.recent_mean(count, _WEEK),
-        "last_month": history.recent_mean(count, 4 * _WEEK),
+        "weekday": history.weekday_mean(capped),
+        "yesterday": history.recent_mean(capped, 1),
+        "last_week": history.recent_mean(capped, _WEEK),
+        "last_month": history.recent_mean(capped, 4 * _WEEK),
     }
-    table = materialise(days.withColumns({"usual": history.mean(count), **views}).where("warmed_up"))
-    usual = F.col("usual")
-    table = table.withColumns(
-        {"features": _vector([F.col(view) - usual for view in views]), "label": count - usual, "weight": 1 / (usual + 1)}
+    days = (
+        _split(daily_counts(events, zones), held_out_days, min_days)
+        .withColumn("level", F.greatest(history.mean(count), history.recent_mean(count, _WEEK)))
+        .withColumn("capped", F.least(count, 2 * level + 3 * F.sqrt(level + 1)))
+        .withColumns({"usual": history.mean(capped), **views})
+    )
+    features = array_to_vector(F.array([F.col(view) - usual for view in views]))
+    table = materialise(days.where("warmed_up")).withColumns(
+        {"features": features, "label": capped - usual, "weight": 1 / (usual + 1)}
     )
     training, held_out = table.where(~F.col("held_out")), table.where("held_out")
     if _has_variety(training):
@@ -132,9 +136,5 @@ def _has_variety(training: DataFrame) -> bool:
     return bool(training.agg(F.min("label") < F.max("label")).first()[0])
 
 
-def _vector(values: list[Column]) -> Column:
-    return array_to_vector(F.array(values))
-
-
 def _log_odds(share: Column, margin: float = 1e-3) -> Column:
     return F.log((share + margin) / (1 - share + margin))

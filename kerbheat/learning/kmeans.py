@@ -18,8 +18,10 @@ def fit_centres(
     MLlib may return fewer centres, or ones that no row is nearest to. Those are replaced, one at a time, by
     the row that is served worst. ``rows`` is read several times, so pass a checkpoint.
     """
-    if rows.isEmpty():
-        return []
+    lowest, highest = rows.agg(F.min(F.array(*features)), F.max(F.array(*features))).first()
+    if lowest == highest:
+        # MLlib fails unless at least two rows differ.
+        return [tuple(lowest)] if lowest else []
     vectors = rows.select(array_to_vector(F.array(*features)).alias("features"), "weight")
     model = KMeans(k=k, seed=seed, maxIter=max_steps, tol=tolerance, weightCol="weight").fit(vectors)
     centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})

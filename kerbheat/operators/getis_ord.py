@@ -14,7 +14,7 @@ from kerbheat.functions.logic import all_of
 from kerbheat.functions.statistics import HOT_SCORE, gi_star, legacy_score
 from kerbheat.grid import MONTH_CUBE, Grid
 from kerbheat.operators.cells import count_by_cell, grid_moments
-from kerbheat.operators.neighbourhoods import is_compact, join_neighbours, neighbourhood_sums
+from kerbheat.operators.neighbourhoods import join_neighbours, neighbourhood_sums
 from kerbheat.plans.joins import with_summary
 from kerbheat.plans.lineage import materialise
 from kerbheat.plans.ranking import top_ranked, with_position
@@ -43,8 +43,7 @@ def block_statistics(
     cells: DataFrame, grid: Grid, by: Sequence[str] = (), include_empty: bool = False
 ) -> DataFrame:
     """Each cell's count and block total beside the moments of its grid: the inputs of any local statistic."""
-    if not is_compact(grid):
-        cells = materialise(cells)
+    cells = materialise(cells)
     sums = neighbourhood_sums(cells, grid, by=by, include_empty=include_empty)
     return with_summary(sums, grid_moments(cells, grid, by), by)
 

@@ -12,14 +12,10 @@ from kerbheat.functions.logic import all_of
 from kerbheat.grid import Axis, Grid
 from kerbheat.plans.lineage import materialise
 
+# On a grid up to this size, the copies of neighbouring cells mostly merge before they are shuffled.
 _COMPACT_CELLS = 200_000
 
 
-def is_compact(grid: Grid) -> bool:
-    """Whether the grid is so small that copies of neighbouring cells mostly merge before any shuffle."""
-    return grid.size <= _COMPACT_CELLS
-
-
 def copy_to_neighbours(cells: DataFrame, axes: Sequence[Axis], radius: int) -> DataFrame:
     """Copy each row to every cell of its block. Columns ``dx``, ``dy``, ... say how far a copy moved."""
     _check_radius(axes, radius)
@@ -74,7 +70,7 @@ def neighbourhood_sums(
     ``include_empty`` adds the empty cells whose block holds a point. On a compact grid each count is copied
     across its block. On a larger one that would multiply the shuffle, so ``cells`` is joined with itself.
     """
-    if not (include_empty or is_compact(grid)):
+    if grid.size > _COMPACT_CELLS and not include_empty:
         pairs = join_neighbours(cells, cells, grid, radius, by)
         total = F.sum("neighbour.point_count").alias("neighbour_sum")
         return pairs.groupBy(*by, *grid.keys, "point_count").agg(total)

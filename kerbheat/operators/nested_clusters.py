@@ -15,6 +15,7 @@ from kerbheat.operators.clusters import regions_by_level
 from kerbheat.operators.surfaces import kernel_density
 from kerbheat.plans.joins import with_summary
 from kerbheat.plans.lineage import materialise
+from kerbheat.plans.literals import literal_table
 
 
 def nested_density_clusters(
@@ -41,7 +42,8 @@ def nested_density_clusters(
         .select("region", "parent", "level", (mass / F.col("total")).alias("share"))
     )
     chosen = most_stable(regions.collect())
-    clusters = points.sparkSession.createDataFrame(
+    clusters = literal_table(
+        points.sparkSession,
         [(number, *cluster) for number, cluster in enumerate(chosen)],
         "cluster_id bigint, region bigint, stability double",
     )

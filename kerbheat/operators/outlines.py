@@ -1,7 +1,6 @@
 """Smooth outlines of hot regions, as polygons with holes for maps."""
 
 from collections.abc import Sequence
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -36,9 +35,8 @@ def region_outlines(
         F.sum("point_count").alias("point_count"),
         F.max("gi_score").alias("best_score"),
     )
-    trace = partial(_trace, step=grid.step, smoothing=smoothing)
     polygons = _border_sides(members).groupBy("region").applyInPandas(
-        trace, "region bigint, rings array<array<array<double>>>"
+        lambda sides: _trace(sides, grid.step, smoothing), "region bigint, rings array<array<array<double>>>"
     )
     return regions.join(polygons, "region").select(
         F.get(F.lit(confidences), F.col("level").cast("int")).cast("long").alias("confidence"),
@@ -61,7 +59,7 @@ def _border_sides(members: DataFrame) -> DataFrame:
     return facing_out.select("region", "x", "y", F.col("pos").alias("side"))
 
 
-def _trace(sides: pd.DataFrame, *, step: float, smoothing: int) -> pd.DataFrame:
+def _trace(sides: pd.DataFrame, step: float, smoothing: int) -> pd.DataFrame:
     """Walk a region's border sides, with the region on the left, into rings through their midpoints."""
     border = set(zip(sides.x, sides.y, sides.side))
     unvisited, rings = set(border), []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbheat.operators.zones import index_zones
 from kerbheat.plans.lineage import materialise
+from kerbheat.plans.literals import literal_table
 
 _SCHEMA = "pick_no bigint, rectangle string, new_points bigint, covered_points bigint"
 
@@ -33,7 +34,7 @@ def greedy_zone_cover(points: DataFrame, zones: DataFrame, k: int = 20, shortlis
         for name, gain in _certain_picks(uncovered, leaders[:shortlist], leaders[shortlist:]):
             covered += gain
             picks.append((len(picks) + 1, name, gain, covered))
-    return points.sparkSession.createDataFrame(picks[:k], _SCHEMA)
+    return literal_table(points.sparkSession, picks[:k], _SCHEMA)
 
 
 def _best_zones(uncovered: DataFrame, count: int) -> list[Row]:

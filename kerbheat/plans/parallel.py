@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 CHUNK_SETTING = "spark.kerbheat.chunkRows"
 
@@ -47,7 +48,7 @@ def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def run_each(spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
+def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks overlap the next one's first.
 
     The first failure is raised once the running actions have ended.
@@ -55,7 +56,6 @@ def run_each(spark: SparkSession, action: Callable[[Item], object], items: Itera
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
-            for run in runs:
-                run.result()
+            return [run.result() for run in runs]
         finally:
             pool.shutdown(cancel_futures=True)

@@ -64,7 +64,7 @@ COUNT_BY_ZONE_SQL = f"SELECT rectangle, count(*) AS point_count FROM ({JOIN_POIN
 
 
 def sort_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`count_by_zone` in report order."""
+    """The count for each rectangle, ascending by the rectangle's text."""
     return zones.sort_zones(count_by_zone(spark, data_dir))
 
 

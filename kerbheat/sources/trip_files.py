@@ -57,7 +57,7 @@ def stream_trips(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 def list_archive(spark: SparkSession, folder: str) -> dict[str, str]:
     """Each trip file's name and a path that reads it. Raises ``FileNotFoundError`` without the folder."""
     if not storage.matches_any(spark, storage.literal_path(folder)):
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"there is no archive {folder!r}")
     files = {}
     for entry in storage.list_names(spark, folder):
         if not storage.is_hidden(entry):

@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbheat.functions.times import epoch_seconds, month_number
+from kerbheat.functions.times import epoch_seconds, month_of
 from kerbheat.grid import CITY
 from kerbheat.operators.cells import clip_to_grid, within_period
 from kerbheat.operators.parsing import parse_events
 from kerbheat.plans.lineage import materialise
-from kerbheat.sources.stored_table import Batch, StoredTable
+from kerbheat.sources.store import Change, Store, Table, by_month
 from kerbheat.streaming.live_job import LiveJob
 
-_SCHEMA = "x bigint, y bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, point_count bigint"
-
 
 class LiveSquareBursts(LiveJob):
     """The bursts of at least ``min_count`` pickups; a pause of more than ``pause_minutes`` ends one.
@@ -22,6 +20,12 @@ class LiveSquareBursts(LiveJob):
     pickup can so join two bursts at any time. Bursts that cross a month's end are joined on reading.
     """
 
+    table = Table(
+        "stretches",
+        "x bigint, y bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, point_count bigint",
+        by_month("first_pickup"),
+    )
+
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30, min_count: int = 3) -> None:
         super().__init__(spark, folder)
         self.pause_minutes, self.min_count = pause_minutes, min_count
@@ -32,18 +36,16 @@ class LiveSquareBursts(LiveJob):
             "x", "y", time.alias("first_pickup"), time.alias("last_pickup"), F.lit(1).alias("point_count")
         )
 
-    def publish(self, rows: DataFrame, batch: Batch) -> None:
-        slot = F.floor(epoch_seconds(F.col("first_pickup")) / (60 * self.pause_minutes))
-        arrived = materialise(_combine(rows, _month(), slot))
-        table = self._stretches()
-        months = table.partitions_of(arrived)
-        table.replace(batch, self._merge_close(table.read(months).unionByName(arrived), _month()), months)
+    def changes(self, rows: DataFrame, store: Store) -> list[Change]:
+        start = F.col("first_pickup")
+        slot = F.floor(epoch_seconds(start) / (60 * self.pause_minutes))
+        arrived = materialise(_combine(rows, month_of(start), slot))
+        months = self.table.partitions_of(arrived)
+        stretches = store.read(self.table, months).unionByName(arrived)
+        return [Change(self.table, self._merge_close(stretches, month_of(start)), months)]
 
     def result(self) -> DataFrame:
-        return self._merge_close(self._stretches().read()).where(F.col("point_count") >= self.min_count)
-
-    def _stretches(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/stretches", _SCHEMA, _month())
+        return self._merge_close(super().result()).where(F.col("point_count") >= self.min_count)
 
     def _merge_close(self, stretches: DataFrame, within: Column | None = None) -> DataFrame:
         """Merge a square's stretches that overlap or lie at most a pause apart, and agree in ``within``."""
@@ -58,10 +60,6 @@ class LiveSquareBursts(LiveJob):
         return _combine(numbered, F.col("scope"), F.col("burst"))
 
 
-def _month() -> Column:
-    return month_number(F.col("first_pickup"))
-
-
 def _combine(stretches: DataFrame, *keys: Column) -> DataFrame:
     """One stretch for each square and value of ``keys``."""
     return (

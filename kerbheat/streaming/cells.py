@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbheat.functions.times import month_number, month_of
+from kerbheat.functions.times import month_of
 from kerbheat.grid import CITY, MONTH_CUBE
 from kerbheat.operators.cells import clip_to_grid, count_by_cell, within_period
 from kerbheat.operators.getis_ord import getis_ord_scores, top_cells
 from kerbheat.operators.parsing import parse_events
 from kerbheat.plans.lineage import materialise
-from kerbheat.sources.stored_table import Batch, StoredTable
+from kerbheat.sources.store import Change, Store, Table, by_month
 from kerbheat.streaming.live_job import LiveJob
 
 _LATE_AFTER_HOURS = 24
@@ -22,27 +22,24 @@ class LiveHotCells(LiveJob):
     month that a batch touched is ranked afresh from the stored counts; the other months are left alone.
     """
 
+    table = Table(
+        "rankings",
+        "pickup_month date, rank bigint, x bigint, y bigint, z bigint, gi_score double",
+        by_month("pickup_month"),
+    )
     output_mode = "update"
+    _cells = Table(
+        "cells", "pickup_month date, x bigint, y bigint, z bigint, point_count bigint", by_month("pickup_month")
+    )
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         month = month_of(F.col("ts")).alias("pickup_month")
         return count_by_cell(within_period(parse_events(trips)), MONTH_CUBE, by=[month])
 
-    def publish(self, rows: DataFrame, batch: Batch) -> None:
-        cells = self._by_month("cells", "x bigint, y bigint, z bigint, point_count bigint")
-        months = cells.upsert(batch, materialise(rows), ["pickup_month", *MONTH_CUBE.keys])
-        scored = getis_ord_scores(cells.read(months), MONTH_CUBE, by=["pickup_month"])
-        self._rankings().replace(batch, top_cells(scored, MONTH_CUBE, by=["pickup_month"]), months)
-
-    def result(self) -> DataFrame:
-        return self._rankings().read()
-
-    def _rankings(self) -> StoredTable:
-        return self._by_month("rankings", "rank bigint, x bigint, y bigint, z bigint, gi_score double")
-
-    def _by_month(self, name: str, columns: str) -> StoredTable:
-        month = month_number(F.col("pickup_month"))
-        return StoredTable(self.spark, f"{self.folder}/{name}", f"pickup_month date, {columns}", month)
+    def changes(self, rows: DataFrame, store: Store) -> list[Change]:
+        cells = store.upserted(self._cells, materialise(rows), ["pickup_month", *MONTH_CUBE.keys])
+        scored = getis_ord_scores(cells.rows, MONTH_CUBE, by=["pickup_month"])
+        return [cells, Change(self.table, top_cells(scored, MONTH_CUBE, by=["pickup_month"]), cells.replaced)]
 
 
 class LiveCellCounts(LiveJob):
@@ -53,6 +50,13 @@ class LiveCellCounts(LiveJob):
     compared only with the months in which it was received.
     """
 
+    table = Table(
+        "counts",
+        "x bigint, y bigint, pickup_date date, point_count bigint, late_count bigint",
+        by_month("pickup_date"),
+    )
+    _seen = Table("seen", "trip_id bigint, received_at timestamp_ntz", by_month("received_at"))
+
     def prepare(self, trips: DataFrame) -> DataFrame:
         deadline = F.col("ts") + F.make_dt_interval(hours=F.lit(_LATE_AFTER_HOURS))
         return clip_to_grid(within_period(parse_events(trips)), CITY).select(
@@ -64,23 +68,12 @@ class LiveCellCounts(LiveJob):
             (F.col("received_at") > deadline).cast("int").alias("late_count"),
         )
 
-    def publish(self, rows: DataFrame, batch: Batch) -> None:
-        received = month_number(F.col("received_at"))
-        seen = StoredTable(self.spark, f"{self.folder}/seen", "trip_id bigint, received_at timestamp_ntz", received)
-        counts = self._counts()
+    def changes(self, rows: DataFrame, store: Store) -> list[Change]:
         records = materialise(rows.distinct())
-        fresh = records.join(seen.read(seen.partitions_of(records)), ["trip_id", "received_at"], "left_anti")
-        months = counts.partitions_of(records)
-        stored = counts.read(months)
+        seen = store.read(self._seen, self._seen.partitions_of(records))
+        fresh = records.join(seen, seen.columns, "left_anti")
+        months = self.table.partitions_of(records)
+        stored = store.read(self.table, months)
         cells = stored.unionByName(fresh.select(stored.columns)).groupBy(*CITY.keys, "pickup_date")
-        sums = (F.sum(name).alias(name) for name in ("point_count", "late_count"))
-        # The keys are committed last: until then a replay of this batch still finds the same fresh records.
-        counts.replace(batch, cells.agg(*sums), months)
-        seen.append(batch, fresh)
-
-    def result(self) -> DataFrame:
-        return self._counts().read()
-
-    def _counts(self) -> StoredTable:
-        schema = "x bigint, y bigint, pickup_date date, point_count bigint, late_count bigint"
-        return StoredTable(self.spark, f"{self.folder}/counts", schema, month_number(F.col("pickup_date")))
+        counts = cells.agg(*(F.sum(name).alias(name) for name in ("point_count", "late_count")))
+        return [Change(self._seen, fresh), Change(self.table, counts, months)]

@@ -5,29 +5,30 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbheat.sources.stored_table import Batch
+from kerbheat.sources.store import Batch, Change, Store, Table
 
 
 class LiveJob(ABC):
-    """Keeps a stored result current from a stream of trips.
+    """Keeps the stored ``table`` current from a stream of trips.
 
-    The stream's checkpoint and the tables both live under ``folder``. A batch that Spark replays after a stop
-    is recognised by the tables, so each row counts exactly once. There is no watermark: trips come in weeks
-    late and none may be dropped, so state is bounded by the grid or zones and the calendar instead.
+    The stream's checkpoint and the store both live in ``folder``. A batch that Spark replays after a stop is
+    recognised by the store, so each row counts exactly once. There is no watermark: trips come in weeks late
+    and none may be dropped, so state is bounded by the grid or zones and the calendar instead.
     """
 
+    table: Table
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as ``"1 minute"`` it keeps going; else it ends once caught up."""
+        """Start or resume. It ends once it has caught up, unless given an ``interval`` such as ``1 minute``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(trips)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.publish(rows, Batch("stream", number)))
+            .foreachBatch(self._publish)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -38,14 +39,18 @@ class LiveJob(ABC):
         self.start(trips).awaitTermination()
         return self.result()
 
+    def result(self) -> DataFrame:
+        """The table as of the last published batch. It can be read while the job runs."""
+        return Store(self.spark, self.folder).read(self.table)
+
     @abstractmethod
     def prepare(self, trips: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
     @abstractmethod
-    def publish(self, rows: DataFrame, batch: Batch) -> None:
-        """Apply one batch of prepared rows to the stored tables."""
+    def changes(self, rows: DataFrame, store: Store) -> list[Change]:
+        """What one batch of prepared rows does to the store. It has to read ``rows`` whole and only once."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The result as of the last published batch. It can be read while the job runs, also from elsewhere."""
+    def _publish(self, rows: DataFrame, number: int) -> None:
+        store = Store(self.spark, self.folder)
+        store.commit(Batch("stream", number), *self.changes(rows, store))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbheat.functions.times import month_number
 from kerbheat.operators.cells import within_period
 from kerbheat.operators.parsing import parse_events, parse_points
-from kerbheat.operators.zones import index_zones
+from kerbheat.operators.rectangle_index import RectangleIndex
+from kerbheat.operators.zones import distinct_zones
 from kerbheat.plans.lineage import materialise
-from kerbheat.sources.stored_table import Batch, StoredTable
+from kerbheat.sources.store import Change, Store, Table, by_month
 from kerbheat.streaming.live_job import LiveJob
 
 
@@ -20,31 +20,31 @@ class _LiveZoneJob(LiveJob):
         self.zones = zones
 
     def _join_zones(self, points: DataFrame) -> DataFrame:
-        return index_zones(materialise(self.zones)).join_points(points)
+        return RectangleIndex.build(materialise(distinct_zones(self.zones)), "zone").join_points(points)
 
 
 class LiveHotZones(_LiveZoneJob):
     """Each zone's ``point_count`` so far. As in the batch job, a zone that is listed twice counts twice."""
 
+    table = Table("counts", "rectangle string, point_count bigint")
     output_mode = "complete"
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         pairs = self._join_zones(parse_points(trips).select("lon", "lat"))
         return pairs.groupBy("zone.rectangle").agg(F.sum("zone.zone_rows").alias("point_count"))
 
-    def publish(self, rows: DataFrame, batch: Batch) -> None:
-        self._counts().replace(batch, materialise(rows), partitions=[0])
-
-    def result(self) -> DataFrame:
-        return self._counts().read()
-
-    def _counts(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/counts", "rectangle string, point_count bigint", F.lit(0))
+    def changes(self, rows: DataFrame, store: Store) -> list[Change]:
+        return [Change(self.table, materialise(rows), replaced=[0])]
 
 
 class LiveZoneWindows(_LiveZoneJob):
     """Each distinct zone's pickups in windows of an hour that start every half hour of pickup time."""
 
+    table = Table(
+        "windows",
+        "rectangle string, window_start timestamp_ntz, window_end timestamp_ntz, point_count bigint",
+        by_month("window_start"),
+    )
     output_mode = "update"
 
     def prepare(self, trips: DataFrame) -> DataFrame:
@@ -56,12 +56,5 @@ class LiveZoneWindows(_LiveZoneJob):
             .toDF("rectangle", "window_start", "window_end", "point_count")
         )
 
-    def publish(self, rows: DataFrame, batch: Batch) -> None:
-        self._windows().upsert(batch, materialise(rows), ["rectangle", "window_start"])
-
-    def result(self) -> DataFrame:
-        return self._windows().read()
-
-    def _windows(self) -> StoredTable:
-        schema = "rectangle string, window_start timestamp_ntz, window_end timestamp_ntz, point_count bigint"
-        return StoredTable(self.spark, f"{self.folder}/windows", schema, month_number(F.col("window_start")))
+    def changes(self, rows: DataFrame, store: Store) -> list[Change]:
+        return [store.upserted(self.table, materialise(rows), ["rectangle", "window_start"])]
