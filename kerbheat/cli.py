@@ -97,7 +97,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kerbheat", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable[[Namespace], None], /, *paths: str, **choices: Sequence[str]) -> ArgumentParser:
+    def command(name: str, action: Callable[[Namespace], None], /, *paths: str, **choices: list[str]) -> ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(command=action)
         for argument, allowed in choices.items():

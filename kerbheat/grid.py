@@ -59,9 +59,10 @@ class Axis:
 
 @dataclass(frozen=True)
 class TimeAxis(Axis):
-    """An axis whose index is ``step_of`` a wall-clock timestamp."""
+    """An axis whose index is ``step_of`` a wall-clock timestamp. If it ``folds``, every time lies on it."""
 
     step_of: Callable[[Column], Column] = field(kw_only=True)
+    folds: bool = field(default=False, kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,14 @@ class Period:
     def start(self) -> date:
         return date(self.first_year, 1, 1)
 
+    @property
+    def end(self) -> date:
+        """The first date after the period."""
+        return date(self.last_year + 1, 1, 1)
+
     def holds(self, timestamp: Column) -> Column:
-        return F.year(timestamp).between(self.first_year, self.last_year)
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (self.start, self.end))
+        return (timestamp >= start) & (timestamp < end)
 
     def week_of(self, timestamp: Column) -> Column:
         """Seven-day steps since the period's start, from 0."""
@@ -152,13 +159,12 @@ class Period:
 
     def hours(self) -> TimeAxis:
         """A time axis with one step for every hour of the period."""
-        days = (date(self.last_year + 1, 1, 1) - self.start).days
-        return TimeAxis("z", 0, 24 * days - 1, step_of=self.hour_of)
+        return TimeAxis("z", 0, 24 * (self.end - self.start).days - 1, step_of=self.hour_of)
 
 
-DAY_OF_MONTH = TimeAxis("z", 1, 31, step_of=F.dayofmonth)
-DAY_OF_YEAR = TimeAxis("z", 1, 366, step_of=F.dayofyear)
-HOUR_OF_WEEK = TimeAxis("z", 0, 167, wraps=True, step_of=times.hour_of_week)
+DAY_OF_MONTH = TimeAxis("z", 1, 31, step_of=F.dayofmonth, folds=True)
+DAY_OF_YEAR = TimeAxis("z", 1, 366, step_of=F.dayofyear, folds=True)
+HOUR_OF_WEEK = TimeAxis("z", 0, 167, wraps=True, step_of=times.hour_of_week, folds=True)
 
 # The study area, 74.50 W to 73.69 W and 40.50 N to 40.91 N, in squares of about 1 km, 100 m and 10 m.
 CITY = Grid(0.01, Axis("x", -7450, -7370), Axis("y", 4050, 4090))

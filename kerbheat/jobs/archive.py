@@ -30,14 +30,17 @@ def ingest_trip_files(
     _check_known(only or (), files)
 
     def load(name: str) -> None:
-        trips = classify_trips(read_trips(spark, files[name]))
-        good = F.col("status") == "ok"
-        pickups = trips.where(good).select(
-            F.col("ts").alias("pickup_ts"), "lon", "lat", month_of(F.col("ts")).alias("pickup_month")
-        )
-        pickups.write.parquet(_folder_for(table, name), mode="overwrite", partitionBy="pickup_month")
-        rejects = trips.where(~good).select("status", F.col("line_text").alias("rejected_text"))
-        rejects.write.parquet(_folder_for(quarantine, name), mode="overwrite")
+        good, time = F.col("status") == "ok", F.col("pickup_ts")
+        rejected_text = F.when(~good, F.col("line_text")).alias("rejected_text")
+        trips = classify_trips(read_trips(spark, files[name])).withColumnRenamed("ts", "pickup_ts")
+        trips = trips.select("status", time, "lon", "lat", rejected_text).persist()
+        try:
+            pickups = trips.where(good).select(time, "lon", "lat", month_of(time).alias("pickup_month"))
+            pickups.write.parquet(_folder_for(table, name), mode="overwrite", partitionBy="pickup_month")
+            rejects = trips.where(~good).select("status", "rejected_text")
+            rejects.write.parquet(_folder_for(quarantine, name), mode="overwrite")
+        finally:
+            trips.unpersist()
 
     run_each(spark, load, [name for name in files if only is None or name in only])
 

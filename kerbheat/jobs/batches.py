@@ -110,7 +110,8 @@ class BatchRunner:
             raise BatchRejected(f"unknown task name {task.name!r}")
         kinds = TASK_INPUTS[analysis]
         if len(task.params or ()) != len(kinds):
-            raise BatchRejected(f"{analysis} takes {' and '.join(f'a {kind} file' for kind in kinds)}, not {task.params}")
+            wanted = " and ".join(f"a {kind} file" for kind in kinds)
+            raise BatchRejected(f"{analysis} takes {wanted}, not {task.params}")
         inputs = [self._locate(kind, name) for kind, name in zip(kinds, task.params)]
         path = f"{self.root}/{folder}" if self.root else folder
         check_replaceable(self.spark, path)

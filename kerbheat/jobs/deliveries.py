@@ -1,80 +1,100 @@
 """Stored tables that follow deliveries of new, repeated and corrected trips.
 
 Every delivery is one commit, and a store remembers which it has taken. After a stop, or with deliveries that
-were seen before, the jobs can simply be run again.
+were seen before, the jobs can simply be run again. Only stored trips within a delivery's range of ids are
+looked at, so where ids rise with time the cost of a delivery doesn't grow with the history.
 """
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbheat.grid import CITY
-from kerbheat.operators.cells import count_by_cell, within_period
+from kerbheat.operators.cells import clip_to_grid, within_period
 from kerbheat.operators.parsing import parse_events
 from kerbheat.operators.trip_versions import current_versions
 from kerbheat.plans.lineage import materialise, scratch_folder
 from kerbheat.sources.store import Batch, Change, Store, Table, by_month
 
-# Runs of 2**28 ids share one of 256 partitions, so a delivery of recent trips rewrites only a few of them.
+_VERSION_FIELDS = ("pickup_ts", "lon", "lat", "received_at")
+
 CURRENT_TRIPS = Table(
     "trips",
     """trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double,
     first_received_at timestamp_ntz, received_at timestamp_ntz""",
-    "pmod(shiftright(trip_id, 28), 256)",
+    by_month("first_received_at"),
 )
 CELL_COUNTS = Table("counts", "x bigint, y bigint, pickup_date date, point_count bigint", by_month("pickup_date"))
+_COUNTED_VERSIONS = Table(
+    "versions", "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double, received_at timestamp_ntz"
+)
 
 
 class Delivery(NamedTuple):
-    """Versions of trips in the columns of ``CURRENT_TRIPS``, and the ``partitions`` that they belong to."""
+    """Versions of trips in the columns of ``CURRENT_TRIPS``, with their lowest and highest ``trip_id``."""
 
     batch: Batch
     versions: DataFrame
-    partitions: list[int]
+    lowest_id: int | None
+    highest_id: int | None
+
+    def in_range(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that could be of the same trips. Parquet's statistics skip the others unread."""
+        return stored.where(F.col("trip_id").between(F.lit(self.lowest_id), F.lit(self.highest_id)))
 
 
 def delivery_of(name: str, trips: DataFrame) -> Delivery:
     """A delivery of raw trip rows. Its ``name`` must not be used for other rows."""
-    return Delivery(Batch(name, 0), _versions(trips), CURRENT_TRIPS.partitions_of(trips))
+    return Delivery(Batch(name, 0), _versions(trips), *trips.agg(F.min("trip_id"), F.max("trip_id")).first())
 
 
 def monthly_deliveries(trips: DataFrame) -> list[Delivery]:
     """Split raw trip rows, in one pass, into a delivery for each month of ``received_at``, oldest first.
 
-    A delivery is numbered by its size, so a month that has grown since it was applied is applied again.
+    A delivery is numbered by its size, so a month that has grown since it was applied is applied again. For
+    that, ``trips`` has to hold each of its months whole; pass a part of a month to :func:`delivery_of`.
     """
     spark = trips.sparkSession
     folder = scratch_folder(spark, "deliveries")
     versions = _versions(trips).withColumn("month", F.expr(by_month("received_at")))
     versions.write.partitionBy("month").parquet(folder)
     split = spark.read.schema(versions.schema).parquet(folder)
-    months = split.groupBy("month").agg(F.count("*"), F.collect_set(F.expr(CURRENT_TRIPS.partition))).collect()
+    months = split.groupBy("month").agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).collect()
     return [
-        Delivery(Batch(str(month), size), split.where(F.col("month") == month).drop("month"), partitions)
-        for month, size, partitions in sorted(months)
+        Delivery(Batch(str(month), size), split.where(F.col("month") == month).drop("month"), lowest, highest)
+        for month, size, lowest, highest in sorted(months)
     ]
 
 
 def merge_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
-    """Merge deliveries, in any order, into the table of current trips in ``folder``, and return that table."""
-    store = Store(spark, folder)
+    """Merge deliveries, in any order, into the table of current trips in ``folder``, and return that table.
+
+    A trip is stored under the month in which it first came in. Months that a delivery can't concern stay as
+    they are.
+    """
+    store = Store(spark, f"{folder}/current-trips")
     for delivery in deliveries:
         if not store.has_applied(delivery.batch):
-            store.commit(delivery.batch, _merged_trips(store, delivery))
+            months = CURRENT_TRIPS.partitions_of(delivery.in_range(store.read(CURRENT_TRIPS)))
+            merged = current_versions(store.read(CURRENT_TRIPS, months).unionByName(delivery.versions))
+            store.commit(delivery.batch, Change(CURRENT_TRIPS, merged, months))
     return store.read(CURRENT_TRIPS)
 
 
 def refresh_cell_counts(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
-    """Keep the current trips, and their count for each square and date, in ``folder``; return the counts.
+    """Keep the current trips' count for each square and date in ``folder``, and return those counts.
 
     Only the difference that a delivery makes is counted, and only the months that it changes are rewritten.
+    Each version that was ever counted is logged, so that a later one can take it out again.
     """
-    store = Store(spark, folder)
+    store = Store(spark, f"{folder}/cell-counts")
     for delivery in deliveries:
         if not store.has_applied(delivery.batch):
-            store.commit(delivery.batch, _merged_trips(store, delivery), _updated_counts(store, delivery))
+            updates = materialise(_updates(delivery.in_range(store.read(_COUNTED_VERSIONS)), delivery.versions))
+            counted = store.appended(_COUNTED_VERSIONS, updates.select("trip_id", "new.*"))
+            store.commit(delivery.batch, counted, _moved_counts(store, updates))
     return store.read(CELL_COUNTS)
 
 
@@ -85,27 +105,32 @@ def _versions(trips: DataFrame) -> DataFrame:
     )
 
 
-def _merged_trips(store: Store, delivery: Delivery) -> Change:
-    stored = store.read(CURRENT_TRIPS, delivery.partitions)
-    return Change(CURRENT_TRIPS, current_versions(stored.unionByName(delivery.versions)), delivery.partitions)
+def _updates(counted: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The trips whose latest delivered version, ``new``, is later than their latest counted one, ``old``."""
+    sides = [
+        rows.select("trip_id", *_VERSION_FIELDS, F.lit(side).alias("side"))
+        for side, rows in (("old", counted), ("new", delivered))
+    ]
 
+    def latest(side: str) -> Column:
+        received = F.when(F.col("side") == side, F.col("received_at"))
+        return F.struct(*(F.max_by(field, received).alias(field) for field in _VERSION_FIELDS)).alias(side)
 
-def _updated_counts(store: Store, delivery: Delivery) -> Change:
-    differences = materialise(_differences(store.read(CURRENT_TRIPS, delivery.partitions), delivery.versions))
-    months = CELL_COUNTS.partitions_of(differences)
-    cells = store.read(CELL_COUNTS, months).unionByName(differences).groupBy("x", "y", "pickup_date")
-    counts = cells.agg(F.sum("point_count").alias("point_count"))
-    return Change(CELL_COUNTS, counts.where(F.col("point_count") > 0), months)
+    old, new = F.col("old.received_at"), F.col("new.received_at")
+    trips = sides[0].unionByName(sides[1]).groupBy("trip_id").agg(latest("old"), latest("new"))
+    return trips.where(old.isNull() | (new > old))
 
 
-def _differences(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """By how much each count changes: a newer version adds itself and takes away the one it supersedes."""
-    pairs = current_versions(versions).alias("new").join(stored.alias("old"), "trip_id", "left")
-    is_newer = F.col("old.received_at").isNull() | (F.col("new.received_at") > F.col("old.received_at"))
+def _moved_counts(store: Store, updates: DataFrame) -> Change:
+    """Add each ``new`` version to its cell and take each ``old`` one out of its own."""
     moves = [
-        F.struct(F.col(f"{side}.pickup_ts").alias("ts"), f"{side}.lon", f"{side}.lat", F.lit(sign).alias("change"))
+        F.struct(F.col(f"{side}.pickup_ts").alias("ts"), f"{side}.lon", f"{side}.lat", F.lit(sign).alias("sign"))
         for side, sign in (("new", 1), ("old", -1))
     ]
-    events = within_period(pairs.where(is_newer).select(F.inline(F.array(*moves))))
-    changes = count_by_cell(events, CITY, by=[F.col("ts").cast("date").alias("pickup_date")], weight="change")
-    return changes.where(F.col("point_count") != 0)
+    differences = clip_to_grid(within_period(updates.select(F.inline(F.array(*moves)))), CITY).select(
+        "x", "y", F.col("ts").cast("date").alias("pickup_date"), F.col("sign").alias("point_count")
+    )
+    months = CELL_COUNTS.partitions_of(differences)
+    cells = store.read(CELL_COUNTS, months).unionByName(differences).groupBy("x", "y", "pickup_date")
+    counts = cells.agg(F.sum("point_count").alias("point_count"))
+    return Change(CELL_COUNTS, counts.where(F.col("point_count") > 0), months)

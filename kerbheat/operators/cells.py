@@ -37,7 +37,8 @@ def clip_to_grid(points: DataFrame, grid: Grid) -> DataFrame:
     """
     for name, axis in (("lon", grid.x), ("lat", grid.y)):
         points = points.where(F.col(name).between((axis.low - 1) * grid.step, (axis.high + 2) * grid.step))
-    return assign_cells(points, grid).where(grid.holds())
+    cells = assign_cells(points, grid).where(grid.x.holds() & grid.y.holds())
+    return cells.where(grid.time.holds()) if grid.time and not grid.time.folds else cells
 
 
 def count_by_cell(

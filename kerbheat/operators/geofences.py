@@ -87,7 +87,9 @@ def _totals(events: DataFrame, fences: DataFrame) -> DataFrame:
     crowded = CrowdedTiles.find(index)
     if crowded:
         events = materialise(merge_equal_points(events, ["second"]))
-    pairs = crowded.rest.join_points(events) if crowded else index.join_counted(events, ["second"])
+        pairs = crowded.rest.join_points(events)
+    else:
+        pairs = index.join_points(events.select("lon", "lat", "second")).withColumn("point_count", F.lit(1))
     second = F.col("second").cast("long")
     parts = pairs.where(second.between(F.col("fence.from_second"), F.col("fence.to_second"))).select(
         "fence.fence_id", "point_count", second.alias("first_second"), second.alias("last_second")

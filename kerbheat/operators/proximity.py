@@ -3,7 +3,9 @@
 ``stands`` have a unique ``stand_id``, ``lon`` and ``lat``. Stands at one position are handled as one *site*.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +13,19 @@ from pyspark.sql import functions as F
 from kerbheat.functions.geometry import BOUNDS, MAX_LON, Box, squared_length
 from kerbheat.functions.tiles import FINEST_LEVEL, tile_at
 from kerbheat.operators.rectangle_index import RectangleIndex
-from kerbheat.plans.joins import lookup_join, with_summary
+from kerbheat.plans.joins import lookup_join
 from kerbheat.plans.lineage import materialise
+from kerbheat.plans.parallel import spread_out
 
 # Margins well above the error of doubles, in degrees and as a share. They can only add candidates.
 _SLACK = 1e-9
 _RELATIVE_SLACK = 1e-13
 
 _FEW_SITES = 5000
-_MAP_SIDE = 64
+_MAP_SIDE = 128
+# The widths, in tiles, of the ever smaller blocks for which the map's shortlists are worked out.
+_MAP_STEPS = (8, 1)
+
 _COARSEST_LEVEL = 8
 _LEVELS_A_STEP = 2
 _CANDIDATES_A_POSITION = 8
@@ -50,42 +56,63 @@ def nearest_stand(points: DataFrame, stands: DataFrame, few_sites: int = _FEW_SI
     """
     sites = stands.groupBy("lon", "lat").agg(F.min("stand_id").alias("stand_id"))
     bulk = [F.percentile_approx(name, [0.02, 0.98]) for name in ("lon", "lat")]
-    count, lon_range, lat_range = sites.agg(F.count("*"), *bulk).first()
-    sites = sites.select(F.struct("lon", "lat", "stand_id").alias("site"))
-    if count <= few_sites:
-        matched = _nearest_on_map(points, sites, lon_range or (0, 0), lat_range or (0, 0))
-    else:
-        matched = _nearest_by_refinement(points, sites)
-    return matched.select(*points.columns, "_nearest.stand_id", "_nearest.distance")
+    count, *extents = sites.agg(F.count("*"), *bulk).first()
+    sites = sites.select(F.struct("stand_id", "lon", "lat").alias("site"))
+    if count > few_sites:
+        return _nearest_by_refinement(points, sites)
+    return _nearest_on_map(points, sites, *(_MapAxis.around(*(extent or (0, 0))) for extent in extents))
 
 
-def _nearest_on_map(
-    points: DataFrame, sites: DataFrame, lon_range: Sequence[float], lat_range: Sequence[float]
-) -> DataFrame:
-    """Look points up in a fixed map over the bulk of the sites. Its outer tiles take in everything beyond."""
-    tile = F.col("_tile")
-    column, west, east = _map_axis(F.col("lon"), F.floor(tile / _MAP_SIDE), *lon_range)
-    row, south, north = _map_axis(F.col("lat"), tile % _MAP_SIDE, *lat_range)
-    tiles = points.sparkSession.range(_MAP_SIDE**2).toDF("_tile")
-    box, leader = Box.of(), F.col("leader")
-    shortlists = (
-        with_summary(tiles, sites.agg(F.collect_list("site").alias("sites")))
-        .withColumns(Box(west, south, east, north).columns())
-        .withColumn("leader", F.array_min(F.transform("sites", lambda site: _by_gap(site, box)))["site"])
-        .select(tile, F.filter("sites", lambda site: _may_win(site, leader, box)).alias("_sites"))
-    )
-    located = lookup_join(points.withColumn("_tile", column * _MAP_SIDE + row), shortlists, ["_tile"], "left")
-    return located.withColumn("_nearest", F.array_min(F.transform("_sites", _by_distance)))
+class _MapAxis(NamedTuple):
+    """One axis of a map of ``_MAP_SIDE`` tiles a side. Its two outer tiles take in everything beyond."""
 
+    origin: float
+    step: float
+
+    @classmethod
+    def around(cls, low: float, high: float) -> _MapAxis:
+        step = max(1.25 * (high - low), _SLACK) / _MAP_SIDE
+        return cls((low + high - step * _MAP_SIDE) / 2, step)
+
+    def index(self, degrees: Column) -> Column:
+        return F.greatest(F.least(F.floor((degrees - self.origin) / self.step), F.lit(_MAP_SIDE - 1)), F.lit(0))
+
+    def edges(self, first: Column, width: int) -> tuple[Column, Column]:
+        """The low and high edge of ``width`` tiles in a row."""
+        return (
+            F.when(first > 0, self.origin + first * self.step - _SLACK).otherwise(-MAX_LON),
+            F.when(first + width < _MAP_SIDE, self.origin + (first + width) * self.step + _SLACK).otherwise(MAX_LON),
+        )
 
-def _map_axis(degrees: Column, index: Column, low: float, high: float) -> tuple[Column, Column, Column]:
-    """Along one axis of the map: the index of the tile at ``degrees``, and the two edges of tile ``index``."""
-    step = max(1.25 * (high - low), _SLACK) / _MAP_SIDE
-    origin, last = (low + high - step * _MAP_SIDE) / 2, _MAP_SIDE - 1
+
+def _nearest_on_map(points: DataFrame, sites: DataFrame, across: _MapAxis, up: _MapAxis) -> DataFrame:
+    """Narrow the sites down to a shortlist for each tile of the map, and let every point choose from its own."""
+    box, leader, width = Box.of(), F.col("leader"), _MAP_SIDE
+    tiles = sites.agg(F.sort_array(F.collect_list("site")).alias("sites"))
+    tiles = tiles.withColumns({"column": F.lit(0), "row": F.lit(0)})
+    for narrower in _MAP_STEPS:
+        for index in ("column", "row"):
+            tiles = tiles.withColumn(index, F.explode(F.sequence(index, F.col(index) + width - 1, F.lit(narrower))))
+        if width == _MAP_SIDE:
+            tiles = spread_out(tiles, "column", "row")
+        width = narrower
+        (west, east), (south, north) = across.edges(F.col("column"), width), up.edges(F.col("row"), width)
+        tiles = (
+            tiles.withColumns(Box(west, south, east, north).columns())
+            .withColumn("leader", F.array_min(F.transform("sites", lambda site: _by_gap(site, box)))["site"])
+            .select("column", "row", F.filter("sites", lambda site: _may_win(site, leader, box)).alias("sites"))
+        )
+    shortlists = tiles.select(F.col("column") * _MAP_SIDE + F.col("row"), "sites.stand_id", "sites.lon", "sites.lat")
+
+    lon, lat = F.col("lon"), F.col("lat")
+    located = points.withColumn("_tile", across.index(lon) * _MAP_SIDE + up.index(lat))
+    distances = F.zip_with("_lons", "_lats", lambda x, y: F.sqrt(squared_length(lon - x, lat - y)))
+    least = F.array_min("_distances")
+    winner = F.element_at("_ids", F.array_position("_distances", least).cast("int"))
     return (
-        F.greatest(F.least(F.floor((degrees - origin) / step), F.lit(last)), F.lit(0)),
-        F.when(index > 0, origin + index * step - _SLACK).otherwise(-MAX_LON),
-        F.when(index < last, origin + (index + 1) * step + _SLACK).otherwise(MAX_LON),
+        lookup_join(located, shortlists.toDF("_tile", "_ids", "_lons", "_lats"), ["_tile"])
+        .withColumn("_distances", distances)
+        .select(*points.columns, winner.alias("stand_id"), least.alias("distance"))
     )
 
 
@@ -109,20 +136,16 @@ def _nearest_by_refinement(points: DataFrame, sites: DataFrame) -> DataFrame:
         if (candidates.agg(F.sum("positions")).first()[0] or 0) <= affordable:
             break
     pairs = lookup_join(positions.withColumn("tile", tile), candidates.select("tile", "site"), ["tile"])
-    nearest = pairs.groupBy(lon, lat).agg(F.min(_by_distance(F.col("site"))).alias("_nearest"))
-    return lookup_join(points, nearest, ["lon", "lat"], "left")
+    distance = F.sqrt(_squared_distance(F.col("site"), lon, lat)).alias("distance")
+    nearest = pairs.groupBy(lon, lat).agg(F.min(F.struct(distance, "site.stand_id")).alias("_nearest"))
+    matched = lookup_join(points, nearest, ["lon", "lat"], "left")
+    return matched.select(*points.columns, "_nearest.stand_id", "_nearest.distance")
 
 
 def _squared_distance(site: Column, lon: Column, lat: Column) -> Column:
     return squared_length(lon - site["lon"], lat - site["lat"])
 
 
-def _by_distance(site: Column) -> Column:
-    """A struct that orders sites by their distance from the row's point, then by id."""
-    distance = F.sqrt(_squared_distance(site, F.col("lon"), F.col("lat")))
-    return F.struct(distance.alias("distance"), site["stand_id"].alias("stand_id"))
-
-
 def _by_gap(site: Column, box: Box) -> Column:
     """A struct that orders sites by their distance from ``box``, then from its middle."""
     dx = F.greatest(box.min_lon - site["lon"], site["lon"] - box.max_lon)

@@ -8,8 +8,9 @@ partition-based join of Patel and DeWitt (1996) with the size separation of Koud
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from kerbheat.plans.joins import fits_broadcast, lookup_join, row_bytes
 
 # Testing this many rectangles costs a point about as much as looking up one more level.
 _FEW = 12
-# A size class may always spend this many tiles on sharing a finer level.
+# A size class may always spend this many tiles on a finer level, which spares points some near misses.
 _SPARE_TILES = 4096
 # In a larger set, so many rectangles may share a spot that equal points are worth merging first.
 _SHALLOW = 1024
@@ -65,10 +66,14 @@ class RectangleIndex:
         """The same index under another struct name, to join a set with itself."""
         return replace(self, name=name, entries=self.entries.withColumnRenamed(self.name, name))
 
-    def tiles(self, lowest_level: int = FINEST_LEVEL) -> DataFrame:
+    def on_levels(self, levels: Collection[int]) -> RectangleIndex:
+        """The part of the index on some of its levels."""
+        entries = self.entries.where(F.col("_level").isin(list(levels)))
+        return replace(self, entries=entries, level_bytes={level: self.level_bytes[level] for level in levels})
+
+    def tiles(self) -> DataFrame:
         """One row for each rectangle and ``tile`` that it meets."""
-        entries = self.entries.where(F.col("_level") >= lowest_level)
-        listed = _in_tiles(entries, self.name).select("tile", self.name)
+        listed = _in_tiles(self.entries, self.name).select("tile", self.name)
         return listed if self.skipped is None else lookup_join(listed, self.skipped, ["tile"], "left_anti")
 
     def point_probes(self, points: DataFrame, prefix: str = "") -> DataFrame:
@@ -80,14 +85,19 @@ class RectangleIndex:
         """Repeat each visitor for every ``tile`` it meets on the levels at least ``rise`` above its own."""
         visits = (
             visitors.entries.withColumnRenamed("_level", "_own_level")
-            .withColumn("_level", F.explode(F.lit(list(self.level_bytes))))
+            .withColumn("_level", F.explode(F.lit(list(self.level_bytes)).cast("array<int>")))
             .where(F.col("_level") >= F.col("_own_level") + rise)
         )
         return _in_tiles(visits, visitors.name)
 
     def join_points(self, points: DataFrame, prefix: str = "") -> DataFrame:
-        """One row for each point and rectangle that holds it. ``prefix`` comes before ``lon`` and ``lat``."""
-        nearby = lookup_join(self.point_probes(points, prefix), self.tiles(), ["tile"], "inner", self.size_bytes)
+        """One row for each point and rectangle that holds it. ``prefix`` comes before ``lon`` and ``lat``.
+
+        An index too large to broadcast reads the points more than once, so they are checkpointed first.
+        """
+        if not (self._fits_broadcast or points.isStreaming):
+            points = materialise(points)
+        nearby = self._meet(lambda part: part.point_probes(points, prefix))
         holds = Box.of(self.name).holds(F.col(f"{prefix}lon"), F.col(f"{prefix}lat"))
         return nearby.where(holds).select(*points.columns, self.name)
 
@@ -96,14 +106,14 @@ class RectangleIndex:
 
         Equal points are merged when they would be shuffled anyway, or when many rectangles could hold them.
         """
-        if self.count <= _SHALLOW and fits_broadcast(points.sparkSession, self.size_bytes):
+        if self.count <= _SHALLOW and self._fits_broadcast:
             return self.join_points(points.select("lon", "lat", *by, F.lit(1).alias("point_count")))
         return self.join_points(merge_equal_points(points, by))
 
     def with_matches(self, points: DataFrame, column: str) -> DataFrame:
         """Keep every point as one row, and add the array of the rectangles that hold it."""
         no_match = F.array().cast(f"array<{self.entries.schema[self.name].dataType.simpleString()}>")
-        if not fits_broadcast(points.sparkSession, self.size_bytes):
+        if not self._fits_broadcast:
             held = self.join_points(points.select("lon", "lat").distinct())
             matches = held.groupBy("lon", "lat").agg(F.collect_list(self.name).alias(column))
             matched = lookup_join(points, matches, ["lon", "lat"], "left")
@@ -128,14 +138,33 @@ class RectangleIndex:
     def join_visitors(self, visitors: RectangleIndex, rise: int = 0) -> DataFrame:
         """The touching pairs in which this side's level is at least ``rise`` above the visitor's."""
         lowest = min(visitors.level_bytes) + rise
-        size = sum(size for level, size in self.level_bytes.items() if level >= lowest)
-        nearby = lookup_join(self.rectangle_probes(visitors, rise), self.tiles(lowest), ["tile"], "inner", size)
+        hosts = self.on_levels([level for level in self.level_bytes if level >= lowest])
+        nearby = hosts._meet(lambda part: part.rectangle_probes(visitors, rise))
         host, visitor = Box.of(self.name), Box.of(visitors.name)
         # Two rectangles may share several tiles; only the one with the corner of their overlap reports them.
         shared = host.intersection(visitor)
         reports = tile_at(shared.min_lon, shared.min_lat, F.col("_level")) == F.col("tile")
         return nearby.where(host.touches(visitor) & reports).select(visitors.name, self.name)
 
+    @property
+    def _fits_broadcast(self) -> bool:
+        return fits_broadcast(self.entries.sparkSession, self.size_bytes)
+
+    def _meet(self, probes_for: Callable[[RectangleIndex], DataFrame]) -> DataFrame:
+        """Join probes to the rectangles in their tiles.
+
+        Of an index too large to broadcast, the thinly filled levels are still broadcast. Those are mostly the
+        coarse ones, whose few tiles would each draw a large share of all probes.
+        """
+        parts = [self]
+        if not self._fits_broadcast:
+            spark, levels = self.entries.sparkSession, self.level_bytes
+            light = {level for level, size in levels.items() if fits_broadcast(spark, size * len(levels))}
+            if light:
+                parts = [self.on_levels(light), self.on_levels(levels.keys() - light)]
+        joins = [lookup_join(probes_for(part), part.tiles(), ["tile"], "inner", part.size_bytes) for part in parts]
+        return reduce(DataFrame.unionByName, joins)
+
 
 def merge_equal_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row with a ``point_count`` for each position and ``by`` group, so a busy rank is joined just once."""
@@ -150,14 +179,15 @@ def choose_levels(counts: Mapping[int, int]) -> dict[int, int]:
     """
 
     def suits(size: int, level: int) -> bool:
-        if level >= size - 1:
+        if level >= size:
             return level - size <= 2 or counts[size] <= _FEW
-        return counts[size] * _most_tiles(size, level) <= max(_SPARE_TILES, 2 * max(counts.values()))
+        return counts[size] * _most_tiles(size, level) <= max(_SPARE_TILES, 4 * max(counts.values()))
 
     levels: dict[int, int] = {}
     for size in sorted(counts, key=lambda size: (max(counts[size], _FEW), size), reverse=True):
         shared = [(abs(level - size), level) for level in levels.values() if suits(size, level)]
-        levels[size] = min(shared)[1] if shared else size - 1
+        own = size - 1 if suits(size, size - 1) else size
+        levels[size] = min(shared)[1] if shared else own
     return levels
 
 

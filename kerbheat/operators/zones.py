@@ -100,12 +100,12 @@ def assign_smallest_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
 
     Equal areas go to the lowest text; a point in no zone gets null.
     """
-    sized = F.transform("_zones", lambda zone: F.struct(Box.of(zone).area, zone["rectangle"].alias("text")))
-    return (
-        index_zones(zones)
-        .with_matches(points, "_zones")
-        .withColumns({"zone_count": F.size("_zones").cast("long"), "rectangle": F.array_min(sized)["text"]})
-        .drop("_zones")
+    by_size = distinct_zones(zones).select(Box.of().area.alias("area"), "rectangle", *BOUNDS)
+    matched = RectangleIndex.build(by_size, "zone").with_matches(points, "_zones")
+    return matched.select(
+        *points.columns,
+        F.size("_zones").cast("long").alias("zone_count"),
+        F.array_min("_zones")["rectangle"].alias("rectangle"),
     )
 
 

@@ -79,13 +79,15 @@ HOT_SPOT_BASINS_SQL = f"""
     steps AS (
         SELECT here, first([b.x, b.y] ORDER BY b.point_count DESC, b.x, b.y) AS onward
         FROM (
-            SELECT [x, y] AS here, x + dx AS nx, y + dy AS ny FROM squares, range(-1, 2) AS xs(dx), range(-1, 2) AS ys(dy)
+            SELECT [x, y] AS here, x + dx AS nx, y + dy AS ny
+            FROM squares, range(-1, 2) AS xs(dx), range(-1, 2) AS ys(dy)
         )
         JOIN squares AS b ON b.x = nx AND b.y = ny GROUP BY here
     ),
     climbs AS (
         SELECT x, y, point_count, [x, y] AS here, 0::BIGINT AS step_count FROM squares
-        UNION ALL SELECT x, y, point_count, onward, step_count + 1 FROM climbs JOIN steps USING (here) WHERE onward <> here
+        UNION ALL
+        SELECT x, y, point_count, onward, step_count + 1 FROM climbs JOIN steps USING (here) WHERE onward <> here
     )
     SELECT x, y, point_count, here[1] AS peak_x, here[2] AS peak_y, step_count,
         (sum(point_count) OVER (PARTITION BY here))::BIGINT AS basin_points

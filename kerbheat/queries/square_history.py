@@ -15,7 +15,9 @@ _DAILY_CELLS_SQL = f"""
 
 _WEEKLY_CELLS_SQL = f"""
     {_PLACED_SQL},
-    weekly AS (SELECT (ts::DATE - DATE '2009-01-01') // 7 AS week, x, y, count(*) AS point_count FROM placed GROUP BY ALL),
+    weekly AS (
+        SELECT (ts::DATE - DATE '2009-01-01') // 7 AS week, x, y, count(*) AS point_count FROM placed GROUP BY ALL
+    ),
     weeks AS (SELECT unnest(range(min(week) + 1, max(week))) AS week FROM weekly),
     cells AS (SELECT * FROM weekly JOIN weeks USING (week))
 """
@@ -97,7 +99,9 @@ def monthly_hot_square_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_HOT_SQUARE_OVERLAP_SQL = f"""
     WITH {_PLACED_SQL},
-    cells AS (SELECT date_trunc('month', ts)::DATE AS first_day, x, y, count(*) AS point_count FROM placed GROUP BY ALL),
+    cells AS (
+        SELECT date_trunc('month', ts)::DATE AS first_day, x, y, count(*) AS point_count FROM placed GROUP BY ALL
+    ),
     hottest AS (
         SELECT first_day, list(x || ' ' || y) AS squares
         FROM {scored_sql(CITY_AXES, "first_day")} WHERE rank <= 50 GROUP BY first_day
@@ -130,7 +134,9 @@ SPACE_TIME_SCAN_SQL = f"""
         FROM blocks JOIN runs USING (pickup_date) GROUP BY ALL
     ),
     places AS (SELECT x, y, radius, sum(point_count) AS a FROM blocks GROUP BY ALL),
-    dates AS (SELECT start_date, day_count, sum(point_count) AS b FROM cells JOIN runs USING (pickup_date) GROUP BY ALL),
+    dates AS (
+        SELECT start_date, day_count, sum(point_count) AS b FROM cells JOIN runs USING (pickup_date) GROUP BY ALL
+    ),
     surges AS (
         SELECT *, a * b / t AS e
         FROM candidates JOIN places USING (x, y, radius) JOIN dates USING (start_date, day_count),

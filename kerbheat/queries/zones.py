@@ -29,7 +29,8 @@ def points_in_rectangle(
 
 POINTS_IN_RECTANGLE_SQL = f"""
     WITH {POINTS_SQL}
-    SELECT trip_id, lon, lat, pickup_time FROM points WHERE lon BETWEEN -74.14 AND -74.10 AND lat BETWEEN 40.68 AND 40.72
+    SELECT trip_id, lon, lat, pickup_time
+    FROM points WHERE lon BETWEEN -74.14 AND -74.10 AND lat BETWEEN 40.68 AND 40.72
 """
 
 
@@ -138,7 +139,8 @@ ZONE_FLOWS_SQL = f"""
     started AS (
         SELECT rectangle AS from_rectangle, dropoff_point, fare_cents FROM points JOIN distinct_zones ON {HOLDS_SQL}
     )
-    SELECT from_rectangle, rectangle AS to_rectangle, count(*) AS trip_count, sum(fare_cents)::BIGINT AS total_fare_cents
+    SELECT from_rectangle, rectangle AS to_rectangle, count(*) AS trip_count,
+        sum(fare_cents)::BIGINT AS total_fare_cents
     FROM {with_point_sql("started", "dropoff_point")} JOIN distinct_zones ON {HOLDS_SQL} GROUP BY ALL
 """
 
@@ -169,7 +171,8 @@ def zone_hot_cell_share(spark: SparkSession, data_dir: str) -> DataFrame:
 ZONE_HOT_CELL_SHARE_SQL = f"""
     WITH {SCORED_CUBE_SQL}, {ZONES_SQL},
     scored_events AS (
-        SELECT lon, lat, gi_score FROM (SELECT *, day(ts) AS z FROM {with_square_sql("events")}) JOIN scored USING (x, y, z)
+        SELECT lon, lat, gi_score
+        FROM (SELECT *, day(ts) AS z FROM {with_square_sql("events")}) JOIN scored USING (x, y, z)
     )
     SELECT rectangle, count(*) AS point_count, count(*) FILTER (gi_score >= 1.96) AS hot_count,
         hot_count / point_count AS hot_share, max(gi_score) AS best_score

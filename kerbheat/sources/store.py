@@ -7,6 +7,7 @@ before that leaves every table as it was. Nothing is ever deleted, and a store h
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from kerbheat.plans.literals import literal_table
 from kerbheat.plans.parallel import run_each
 from kerbheat.sources import storage
 
+_MOST_PIECES = 32
+
 
 class Batch(NamedTuple):
     """Identifies a batch of changes. A ``source`` gives its batches ascending numbers."""
@@ -79,6 +82,13 @@ class Store:
             return literal_table(self._spark, [], table.schema)
         return self._spark.read.schema(table.schema).parquet(*map(storage.literal_path, folders))
 
+    def appended(self, table: Table, rows: DataFrame) -> Change:
+        """The change that adds ``rows``. Partitions that many appends have splintered are written anew with it."""
+        pieces = Counter(partition for name, partition, _ in self._state["pieces"] if name == table.name)
+        splintered = [partition for partition, count in pieces.items() if count >= _MOST_PIECES]
+        stored = self.read(table, splintered)
+        return Change(table, stored.unionByName(rows.select(stored.columns)), splintered)
+
     def upserted(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> Change:
         """The change that puts ``rows`` in place of those with equal ``keys``, which decide the partition."""
         touched = table.partitions_of(rows)

@@ -8,6 +8,7 @@ from kerbheat.grid import CITY, MONTH_CUBE
 from kerbheat.operators.cells import clip_to_grid, count_by_cell, within_period
 from kerbheat.operators.getis_ord import getis_ord_scores, top_cells
 from kerbheat.operators.parsing import parse_events
+from kerbheat.plans.joins import with_summary
 from kerbheat.plans.lineage import materialise
 from kerbheat.sources.store import Change, Store, Table, by_month
 from kerbheat.streaming.live_job import LiveJob
@@ -47,7 +48,7 @@ class LiveCellCounts(LiveJob):
 
     Rows equal in ``trip_id`` and ``received_at`` are copies and count once, however far apart they arrive. The
     keys seen grow with the data, so they are kept in Parquet rather than in the state store, and a batch is
-    compared only with the months in which it was received.
+    compared only with those received in the same span of time.
     """
 
     table = Table(
@@ -69,11 +70,17 @@ class LiveCellCounts(LiveJob):
         )
 
     def changes(self, rows: DataFrame, store: Store) -> list[Change]:
-        records = materialise(rows.distinct())
-        seen = store.read(self._seen, self._seen.partitions_of(records))
-        fresh = records.join(seen, seen.columns, "left_anti")
-        months = self.table.partitions_of(records)
+        records = materialise(rows)
+        received = F.col("received_at")
+        span = records.agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
+        seen = with_summary(store.read(self._seen, self._seen.partitions_of(records)), span)
+        seen = seen.where(received.between(F.col("earliest"), F.col("latest"))).drop(*span.columns)
+        # An aggregation shrinks copies before the shuffle; a join with the seen keys would be planned below it.
+        flagged = records.unionByName(seen.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        values = [F.max(name).alias(name) for name in flagged.columns if name not in seen.columns]
+        fresh = materialise(flagged.groupBy(seen.columns).agg(*values).where(F.col("known").isNull()))
+        months = self.table.partitions_of(fresh)
         stored = store.read(self.table, months)
         cells = stored.unionByName(fresh.select(stored.columns)).groupBy(*CITY.keys, "pickup_date")
         counts = cells.agg(*(F.sum(name).alias(name) for name in ("point_count", "late_count")))
-        return [Change(self._seen, fresh), Change(self.table, counts, months)]
+        return [store.appended(self._seen, fresh), Change(self.table, counts, months)]

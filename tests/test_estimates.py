@@ -60,7 +60,8 @@ def test_envelope_bounds_are_values_of_the_month_at_nearly_the_right_position(sp
     sql = f"WITH {PERIOD_EVENTS_SQL} SELECT date_trunc('month', ts)::DATE AS month, lon, lat FROM events"
     months = dict(list(sql_frame(sql, data_dir).query("lon != 0 or lat != 0").groupby("month")))
     envelopes = trips.approx_clip_envelope(spark, data_dir).collect()
-    assert {row.pickup_month: row.point_count for row in envelopes} == {month: len(rows) for month, rows in months.items()}
+    sizes = {month: len(rows) for month, rows in months.items()}
+    assert {row.pickup_month: row.point_count for row in envelopes} == sizes
     for row in envelopes:
         for axis in ("lon", "lat"):
             values = np.sort(months[row.pickup_month][axis])
@@ -74,7 +75,7 @@ def test_cab_estimates_are_within_five_percent(spark, data_dir):
         WITH {zone_history.ZONE_EVENTS_SQL}
         SELECT rectangle, date_trunc('month', ts)::DATE, list(cab_id) FROM zone_events GROUP BY ALL ORDER BY 2
     """
-    estimates = {(rectangle, month): rest for rectangle, month, *rest in rows_of(zone_history.approx_zone_cabs(spark, data_dir))}
+    estimates = {row[:2]: row[2:] for row in rows_of(zone_history.approx_zone_cabs(spark, data_dir))}
     to_date = {}
     for rectangle, month, cabs in run_sql(sql, data_dir)[1]:
         point_count, *counts = estimates.pop((rectangle, month))
@@ -95,4 +96,5 @@ def test_frequent_positions_miss_no_very_common_one_and_report_no_rare_one(spark
     reported = {(lon, lat): count for lon, lat, count in rows}
     assert len(reported) == len(rows) > 0
     assert {position for position, count in exact.items() if count >= 2 * error} <= set(reported)
-    assert all(error <= exact[position] and abs(count - exact[position]) <= error for position, count in reported.items())
+    for position, count in reported.items():
+        assert abs(count - exact[position]) <= error <= exact[position]

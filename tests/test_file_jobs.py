@@ -55,7 +55,8 @@ def test_zone_text_is_kept_as_written(spark, tmp_path):
 
 def test_an_archive_may_mix_files_and_folders_of_parts(spark, tmp_path):
     folder = tmp_path / "odd [archive] 1%"
-    write_archive(frame(spark, [(name, "part") for name in ODD_NAMES], "file_name string, line_text string"), str(folder))
+    lines = frame(spark, [(name, "part") for name in ODD_NAMES], "file_name string, line_text string")
+    write_archive(lines, str(folder))
     for name in ODD_NAMES:
         write_lines(folder / f"whole {name}", "whole")
     expected = [(name, "part") for name in ODD_NAMES] + [(f"whole {name}", "whole") for name in ODD_NAMES]
@@ -66,8 +67,8 @@ def test_an_archive_may_mix_files_and_folders_of_parts(spark, tmp_path):
 
 def test_sorted_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
     rows = [(f' {number:04},"x" ', number) for number in range(500)]
-    small_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "700"}
-    with settings(spark, small_pieces):
+    in_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "700"}
+    with settings(spark, in_pieces):
         write_csv(frame(spark, rows[::-1], "text string, n bigint").orderBy("text"), str(tmp_path / "out"))
         numbered = read_numbered_csv(spark, str(tmp_path / "out"), "text string, n bigint")
         assert len(list((tmp_path / "out").glob("part-*"))) > 1
@@ -108,11 +109,13 @@ def test_strict_jobs_name_the_malformed_value_and_keep_the_earlier_result(spark,
 
 
 def test_a_batch_numbers_its_folders_and_can_be_run_again(spark, tmp_path, trips, zones):
-    tasks = [Task("HotCellAnalysis", [trips]), Task("hotzoneanalysis", [trips, zones]), Task("hotcellanalysis", [trips])]
+    cell_task = Task("HotCellAnalysis", [trips])
+    tasks = [cell_task, Task("hotzoneanalysis", [trips, zones]), cell_task]
     for _ in range(2):
         steps = BatchRunner(spark, str(tmp_path)).run("out/run", tasks)
         assert [step.folder for step in steps] == ["out/run0", "out/run1", "out/run2"]
-        assert [lines_in(step.path)[0] for step in steps] == ["-7399,4075,15", '"-74,40.7,-73.9,40.8",2', "-7399,4075,15"]
+        first_lines = [lines_in(step.path)[0] for step in steps]
+        assert first_lines == ["-7399,4075,15", '"-74,40.7,-73.9,40.8",2', "-7399,4075,15"]
 
 
 @pytest.mark.parametrize(
@@ -143,7 +146,9 @@ def test_rejected_batches_are_reported_while_the_others_run(spark, tmp_path, tri
     runner = BatchRunner(spark, str(tmp_path / "root"), {"trip": {"january": trips}, "zone": {}})
     written, rejected = runner.run_requests(frame(spark, requests, SCHEMAS["analysis_tasks"]))
     assert list(written) == [4] and len(lines_in(tmp_path / "root" / "a0")) == 2
-    assert "out of the root" in rejected["../b"] and "overlaps" in rejected["a0/inner"] and "no trip file" in rejected["c"]
+    assert "out of the root" in rejected["../b"]
+    assert "overlaps" in rejected["a0/inner"]
+    assert "no trip file" in rejected["c"]
 
 
 def test_loading_a_file_again_replaces_its_rows_and_only_those(spark, tmp_path):

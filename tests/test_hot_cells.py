@@ -34,7 +34,8 @@ def block_sums(counts, wraps=False):
 
 def dense_scores(counts, wraps=False):
     n, weights = counts.size, block_sums(np.ones_like(counts), wraps)
-    return (block_sums(counts, wraps) - counts.mean() * weights) / (counts.std() * np.sqrt(weights * (n - weights) / (n - 1)))
+    spread = counts.std() * np.sqrt(weights * (n - weights) / (n - 1))
+    return (block_sums(counts, wraps) - counts.mean() * weights) / spread
 
 
 def month_counts(data_dir):
@@ -78,7 +79,8 @@ def test_sparse_scores_equal_a_dense_calculation(spark, shape, wraps):
     counts[0, 0, 0] = 3_000_000_000
     with np.errstate(divide="ignore", invalid="ignore"):
         scores = dense_scores(counts, wraps)
-    expected = [(*cell, float(s) if np.isfinite(s := scores[tuple(cell)]) else None) for cell in np.argwhere(counts).tolist()]
+    defined = np.where(np.isfinite(scores), scores, None)
+    expected = [(*cell, score) for cell, score in np.ndenumerate(defined) if counts[cell]]
     scored = getis_ord_scores(sparse(spark, counts), cube(*shape, wraps))
     assert_same_rows(scored.select("x", "y", "z", "gi_score"), expected)
 
@@ -119,7 +121,8 @@ def test_legacy_sizes_know_only_the_western_and_the_last_day_border(spark):
 def test_separated_cells_equal_a_walk_through_all_cells(spark, request, tables, k):
     data_dir = request.getfixturevalue(tables)
     picks = []
-    for *cell, score in run_sql(f"WITH {reports.SCORED_CUBE_SQL} SELECT x, y, z, gi_score FROM scored ORDER BY rank", data_dir)[1]:
+    hottest_first = f"WITH {reports.SCORED_CUBE_SQL} SELECT x, y, z, gi_score FROM scored ORDER BY rank"
+    for *cell, score in run_sql(hottest_first, data_dir)[1]:
         if len(picks) < k and all(max(abs(a - b) for a, b in zip(cell, pick[1:4])) > 2 for pick in picks):
             picks.append((len(picks) + 1, *cell, score))
     assert_same_rows(separated_cells(reports.getis_ord_scores(spark, data_dir), MONTH_CUBE, k), picks)

@@ -27,7 +27,8 @@ def data_dir(request):
 
 
 def city_points(data_dir):
-    return sql_frame(f"WITH {POINTS_SQL} SELECT lon, lat, x, y FROM {with_square_sql('points')} WHERE in_city", data_dir)
+    sql = f"WITH {POINTS_SQL} SELECT lon, lat, x, y FROM {with_square_sql('points')} WHERE in_city"
+    return sql_frame(sql, data_dir)
 
 
 def close_positions(count):
@@ -49,9 +50,10 @@ def test_centres_beat_a_regular_division_and_report_their_true_error(spark, data
     positions = points[["lon", "lat"]]
     centres = models.pickup_centres(spark, data_dir).toPandas().sort_values(["lon", "lat"])
     distances = ((positions.to_numpy()[:, None] - centres[["lon", "lat"]].to_numpy()) ** 2).sum(axis=2)
+    nearest = distances.argmin(axis=1)
     assert centres.centre_id.tolist() == list(range(20))
-    assert centres.point_count.tolist() == np.bincount(distances.argmin(axis=1)).tolist()
-    assert centres.squared_error.to_numpy() == pytest.approx(np.bincount(distances.argmin(axis=1), distances.min(axis=1)))
+    assert centres.point_count.tolist() == np.bincount(nearest).tolist()
+    assert centres.squared_error.to_numpy() == pytest.approx(np.bincount(nearest, distances.min(axis=1)))
     blocks = positions.groupby([(points.x + 7450) // 17, (points.y - 4050) // 11])
     assert centres.squared_error.sum() <= 0.8 * ((positions - blocks.transform("mean")) ** 2).to_numpy().sum()
 
@@ -100,7 +102,11 @@ def test_rhythm_clusters_explain_a_tenth_of_the_variation(spark, data_dir):
 
 @pytest.mark.parametrize("peaks", [(8,), (8, 9, 17, 23)])
 def test_equal_rhythms_share_a_cluster_and_different_ones_do_not(spark, peaks):
-    events = [(-74.405 + n / 100, 40.705, datetime(2012, 1, 1, hour)) for n, hour in enumerate(peaks * 3) for _ in range(20 + n)]
+    events = [
+        (-74.405 + square / 100, 40.705, datetime(2012, 1, 1, hour))
+        for square, hour in enumerate(peaks * 3)
+        for _ in range(20 + square)
+    ]
     pairs = set(rows_of(rhythm_clusters(frame(spark, events, EVENTS)).select("peak_hour", "cluster_id")))
     assert sorted(hour for hour, _ in pairs) == list(peaks)
     assert sorted(cluster for _, cluster in pairs) == list(range(len(peaks)))
@@ -128,7 +134,8 @@ def test_hot_square_probabilities_are_calibrated_and_discriminate(spark, request
         forecast[forecast.is_hot][keys].itertuples(index=False),
         hot[hot.pickup_date >= first_held_out][keys].itertuples(index=False),
     )
-    shares = hot[hot.pickup_date < first_held_out].groupby(["x", "y"]).size() / (first_held_out - hot.pickup_date.min()).days
+    training_days = (first_held_out - hot.pickup_date.min()).days
+    shares = hot[hot.pickup_date < first_held_out].groupby(["x", "y"]).size() / training_days
     baseline = forecast.join(shares.rename("share"), on=["x", "y"]).share.fillna(0)
     assert rmse(forecast.probability, forecast.is_hot) ** 2 <= 1.1 * rmse(baseline, forecast.is_hot) ** 2
     positives, negatives = forecast.is_hot.sum(), (~forecast.is_hot).sum()

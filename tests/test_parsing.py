@@ -38,7 +38,11 @@ def test_keeping_malformed_rows_nulls_only_the_malformed_part(spark):
 
 @pytest.mark.parametrize(
     ("parse", "column", "text"),
-    [(parse_points, "pickup_point", "no fix"), (parse_times, "pickup_time", "noon"), (parse_rectangles, "rectangle", "1,2")],
+    [
+        (parse_points, "pickup_point", "no fix"),
+        (parse_times, "pickup_time", "noon"),
+        (parse_rectangles, "rectangle", "1,2"),
+    ],
 )
 def test_failing_names_the_malformed_value(spark, parse, column, text):
     with pytest.raises(PySparkException, match=f"malformed {column}: '{text}'"):
@@ -78,5 +82,5 @@ def test_users_can_join_text_geometry_in_their_own_sql(spark):
     own = spark.sql("SELECT rectangle, point FROM zone_rectangles, pickup_points WHERE st_contains(rectangle, point)")
     assert own.count() > 10
     assert_same_rows(joined, rows_of(own))
-    answers = spark.sql("SELECT st_contains('0,0,2,2', '(2,1)'), st_contains('0,0,2,2', '2,1'), st_contains(NULL, '2,1')")
-    assert tuple(answers.first()) == (True, True, False)
+    answers = "SELECT st_contains('0,0,2,2', '(2,1)'), st_contains('0,0,2,2', '2,1'), st_contains(NULL, '2,1')"
+    assert tuple(spark.sql(answers).first()) == (True, True, False)

@@ -70,7 +70,7 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark):
 
 
 def test_salting_spreads_exact_copies_of_a_hot_row(spark):
-    rows = spark.range(90_000, numPartitions=64).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("id"))
+    rows = spark.range(90_000, numPartitions=64).selectExpr("if(id % 3 > 0, 0, id) AS id")
     with settings(spark, UNMERGED):
         joined = salted_join(rows, spark.range(90_000), ["id"]).select(F.spark_partition_id())
         loads = Counter(rows_of(joined))

@@ -25,7 +25,9 @@ from kerbheat.streaming.zones import LiveHotZones, LiveZoneWindows
 from tests.made_up import RANK, odd_trips, trip_line
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, sql_frame
 
-PLACED_SQL = f"WITH {PERIOD_EVENTS_SQL} SELECT x, y, ts, trip_id, received_at FROM {with_square_sql('events')} WHERE in_city"
+PLACED_SQL = f"""
+    WITH {PERIOD_EVENTS_SQL} SELECT x, y, ts, trip_id, received_at FROM {with_square_sql("events")} WHERE in_city
+"""
 
 
 @contextmanager
@@ -89,6 +91,27 @@ def test_a_store_takes_each_batch_once_and_rewrites_only_what_it_touches(spark,
     assert after.current_folders(labels, [1]) == before.current_folders(labels, [1])
 
 
+def test_many_appends_do_not_splinter_a_table(spark, state, monkeypatch):
+    monkeypatch.setattr("kerbheat.sources.store._MOST_PIECES", 3)
+    store, table = Store(spark, state), Table("numbers", "id bigint")
+    for number in range(5):
+        store.commit(Batch("feed", number), store.appended(table, spark.range(number, number + 1)))
+    assert len(store.current_folders(table)) == 2
+    assert_same_rows(store.read(table), [(number,) for number in range(5)])
+
+
+def test_a_delivery_leaves_the_months_of_other_trips_alone(spark, state):
+    def files_after(name, *versions):
+        rows = [{"trip_id": trip_id, "received_at": datetime(2012, month, 1)} for trip_id, month in versions]
+        delivery = delivery_of(name, frame(spark, rows, SCHEMAS["trips"]))
+        return set(merge_deliveries(spark, [delivery], state).inputFiles())
+
+    before = files_after("first", (1, 1), (2, 2))
+    assert files_after("empty") == before
+    (kept,) = files_after("correction", (2, 3), (3, 3)) & before
+    assert "part=201201" in kept
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, state):
     first, second = Store(spark, state), Store(spark, state)
     change = Change(Table("numbers", "id bigint"), spark.range(1))
@@ -116,8 +139,9 @@ def test_counts_resume_after_a_stop(spark, odd_dir, state, when):
 
 def test_a_month_that_has_grown_is_applied_again_and_corrections_empty_their_cells(spark, state):
     def versions(*points):
+        trip = {"trip_id": 1, "pickup_time": "2012-01-01 08:00:00"}
         rows = [
-            {"trip_id": 1, "pickup_point": point, "pickup_time": "2012-01-01 08:00:00", "received_at": datetime(2012, 1, day)}
+            {**trip, "pickup_point": point, "received_at": datetime(2012, 1, day)}
             for day, point in enumerate(points, 1)
         ]
         return monthly_deliveries(frame(spark, rows, SCHEMAS["trips"]))
@@ -191,6 +215,7 @@ def test_a_late_pickup_joins_two_bursts_across_the_end_of_a_month(spark, tmp_pat
         stream = stream_table(spark, str(tmp_path / "landing"), "trips")
         return sorted(row.point_count for row in LiveSquareBursts(spark, state).catch_up(stream).collect())
 
-    assert bursts_after("early", *["2012-01-31 23:20:00", "2012-02-01 00:20:00", "2012-02-01 00:50:01"] * 3) == [3, 3, 3]
+    early = ["2012-01-31 23:20:00", "2012-02-01 00:20:00", "2012-02-01 00:50:01"] * 3
+    assert bursts_after("early", *early) == [3, 3, 3]
     assert bursts_after("unusable", "no clock") == [3, 3, 3]
     assert bursts_after("late", "2012-01-31 23:50:00") == [3, 7]

@@ -70,7 +70,9 @@ def test_the_index_finds_each_touching_pair_once(spark, seed):
     left, right = random_boxes(seed, 250), random_boxes(seed + 10, 40)
     index = RectangleIndex.build(frame(spark, left, BOXES), "a")
     pairs = index.join_rectangles(RectangleIndex.build(frame(spark, right, BOXES), "b"))
-    expected = [(a[0], b[0]) for a in left for b in right if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]]
+    expected = [
+        (a[0], b[0]) for a in left for b in right if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+    ]
     assert_same_rows(pairs.select("a.id", "b.id").toDF("a", "b"), expected)
 
 
