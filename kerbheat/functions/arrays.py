@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_QUERIES_AT_ONCE = 1024
+_LEAF_POINTS = 128
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,55 +24,35 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             roots = jumped
 
 
-class KdTree:
-    """Points halved again and again, so that those inside a box make up a few whole nodes.
+def points_in_boxes(
+    points: np.ndarray, low: np.ndarray, high: np.ndarray, leaf: int = _LEAF_POINTS
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Match points to the closed boxes ``low..high``, in any number of dimensions, by halving the points.
 
-    Node 1 is the root and node ``n`` has the children ``2n`` and ``2n + 1``. A node holds the points
-    ``order[start[n]:stop[n]]``, which lie between ``low[n]`` and ``high[n]``.
+    Yields the numbers of some boxes, the ascending numbers of some points, and a matrix that says for each of
+    those boxes which of the points it holds. Boxes that hold a whole group of points share a single row and
+    go no deeper, so only the points near a box's surface are tested one by one. No match comes twice.
     """
-
-    def __init__(self, points: np.ndarray) -> None:
-        count = len(points)
-        slots = np.arange(1 << (count - 1).bit_length())[None, :]
-        scale = np.maximum(np.ptp(points, axis=0), np.finfo(float).tiny)
-        lows, highs, starts, stops = [points[:1]], [points[:1]], [[0]], [[0]]
-        while True:
-            nodes, size = slots.shape
-            members = points[slots % count]
-            lows.append(members.min(axis=1))
-            highs.append(members.max(axis=1))
-            starts.append(np.arange(nodes) * size)
-            stops.append(starts[-1] + size)
-            if size == 1:
-                break
-            widest = ((highs[-1] - lows[-1]) / scale).argmax(axis=1)
-            halves = np.argpartition(members[np.arange(nodes), :, widest], size // 2, axis=1)
-            slots = np.take_along_axis(slots, halves, axis=1).reshape(2 * nodes, -1)
-        # Slots past the last point repeat earlier points to fill the tree, and belong to no node's range.
-        real = slots.ravel() < count
-        real_before = np.concatenate([[0], real.cumsum()])
-        self.order = slots.ravel()[real]
-        self.start, self.stop = real_before[np.concatenate(starts)], real_before[np.concatenate(stops)]
-        self.low, self.high = np.concatenate(lows), np.concatenate(highs)
-
-    def search(
-        self, low: np.ndarray, high: np.ndarray, any_one: bool = False
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Arrays of box numbers and nodes, such that a box's nodes hold each point inside that box once.
-
-        With ``any_one``, the search for a box ends with the first nodes that it finds.
-        """
-        for first in range(0, len(low), _QUERIES_AT_ONCE):
-            box = np.arange(first, min(first + _QUERIES_AT_ONCE, len(low)))
-            node = np.ones_like(box)
-            found = []
-            while len(box):
-                meets = ((self.low[node] <= high[box]) & (self.high[node] >= low[box])).all(axis=1)
-                meets &= self.stop[node] > self.start[node]
-                box, node = box[meets], node[meets]
-                inside = ((self.low[node] >= low[box]) & (self.high[node] <= high[box])).all(axis=1)
-                found.append(np.stack([box[inside], node[inside]]))
-                unsettled = ~np.isin(box, box[inside]) if any_one else ~inside
-                box, node = box[unsettled].repeat(2), (2 * node[unsettled, None] + [0, 1]).ravel()
-            boxes, nodes = np.concatenate(found, axis=1)
-            yield boxes, nodes
+    pending = [(np.arange(len(low)), np.arange(len(points)))]
+    while pending:
+        boxes, members = pending.pop()
+        group, lows, highs = points[members], low[boxes], high[boxes]
+        least, most = group.min(axis=0), group.max(axis=0)
+        whole = ((lows <= least) & (highs >= most)).all(axis=1)
+        partly = ((lows <= most) & (highs >= least)).all(axis=1) & ~whole
+        if whole.any():
+            yield boxes[whole], members, np.ones((1, len(members)), bool)
+        if not partly.any():
+            continue
+        boxes, lows, highs = boxes[partly], lows[partly], highs[partly]
+        cuts = ((lows > least) | (highs < most)).sum(axis=0)
+        if len(members) > leaf:
+            halves = np.array_split(members[np.argsort(group[:, cuts.argmax()])], 2)
+            pending += [(boxes, np.sort(half)) for half in halves]
+        else:
+            holds = np.ones((len(boxes), len(members)), bool)
+            for axis in np.flatnonzero(cuts):
+                values = group[:, axis].copy()
+                holds &= (lows[:, axis, None] <= values) & (highs[:, axis, None] >= values)
+            matched = holds.any(axis=1)
+            yield boxes[matched], members, holds[matched]

@@ -44,6 +44,15 @@ def squared_length(dx: Column, dy: Column) -> Column:
     return dx * dx + dy * dy
 
 
+def polygon_wkt(rings: Column) -> Column:
+    """Well-known text for a polygon given as closed rings of ``[lon, lat]``."""
+
+    def ring_text(ring: Column) -> Column:
+        return F.array_join(F.transform(ring, lambda point: F.concat_ws(" ", point[0], point[1])), ", ")
+
+    return F.format_string("POLYGON ((%s))", F.array_join(F.transform(rings, ring_text), "), ("))
+
+
 class Box(NamedTuple):
     """A rectangle's ordered bounds. Edges and corners belong to it, so it may have no area."""
 

@@ -53,18 +53,19 @@ def delivery_of(name: str, trips: DataFrame) -> Delivery:
 def monthly_deliveries(trips: DataFrame) -> list[Delivery]:
     """Split raw trip rows, in one pass, into a delivery for each month of ``received_at``, oldest first.
 
-    A delivery is numbered by its size, so a month that has grown since it was applied is applied again. For
-    that, ``trips`` has to hold each of its months whole; pass a part of a month to :func:`delivery_of`.
+    A delivery is named by its month and a checksum of its rows, so a month that comes again with further rows
+    is applied again.
     """
     spark = trips.sparkSession
     folder = scratch_folder(spark, "deliveries")
     versions = _versions(trips).withColumn("month", F.expr(by_month("received_at")))
     versions.write.partitionBy("month").parquet(folder)
     split = spark.read.schema(versions.schema).parquet(folder)
-    months = split.groupBy("month").agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).collect()
+    checksum = F.sum(F.xxhash64("trip_id", "received_at").cast("decimal(28,0)"))
+    months = split.groupBy("month").agg(checksum, F.min("trip_id"), F.max("trip_id")).collect()
     return [
-        Delivery(Batch(str(month), size), split.where(F.col("month") == month).drop("month"), lowest, highest)
-        for month, size, lowest, highest in sorted(months)
+        Delivery(Batch(f"{month}/{total}", 0), split.where(F.col("month") == month).drop("month"), lowest, highest)
+        for month, total, lowest, highest in sorted(months)
     ]
 
 

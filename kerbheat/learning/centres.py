@@ -1,14 +1,15 @@
 """Demand centres: places where waiting cabs are close to many pickups."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbheat.grid import CITY, Grid
-from kerbheat.learning.kmeans import assign_centres, fit_centres
+from kerbheat.learning.kmeans import fill_clusters, fit_centres
 from kerbheat.learning.summaries import summarise_points
 from kerbheat.operators.cells import clip_to_grid
+from kerbheat.plans.literals import literal_table
 
 _POSITION = ("lon", "lat")
+_SCHEMA = "centre_id bigint, lon double, lat double, point_count bigint, squared_error double"
 
 
 def pickup_centres(
@@ -20,16 +21,7 @@ def pickup_centres(
     for any number of points. A second scan then measures them against every single point.
     """
     inside = clip_to_grid(points, grid).select(*_POSITION)
-    centres = fit_centres(summarise_points(inside, resolution, at_least=10 * k), _POSITION, k, seed)
-    position = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")[F.col("centre")]
-    return (
-        assign_centres(inside, _POSITION, centres)
-        .groupBy("centre")
-        .agg(
-            position[0].alias("lon"),
-            position[1].alias("lat"),
-            F.count("*").alias("point_count"),
-            F.sum("squared_distance").alias("squared_error"),
-        )
-        .withColumnRenamed("centre", "centre_id")
-    )
+    summary = summarise_points(inside, resolution, at_least=10 * k)
+    clusters = fill_clusters(inside, _POSITION, fit_centres(summary, _POSITION, k, seed, weight="weight"), k)
+    rows = [(number, *centre, size, error) for number, (centre, size, error) in enumerate(clusters)]
+    return literal_table(points.sparkSession, rows, _SCHEMA)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from kerbheat.grid import CITY, Grid
-from kerbheat.learning.kmeans import fit_centres
+from kerbheat.learning.kmeans import fill_clusters, fit_centres
 from kerbheat.learning.summaries import summarise_points
 from kerbheat.operators.cells import clip_to_grid
 from kerbheat.plans.literals import literal_table
@@ -22,6 +22,7 @@ _SCHEMA = """
     component_id bigint, weight double, mean_lon double, mean_lat double,
     var_lon double, var_lat double, covariance double
 """
+_POSITION = ("lon", "lat")
 _SEEDING_STEPS = 3
 _LEAST_MASS = 1e-9
 
@@ -48,7 +49,8 @@ def hot_spot_ellipses(
     """
     spark = points.sparkSession
     summary = summarise_points(clip_to_grid(points, grid), min_variance**0.5, at_least=k)
-    centres = np.array(fit_centres(summary, ("lon", "lat"), k, seed, _SEEDING_STEPS))
+    seeds = fit_centres(summary, _POSITION, k, seed, _SEEDING_STEPS, weight="weight")
+    centres = np.array([cluster.centre for cluster in fill_clusters(summary, _POSITION, seeds, k)])
     if len(centres) < k:
         return literal_table(spark, [], _SCHEMA)
     mixture = _Mixture(np.full(k, 1 / k), centres, np.tile(min_variance * np.eye(2), (k, 1, 1)))

@@ -1,6 +1,7 @@
 """Weighted k-means on Spark MLlib that leaves no centre empty."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,29 +11,49 @@ from pyspark.sql import functions as F
 Centre = tuple[float, ...]
 
 
+class Cluster(NamedTuple):
+    """A centre, the number of rows nearest to it, and the sum of their squared distances."""
+
+    centre: Centre
+    size: int
+    squared_error: float
+
+
 def fit_centres(
-    rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, max_steps: int = 20, tolerance: float = 1e-4
+    rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, max_steps: int = 20, weight: str | None = None
 ) -> list[Centre]:
-    """``k`` centres in ascending order for rows with a ``weight``; fewer only if fewer rows differ.
-
-    MLlib may return fewer centres, or ones that no row is nearest to. Those are replaced, one at a time, by
-    the row that is served worst. ``rows`` is read several times, so pass a checkpoint.
-    """
+    """Up to ``k`` centres for the rows. ``rows`` is read several times, so pass a checkpoint."""
     lowest, highest = rows.agg(F.min(F.array(*features)), F.max(F.array(*features))).first()
     if lowest == highest:
         # MLlib fails unless at least two rows differ.
         return [tuple(lowest)] if lowest else []
-    vectors = rows.select(array_to_vector(F.array(*features)).alias("features"), "weight")
-    model = KMeans(k=k, seed=seed, maxIter=max_steps, tol=tolerance, weightCol="weight").fit(vectors)
-    centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
-    while True:
-        worst = F.max(F.struct("squared_distance", *features))
-        served = dict(assign_centres(rows, features, centres).groupBy("centre").agg(worst).collect())
-        centres = [centres[number] for number in sorted(served)]
-        squared_distance, *outlier = max(served.values())
-        if len(centres) == k or squared_distance == 0:
-            return centres
-        centres = sorted([*centres, tuple(outlier)])
+    vectors = rows.select(
+        array_to_vector(F.array(*features)).alias("features"), (F.col(weight) if weight else F.lit(1)).alias("weight")
+    )
+    model = KMeans(k=k, seed=seed, maxIter=max_steps, weightCol="weight").fit(vectors)
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+
+def fill_clusters(rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], k: int) -> list[Cluster]:
+    """Measure ``centres`` against the rows: ``k`` clusters ascending by centre, or one for each different row.
+
+    MLlib may return too few centres, or ones that no row is nearest to. Those are replaced, one at a time, by
+    the row that is served worst. Usually none is, and this is a single pass.
+    """
+    while centres:
+        centres = sorted(centres)
+        measures = (
+            assign_centres(rows, features, centres)
+            .groupBy("centre")
+            .agg(F.count("*"), F.sum("squared_distance"))
+            .collect()
+        )
+        clusters = [Cluster(centres[number], size, error) for number, size, error in sorted(measures)]
+        if len(clusters) == k or not any(cluster.squared_error for cluster in clusters):
+            return clusters
+        worst_first = assign_centres(rows, features, centres).orderBy(F.desc("squared_distance"), *features)
+        centres = [*(cluster.centre for cluster in clusters), tuple(worst_first.select(*features).first())]
+    return []
 
 
 def assign_centres(rows: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:

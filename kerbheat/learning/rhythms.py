@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbheat.functions.logic import sum_if
 from kerbheat.grid import CITY, Grid
-from kerbheat.learning.kmeans import assign_centres, fit_centres
+from kerbheat.learning.kmeans import assign_centres, fill_clusters, fit_centres
 from kerbheat.operators.cells import count_by_cell
 from kerbheat.plans.lineage import materialise
 
@@ -23,11 +23,12 @@ def rhythm_clusters(
     count, total = F.col("point_count"), F.sum("point_count")
     shares = {f"share_{hour}": sum_if(F.col("hour") == hour, count) / total for hour in _HOURS}
     squares = hourly.groupBy("x", "y").agg(
-        total.alias("point_count"), F.lit(1).alias("weight"), *(share.alias(name) for name, share in shares.items())
+        total.alias("point_count"), *(share.alias(name) for name, share in shares.items())
     )
     profiles = materialise(squares.where(count >= min_count))
     features = list(shares)
+    clusters = fill_clusters(profiles, features, fit_centres(profiles, features, k, seed), k)
     peak_hour = F.array_position(F.array(features), F.greatest(*features)) - 1
-    return assign_centres(profiles, features, fit_centres(profiles, features, k, seed)).select(
+    return assign_centres(profiles, features, [cluster.centre for cluster in clusters]).select(
         "x", "y", count, peak_hour.alias("peak_hour"), F.col("centre").alias("cluster_id")
     )

@@ -1,7 +1,7 @@
 """Exact answers for tiles in which so many rectangles pile up that a join would emit all their pairs.
 
 The join passes over such tiles. Their rectangles and probes are cut into chunks of bounded size instead, and
-each task answers for whole groups of matches at a time with a k-d tree.
+each task answers for whole groups of matches at a time, in the manner of a k-d tree.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbheat.functions.arrays import KdTree, unite
+from kerbheat.functions.arrays import points_in_boxes, unite
 from kerbheat.functions.geometry import BOUNDS
 from kerbheat.operators.rectangle_index import RectangleIndex
 from kerbheat.plans.joins import bounded_join
@@ -24,6 +24,8 @@ from kerbheat.plans.parallel import chunk_rows, spread_out
 CROWD_SETTING = "spark.kerbheat.crowdedTileRectangles"
 
 _DEFAULT_CROWD = 256
+# A search costs more for each row than the other helpers, so its chunks are this many times smaller.
+_FINER_CHUNKS = 8
 _TASK = ("tile", "_listed_chunk", "_probe_chunk")
 
 
@@ -69,8 +71,7 @@ class CrowdedTiles:
         self, probes: DataFrame, search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
     ) -> DataFrame:
         """Call ``search`` on every chunk of a tile's fences with every chunk of its distinct ``probes``."""
-        size = chunk_rows(probes.sparkSession)
-        chunks = F.ceil(F.col("count") / size)
+        chunks = F.ceil(F.col("count") * _FINER_CHUNKS / chunk_rows(probes.sparkSession))
         plan = materialise(
             self.loads.select("tile", chunks.alias("_listed_chunks")).join(
                 probes.groupBy("tile").count().select("tile", chunks.alias("_probe_chunks")), "tile"
@@ -92,37 +93,36 @@ class CrowdedTiles:
 
 
 def _total_events(fences: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
-    tree = KdTree(_matrix(events, ["lon", "lat", "second"]))
-    before = np.concatenate([[0], events.point_count.to_numpy()[tree.order].cumsum()])
+    events = events.sort_values("second")
+    weights, seconds = events.point_count.to_numpy(), events.second.to_numpy()
     low = _matrix(fences, ["min_lon", "min_lat", "from_second"])
     high = _matrix(fences, ["max_lon", "max_lat", "to_second"])
-    counts, first, last = np.zeros(len(fences), np.int64), high[:, 2].copy(), low[:, 2].copy()
-    for fence, node in tree.search(low, high):
-        np.add.at(counts, fence, before[tree.stop[node]] - before[tree.start[node]])
-        np.minimum.at(first, fence, tree.low[node, 2])
-        np.maximum.at(last, fence, tree.high[node, 2])
-    totals = fences[["fence_id"]].assign(point_count=counts, first_second=first, last_second=last)
-    return totals[counts > 0].astype(np.int64)
+    counts, first, last = (np.full(len(fences), start) for start in (0, len(events) - 1, 0))
+    for fence, event, holds in points_in_boxes(_matrix(events, ["lon", "lat", "second"]), low, high):
+        counts[fence] += np.einsum("fe,e->f", holds, weights[event])
+        first[fence] = np.minimum(first[fence], event[holds.argmax(axis=1)])
+        last[fence] = np.maximum(last[fence], event[-1 - holds[:, ::-1].argmax(axis=1)])
+    totals = fences[["fence_id"]].assign(point_count=counts, first_second=seconds[first], last_second=seconds[last])
+    return totals[counts > 0]
 
 
 def _link_fences(fences: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-    tree = KdTree(_matrix(fences, BOUNDS))
-    ids = np.concatenate([fences.fence_id.to_numpy()[tree.order], visitors.fence_id.to_numpy()])
-    roots, reach = np.arange(len(ids)), np.zeros(len(fences), np.int64)
-    for visitor, node in tree.search(*_touching(_matrix(visitors, BOUNDS))):
-        roots = unite(roots, len(fences) + visitor, tree.start[node])
-        np.maximum.at(reach, tree.start[node], tree.stop[node] - 1)
-    # All fences of a node that a visitor touched are connected through it, so a chain stands in for them.
-    chained = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(fences)))
-    roots = unite(roots, chained, chained + 1)
+    ids = np.concatenate([fences.fence_id, visitors.fence_id])
+    roots = np.arange(len(ids))
+    for visitor, fence, touches in points_in_boxes(_matrix(fences, BOUNDS), *_touching(_matrix(visitors, BOUNDS))):
+        first = fence[touches.argmax(axis=1)]
+        row, other = np.nonzero(touches)
+        roots = unite(roots, first[row], fence[other])
+        roots = unite(roots, np.broadcast_to(first, len(visitor)), len(fences) + visitor)
     return pd.DataFrame({"fence_id": ids, "linked_id": ids[roots]})[ids != ids[roots]]
 
 
 def _find_areas(fences: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-    tree = KdTree(_matrix(fences, BOUNDS))
-    holder = np.full(len(points), -1)
-    for point, node in tree.search(*_touching(_matrix(points, ["lon", "lat"] * 2)), any_one=True):
-        holder[point] = tree.order[tree.start[node]]
+    bounds, holder = _matrix(fences, BOUNDS), np.full(len(points), -1)
+    for fence, point, holds in points_in_boxes(_matrix(points, ["lon", "lat"]), bounds[:, :2], bounds[:, 2:]):
+        held = holds.any(axis=0)
+        if held.any():
+            holder[point[held]] = fence[holds.argmax(axis=0)[held]]
     return points[["lon", "lat", "point_count"]].assign(area_id=fences.area_id.to_numpy()[holder])[holder >= 0]
 
 

@@ -5,7 +5,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbheat.grid import Grid
@@ -22,8 +22,8 @@ def region_outlines(
     """One polygon for each two-sided ``confidence`` and region of touching squares whose ``gi_score`` reaches it.
 
     ``rings`` are closed lists of ``[lon, lat]``: the outer one first, counter-clockwise, then the holes,
-    clockwise. ``wkt`` is the same polygon as text. Spark finds the regions and their border sides; a task
-    only strings one region's sides together and cuts their corners ``smoothing`` times.
+    clockwise. Spark finds the regions and their border sides; a task only strings one region's sides together
+    and cuts their corners ``smoothing`` times.
     """
     confidences = sorted(confidences)
     thresholds = F.lit([NormalDist().inv_cdf(0.5 + confidence / 200) for confidence in confidences])
@@ -46,7 +46,6 @@ def region_outlines(
         "best_score",
         (F.size("rings") - 1).cast("long").alias("hole_count"),
         "rings",
-        _as_wkt(F.col("rings")).alias("wkt"),
     )
 
 
@@ -85,10 +84,3 @@ def _cut_corners(ring: np.ndarray, times: int) -> np.ndarray:
         following = np.roll(ring, -1, axis=0)
         ring = np.stack([3 * ring + following, ring + 3 * following], axis=1).reshape(-1, 2) / 4
     return ring
-
-
-def _as_wkt(rings: Column) -> Column:
-    def ring_text(ring: Column) -> Column:
-        return F.array_join(F.transform(ring, lambda point: F.concat_ws(" ", point[0], point[1])), ", ")
-
-    return F.format_string("POLYGON ((%s))", F.array_join(F.transform(rings, ring_text), "), ("))

@@ -26,8 +26,8 @@ _MAP_SIDE = 128
 # The widths, in tiles, of the ever smaller blocks for which the map's shortlists are worked out.
 _MAP_STEPS = (8, 1)
 
-_COARSEST_LEVEL = 8
-_LEVELS_A_STEP = 2
+_COARSEST_LEVEL = 6
+_LEVELS_A_STEP = 3
 _CANDIDATES_A_POSITION = 8
 
 

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbheat.functions.geometry import polygon_wkt
 from kerbheat.grid import CITY, MONTH_CUBE
 from kerbheat.operators import clusters, nested_clusters, outlines
 from kerbheat.operators.cells import count_by_cell
 from kerbheat.operators.getis_ord import getis_ord_scores
+from kerbheat.plans.lineage import materialise, scratch_folder
 from kerbheat.queries import inputs
 from kerbheat.queries.cells import SCORED_CUBE_SQL
 from kerbheat.queries.inputs import squares_sql
+from kerbheat.sources.geojson import write_geojson
 
 # From ``edges(node, other)``, listed in both directions and from each node to itself.
 COMPONENTS_SQL = """
@@ -100,7 +103,12 @@ def nested_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_clusters.nested_density_clusters(inputs.points(spark, data_dir))
 
 
-def hot_region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth polygons around the city's hot squares, over all dates, at 90, 95 and 99% confidence."""
+def hot_region_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Smooth polygons around the city's hot squares, over all dates, at 90, 95 and 99% confidence.
+
+    They are returned as well-known text and exported as GeoJSON to ``output`` or a new scratch folder.
+    """
     scored = getis_ord_scores(count_by_cell(inputs.points(spark, data_dir), CITY), CITY, include_empty=True)
-    return outlines.region_outlines(scored, CITY).drop("rings")
+    polygons = materialise(outlines.region_outlines(scored, CITY))
+    write_geojson(polygons, output or scratch_folder(spark, "outlines"))
+    return polygons.withColumn("wkt", polygon_wkt(polygons.rings)).drop("rings")

@@ -1,3 +1,4 @@
+import json
 import re
 from itertools import product
 
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import Row
 
-from kerbheat.functions.arrays import KdTree, unite
+from kerbheat.functions.arrays import points_in_boxes, unite
 from kerbheat.grid import CITY, Axis, Grid
 from kerbheat.operators.cells import count_by_cell
 from kerbheat.operators.clusters import hot_spot_basins
@@ -62,13 +63,13 @@ def test_uniting_gives_each_element_the_lowest_of_its_set(edges):
     arrays(float, st.tuples(st.integers(1, 40), st.just(3)), elements=st.integers(0, 5)),
     arrays(float, (2, 6, 3), elements=st.integers(-1, 6)),
 )
-def test_the_tree_finds_each_point_in_a_box_once(points, corners):
-    tree, low, high = KdTree(points), corners.min(axis=0), corners.max(axis=0)
+def test_halving_finds_each_point_in_a_box_once(points, corners):
+    low, high = corners.min(axis=0), corners.max(axis=0)
     found = [
         (box, point)
-        for boxes, nodes in tree.search(low, high)
-        for box, node in zip(boxes, nodes)
-        for point in tree.order[tree.start[node] : tree.stop[node]]
+        for boxes, members, holds in points_in_boxes(points, low, high, leaf=3)
+        for box, row in zip(boxes, np.broadcast_to(holds, (len(boxes), len(members))))
+        for point in members[row]
     ]
     inside = ((points >= low[:, None]) & (points <= high[:, None])).all(axis=2)
     assert sorted(found) == list(zip(*np.nonzero(inside)))
@@ -144,7 +145,7 @@ def test_outlines_hold_exactly_the_hot_squares_of_a_ragged_pattern(spark):
     scored = frame(spark, [(x, y, 1, float(score)) for (x, y), score in np.ndenumerate(scores)], SCORED)
     outlines = region_outlines(scored, BOARD).collect()
     for confidence, threshold in [(90, 1.6449), (95, 1.96), (99, 2.5758)]:
-        polygons = [rings_of(row.wkt) for row in outlines if row.confidence == confidence]
+        polygons = [list(map(np.array, row.rings)) for row in outlines if row.confidence == confidence]
         for outer, *holes in polygons:
             assert (outer[0] == outer[-1]).all() and signed_area(outer) > 0
             assert all(signed_area(hole) < 0 and holds([outer], *hole[0]) for hole in holes)
@@ -153,9 +154,12 @@ def test_outlines_hold_exactly_the_hot_squares_of_a_ragged_pattern(spark):
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_the_city_outlines_hold_its_hot_squares(spark, request, tables):
+def test_the_city_outlines_hold_its_hot_squares_and_are_exported(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    outlines = reports.hot_region_outlines(spark, data_dir).where("confidence = 99").collect()
+    outlines = reports.hot_region_outlines(spark, data_dir, str(tmp_path / "map")).where("confidence = 99").collect()
+    features = [json.loads(line) for part in tmp_path.glob("map/part-*") for line in part.read_text().splitlines()]
+    exported = [feature["geometry"]["coordinates"] for feature in features if feature["properties"]["confidence"] == 99]
+    assert sorted(exported) == sorted([ring.tolist() for ring in rings_of(row.wkt)] for row in outlines)
     scored = getis_ord_scores(count_by_cell(inputs.points(spark, data_dir), CITY), CITY, include_empty=True)
     hot = scored.where("gi_score >= 2.5758").collect()
     assert sum(row.square_count for row in outlines) == len(hot) > 0
