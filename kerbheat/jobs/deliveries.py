@@ -75,7 +75,7 @@ def merge_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], folder
     A trip is stored under the month in which it first came in. Months that a delivery can't concern stay as
     they are.
     """
-    store = Store(spark, f"{folder}/current-trips")
+    store = _store_for(spark, folder, CURRENT_TRIPS)
     for delivery in deliveries:
         if not store.has_applied(delivery.batch):
             months = CURRENT_TRIPS.partitions_of(delivery.in_range(store.read(CURRENT_TRIPS)))
@@ -90,7 +90,7 @@ def refresh_cell_counts(spark: SparkSession, deliveries: Iterable[Delivery], fol
     Only the difference that a delivery makes is counted, and only the months that it changes are rewritten.
     Each version that was ever counted is logged, so that a later one can take it out again.
     """
-    store = Store(spark, f"{folder}/cell-counts")
+    store = _store_for(spark, folder, CELL_COUNTS)
     for delivery in deliveries:
         if not store.has_applied(delivery.batch):
             updates = materialise(_updates(delivery.in_range(store.read(_COUNTED_VERSIONS)), delivery.versions))
@@ -99,6 +99,21 @@ def refresh_cell_counts(spark: SparkSession, deliveries: Iterable[Delivery], fol
     return store.read(CELL_COUNTS)
 
 
+def read_current_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`merge_deliveries` keeps in ``folder``."""
+    return _store_for(spark, folder, CURRENT_TRIPS).read(CURRENT_TRIPS)
+
+
+def read_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`refresh_cell_counts` keeps in ``folder``."""
+    return _store_for(spark, folder, CELL_COUNTS).read(CELL_COUNTS)
+
+
+def _store_for(spark: SparkSession, folder: str, table: Table) -> Store:
+    """Each job records its own deliveries, so the two may share a folder."""
+    return Store(spark, f"{folder}/{table.name}-store")
+
+
 def _versions(trips: DataFrame) -> DataFrame:
     received = F.col("received_at")
     return parse_events(trips, on_error="keep").select(

@@ -13,7 +13,7 @@ _SCHEMA = "centre_id bigint, lon double, lat double, point_count bigint, squared
 
 
 def pickup_centres(
-    points: DataFrame, grid: Grid = CITY, k: int = 20, resolution: float = 0.002, seed: int = 0
+    points: DataFrame, grid: Grid = CITY, k: int = 20, resolution: float = 0.004, seed: int = 0
 ) -> DataFrame:
     """``k`` centres for the points inside the grid, each with its nearest points and their ``squared_error``.
 

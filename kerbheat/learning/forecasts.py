@@ -22,6 +22,7 @@ from kerbheat.plans.parallel import spread_out
 _WEEK = 7
 _WARM_UP_DAYS = 14
 _RIDGE = 1e-3
+_FEATURE_STEPS = 10
 
 
 def forecast_zone_demand(
@@ -76,7 +77,7 @@ def forecast_hot_squares(
     days = (
         with_summary(spread_out(squares, "x", "y"), span)
         .withColumn("pickup_date", F.explode(F.sequence("first_date", "last_date")))
-        .join(scored, ["x", "y", "pickup_date"], "left")
+        .join(scored.where(F.col("gi_score") > 0), ["x", "y", "pickup_date"], "left")
         .withColumn("label", F.when(is_hot() & (F.col("point_count") > 0), 1.0).otherwise(0.0))
     )
     history = _History(["x", "y"])
@@ -88,12 +89,12 @@ def forecast_hot_squares(
         "weekday": history.weekday_mean(label),
         "warmth": history.mean(F.least(F.greatest(F.col("gi_score") / HOT_SCORE, F.lit(0.0)), F.lit(1.0))),
     }
+    features = F.array([F.rint(_log_odds(F.col(view)) * _FEATURE_STEPS) / _FEATURE_STEPS for view in views])
+    identity = [F.when(F.col("held_out"), F.col(name)).alias(name) for name in ("pickup_date", "x", "y", "usual")]
     table = _split(days, held_out_days, min_days).withColumns(views).where("warmed_up")
-    table = materialise(table.select("pickup_date", "x", "y", "label", "held_out", *views))
-    features = F.array([F.round(_log_odds(F.col(view)), 1) for view in views])
-    training = table.where(~F.col("held_out")).groupBy(features.alias("features"), "label").count()
-    training = materialise(training).withColumn("features", array_to_vector("features"))
-    held_out = table.where("held_out").withColumn("features", array_to_vector(features))
+    examples = materialise(table.groupBy(features.alias("features"), "label", "held_out", *identity).count())
+    examples = examples.withColumn("features", array_to_vector("features"))
+    training, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
     if _has_variety(training):
         model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4).fit(training)
         predicted = model.transform(held_out).withColumn("probability", vector_to_array("probability")[1])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 Centre = tuple[float, ...]
 
+_PARTS_OF_MEAN_ROW = 3
+
 
 class Cluster(NamedTuple):
     """A centre, the number of rows nearest to it, and the sum of their squared distances."""
@@ -22,13 +24,18 @@ class Cluster(NamedTuple):
 def fit_centres(
     rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, max_steps: int = 20, weight: str | None = None
 ) -> list[Centre]:
-    """Up to ``k`` centres for the rows. ``rows`` is read several times, so pass a checkpoint."""
-    lowest, highest = rows.agg(F.min(F.array(*features)), F.max(F.array(*features))).first()
+    """Up to ``k`` centres for the rows. ``rows`` is read several times, so pass a checkpoint.
+
+    MLlib ignores weights when it picks its starting centres, so heavy rows are handed over in several parts.
+    """
+    vector, mass = F.array(*features), F.col(weight) if weight else F.lit(1)
+    lowest, highest, mean_mass = rows.agg(F.min(vector), F.max(vector), F.avg(mass)).first()
     if lowest == highest:
         # MLlib fails unless at least two rows differ.
         return [tuple(lowest)] if lowest else []
+    parts = F.ceil(mass * _PARTS_OF_MEAN_ROW / mean_mass).cast("int")
     vectors = rows.select(
-        array_to_vector(F.array(*features)).alias("features"), (F.col(weight) if weight else F.lit(1)).alias("weight")
+        array_to_vector(vector).alias("features"), F.explode(F.array_repeat(mass / parts, parts)).alias("weight")
     )
     model = KMeans(k=k, seed=seed, maxIter=max_steps, weightCol="weight").fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]

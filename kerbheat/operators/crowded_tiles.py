@@ -19,7 +19,7 @@ from kerbheat.functions.geometry import BOUNDS
 from kerbheat.operators.rectangle_index import RectangleIndex
 from kerbheat.plans.joins import bounded_join
 from kerbheat.plans.lineage import materialise
-from kerbheat.plans.parallel import chunk_rows, spread_out
+from kerbheat.plans.parallel import chunk_rows, task_count
 
 CROWD_SETTING = "spark.kerbheat.crowdedTileRectangles"
 
@@ -82,7 +82,8 @@ class CrowdedTiles:
             chunk = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s"))
             others = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
             planned = bounded_join(rows, plan, ["tile"], self.count)
-            return spread_out(planned.select(*rows.columns, chunk.alias(own), others.alias(other)), *_TASK)
+            copies = planned.select(*rows.columns, chunk.alias(own), others.alias(other))
+            return copies.repartition(task_count(rows.sparkSession), *_TASK)
 
         def search_filled(fences: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame() if fences.empty or visitors.empty else search(fences, visitors)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbheat.functions.logic import all_of
 from kerbheat.grid import Axis, Grid
 from kerbheat.plans.lineage import materialise
+from kerbheat.plans.parallel import spread_out
 
 # On a grid up to this size, the copies of neighbouring cells mostly merge before they are shuffled.
 _COMPACT_CELLS = 200_000
@@ -70,11 +71,12 @@ def neighbourhood_sums(
     ``include_empty`` adds the empty cells whose block holds a point. On a compact grid each count is copied
     across its block. On a larger one that would multiply the shuffle, so ``cells`` is joined with itself.
     """
-    if grid.size > _COMPACT_CELLS and not include_empty:
+    compact = grid.size <= _COMPACT_CELLS
+    if not (compact or include_empty):
         pairs = join_neighbours(cells, cells, grid, radius, by)
         total = F.sum("neighbour.point_count").alias("neighbour_sum")
         return pairs.groupBy(*by, *grid.keys, "point_count").agg(total)
-    copies = copy_to_neighbours(cells, grid.axes, radius)
+    copies = copy_to_neighbours(spread_out(cells, *by) if by and compact else cells, grid.axes, radius)
     at_home = all_of(F.col(f"d{key}") == 0 for key in grid.keys)
     sums = copies.groupBy(*by, *grid.keys).agg(
         F.sum(F.when(at_home, F.col("point_count"))).alias("point_count"),

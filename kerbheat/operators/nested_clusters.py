@@ -19,7 +19,7 @@ from kerbheat.plans.literals import literal_table
 
 
 def nested_density_clusters(
-    points: DataFrame, grid: Grid = STREETS, bandwidth: int = 4, min_count: int = 10, one_in: int = 500
+    points: DataFrame, grid: Grid = STREETS, bandwidth: int = 4, min_count: int = 10, one_in: int = 1000
 ) -> DataFrame:
     """Each occupied square with its ``density`` and ``cluster_id``, from 0 by stability, or null for noise.
 

@@ -77,6 +77,9 @@ class _MapAxis(NamedTuple):
     def index(self, degrees: Column) -> Column:
         return F.greatest(F.least(F.floor((degrees - self.origin) / self.step), F.lit(_MAP_SIDE - 1)), F.lit(0))
 
+    def middle(self, first: Column, width: int) -> Column:
+        return self.origin + (first + width / 2) * self.step
+
     def edges(self, first: Column, width: int) -> tuple[Column, Column]:
         """The low and high edge of ``width`` tiles in a row."""
         return (
@@ -85,9 +88,10 @@ class _MapAxis(NamedTuple):
         )
 
 
-def _nearest_on_map(points: DataFrame, sites: DataFrame, across: _MapAxis, up: _MapAxis) -> DataFrame:
-    """Narrow the sites down to a shortlist for each tile of the map, and let every point choose from its own."""
-    box, leader, width = Box.of(), F.col("leader"), _MAP_SIDE
+def _map_shortlists(sites: DataFrame, across: _MapAxis, up: _MapAxis) -> DataFrame:
+    """For each ``column`` and ``row`` of the map, the ``sites`` that could be closest, ascending by id."""
+    lon, lat, leader, slack = map(F.col, ("lon", "lat", "leader", "slack"))
+    box, width = Box.of(), _MAP_SIDE
     tiles = sites.agg(F.sort_array(F.collect_list("site")).alias("sites"))
     tiles = tiles.withColumns({"column": F.lit(0), "row": F.lit(0)})
     for narrower in _MAP_STEPS:
@@ -99,11 +103,18 @@ def _nearest_on_map(points: DataFrame, sites: DataFrame, across: _MapAxis, up: _
         (west, east), (south, north) = across.edges(F.col("column"), width), up.edges(F.col("row"), width)
         tiles = (
             tiles.withColumns(Box(west, south, east, north).columns())
-            .withColumn("leader", F.array_min(F.transform("sites", lambda site: _by_gap(site, box)))["site"])
-            .select("column", "row", F.filter("sites", lambda site: _may_win(site, leader, box)).alias("sites"))
+            .withColumns({"lon": across.middle(F.col("column"), width), "lat": up.middle(F.col("row"), width)})
+            .withColumn("leader", F.array_min(F.transform("sites", lambda site: _by_distance(site, lon, lat)))["site"])
+            .withColumn("slack", _slack(leader, box))
+            .select("column", "row", F.filter("sites", lambda site: _may_win(site, leader, box, slack)).alias("sites"))
         )
-    shortlists = tiles.select(F.col("column") * _MAP_SIDE + F.col("row"), "sites.stand_id", "sites.lon", "sites.lat")
+    return tiles
 
+
+def _nearest_on_map(points: DataFrame, sites: DataFrame, across: _MapAxis, up: _MapAxis) -> DataFrame:
+    """Let every point choose from the shortlist of its tile."""
+    tiles = _map_shortlists(sites, across, up)
+    shortlists = tiles.select(F.col("column") * _MAP_SIDE + F.col("row"), "sites.stand_id", "sites.lon", "sites.lat")
     lon, lat = F.col("lon"), F.col("lat")
     located = points.withColumn("_tile", across.index(lon) * _MAP_SIDE + up.index(lat))
     distances = F.zip_with("_lons", "_lats", lambda x, y: F.sqrt(squared_length(lon - x, lat - y)))
@@ -118,7 +129,9 @@ def _nearest_on_map(points: DataFrame, sites: DataFrame, across: _MapAxis, up: _
 
 def _nearest_by_refinement(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Hand the sites down ever smaller tiles of distinct positions, until few are left for each position."""
-    lon, lat, box = F.col("lon"), F.col("lat"), Box.of()
+    lon, lat, site, leader = map(F.col, ("lon", "lat", "site", "leader"))
+    box = Box.of()
+    middle = (box.min_lon + box.width / 2, box.min_lat + box.height / 2)
     positions = materialise(points.select(lon, lat).distinct())
     affordable = _CANDIDATES_A_POSITION * positions.count()
     tile = F.lit(0).cast("long")
@@ -130,13 +143,13 @@ def _nearest_by_refinement(points: DataFrame, sites: DataFrame) -> DataFrame:
         )
         handed = lookup_join(candidates.select(F.col("tile").alias("parent"), "site"), children, ["parent"])
         handed = handed.select("tile", "site", "positions", *BOUNDS)
-        leaders = handed.groupBy("tile").agg(F.min(_by_gap(F.col("site"), box))["site"].alias("leader"))
-        kept = lookup_join(handed, leaders, ["tile"]).where(_may_win(F.col("site"), F.col("leader"), box))
+        leaders = handed.groupBy("tile").agg(F.min(_by_distance(site, *middle))["site"].alias("leader"))
+        kept = lookup_join(handed, leaders, ["tile"]).where(_may_win(site, leader, box, _slack(leader, box)))
         candidates = materialise(kept.select("tile", "site", "positions"))
         if (candidates.agg(F.sum("positions")).first()[0] or 0) <= affordable:
             break
     pairs = lookup_join(positions.withColumn("tile", tile), candidates.select("tile", "site"), ["tile"])
-    distance = F.sqrt(_squared_distance(F.col("site"), lon, lat)).alias("distance")
+    distance = F.sqrt(_squared_distance(site, lon, lat)).alias("distance")
     nearest = pairs.groupBy(lon, lat).agg(F.min(F.struct(distance, "site.stand_id")).alias("_nearest"))
     matched = lookup_join(points, nearest, ["lon", "lat"], "left")
     return matched.select(*points.columns, "_nearest.stand_id", "_nearest.distance")
@@ -146,18 +159,22 @@ def _squared_distance(site: Column, lon: Column, lat: Column) -> Column:
     return squared_length(lon - site["lon"], lat - site["lat"])
 
 
-def _by_gap(site: Column, box: Box) -> Column:
-    """A struct that orders sites by their distance from ``box``, then from its middle."""
-    dx = F.greatest(box.min_lon - site["lon"], site["lon"] - box.max_lon)
-    dy = F.greatest(box.min_lat - site["lat"], site["lat"] - box.max_lat)
-    gap = squared_length(F.greatest(dx, F.lit(0.0)), F.greatest(dy, F.lit(0.0)))
-    return F.struct(gap.alias("gap"), (dx + dy).alias("offset"), site.alias("site"))
+def _by_distance(site: Column, lon: Column, lat: Column) -> Column:
+    """A struct that orders sites by their distance from a point."""
+    return F.struct(_squared_distance(site, lon, lat), site.alias("site"))
 
 
-def _may_win(site: Column, leader: Column, box: Box) -> Column:
+def _may_win(site: Column, leader: Column, box: Box, slack: Column) -> Column:
     """Whether ``site`` is as close as ``leader`` anywhere in ``box``, tested at the corner that favours it."""
-    lon = F.when(site["lon"] > leader["lon"], box.max_lon).otherwise(box.min_lon)
-    lat = F.when(site["lat"] > leader["lat"], box.max_lat).otherwise(box.min_lat)
-    bar = _squared_distance(leader, lon, lat)
-    slack = _RELATIVE_SLACK * (bar + squared_length(box.width, box.height))
-    return _squared_distance(site, lon, lat) <= bar + slack
+
+    def excess(axis: str, low: Column, high: Column) -> Column:
+        corner = F.when(site[axis] > leader[axis], high).otherwise(low)
+        return (leader[axis] - site[axis]) * ((corner - leader[axis]) + (corner - site[axis]))
+
+    return excess("lon", box.min_lon, box.max_lon) + excess("lat", box.min_lat, box.max_lat) <= slack
+
+
+def _slack(leader: Column, box: Box) -> Column:
+    """By how much two squared distances from a point in ``box`` must differ for their order to be certain."""
+    reach = _squared_distance(leader, box.min_lon, box.min_lat) + _squared_distance(leader, box.max_lon, box.max_lat)
+    return _RELATIVE_SLACK * reach

@@ -1,5 +1,6 @@
 """Short local surges, by the space-time permutation scan statistic (Kulldorff and others, 2005)."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -19,42 +20,49 @@ def space_time_scan(events: DataFrame, grid: Grid = CITY, max_radius: int = 2, m
     """For each ``start_date`` with an event, the block of squares and run of days that most exceeds expectation.
 
     A candidate is expected to hold its squares' share of all events times its days' events, so neither a busy
-    place nor a busy day stands out by itself. ``score`` is the log likelihood ratio.
+    place nor a busy day stands out by itself. ``score`` is the log likelihood ratio. The totals for all radii
+    and lengths are columns of one row until they are scored.
     """
-    radii, lengths = range(max_radius + 1), range(1, max_days + 1)
+    lengths = range(1, max_days + 1)
     counts = materialise(daily_square_counts(events, grid))
-    count, ring = F.col("point_count"), F.greatest(F.abs("dx"), F.abs("dy"))
+    runs = _run_totals(counts, lengths)
+    run_columns = [f"days_{days}" for days in lengths]
+    dates = runs.groupBy("start_date").agg(*(F.sum(name).alias(name) for name in run_columns))
+    places = _block_totals(counts.groupBy("x", "y").agg(F.sum("point_count").alias("ever")), ["ever"], grid, max_radius)
 
-    place_totals = [sum_if(ring <= radius, count).alias(f"place_{radius}") for radius in radii]
-    places = copy_to_neighbours(counts.groupBy("x", "y").agg(F.sum(count).alias("point_count")), grid.axes, max_radius)
-    places = places.groupBy("x", "y").agg(*place_totals)
-
-    runs = counts.withColumn("day", F.explode(F.lit(list(lengths))))
-    runs = runs.withColumn("start_date", F.date_sub("pickup_date", F.col("day") - 1))
-    run_totals = {days: sum_if(F.col("day") <= days, count) for days in lengths}
-    dates = runs.groupBy("start_date").agg(*(total.alias(f"dates_{days}") for days, total in run_totals.items()))
-    squares = (
-        spread_out(runs, "start_date")
-        .groupBy("start_date", "x", "y")
-        .agg(*(total.alias(f"square_{days}") for days, total in run_totals.items()))
-    )
-
-    shapes = list(product(radii, lengths))
-    held = [sum_if(ring <= radius, F.col(f"square_{days}")).alias(f"held_{radius}_{days}") for radius, days in shapes]
-    blocks = copy_to_neighbours(squares, grid.axes, max_radius).groupBy("start_date", "x", "y").agg(*held)
-    blocks = with_summary(blocks, dates.where(F.col("dates_1") > 0), ["start_date"])
-    blocks = bounded_join(blocks, places, ["x", "y"], grid.size)
+    blocks = bounded_join(_block_totals(runs, run_columns, grid, max_radius), places, ["x", "y"], grid.size)
+    blocks = with_summary(blocks, dates.where(F.col("days_1") > 0), ["start_date"])
+    blocks = with_summary(blocks, counts.agg(F.sum("point_count").alias("total")))
     candidates = [
         F.struct(
             F.lit(days).cast("long").alias("day_count"),
             F.lit(radius).cast("long").alias("radius"),
-            F.col(f"held_{radius}_{days}").alias("point_count"),
-            (F.col(f"place_{radius}").cast("double") * F.col(f"dates_{days}") / F.col("total")).alias("expected"),
+            F.col(f"days_{days}_within_{radius}").alias("point_count"),
+            (F.col(f"ever_within_{radius}").cast("double") * F.col(f"days_{days}") / F.col("total")).alias("expected"),
         )
-        for radius, days in shapes
+        for radius, days in product(range(max_radius + 1), lengths)
     ]
-    totalled = with_summary(blocks, counts.agg(F.sum(count).alias("total")))
-    return _strongest(totalled.select("start_date", "x", "y", "total", F.inline(F.array(*candidates))))
+    return _strongest(blocks.select("start_date", "x", "y", "total", F.inline(F.array(*candidates))))
+
+
+def _run_totals(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """For each square and ``start_date``, the events of the ``n`` dates from it as ``days_<n>``."""
+    day = F.col("day")
+    copies = counts.withColumn("day", F.explode(F.lit(list(lengths))))
+    copies = spread_out(copies.withColumn("start_date", F.date_sub("pickup_date", day - 1)), "start_date")
+    totals = (sum_if(day <= days, F.col("point_count")).alias(f"days_{days}") for days in lengths)
+    return copies.groupBy("start_date", "x", "y").agg(*totals)
+
+
+def _block_totals(squares: DataFrame, values: Sequence[str], grid: Grid, max_radius: int) -> DataFrame:
+    """Each of ``values`` summed over the block of every radius, as ``<value>_within_<radius>``."""
+    ring = F.greatest(F.abs("dx"), F.abs("dy"))
+    totals = (
+        sum_if(ring <= radius, F.col(value)).alias(f"{value}_within_{radius}")
+        for value, radius in product(values, range(max_radius + 1))
+    )
+    keys = [name for name in squares.columns if name not in values]
+    return copy_to_neighbours(squares, grid.axes, max_radius).groupBy(keys).agg(*totals)
 
 
 def _strongest(candidates: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,21 +14,33 @@ Result = TypeVar("Result")
 
 CHUNK_SETTING = "spark.kerbheat.chunkRows"
 
+_TASKS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULT_CHUNK_ROWS = 250_000
 _CONCURRENT_JOBS = 8
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session wants a wide stage to have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_TASKS_SETTING))
+
+
+@contextmanager
+def using_task_count(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change :func:`task_count` for a moment. A stream that is started meanwhile keeps the changed value."""
+    before = task_count(spark)
+    spark.conf.set(_TASKS_SETTING, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_TASKS_SETTING, before)
 
 
 def spread_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that does much work per row.
+    """Give every core a share of a bounded table, by ``keys``, ahead of a step that does much work per row.
 
     Adaptive execution sizes partitions by their bytes and would hand such a step to very few tasks.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def chunk_rows(spark: SparkSession) -> int:

@@ -5,8 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbheat.plans.parallel import task_count, using_task_count
 from kerbheat.sources.store import Batch, Change, Store, Table
 
+_FEWEST_STATE_PARTITIONS = 8
+
 
 class LiveJob(ABC):
     """Keeps the stored ``table`` current from a stream of trips.
@@ -25,14 +28,15 @@ class LiveJob(ABC):
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. It ends once it has caught up, unless given an ``interval`` such as ``1 minute``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(trips)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._publish)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with using_task_count(trips.sparkSession, self._partitions()):
+            return writer.start()
 
     def catch_up(self, trips: DataFrame) -> DataFrame:
         """Process all that has arrived so far and return the result."""
@@ -51,6 +55,13 @@ class LiveJob(ABC):
     def changes(self, rows: DataFrame, store: Store) -> list[Change]:
         """What one batch of prepared rows does to the store. It has to read ``rows`` whole and only once."""
 
+    def _partitions(self) -> int:
+        """A job with state gets about one partition for each core, since each writes files in every batch."""
+        if self.output_mode == "append":
+            return task_count(self.spark)
+        cores = max(self.spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+        return min(task_count(self.spark), cores)
+
     def _publish(self, rows: DataFrame, number: int) -> None:
         store = Store(self.spark, self.folder)
         store.commit(Batch("stream", number), *self.changes(rows, store))

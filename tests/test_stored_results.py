@@ -8,7 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbheat.jobs.deliveries import delivery_of, merge_deliveries, monthly_deliveries, refresh_cell_counts
+from kerbheat.cli import main
+from kerbheat.jobs.deliveries import (
+    delivery_of,
+    merge_deliveries,
+    monthly_deliveries,
+    read_cell_counts,
+    read_current_trips,
+    refresh_cell_counts,
+)
 from kerbheat.queries import inputs
 from kerbheat.queries.cells import CUBE_AXES, scored_sql
 from kerbheat.queries.deliveries import MERGE_TRIP_DELIVERIES_SQL, REFRESH_CELL_COUNTS_SQL
@@ -219,3 +227,13 @@ def test_a_late_pickup_joins_two_bursts_across_the_end_of_a_month(spark, tmp_pat
     assert bursts_after("early", *early) == [3, 3, 3]
     assert bursts_after("unusable", "no clock") == [3, 3, 3]
     assert bursts_after("late", "2012-01-31 23:50:00") == [3, 7]
+
+
+def test_the_command_line_keeps_stored_results(spark, tmp_path, state):
+    trip = {"trip_id": 1, "pickup_point": RANK, "pickup_time": "2012-1-1 8:00:00", "received_at": datetime(2012, 1, 3)}
+    land(tmp_path / "landing", "only", [trip, trip])
+    for command in (["merge", "trips"], ["merge", "cell-counts"], ["live", "cell-counts"]):
+        main([*command, str(tmp_path / "landing"), state])
+    assert read_current_trips(spark, state).count() == 1
+    assert rows_of(read_cell_counts(spark, state).select("point_count")) == [(1,)]
+    assert rows_of(LiveCellCounts(spark, state).result().select("point_count", "late_count")) == [(1, 1)]
