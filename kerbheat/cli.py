@@ -3,8 +3,10 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
+
 from kerbheat.jobs import archive, deliveries
-from kerbheat.jobs.batches import TASK_INPUTS, BatchRejected, BatchRunner, Task
+from kerbheat.jobs.batches import TASK_INPUTS, BatchRejected, Task, run_analyses
 from kerbheat.operators.line_quality import audit_lines
 from kerbheat.operators.parsing import parse_rectangles
 from kerbheat.queries.catalog import reports
@@ -16,6 +18,8 @@ from kerbheat.streaming.bursts import LiveSquareBursts
 from kerbheat.streaming.cells import LiveCellCounts, LiveHotCells
 from kerbheat.streaming.zones import LiveHotZones, LiveZoneWindows
 
+_INPUT_ERRORS = ("PATH_ALREADY_EXISTS", "PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+
 _LIVE_ZONE_JOBS = {"hot-zones": LiveHotZones, "zone-windows": LiveZoneWindows}
 _LIVE_GRID_JOBS = {"hot-cells": LiveHotCells, "cell-counts": LiveCellCounts, "square-bursts": LiveSquareBursts}
 _DELIVERY_JOBS = {"trips": deliveries.merge_deliveries, "cell-counts": deliveries.refresh_cell_counts}
@@ -29,6 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except (BatchRejected, FileNotFoundError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
+    except PySparkException as problem:
+        if problem.getCondition() not in _INPUT_ERRORS:
+            raise
+        parser.exit(2, f"{parser.prog}: {problem}\n")
 
 
 def _analyse(args: Namespace) -> None:
@@ -39,7 +47,7 @@ def _analyse(args: Namespace) -> None:
             tasks.append(Task(word, []))
         else:
             tasks[-1] = Task(tasks[-1].name, [*tasks[-1].params, word])
-    for step in BatchRunner(get_session(), strict=args.strict, profile=args.profile).run(args.output_prefix, tasks):
+    for step in run_analyses(get_session(), args.output_prefix, tasks, args.strict, args.profile):
         print(f"{step.analysis}: {step.path}")
 
 
@@ -78,7 +86,10 @@ def _live(args: Namespace) -> None:
         job = _LIVE_ZONE_JOBS[args.job](spark, args.folder, parse_rectangles(read_zones(spark, args.zones)))
     else:
         job = _LIVE_GRID_JOBS[args.job](spark, args.folder)
-    trips = stream_trips(spark, args.landing) if args.job == "hot-zones" else stream_table(spark, args.landing, "trips")
+    if args.job == "hot-zones":
+        trips = stream_trips(spark, args.landing, args.files_per_batch)
+    else:
+        trips = stream_table(spark, args.landing, "trips", args.files_per_batch)
     job.start(trips, args.interval).awaitTermination()
 
 
@@ -119,6 +130,7 @@ def _parser() -> ArgumentParser:
     live = command("live", _live, "landing", "folder", job=[*_LIVE_ZONE_JOBS, *_LIVE_GRID_JOBS])
     live.add_argument("--zones", help="the zone file, for hot-zones and zone-windows")
     live.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
+    live.add_argument("--files-per-batch", type=int, default=1000, help="the most files in a batch (%(default)s)")
     report = command("report", _report, "data_dir", "output", name=list(reports()))
     report.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     command("reports", _list_reports)

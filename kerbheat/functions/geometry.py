@@ -27,7 +27,8 @@ def numbers_pattern(count: int) -> str:
 
 def number_at(text: Column, position: int) -> Column:
     """The piece at ``position``, from 0, of text that matches :func:`numbers_pattern`."""
-    return F.substring_index(F.substring_index(text, ",", position + 1), ",", -1).cast("double")
+    leading = F.substring_index(text, ",", position + 1)
+    return (F.substring_index(leading, ",", -1) if position else leading).cast("double")
 
 
 def without_parentheses(text: Column) -> Column:

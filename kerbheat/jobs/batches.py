@@ -125,6 +125,13 @@ class BatchRunner:
         return path
 
 
+def run_analyses(
+    spark: SparkSession, output_prefix: str, tasks: Sequence[Task], strict: bool = False, profile: Profile = "standard"
+) -> list[Step]:
+    """Run one batch whose parameters are paths. Raises :class:`BatchRejected` before writing if any is wrong."""
+    return BatchRunner(spark, strict=strict, profile=profile).run(output_prefix, tasks)
+
+
 def _check_apart(steps: Sequence[Step], accepted: Sequence[Step]) -> None:
     """Reject folders that would replace another batch's, such as task 10 of ``a`` and task 0 of ``a1``."""
     taken = {PurePosixPath(step.path) for step in accepted}

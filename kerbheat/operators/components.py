@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     saw still tie anything together, and the far smaller graph of those seams is solved in the same way, until
     it fits one chunk. Each pass ends in a checkpoint.
     """
-    links = materialise(_contract(edges, scrambled=True))
+    links = materialise(_shrink(edges, scrambled=True))
     if links.count() <= chunk_rows(edges.sparkSession):
-        return materialise(_contract(links.coalesce(1), scrambled=False))
+        return materialise(_shrink(links.coalesce(1), scrambled=False))
     labels = materialise(links.groupBy("node").agg(F.min("component").alias("part")))
     seams = links.join(labels, "node").select("part", "component").where(F.col("part") != F.col("component"))
     merged = connected_components(_neighbours_together(seams)).toDF("part", "whole")
@@ -43,18 +43,18 @@ def _neighbours_together(edges: DataFrame) -> DataFrame:
     return ranges.sortWithinPartitions("node")
 
 
-def _contract(edges: DataFrame, scrambled: bool) -> DataFrame:
+def _shrink(edges: DataFrame, scrambled: bool) -> DataFrame:
     """Link each node of a chunk of edges to one node of its component within that chunk: the lowest.
 
     If ``scrambled``, it is the lowest in a scrambled order instead. That makes any graph, even a sorted path,
     lose a fixed share of its nodes in every pass (Łącki, Mirrokni and Włodarczyk, 2018).
     """
-    contract = partial(_contract_chunks, size=chunk_rows(edges.sparkSession), scrambled=scrambled)
+    shrink = partial(_shrink_chunks, size=chunk_rows(edges.sparkSession), scrambled=scrambled)
     numbers = edges.toDF("left", "right").select(F.col("left").cast("long"), F.col("right").cast("long"))
-    return numbers.mapInArrow(contract, "node bigint, component bigint")
+    return numbers.mapInArrow(shrink, "node bigint, component bigint")
 
 
-def _contract_chunks(batches: Iterator[pa.RecordBatch], size: int, scrambled: bool) -> Iterator[pa.RecordBatch]:
+def _shrink_chunks(batches: Iterator[pa.RecordBatch], size: int, scrambled: bool) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, size):
         nodes, ends = np.unique(np.concatenate([side.to_numpy() for side in chunk.columns]), return_inverse=True)
         if scrambled:

@@ -24,13 +24,13 @@ def classify_trips(trips: DataFrame) -> DataFrame:
 def audit_lines(lines: DataFrame, grid: Grid = CITY) -> DataFrame:
     """For each ``file_name``, how many lines are blank, malformed, off the grid or repeated, and its time span.
 
-    A line may count in several columns. Equal lines are merged first, by their whole text, which finds the
-    repeats exactly and spreads even the largest file over all tasks.
+    A line may count in several columns. Repeats are found by a 128-bit hash of the whole line, so the text
+    itself is never shuffled and even the largest file is spread over all tasks. Among a trillion lines, the
+    chance that any two are confused is about one in 10**15.
     """
-    distinct = lines.groupBy("file_name", "line_text").agg(F.count("*").alias("copies"))
-    parsed = assign_cells(parse_events(split_fields(distinct), on_error="keep"), grid)
+    parsed = assign_cells(parse_events(split_fields(lines), on_error="keep"), grid)
     blank = F.coalesce("line_text", F.lit("")) == ""
-    wide, lon, copies = F.col("pickup_point").isNotNull(), F.col("lon"), F.col("copies")
+    wide, lon, copies = F.col("pickup_point").isNotNull(), F.col("lon"), F.col("count")
     findings = {
         "blank_lines": blank,
         "short_lines": ~blank & ~wide,
@@ -39,10 +39,13 @@ def audit_lines(lines: DataFrame, grid: Grid = CITY) -> DataFrame:
         "zero_points": (lon == 0) & (F.col("lat") == 0),
         "off_grid": ~grid.holds(),
     }
-    return parsed.groupBy("file_name").agg(
+    digest = [F.xxhash64(F.lit(half), "line_text") for half in range(2)]
+    marked = parsed.withColumns({**findings, "pickup": F.when(wide, F.col("ts"))})
+    distinct = marked.groupBy("file_name", *digest, *findings, "pickup").count()
+    return distinct.groupBy("file_name").agg(
         F.sum(copies).alias("line_count"),
-        *(sum_if(found, copies).alias(name) for name, found in findings.items()),
-        sum_if(~blank, copies - 1).alias("repeated_lines"),
-        F.min(F.when(wide, F.col("ts"))).alias("first_pickup"),
-        F.max(F.when(wide, F.col("ts"))).alias("last_pickup"),
+        *(sum_if(F.col(name), copies).alias(name) for name in findings),
+        sum_if(~F.col("blank_lines"), copies - 1).alias("repeated_lines"),
+        F.min("pickup").alias("first_pickup"),
+        F.max("pickup").alias("last_pickup"),
     )

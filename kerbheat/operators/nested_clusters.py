@@ -19,17 +19,22 @@ from kerbheat.plans.literals import literal_table
 
 
 def nested_density_clusters(
-    points: DataFrame, grid: Grid = STREETS, bandwidth: int = 4, min_count: int = 10, one_in: int = 1000
+    points: DataFrame,
+    grid: Grid = STREETS,
+    bandwidth: int = 4,
+    floor: float = 0.25,
+    min_count: int = 10,
+    one_in: int = 1000,
 ) -> DataFrame:
     """Each occupied square with its ``density`` and ``cluster_id``, from 0 by stability, or null for noise.
 
-    Level 0 is the grid's mean density. A cluster needs ``min_count`` points and one in ``one_in`` of all, so a
-    level has at most ``one_in`` of them, which bounds the tree that is collected. ``birth_level`` is where a
-    cluster parts from its surroundings, and ``stability`` is its excess of mass as a share of all points.
+    Level 0 lies at ``floor`` times the grid's mean density. A cluster needs ``min_count`` points and one in
+    ``one_in`` of all, so a level has at most ``one_in`` of them, which bounds the tree that is collected.
+    ``birth_level`` is where a cluster parts from its surroundings, and ``stability`` is its excess of mass.
     """
     surface = materialise(kernel_density(points, grid, bandwidth))
-    overall = surface.agg((F.sum("density") / grid.size).alias("mean"), F.sum("point_count").alias("total"))
-    graded = with_summary(surface, overall).withColumn("top_level", F.floor(F.log2(F.col("density") / F.col("mean"))))
+    overall = surface.agg((floor * F.sum("density") / grid.size).alias("base"), F.sum("point_count").alias("total"))
+    graded = with_summary(surface, overall).withColumn("top_level", F.floor(F.log2(F.col("density") / F.col("base"))))
     members = regions_by_level(materialise(graded.where(F.col("top_level") >= 0)), grid)
     enclosing = F.lag("region").over(Window.partitionBy("x", "y").orderBy("level"))
     members = materialise(members.where(F.col("point_count") > 0).withColumn("parent", enclosing))

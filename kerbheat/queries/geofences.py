@@ -115,8 +115,8 @@ PICKUPS_NEAR_STANDS_SQL = f"""
 
 def nearest_stand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest taxi stand to every pickup, however far away."""
-    nearest = proximity.nearest_stand(inputs.points(spark, data_dir), inputs.stands(spark, data_dir))
-    return nearest.select("trip_id", "stand_id", "distance")
+    points = inputs.points(spark, data_dir).select("trip_id", "lon", "lat")
+    return proximity.nearest_stand(points, inputs.stands(spark, data_dir)).drop("lon", "lat")
 
 
 NEAREST_STAND_SQL = f"""

@@ -44,14 +44,14 @@ def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_DEMAND_SPIKES_SQL = f"""
     WITH {_ZONE_DAYS_SQL},
-    judged AS (
+    baselines AS (
         SELECT *, count(*) OVER earlier AS n, sum(point_count) OVER earlier AS s,
             sum(point_count * point_count) OVER earlier AS q
         FROM days
         WINDOW earlier AS (PARTITION BY rectangle ORDER BY pickup_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
     )
     SELECT rectangle, pickup_date, point_count, s / n AS baseline_mean, sqrt(n * q - s * s) / n AS baseline_sd
-    FROM judged
+    FROM baselines
     WHERE n = 28 AND point_count >= 5 AND n * point_count > s
         AND (n * point_count - s) * (n * point_count - s) > 9 * (n * q - s * s)
 """
