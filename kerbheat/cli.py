@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except (BatchRejected, FileNotFoundError) as problem:
+    except (BatchRejected, FileExistsError, FileNotFoundError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
     except PySparkException as problem:
         if problem.getCondition() not in _INPUT_ERRORS:

@@ -36,9 +36,8 @@ def ingest_trip_files(
         trips = trips.select("status", time, "lon", "lat", rejected_text).persist()
         try:
             pickups = trips.where(good).select(time, "lon", "lat", month_of(time).alias("pickup_month"))
-            pickups.write.parquet(_folder_for(table, name), mode="overwrite", partitionBy="pickup_month")
-            rejects = trips.where(~good).select("status", "rejected_text")
-            rejects.write.parquet(_folder_for(quarantine, name), mode="overwrite")
+            _replace(pickups, _folder_for(table, name), partition_by="pickup_month")
+            _replace(trips.where(~good).select("status", "rejected_text"), _folder_for(quarantine, name))
         finally:
             trips.unpersist()
 
@@ -65,7 +64,7 @@ def backfill_hot_cells(spark: SparkSession, archive: str, results: str, redo: Co
 
     def score(name: str) -> None:
         ranking = hot_cells(parse_events(read_trips(spark, files[name]))).select("rank", "x", "y", "z", "gi_score")
-        ranking.write.parquet(_folder_for(results, name), mode="overwrite")
+        _replace(ranking, _folder_for(results, name))
 
     pending = [name for name in files if name in redo or not storage.is_complete(spark, _folder_for(results, name))]
     run_each(spark, score, pending)
@@ -86,6 +85,12 @@ def _folder_for(table: str, file_name: str) -> str:
     return storage.partition_folder(table, "file_name", file_name)
 
 
+def _replace(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write one file's output in place of its earlier output, but of nothing else."""
+    storage.check_replaceable(rows.sparkSession, folder, f"{partition_by}=*" if partition_by else "part-*.parquet")
+    rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
+
+
 def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
     path = storage.literal_path(table)
     if not storage.matches_any(spark, path):

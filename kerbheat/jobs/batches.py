@@ -14,7 +14,7 @@ from kerbheat.jobs.analyses import run_hot_cells, run_hot_zones
 from kerbheat.operators.getis_ord import Profile
 from kerbheat.plans.parallel import run_each
 from kerbheat.sources import storage
-from kerbheat.sources.results import check_replaceable
+from kerbheat.sources.results import CSV_PARTS
 
 ZONE_TASK = "hotzoneanalysis"
 CELL_TASK = "hotcellanalysis"
@@ -114,7 +114,7 @@ class BatchRunner:
             raise BatchRejected(f"{analysis} takes {wanted}, not {task.params}")
         inputs = [self._locate(kind, name) for kind, name in zip(kinds, task.params)]
         path = f"{self.root}/{folder}" if self.root else folder
-        check_replaceable(self.spark, path)
+        storage.check_replaceable(self.spark, path, CSV_PARTS)
         job = run_hot_zones if analysis == ZONE_TASK else partial(run_hot_cells, profile=self.profile)
         return Step(analysis, folder, path, partial(job, self.spark, *inputs, path, strict=self.strict))
 

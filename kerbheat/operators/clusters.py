@@ -61,14 +61,14 @@ def density_clusters(
         return join_neighbours(left, right, grid, radius).where(squared_length(dx, dy) <= radius**2)
 
     squares = materialise(count_by_cell(points, grid))
-    masses = near(squares, squares).groupBy(grid.keys).agg(F.sum("neighbour.point_count").alias("mass"))
+    masses = near(squares, squares).groupBy("patch", *grid.keys).agg(F.sum("neighbour.point_count").alias("mass"))
     needed = squares.agg(F.greatest(F.sum("point_count") / one_in, F.lit(min_count)).alias("needed"))
     dense = with_summary(masses, needed).where(F.col("mass") >= F.col("needed"))
     cores = materialise(dense.select(*grid.keys, grid.cell_number().alias("node")))
     named = cores.join(_components(near(cores, cores)), "node").drop("node")
-    borders = near(squares.join(cores, grid.keys, "left_anti"), named).groupBy(grid.keys)
+    borders = near(squares.join(cores, grid.keys, "left_anti"), named).groupBy("patch", *grid.keys)
     clustered = named.withColumn("kind", F.lit("core")).unionByName(
-        borders.agg(F.min("neighbour.component").alias("component"), F.lit("border").alias("kind"))
+        borders.agg(F.min("neighbour.component").alias("component"), F.lit("border").alias("kind")).drop("patch")
     )
     return squares.join(clustered, grid.keys, "left").select(
         *squares.columns,
@@ -85,7 +85,8 @@ def hot_spot_basins(points: DataFrame, grid: Grid = STREETS) -> DataFrame:
     """
     squares = materialise(count_by_cell(points, grid).withColumn("cell", grid.cell_number()))
     busiest = F.min(F.struct(-F.col("neighbour.point_count"), "neighbour.cell"))["cell"]
-    first_steps = join_neighbours(squares, squares, grid).groupBy("cell", "point_count").agg(busiest.alias("target"))
+    blocks = join_neighbours(squares, squares, grid).groupBy("patch", "cell", "point_count")
+    first_steps = blocks.agg(busiest.alias("target")).drop("patch")
     is_peak = F.col("target") == F.col("cell")
     climbs = materialise(first_steps.withColumns({"step_count": (~is_peak).cast("long"), "arrived": is_peak}))
     while not climbs.where(~F.col("arrived")).isEmpty():

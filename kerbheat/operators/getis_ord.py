@@ -119,7 +119,8 @@ def radius_sweep(
         for radius in sorted(set(radii))
     ]
     pairs = join_neighbours(cells, cells, grid, max(radii))
-    sums = pairs.groupBy(grid.keys).agg(F.array(*blocks).alias("blocks")).select(*grid.keys, F.inline("blocks"))
+    packed = pairs.groupBy("patch", *grid.keys).agg(F.array(*blocks).alias("blocks"))
+    sums = packed.select(*grid.keys, F.inline("blocks"))
     weight = grid.block_size(F.col("radius"))
     scored = with_summary(sums, grid_moments(cells, grid)).select(
         *sums.columns, weight.alias("weight"), _score(weight, "standard").alias("gi_score")

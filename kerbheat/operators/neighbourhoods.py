@@ -5,7 +5,7 @@ A cell's *block* is the grid cells that differ from it by at most ``radius`` on
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbheat.functions.logic import all_of
@@ -33,26 +33,30 @@ def join_neighbours(
     """Pair each row of ``cells`` with the rows of ``others`` in its block, given as the struct ``neighbour``.
 
     The grid is cut into small patches, and ``others`` are also sent to the patches that they border. A patch
-    holds a fixed number of cells, so no key is hot and the work grows with the occupied cells alone.
+    holds a fixed number of cells, so no key is hot and the work grows with the occupied cells alone. The pairs
+    keep their ``patch``; an aggregation that groups by it as well needs no further shuffle.
     """
     _check_radius(grid.axes, radius)
     side = 2 * radius + 2
-    others = others.select(*by, F.struct(*others.columns).alias("neighbour"))
-    patches, near = {}, []
+    own_patch, near = F.lit(0).cast("long"), []
+    # The struct is built last: Spark 4.1 can lose fields when it prunes a struct below a chain of explodes.
+    neighbour = F.struct(*(F.col(f"_other_{name}").alias(name) for name in others.columns)).alias("neighbour")
+    renamed = (F.col(name).alias(f"_other_{name}") for name in others.columns)
+    others = others.select(*by, *renamed, own_patch.alias("patch"))
     for axis in grid.axes:
-        index = F.col(f"neighbour.{axis.name}")
+        index = F.col(f"_other_{axis.name}")
         if axis.wraps:
             image = f"_image_{axis.name}"
             others = others.withColumn(image, F.explode(F.array(index - axis.size, index, index + axis.size)))
             index = F.col(image)
             others = others.where(index.between(axis.low - radius, axis.high + radius))
-        patch = f"_patch_{axis.name}"
-        reached = F.sequence(F.floor((index - radius) / side), F.floor((index + radius) / side))
-        others = others.withColumn(patch, F.explode(reached))
-        patches[patch] = F.floor(axis.index / side)
+        ends = F.greatest(index - radius, F.lit(axis.low)), F.least(index + radius, F.lit(axis.high))
+        reached = F.sequence(*(_patch_number(F.col("patch"), end, axis, side) for end in ends))
+        others = others.withColumn("patch", F.explode(reached))
+        own_patch = _patch_number(own_patch, axis.index, axis, side)
         near.append(F.abs(axis.index - index) <= radius)
-    pairs = cells.withColumns(patches).join(others.hint("merge"), [*by, *patches])
-    return pairs.where(all_of(near)).select(*cells.columns, "neighbour")
+    pairs = cells.withColumn("patch", own_patch).join(others.hint("merge"), [*by, "patch"])
+    return pairs.where(all_of(near)).select(*cells.columns, "patch", neighbour)
 
 
 def join_neighbour_cells(cells: DataFrame, grid: Grid, radius: int = 1) -> DataFrame:
@@ -75,7 +79,7 @@ def neighbourhood_sums(
     if not (compact or include_empty):
         pairs = join_neighbours(cells, cells, grid, radius, by)
         total = F.sum("neighbour.point_count").alias("neighbour_sum")
-        return pairs.groupBy(*by, *grid.keys, "point_count").agg(total)
+        return pairs.groupBy("patch", *by, *grid.keys, "point_count").agg(total).drop("patch")
     copies = copy_to_neighbours(spread_out(cells, *by) if by and compact else cells, grid.axes, radius)
     at_home = all_of(F.col(f"d{key}") == 0 for key in grid.keys)
     sums = copies.groupBy(*by, *grid.keys).agg(
@@ -85,6 +89,11 @@ def neighbourhood_sums(
     return sums.fillna({"point_count": 0}) if include_empty else sums.where(F.col("point_count").isNotNull())
 
 
+def _patch_number(so_far: Column, index: Column, axis: Axis, side: int) -> Column:
+    """Extend a patch's number along the earlier axes by its place on this one."""
+    return so_far * (axis.size // side + 1) + F.floor((index - axis.low) / side)
+
+
 def _check_radius(axes: Sequence[Axis], radius: int) -> None:
     if radius < 0:
         raise ValueError(f"the radius must not be negative, not {radius}")

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kerbheat.functions.geometry import Box
 from kerbheat.functions.tiles import FINEST_LEVEL, tile_at, tile_index, tile_key
@@ -30,7 +31,7 @@ _SHALLOW = 1024
 
 @dataclass(frozen=True)
 class RectangleIndex:
-    """Rectangles, each packed into a struct column called ``name`` and given a tile level.
+    """Rectangles, each given a tile level. Joins return a rectangle's columns as a struct called ``name``.
 
     ``level_bytes`` bounds the size of each level's tile list. It decides between a broadcast, which leaves the
     points where they are, and a salted shuffle. Joins pass over the tiles in ``skipped``, which are searched
@@ -56,8 +57,7 @@ class RectangleIndex:
         for size_class, _, payload in classes:
             level_bytes[levels[size_class]] += payload * _most_tiles(size_class, levels[size_class])
         level = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))[size]
-        entries = rectangles.select(F.struct(*rectangles.columns).alias(name), level.alias("_level"))
-        return cls(name, entries, sum(counts.values()), dict(level_bytes))
+        return cls(name, rectangles.withColumn("_level", level), sum(counts.values()), dict(level_bytes))
 
     @property
     def size_bytes(self) -> int:
@@ -65,7 +65,7 @@ class RectangleIndex:
 
     def renamed(self, name: str) -> RectangleIndex:
         """The same index under another struct name, to join a set with itself."""
-        return replace(self, name=name, entries=self.entries.withColumnRenamed(self.name, name))
+        return replace(self, name=name)
 
     def on_levels(self, levels: Collection[int]) -> RectangleIndex:
         """The part of the index on some of its levels."""
@@ -88,6 +88,7 @@ class RectangleIndex:
             visitors.entries.withColumnRenamed("_level", "_own_level")
             .withColumn("_level", F.explode(F.lit(list(self.level_bytes)).cast("array<int>")))
             .where(F.col("_level") >= F.col("_own_level") + rise)
+            .drop("_own_level")
         )
         return _in_tiles(visits, visitors.name)
 
@@ -113,7 +114,7 @@ class RectangleIndex:
 
     def with_matches(self, points: DataFrame, column: str) -> DataFrame:
         """Keep every point as one row, and add the array of the rectangles that hold it."""
-        no_match = F.array().cast(f"array<{self.entries.schema[self.name].dataType.simpleString()}>")
+        no_match = F.array().cast(ArrayType(self.entries.drop("_level").schema))
         if not self._fits_broadcast:
             held = self.join_points(points.select("lon", "lat").distinct())
             matches = held.groupBy("lon", "lat").agg(F.collect_list(self.name).alias(column))
@@ -197,12 +198,13 @@ def _most_tiles(size: int, level: int) -> int:
 
 
 def _in_tiles(entries: DataFrame, name: str) -> DataFrame:
-    """Repeat each entry for every ``tile`` of its ``_level`` that the struct ``name`` meets."""
-    box, level = Box.of(name), F.col("_level")
+    """Repeat each entry, as the struct ``name``, for every ``tile`` of its ``_level`` that it meets."""
+    box, level = Box.of(), F.col("_level")
+    packed = F.struct(*(column for column in entries.columns if column != "_level")).alias(name)
     columns = F.sequence(tile_index(box.min_lon, level), tile_index(box.max_lon, level))
     rows = F.sequence(tile_index(box.min_lat, level), tile_index(box.max_lat, level))
     return (
         entries.withColumn("_column", F.explode(columns))
         .withColumn("_row", F.explode(rows))
-        .select(*entries.columns, tile_key(level, F.col("_column"), F.col("_row")).alias("tile"))
+        .select(packed, level, tile_key(level, F.col("_column"), F.col("_row")).alias("tile"))
     )

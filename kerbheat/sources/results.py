@@ -1,25 +1,18 @@
 """Result folders: headerless CSV whose line order carries meaning."""
 
-from fnmatch import fnmatchcase
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbheat.sources import storage
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
+CSV_PARTS = "part-*.csv*"
 
-def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise ``FileExistsError`` unless ``folder`` is unused or holds nothing but an earlier CSV result."""
-    for name in storage.list_names(spark, folder):
-        if not (name in ("_SUCCESS", "_temporary") or name.endswith(".crc") or fnmatchcase(name, "part-*.csv*")):
-            raise FileExistsError(f"{folder} holds {name!r}, which is not part of an earlier result")
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` in place of an earlier result. Sorted rows stay sorted across the files' names."""
-    check_replaceable(rows.sparkSession, folder)
+    storage.check_replaceable(rows.sparkSession, folder, CSV_PARTS)
     rows.write.csv(folder, mode="overwrite", **_DIALECT)
 
 

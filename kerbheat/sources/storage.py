@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
+def check_replaceable(spark: SparkSession, folder: str, parts: str) -> None:
+    """Raise ``FileExistsError`` unless ``folder`` is unused or holds only earlier output named like ``parts``."""
+    for name in list_names(spark, folder):
+        if not any(fnmatchcase(name, pattern) for pattern in (parts, "_SUCCESS", "_temporary", ".*.crc")):
+            raise FileExistsError(f"{folder} holds {name!r}, which is not part of an earlier result")
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The whole of a small UTF-8 file."""
     system, path = _locate(spark, file)

@@ -1,3 +1,5 @@
+"""Components, nested clusters and outlines on shapes whose answer is known."""
+
 import json
 import re
 from itertools import product

@@ -1,3 +1,5 @@
+"""Readers, writers and the jobs from files to files. All lines, the corrupted ones too, are made up."""
+
 from datetime import date, datetime
 from pathlib import Path
 
@@ -199,6 +201,13 @@ def test_the_command_line_explains_a_rejected_batch(spark, tmp_path, trips, caps
     assert stop.value.code == 2 and "a zone file" in capsys.readouterr().err
 
 
+def test_the_command_line_names_a_malformed_value(spark, tmp_path, capsys):
+    bad = write_lines(tmp_path / "bad.csv", trip_line("(no fix)"))
+    with pytest.raises(SystemExit) as stop:
+        main(["analyse", "--strict", str(tmp_path / "output"), "hotcellanalysis", bad])
+    assert stop.value.code == 2 and "(no fix)" in capsys.readouterr().err
+
+
 def test_the_command_line_audits_and_reports(spark, tmp_path, trips, small_dir, capsys):
     main(["audit", str(Path(trips).parent)])
     assert capsys.readouterr().out.splitlines()[1].startswith("trips for analysis.csv\t4\t1\t")

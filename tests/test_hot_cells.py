@@ -1,3 +1,5 @@
+"""Sparse grid statistics agree with dense calculations."""
+
 import math
 from datetime import datetime
 from itertools import combinations, product

@@ -1,3 +1,5 @@
+"""Text becomes typed values in exactly the allowed spellings. The corrupted text here is made up."""
+
 from datetime import datetime
 
 import pytest

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbheat.grid import CITY
+from kerbheat.grid import CITY, KERBS
 from kerbheat.operators.cells import count_by_cell
+from kerbheat.operators.neighbourhoods import neighbourhood_sums
 from kerbheat.operators.zones import points_in_rectangle
 from kerbheat.plans.joins import BROADCAST_SETTING, lookup_join, measure_bytes, salted_join
 from kerbheat.plans.lineage import CHECKPOINT_SETTING, materialise, scratch_folder
@@ -60,6 +61,12 @@ def test_bounds_reach_the_scan_of_a_typed_table(spark, tmp_path):
         assert "GreaterThanOrEqual(lon" in executed_plan(query).split("PushedFilters")[1]
 
 
+def test_block_totals_on_a_large_grid_need_no_shuffle_after_their_join(spark):
+    squares = frame(spark, [(-740_000, 407_000, 1)], "x bigint, y bigint, point_count bigint")
+    plan = executed_plan(neighbourhood_sums(squares, KERBS))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark):
     rows = spark.range(100)
     lookup = spark.range(10).withColumn("notes", F.array(F.struct(F.repeat(F.lit("x"), 1000))))

@@ -1,3 +1,5 @@
+"""Distance joins agree with trying every stand."""
+
 import numpy as np
 import pytest
 

@@ -1,3 +1,5 @@
+"""Spatial joins and the zone cover agree with trying every pair."""
+
 import numpy as np
 import pytest
 from hypothesis import given
