@@ -38,7 +38,8 @@ def forecast_zone_demand(
     count, level, capped, usual = map(F.col, ("point_count", "level", "capped", "usual"))
     views = {
         "weekday": history.weekday_mean(capped),
-        "yesterday": history.recent_mean(capped, 1),
+        "yesterday": history.earlier(capped, 1),
+        "week_before": history.earlier(capped, _WEEK),
         "last_week": history.recent_mean(capped, _WEEK),
         "last_month": history.recent_mean(capped, 4 * _WEEK),
     }
@@ -104,12 +105,15 @@ def forecast_hot_squares(
 
 
 class _History:
-    """Means over the earlier dates of a gap-free daily series."""
+    """Looks back at the earlier dates of a gap-free daily series."""
 
     def __init__(self, keys: list[str]) -> None:
         self._days = Window.partitionBy(keys).orderBy("pickup_date")
         self._weekdays = Window.partitionBy(*keys, F.weekday("pickup_date")).orderBy("pickup_date")
 
+    def earlier(self, value: Column, days: int) -> Column:
+        return F.lag(value, days).over(self._days)
+
     def mean(self, value: Column) -> Column:
         return F.avg(value).over(self._days.rowsBetween(Window.unboundedPreceding, -1))
 

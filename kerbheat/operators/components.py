@@ -25,22 +25,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     it fits one chunk. Each pass ends in a checkpoint.
     """
     links = materialise(_shrink(edges, scrambled=True))
-    if links.count() <= chunk_rows(edges.sparkSession):
+    link_count, chunk = links.count(), chunk_rows(edges.sparkSession)
+    if link_count <= chunk:
         return materialise(_shrink(links.coalesce(1), scrambled=False))
     labels = materialise(links.groupBy("node").agg(F.min("component").alias("part")))
     seams = links.join(labels, "node").select("part", "component").where(F.col("part") != F.col("component"))
-    merged = connected_components(_neighbours_together(seams)).toDF("part", "whole")
+    tasks = min(2 * (link_count - labels.count()) // chunk + 1, task_count(edges.sparkSession))
+    merged = connected_components(_neighbours_together(seams, tasks)).toDF("part", "whole")
     labels = lookup_join(labels, merged, ["part"], "left").withColumn("whole", F.coalesce("whole", "part"))
     lowest = labels.groupBy("whole").agg(F.min("node").alias("component"))
     return materialise(lookup_join(labels, lowest, ["whole"]).select("node", "component"))
 
 
-def _neighbours_together(edges: DataFrame) -> DataFrame:
+def _neighbours_together(edges: DataFrame, tasks: int) -> DataFrame:
     """Sort the edges, in both directions, by node. A task then sees whole neighbourhoods; a hub's is split."""
     left, right = edges.columns
     both_ways = edges.select(F.stack(F.lit(2), left, right, right, left).alias("node", "neighbour")).distinct()
-    ranges = both_ways.repartitionByRange(task_count(edges.sparkSession), "node", "neighbour")
-    return ranges.sortWithinPartitions("node")
+    return both_ways.repartitionByRange(tasks, "node", "neighbour").sortWithinPartitions("node")
 
 
 def _shrink(edges: DataFrame, scrambled: bool) -> DataFrame:

@@ -12,6 +12,8 @@ from kerbheat.grid import Grid
 from kerbheat.operators.clusters import regions_by_level
 from kerbheat.plans.lineage import materialise
 
+_POLYGON_SCHEMA = "region bigint, rings array<array<array<double>>>"
+
 # A square's sides, counter-clockwise from the southern one: the step to the square across each.
 _ACROSS = ((0, -1), (1, 0), (0, 1), (-1, 0))
 
@@ -35,9 +37,8 @@ def region_outlines(
         F.sum("point_count").alias("point_count"),
         F.max("gi_score").alias("best_score"),
     )
-    polygons = _border_sides(members).groupBy("region").applyInPandas(
-        lambda sides: _trace(sides, grid.step, smoothing), "region bigint, rings array<array<array<double>>>"
-    )
+    borders = _border_sides(members).groupBy("region")
+    polygons = borders.applyInPandas(lambda sides: _trace(sides, grid.step, smoothing), _POLYGON_SCHEMA)
     return regions.join(polygons, "region").select(
         F.get(F.lit(confidences), F.col("level").cast("int")).cast("long").alias("confidence"),
         *grid.cell_at(F.col("region"), "region_"),

@@ -70,17 +70,22 @@ class LiveCellCounts(LiveJob):
         )
 
     def changes(self, rows: DataFrame, store: Store) -> list[Change]:
-        records = materialise(rows)
+        fresh = materialise(self._unseen(materialise(rows), store))
+        months = self.table.partitions_of(fresh)
+        stored = store.read(self.table, months)
+        cells = stored.unionByName(fresh.select(stored.columns)).groupBy(*CITY.keys, "pickup_date")
+        counts = cells.agg(*(F.sum(name).alias(name) for name in ("point_count", "late_count")))
+        return [store.appended(self._seen, fresh), Change(self.table, counts, months)]
+
+    def _unseen(self, records: DataFrame, store: Store) -> DataFrame:
+        """One row for each record that no earlier batch had.
+
+        This is an aggregation, which shrinks copies before the shuffle. An anti-join would shuffle them all.
+        """
         received = F.col("received_at")
         span = records.agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
         seen = with_summary(store.read(self._seen, self._seen.partitions_of(records)), span)
         seen = seen.where(received.between(F.col("earliest"), F.col("latest"))).drop(*span.columns)
-        # An aggregation shrinks copies before the shuffle; a join with the seen keys would be planned below it.
         flagged = records.unionByName(seen.withColumn("known", F.lit(True)), allowMissingColumns=True)
         values = [F.max(name).alias(name) for name in flagged.columns if name not in seen.columns]
-        fresh = materialise(flagged.groupBy(seen.columns).agg(*values).where(F.col("known").isNull()))
-        months = self.table.partitions_of(fresh)
-        stored = store.read(self.table, months)
-        cells = stored.unionByName(fresh.select(stored.columns)).groupBy(*CITY.keys, "pickup_date")
-        counts = cells.agg(*(F.sum(name).alias(name) for name in ("point_count", "late_count")))
-        return [store.appended(self._seen, fresh), Change(self.table, counts, months)]
+        return flagged.groupBy(seen.columns).agg(*values).where(F.col("known").isNull())

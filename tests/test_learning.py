@@ -122,6 +122,15 @@ def test_the_zone_forecast_holds_its_own_against_both_baselines(spark, data_dir)
     assert rmse(forecast.predicted_count, actual) <= 1.1 * baseline
 
 
+def test_the_zone_forecast_beats_the_week_before_where_volume_leaves_little_noise(spark):
+    counts = pd.Series([(1 + day % 7) * (200 + 5 * day) for day in range(98)])
+    days = [(-74.0, 40.7, datetime(2012, 1, 1) + timedelta(days=day), count) for day, count in counts.items()]
+    events = frame(spark, days, f"{EVENTS}, n int").withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    zones = parse_rectangles(frame(spark, [("-75,40,-73,41",)], "rectangle string"))
+    forecast = forecast_zone_demand(events, zones).toPandas()
+    assert rmse(forecast.predicted_count, forecast.actual_count) < rmse(counts.shift(7)[-14:], counts[-14:])
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "odd_dir"])
 def test_hot_square_probabilities_are_calibrated_and_discriminate(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
