@@ -63,6 +63,11 @@ class RectangleIndex:
     def size_bytes(self) -> int:
         return sum(self.level_bytes.values())
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole tile list may be broadcast."""
+        return fits_broadcast(self.entries.sparkSession, self.size_bytes)
+
     def renamed(self, name: str) -> RectangleIndex:
         """The same index under another struct name, to join a set with itself."""
         return replace(self, name=name)
@@ -97,7 +102,7 @@ class RectangleIndex:
 
         An index too large to broadcast reads the points more than once, so they are checkpointed first.
         """
-        if not (self._fits_broadcast or points.isStreaming):
+        if not (self.is_small or points.isStreaming):
             points = materialise(points)
         nearby = self._meet(lambda part: part.point_probes(points, prefix))
         holds = Box.of(self.name).holds(F.col(f"{prefix}lon"), F.col(f"{prefix}lat"))
@@ -108,14 +113,14 @@ class RectangleIndex:
 
         Equal points are merged when they would be shuffled anyway, or when many rectangles could hold them.
         """
-        if self.count <= _SHALLOW and self._fits_broadcast:
+        if self.count <= _SHALLOW and self.is_small:
             return self.join_points(points.select("lon", "lat", *by, F.lit(1).alias("point_count")))
         return self.join_points(merge_equal_points(points, by))
 
     def with_matches(self, points: DataFrame, column: str) -> DataFrame:
         """Keep every point as one row, and add the array of the rectangles that hold it."""
         no_match = F.array().cast(ArrayType(self.entries.drop("_level").schema))
-        if not self._fits_broadcast:
+        if not self.is_small:
             held = self.join_points(points.select("lon", "lat").distinct())
             matches = held.groupBy("lon", "lat").agg(F.collect_list(self.name).alias(column))
             matched = lookup_join(points, matches, ["lon", "lat"], "left")
@@ -148,10 +153,6 @@ class RectangleIndex:
         reports = tile_at(shared.min_lon, shared.min_lat, F.col("_level")) == F.col("tile")
         return nearby.where(host.touches(visitor) & reports).select(visitors.name, self.name)
 
-    @property
-    def _fits_broadcast(self) -> bool:
-        return fits_broadcast(self.entries.sparkSession, self.size_bytes)
-
     def _meet(self, probes_for: Callable[[RectangleIndex], DataFrame]) -> DataFrame:
         """Join probes to the rectangles in their tiles.
 
@@ -159,7 +160,7 @@ class RectangleIndex:
         coarse ones, whose few tiles would each draw a large share of all probes.
         """
         parts = [self]
-        if not self._fits_broadcast:
+        if not self.is_small:
             spark, levels = self.entries.sparkSession, self.level_bytes
             light = {level for level, size in levels.items() if fits_broadcast(spark, size * len(levels))}
             if light:

@@ -52,12 +52,15 @@ def register_views(trips: DataFrame, zones: DataFrame, points_view: str, zones_v
 
     Each view gets a twin with ``_tiled`` after its name, which holds the valid rows, parsed into ``position``
     or ``bounds``, with a ``tile``. Joining the twins on ``tile`` finds the same pairs without trying them all.
+    Zones too many to broadcast are shuffled, and Spark's adaptive skew join then splits the busy tiles.
     """
     points = trips.withColumn("point", without_parentheses(F.col("pickup_point")))
     index = RectangleIndex.build(parse_rectangles(zones), "zone")
     probes = index.point_probes(parse_points(points, "point"))
     tiled_points = probes.withColumn("position", F.struct("lon", "lat")).drop("lon", "lat")
     tiled_zones = index.tiles().select("zone.*", "tile").withColumn("bounds", F.struct(*BOUNDS)).drop(*BOUNDS)
+    if index.is_small:
+        tiled_zones = F.broadcast(tiled_zones)
     points.createOrReplaceTempView(points_view)
     zones.createOrReplaceTempView(zones_view)
     tiled_points.createOrReplaceTempView(f"{points_view}_tiled")

@@ -14,6 +14,7 @@ from kerbheat.plans.lineage import CHECKPOINT_SETTING, materialise, scratch_fold
 from kerbheat.plans.parallel import run_each
 from kerbheat.plans.ranking import top_ranked, with_position
 from kerbheat.queries.catalog import reports
+from kerbheat.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, frame, points_frame, rows_of, settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -42,6 +43,27 @@ def test_trips_are_scanned_once_without_python_or_nested_loops(spark, small_dir,
     assert not any(word in plan for word in ("Python", "InPandas", "CartesianProduct", "NestedLoop"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["greedy_zone_cover", "hot_cells_fine_grid", "hot_regions", "top_cells", "zone_density", "zone_hot_cell_share"],
+)
+def test_trips_are_read_once_across_all_of_a_reports_jobs(spark, small_dir, monkeypatch, name):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_counted(session, data_dir, table):
+        rows = read_table(session, data_dir, table)
+        return rows.mapInArrow(counting, rows.schema) if table == "trips" else rows
+
+    monkeypatch.setattr("kerbheat.queries.inputs.read_table", read_counted)
+    reports()[name].run(spark, small_dir).collect()
+    assert rows_read.value == read_table(spark, small_dir, "trips").count()
+
+
 @pytest.mark.parametrize("name", ["join_points_to_zones", "assign_smallest_zone", "nearest_stand"])
 def test_trips_are_not_shuffled_to_meet_a_small_table(spark, small_dir, name):
     plan = executed_plan(reports()[name].run(spark, small_dir))
