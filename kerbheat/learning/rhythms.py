@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from kerbheat.functions.logic import sum_if
 from kerbheat.grid import CITY, Grid
-from kerbheat.learning.kmeans import assign_centres, fill_clusters, fit_centres
+from kerbheat.learning.kmeans import Cluster, assign_centres, fill_clusters, fit_centres
 from kerbheat.operators.cells import count_by_cell
 from kerbheat.plans.lineage import materialise
+from kerbheat.plans.parallel import run_each
 
 _HOURS = range(24)
 
 
 def rhythm_clusters(
-    events: DataFrame, grid: Grid = CITY, k: int = 4, min_count: int = 20, seed: int = 0
+    events: DataFrame, grid: Grid = CITY, k: int = 4, min_count: int = 20, starts: int = 4, seed: int = 0
 ) -> DataFrame:
     """Group the squares with ``min_count`` events into ``k`` clusters by their events' shares of each hour.
 
-    All squares weigh the same, so the clusters reflect the shape of a day and not its volume.
+    All squares weigh the same, so the clusters reflect the shape of a day and not its volume. Sparse squares
+    have noisy shapes on which k-means easily sticks, so the best of several ``starts`` is kept.
     """
     hourly = count_by_cell(events, grid, by=[F.hour("ts").alias("hour")])
     count, total = F.col("point_count"), F.sum("point_count")
@@ -27,7 +29,12 @@ def rhythm_clusters(
     )
     profiles = materialise(squares.where(count >= min_count))
     features = list(shares)
-    clusters = fill_clusters(profiles, features, fit_centres(profiles, features, k, seed), k)
+
+    def fit(start: int) -> list[Cluster]:
+        return fill_clusters(profiles, features, fit_centres(profiles, features, k, seed + start), k)
+
+    fits = run_each(events.sparkSession, fit, range(starts))
+    clusters = min(fits, key=lambda fitted: sum(cluster.squared_error for cluster in fitted))
     peak_hour = F.array_position(F.array(features), F.greatest(*features)) - 1
     return assign_centres(profiles, features, [cluster.centre for cluster in clusters]).select(
         "x", "y", count, peak_hour.alias("peak_hour"), F.col("centre").alias("cluster_id")
