@@ -73,8 +73,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         hot = F.broadcast(_hot_keys(rows, keys))
         rows, lookup = rows.join(hot, keys, "left"), lookup.join(hot, keys, "left")
         salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition number separates exact copies of a row, and is the same when a task is run again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
     rows = rows.withColumn("_salt", salt).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")

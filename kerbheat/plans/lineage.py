@@ -1,17 +1,23 @@
 """Intermediate results that survive the loss of executors."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbheat.sources.storage import literal_path, remove_own_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "KERBHEAT_SCRATCH_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session may go without.
+    A cluster must name it in ``spark.checkpoint.dir``. A local session that doesn't gets the folder in the
+    environment variable ``KERBHEAT_SCRATCH_DIR``, or else one inside its own warehouse.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -19,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kerbheat-")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if not current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,3 +40,34 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, for results that are read again or iterated on."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame, folder: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Write ``frame`` as Parquet to the new ``folder`` and read it back. Unlike a checkpoint, it is read by column."""
+    frame.write.options(**(options or {})).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
+
+
+class Workspace:
+    """A new folder, in the shared one, for tables that are needed only until the ``with`` block ends.
+
+    A result that outlives the block must be cut loose from them by :func:`materialise`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        remove_own_folder(self._spark, self._folder)
+
+    def new_path(self) -> str:
+        """An unused path in the workspace."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Compute ``frame`` once into a compressed table."""
+        return written(frame, self.new_path(), {"compression": "zstd", **(options or {})})

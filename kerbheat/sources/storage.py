@@ -90,6 +90,18 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller named and made itself in this run. It is not for paths from outside."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The absolute form of a path, with the scheme of the file system that Spark takes it to be on."""
+    system, path = _locate(spark, folder)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects. PySpark has no public way to reach them."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from kerbheat.operators.crowded_tiles import CROWD_SETTING
 from kerbheat.plans.joins import BROADCAST_SETTING
+from kerbheat.plans.lineage import CHECKPOINT_SETTING
 from kerbheat.plans.parallel import CHUNK_SETTING
 from kerbheat.session import get_session
 from tests import made_up
@@ -24,6 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,13 +33,20 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
