@@ -20,6 +20,7 @@ _LOADS = ["bytes", "tokens", "rows"]
 _GROUP = ["text_key", "piece"]
 _RESULTS = ("size", "n_tokens", "text_crc32", "shard", "slot")
 _BYTES_SLACK = 0.005
+_LOAD_WEIGHTS = np.array([64, 16, 1])
 _LARGE_SHARE = 1 / 64
 _LANE_GROUPS = 16_384
 _LANE_GROUPS_PER_SHARD = 64
@@ -31,7 +32,7 @@ def plan_shards(docs: DataFrame, n_shards: int, tokens: Column | None = None, ke
     A row's size is its text's UTF-8 bytes plus 16; its tokens are its words unless ``tokens`` gives a count. Equal
     texts are a group with a load of bytes, tokens and rows, and a shard's capacity is an even share of each. From
     the largest down, each group goes to the shard whose residual capacity has the highest dot product with its
-    load, among those that its bytes don't overfill by more than 0.5%. Bytes therefore come out most even.
+    load, among those that its bytes don't overfill by more than 0.5%. Bytes weigh most in the product.
 
     The few groups above 1/64 of a shard are placed first. The others are dealt into lanes of bounded length, which
     are packed side by side, each into its part of what is left of every shard. A group is cut, into as many pieces
@@ -66,8 +67,8 @@ def pack(loads: np.ndarray, residual: np.ndarray) -> np.ndarray:
     residual, bins = residual.copy(), np.empty(len(loads), np.int32)
     room = residual[:, 0]
     room += _BYTES_SLACK * room.mean()
-    for item, load in enumerate(loads):
-        fit = np.where(room >= load[0], residual @ load, -np.inf)
+    for item, (load, weighted) in enumerate(zip(loads, loads * _LOAD_WEIGHTS)):
+        fit = np.where(room >= load[0], residual @ weighted, -np.inf)
         best = fit.argmax()
         if room[best] < load[0]:
             best = room.argmax()
