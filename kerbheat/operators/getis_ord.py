@@ -77,19 +77,19 @@ def hottest_first(grid: Grid, score: str = "gi_score") -> list[Column | str]:
     return [F.desc_nulls_last(score), *grid.keys]
 
 
-def top_cells(scored: DataFrame, grid: Grid, k: int = TOP_CELLS, by: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` highest-scoring cells of each ``by`` group, with their ``rank``."""
+def top_cells(scored: DataFrame, grid: Grid, k: int | None = TOP_CELLS, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` highest-scoring cells of each ``by`` group, or with ``None`` all of them, with their ``rank``."""
     return top_ranked(scored, hottest_first(grid), k, by)
 
 
 def hot_cells(
     events: DataFrame,
     grid: Grid = MONTH_CUBE,
-    k: int = TOP_CELLS,
+    k: int | None = TOP_CELLS,
     profile: Profile = "standard",
     weight: str | None = None,
 ) -> DataFrame:
-    """The ``k`` hottest occupied cells for a table of ``lon``, ``lat`` and ``ts``, in one scan of it."""
+    """The ``k`` hottest occupied cells, or all, for a table of ``lon``, ``lat`` and ``ts``, in one scan of it."""
     cells = count_by_cell(events, grid, weight=weight)
     return top_cells(getis_ord_scores(cells, grid, profile), grid, k)
 

@@ -15,11 +15,13 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _WORD_BYTES = 8
 _LOAD_SAMPLE = 0.01
 _STREAM_SALTS = 16
+_FEWEST_FILTER_WORDS = 1024
+_FILTER_BITS_PER_KEY = 3
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether ``size_bytes`` is within the session's ``spark.kerbheat.maxBroadcastBytes``."""
-    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return size_bytes <= _broadcast_limit(spark)
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -81,6 +83,27 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def mark_possible_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``: true for the rows whose ``keys`` occur in ``lookup``, and for few others.
+
+    ``rows`` isn't shuffled. The keys go into a Bloom filter, a table of 64-bit words that never outgrows the
+    broadcast limit; with very many keys it only lets more rows through. Both sides' keys must have equal types.
+    """
+    words = max(_broadcast_limit(rows.sparkSession) // (3 * _WORD_BYTES), _FEWEST_FILTER_WORDS)
+    word, bits = F.pmod(F.xxhash64(*keys), F.lit(words)), F.lit(0).cast("long")
+    for place in range(_FILTER_BITS_PER_KEY):
+        bit = F.pmod(F.shiftright(F.hash(*keys), 6 * place), F.lit(64))
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bloom = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(name))
+
+
+def possible_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`mark_possible_matches` marks: all that a join with ``lookup`` needs to shuffle."""
+    return mark_possible_matches(rows, lookup, keys, "_possible").where("_possible").drop("_possible")
+
+
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``summary``, an aggregate with one row per ``by`` group, to ``rows``.
 
@@ -92,6 +115,10 @@ def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that would fill more than half a shuffle partition: fewer than twice the number of partitions.
 

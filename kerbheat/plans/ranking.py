@@ -1,18 +1,21 @@
 """Ranks that never pull a whole table into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbheat.plans.joins import lookup_join
 from kerbheat.plans.lineage import materialise
 
 
-def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows in ``order`` of each ``by`` group, with their ``rank`` from 1.
+def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int | None, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows in ``order`` of each ``by`` group, or with ``None`` all, with their ``rank`` from 1.
 
     Spark cuts every partition to ``k`` rows a group before the shuffle, so a huge group costs no more.
     """
+    if k is None:
+        return _all_ranked(rows, order, by)
     if not by:
         rows = rows.orderBy(*order).limit(k)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
@@ -30,3 +33,25 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     shift = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_last")
     shifted = marked.join(F.broadcast(parts.select("_part", shift.alias("_shift"))), "_part")
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def in_even_parts(rows: DataFrame, order: Sequence[str], name: str, parts_for: Callable[[int], int]) -> DataFrame:
+    """Cut ``rows``, in ``order``, into parts whose sizes differ by one at most, numbered from 0 in column ``name``.
+
+    ``parts_for`` gives the number of parts for a number of rows.
+    """
+    numbered = with_position(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"], name)
+    total = max(numbered.count(), 1)
+    scaled = (F.col(name) - 1).cast("decimal(18,0)") * parts_for(total)
+    return numbered.withColumn(name, F.call_function("div", scaled, F.lit(total))).drop("_origin")
+
+
+def _all_ranked(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    numbered = with_position(rows, [*by, *order], "rank")
+    if not by:
+        return numbered
+    # As a struct, a group whose key is null joins like any other.
+    numbered = numbered.withColumn("_group", F.struct(*by))
+    earlier = numbered.groupBy("_group").agg((F.min("rank") - 1).alias("_earlier"))
+    ranked = lookup_join(numbered, earlier, ["_group"])
+    return ranked.select(*rows.columns, (F.col("rank") - F.col("_earlier")).alias("rank"))

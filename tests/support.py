@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbheat.sources.tables import SCHEMAS
@@ -92,6 +94,24 @@ def executed_plan(result: DataFrame) -> str:
     return "\n".join(kept)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the counter has the rows that all its jobs have ``shuffled`` and ``written`` to tables."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage() -> int:
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = next_stage()
+    yield moved
+    stages = range(first, next_stage())
+    context.listenerBus().waitUntilEmpty()
+    for number in stages:
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
