@@ -52,10 +52,10 @@ class CrowdedTiles:
         """The index without these tiles."""
         return replace(self.index, skipped=self.loads.select("tile"))
 
-    def totals(self, events: DataFrame) -> DataFrame:
-        """Partial counts, with their first and last ``second``, of the events that each fence holds in force."""
+    def totals(self, probes: DataFrame) -> DataFrame:
+        """Partial counts, with their first and last ``second``, of the probes that each fence holds in force."""
         schema = "fence_id bigint, point_count bigint, first_second bigint, last_second bigint"
-        return self._search(self.index.point_probes(events), _total_events, schema)
+        return self._search(probes, _total_events, schema)
 
     def links(self) -> DataFrame:
         """Enough pairs of ``fence_id`` to connect all fences that touch in these tiles."""

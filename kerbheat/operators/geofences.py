@@ -1,9 +1,11 @@
 """Geofences: a zone set that grows with the data, from doorsteps to whole districts.
 
-``fences`` have a unique ``fence_id`` and bounds.
+``fences`` have a unique ``fence_id`` and bounds. Each operator reads them once, into a checkpoint of what it needs.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbheat.functions.geometry import BOUNDS, Box
@@ -12,6 +14,7 @@ from kerbheat.operators.components import connected_components
 from kerbheat.operators.crowded_tiles import CrowdedTiles
 from kerbheat.operators.rectangle_index import RectangleIndex, merge_equal_points
 from kerbheat.operators.zones import index_zones
+from kerbheat.plans.joins import lookup_join, mark_possible_matches
 from kerbheat.plans.lineage import materialise
 
 # Further from 1970 than any timestamp.
@@ -20,6 +23,7 @@ _FOREVER_SECONDS = 10**13
 
 def fence_counts(points: DataFrame, fences: DataFrame) -> DataFrame:
     """``point_count`` for each fence that holds a point."""
+    fences = materialise(fences.select("fence_id", *BOUNDS))
     always = fences.withColumns({"from_second": F.lit(0), "to_second": F.lit(0)})
     return _totals(points.withColumn("second", F.lit(0)), always).select("fence_id", "point_count")
 
@@ -33,7 +37,8 @@ def active_fence_counts(events: DataFrame, fences: DataFrame) -> DataFrame:
         "from_second": F.coalesce(epoch_seconds(F.col("active_from")), F.lit(-_FOREVER_SECONDS)),
         "to_second": F.coalesce(epoch_seconds(F.col("active_to")) - 1, F.lit(_FOREVER_SECONDS)),
     }
-    totals = _totals(events.withColumn("second", epoch_seconds(F.col("ts"))), fences.withColumns(period))
+    fences = materialise(fences.withColumns(period).select("fence_id", *BOUNDS, *period))
+    totals = _totals(events.withColumn("second", epoch_seconds(F.col("ts"))), fences)
     return fences.join(totals, "fence_id", "left").select(
         "fence_id",
         F.coalesce("point_count", F.lit(0)).alias("point_count"),
@@ -44,7 +49,7 @@ def active_fence_counts(events: DataFrame, fences: DataFrame) -> DataFrame:
 
 def fence_zone_overlaps(fences: DataFrame, zones: DataFrame) -> DataFrame:
     """Each fence and distinct zone that touch, the area they share, and whether the zone holds the fence."""
-    index = RectangleIndex.build(fences.select("fence_id", *BOUNDS), "fence")
+    index = RectangleIndex.build(materialise(fences.select("fence_id", *BOUNDS)), "fence")
     fence, zone = Box.of("fence"), Box.of("zone")
     return index.join_rectangles(index_zones(zones)).select(
         "fence.fence_id",
@@ -56,6 +61,7 @@ def fence_zone_overlaps(fences: DataFrame, zones: DataFrame) -> DataFrame:
 
 def assign_areas(fences: DataFrame) -> DataFrame:
     """Add ``area_id``: the lowest ``fence_id`` among all fences linked to this one by a chain of touches."""
+    fences = materialise(fences)
     index = RectangleIndex.build(fences.select("fence_id", *BOUNDS), "fence")
     crowded = CrowdedTiles.find(index)
     pairs = (crowded.rest if crowded else index).join_visitors(index.renamed("visitor"))
@@ -72,7 +78,9 @@ def dissolve_fences(points: DataFrame, fences: DataFrame) -> DataFrame:
     fences = materialise(assign_areas(fences.select("fence_id", *BOUNDS)))
     index = RectangleIndex.build(fences, "fence")
     crowded = CrowdedTiles.find(index)
-    positions = materialise(merge_equal_points(points)) if crowded else merge_equal_points(points)
+    positions = merge_equal_points(points)
+    if crowded or not index.is_small:
+        positions = materialise(positions)
     held = (crowded.rest if crowded else index).join_points(positions).select(*positions.columns, "fence.area_id")
     if crowded:
         held = held.unionByName(crowded.areas(positions))
@@ -82,22 +90,43 @@ def dissolve_fences(points: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def _totals(events: DataFrame, fences: DataFrame) -> DataFrame:
-    """The number and the first and last ``second`` of the events inside each fence's bounds and seconds."""
-    index = RectangleIndex.build(fences.select("fence_id", *BOUNDS, "from_second", "to_second"), "fence")
+    """The number and the first and last ``second`` of the events inside each fence's bounds and seconds.
+
+    The events are read once. Fences that can be broadcast are counted right away. Of the probes for the other
+    fences, only those whose tile may have one are put aside, with equal ones merged.
+    """
+    index = RectangleIndex.build(fences, "fence")
     crowded = CrowdedTiles.find(index)
+    light, heavy = (crowded.rest if crowded else index).by_weight()
+    events = events.select("lon", "lat", F.col("second").cast("long"), F.lit(1).alias("point_count"))
+    probes = index.point_probes(events)
+    if not (crowded or heavy.level_bytes):
+        return _tally(probes.join(F.broadcast(light.tiles()), "tile").where(_in_fence()))
+
+    later = heavy.tiles().select("tile").union(crowded.loads.select("tile")) if crowded else heavy.tiles()
+    met = mark_possible_matches(probes, later, ["tile"], "later").join(F.broadcast(light.tiles()), "tile", "left")
+    waits = F.col("later") & F.col("fence").isNull()
+    place = {name: F.when(waits, F.col(name)) for name in ("tile", "lon", "lat", "second")}
+    tallied = materialise(_tally(met.where(waits | _in_fence()), **place))
+    parts = [tallied.where(F.col("tile").isNull()).drop(*place)]
+    waiting = tallied.where(F.col("tile").isNotNull()).select(*place, "point_count")
+    if heavy.level_bytes:
+        parts.append(_tally(lookup_join(waiting, heavy.tiles(), ["tile"], "inner", heavy.size_bytes).where(_in_fence())))
     if crowded:
-        events = materialise(merge_equal_points(events, ["second"]))
-        pairs = crowded.rest.join_points(events)
-    else:
-        pairs = index.join_points(events.select("lon", "lat", "second")).withColumn("point_count", F.lit(1))
-    second = F.col("second").cast("long")
-    parts = pairs.where(second.between(F.col("fence.from_second"), F.col("fence.to_second"))).select(
-        "fence.fence_id", "point_count", second.alias("first_second"), second.alias("last_second")
-    )
-    if crowded:
-        parts = parts.unionByName(crowded.totals(events))
-    return parts.groupBy("fence_id").agg(
-        F.sum("point_count").alias("point_count"),
-        F.min("first_second").alias("first_second"),
-        F.max("last_second").alias("last_second"),
-    )
+        parts.append(crowded.totals(waiting))
+    return reduce(DataFrame.unionByName, parts).groupBy("fence_id").agg(*_extent("first_second", "last_second"))
+
+
+def _in_fence() -> Column:
+    in_force = F.col("second").between(F.col("fence.from_second"), F.col("fence.to_second"))
+    return Box.of("fence").holds(F.col("lon"), F.col("lat")) & in_force
+
+
+def _tally(pairs: DataFrame, **by: Column) -> DataFrame:
+    keys = [key.alias(name) for name, key in by.items()]
+    return pairs.groupBy("fence.fence_id", *keys).agg(*_extent("second", "second"))
+
+
+def _extent(first: str, last: str) -> list[Column]:
+    total = F.sum("point_count").alias("point_count")
+    return [total, F.min(first).alias("first_second"), F.max(last).alias("last_second")]

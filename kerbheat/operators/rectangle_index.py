@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from kerbheat.functions.geometry import Box
 from kerbheat.functions.tiles import FINEST_LEVEL, tile_at, tile_index, tile_key
-from kerbheat.plans.joins import fits_broadcast, lookup_join, row_bytes
+from kerbheat.plans.joins import fits_broadcast, lookup_join, possible_matches, row_bytes
 from kerbheat.plans.lineage import materialise
 
 # Testing this many rectangles costs a point about as much as looking up one more level.
@@ -77,6 +76,16 @@ class RectangleIndex:
         entries = self.entries.where(F.col("_level").isin(list(levels)))
         return replace(self, entries=entries, level_bytes={level: self.level_bytes[level] for level in levels})
 
+    def by_weight(self) -> tuple[RectangleIndex, RectangleIndex]:
+        """The levels that may be broadcast together, and the others. Either part may have no level.
+
+        Of an index too large to broadcast, the first are the thinly filled levels. Those are mostly the coarse
+        ones, whose few tiles would each draw a large share of all probes.
+        """
+        spark, levels = self.entries.sparkSession, self.level_bytes
+        light = {level for level, size in levels.items() if self.is_small or fits_broadcast(spark, size * len(levels))}
+        return self.on_levels(light), self.on_levels(levels.keys() - light)
+
     def tiles(self) -> DataFrame:
         """One row for each rectangle and ``tile`` that it meets."""
         listed = _in_tiles(self.entries, self.name).select("tile", self.name)
@@ -100,10 +109,8 @@ class RectangleIndex:
     def join_points(self, points: DataFrame, prefix: str = "") -> DataFrame:
         """One row for each point and rectangle that holds it. ``prefix`` comes before ``lon`` and ``lat``.
 
-        An index too large to broadcast reads the points more than once, so they are checkpointed first.
+        An index too large to broadcast reads the points once for each of its :meth:`by_weight` parts.
         """
-        if not (self.is_small or points.isStreaming):
-            points = materialise(points)
         nearby = self._meet(lambda part: part.point_probes(points, prefix))
         holds = Box.of(self.name).holds(F.col(f"{prefix}lon"), F.col(f"{prefix}lat"))
         return nearby.where(holds).select(*points.columns, self.name)
@@ -115,13 +122,14 @@ class RectangleIndex:
         """
         if self.count <= _SHALLOW and self.is_small:
             return self.join_points(points.select("lon", "lat", *by, F.lit(1).alias("point_count")))
-        return self.join_points(merge_equal_points(points, by))
+        merged = merge_equal_points(points, by)
+        return self.join_points(merged if self.is_small else materialise(merged))
 
     def with_matches(self, points: DataFrame, column: str) -> DataFrame:
         """Keep every point as one row, and add the array of the rectangles that hold it."""
         no_match = F.array().cast(ArrayType(self.entries.drop("_level").schema))
         if not self.is_small:
-            held = self.join_points(points.select("lon", "lat").distinct())
+            held = self.join_points(materialise(points.select("lon", "lat").distinct()))
             matches = held.groupBy("lon", "lat").agg(F.collect_list(self.name).alias(column))
             matched = lookup_join(points, matches, ["lon", "lat"], "left")
             return matched.select(*points.columns, F.coalesce(column, no_match).alias(column))
@@ -154,19 +162,15 @@ class RectangleIndex:
         return nearby.where(host.touches(visitor) & reports).select(visitors.name, self.name)
 
     def _meet(self, probes_for: Callable[[RectangleIndex], DataFrame]) -> DataFrame:
-        """Join probes to the rectangles in their tiles.
-
-        Of an index too large to broadcast, the thinly filled levels are still broadcast. Those are mostly the
-        coarse ones, whose few tiles would each draw a large share of all probes.
-        """
-        parts = [self]
-        if not self.is_small:
-            spark, levels = self.entries.sparkSession, self.level_bytes
-            light = {level for level, size in levels.items() if fits_broadcast(spark, size * len(levels))}
-            if light:
-                parts = [self.on_levels(light), self.on_levels(levels.keys() - light)]
-        joins = [lookup_join(probes_for(part), part.tiles(), ["tile"], "inner", part.size_bytes) for part in parts]
-        return reduce(DataFrame.unionByName, joins)
+        """Join probes to the rectangles in their tiles. Probes of empty tiles are dropped before any shuffle."""
+        if self.is_small or not self.level_bytes:
+            return lookup_join(probes_for(self), self.tiles(), ["tile"], "inner", self.size_bytes)
+        light, heavy = self.by_weight()
+        probes = probes_for(heavy)
+        if not probes.isStreaming:
+            probes = materialise(possible_matches(probes, heavy.tiles(), ["tile"]))
+        pairs = lookup_join(probes, heavy.tiles(), ["tile"], "inner", heavy.size_bytes)
+        return pairs.unionByName(light._meet(probes_for)) if light.level_bytes else pairs
 
 
 def merge_equal_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
