@@ -8,12 +8,15 @@
     Whether parsed bounds hold a parsed position, edges included.
 ``st_contains(rectangle, point)``
     The same test on text. Malformed text matches nothing.
+
+A join on one of these tests alone tries every pair. The view that :func:`register_join` makes has the same rows
+and is an equi-join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbheat.functions.geometry import BOUNDS, MAX_LAT, MAX_LON, numbers_pattern, without_parentheses
+from kerbheat.functions.geometry import MAX_LAT, MAX_LON, numbers_pattern, without_parentheses
 from kerbheat.operators.parsing import parse_points, parse_rectangles
 from kerbheat.operators.rectangle_index import RectangleIndex
 
@@ -22,26 +25,30 @@ _BOUNDS = "STRUCT<min_lon: DOUBLE, min_lat: DOUBLE, max_lon: DOUBLE, max_lat: DO
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Define the geometry functions for the rest of the session."""
-    bare = "replace(replace(text, '('), ')')"
+    """Define the geometry functions for the rest of the session.
+
+    ``st_contains`` is a plain conjunction, so in a join each text's form is checked once, before rows are paired.
+    """
+    bare = "replace(replace(point, '('), ')')"
     lon, lat = _numbers(bare, 2)
-    lon1, lat1, lon2, lat2 = _numbers("text", 4)
+    lon1, lat1, lon2, lat2 = _numbers("rectangle", 4)
+    is_point = f"{bare} RLIKE r'{numbers_pattern(2)}' AND abs({lon}) <= {MAX_LON} AND abs({lat}) <= {MAX_LAT}"
+    is_rectangle = f"""rectangle RLIKE r'{numbers_pattern(4)}'
+        AND greatest(abs({lon1}), abs({lon2})) <= {MAX_LON} AND greatest(abs({lat1}), abs({lat2})) <= {MAX_LAT}"""
     definitions = [
-        f"""to_position(text STRING) RETURNS {_POSITION} RETURN
-            CASE WHEN {bare} RLIKE r'{numbers_pattern(2)}' AND abs({lon}) <= {MAX_LON} AND abs({lat}) <= {MAX_LAT}
-            THEN named_struct('lon', {lon}, 'lat', {lat}) END""",
-        f"""to_bounds(text STRING) RETURNS {_BOUNDS} RETURN
-            CASE WHEN text RLIKE r'{numbers_pattern(4)}'
-                AND greatest(abs({lon1}), abs({lon2})) <= {MAX_LON}
-                AND greatest(abs({lat1}), abs({lat2})) <= {MAX_LAT}
-            THEN named_struct(
+        f"""to_position(point STRING) RETURNS {_POSITION} RETURN
+            CASE WHEN {is_point} THEN named_struct('lon', {lon}, 'lat', {lat}) END""",
+        f"""to_bounds(rectangle STRING) RETURNS {_BOUNDS} RETURN
+            CASE WHEN {is_rectangle} THEN named_struct(
                 'min_lon', least({lon1}, {lon2}), 'min_lat', least({lat1}, {lat2}),
                 'max_lon', greatest({lon1}, {lon2}), 'max_lat', greatest({lat1}, {lat2})) END""",
         f"""bounds_contain(bounds {_BOUNDS}, position {_POSITION}) RETURNS BOOLEAN RETURN
             coalesce(position.lon >= bounds.min_lon AND position.lon <= bounds.max_lon
                 AND position.lat >= bounds.min_lat AND position.lat <= bounds.max_lat, false)""",
-        """st_contains(rectangle STRING, point STRING) RETURNS BOOLEAN RETURN
-            bounds_contain(to_bounds(rectangle), to_position(point))""",
+        f"""st_contains(rectangle STRING, point STRING) RETURNS BOOLEAN RETURN
+            rectangle IS NOT NULL AND point IS NOT NULL AND {is_rectangle} AND {is_point}
+                AND sign({lon} - {lon1}) * sign({lon} - {lon2}) <= 0
+                AND sign({lat} - {lat1}) * sign({lat} - {lat2}) <= 0""",
     ]
     for definition in definitions:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
@@ -50,39 +57,39 @@ def register_functions(spark: SparkSession) -> None:
 def register_views(trips: DataFrame, zones: DataFrame, points_view: str, zones_view: str) -> None:
     """Expose ``pickup_point``, without its parentheses, as ``point`` and the zones' text as ``rectangle``.
 
-    Each view gets a twin with ``_tiled`` after its name, which holds the valid rows, parsed into ``position``
-    or ``bounds``, with a ``tile``. Joining the twins on ``tile`` finds the same pairs without trying them all.
-    Zones too many to broadcast are shuffled, and Spark's adaptive skew join then splits the busy tiles.
+    The views also have the parsed ``position`` and ``bounds``, which are null where the text is malformed.
     """
     points = trips.withColumn("point", without_parentheses(F.col("pickup_point")))
-    index = RectangleIndex.build(parse_rectangles(zones), "zone")
-    probes = index.point_probes(parse_points(points, "point"))
-    tiled_points = probes.withColumn("position", F.struct("lon", "lat")).drop("lon", "lat")
-    tiled_zones = index.tiles().select("zone.*", "tile").withColumn("bounds", F.struct(*BOUNDS)).drop(*BOUNDS)
-    if index.is_small:
-        tiled_zones = F.broadcast(tiled_zones)
-    points.createOrReplaceTempView(points_view)
-    zones.createOrReplaceTempView(zones_view)
-    tiled_points.createOrReplaceTempView(f"{points_view}_tiled")
-    tiled_zones.createOrReplaceTempView(f"{zones_view}_tiled")
+    points.withColumn("position", F.expr("to_position(point)")).createOrReplaceTempView(points_view)
+    zones.withColumn("bounds", F.expr("to_bounds(rectangle)")).createOrReplaceTempView(zones_view)
+
+
+def register_join(spark: SparkSession, points_view: str, zones_view: str, name: str) -> None:
+    """Make the view ``name``: the join of any two views on ``st_contains(rectangle, point)``, with all their columns.
+
+    It joins on tiles. The zones are broadcast if their measured size allows; otherwise busy tiles are salted.
+    """
+    points, zones = spark.table(points_view), spark.table(zones_view)
+    index = RectangleIndex.build(parse_rectangles(zones), "_zone")
+    pairs = index.join_points(parse_points(points, "point", prefix="_at_"), "_at_")
+    pairs.select(*points.columns, *(f"_zone.{column}" for column in zones.columns)).createOrReplaceTempView(name)
 
 
 def sql_spatial_join(
-    trips: DataFrame, zones: DataFrame, points_view: str = "pickup_points", zones_view: str = "zone_rectangles"
+    trips: DataFrame,
+    zones: DataFrame,
+    points_view: str = "pickup_points",
+    zones_view: str = "zone_rectangles",
+    join_view: str = "points_in_zones",
 ) -> DataFrame:
-    """Every ``rectangle`` and ``point`` inside it, joined in SQL. The functions and views stay registered."""
+    """Every ``rectangle`` and ``point`` inside it. The functions and the three views stay registered."""
     spark = trips.sparkSession
     register_functions(spark)
     register_views(trips, zones, points_view, zones_view)
-    return spark.sql(
-        """
-        SELECT z.rectangle, p.point
-        FROM IDENTIFIER(:points) AS p
-        JOIN IDENTIFIER(:zones) AS z ON p.tile = z.tile AND bounds_contain(z.bounds, p.position)
-        """,
-        args={"points": f"{points_view}_tiled", "zones": f"{zones_view}_tiled"},
-    )
+    register_join(spark, points_view, zones_view, join_view)
+    return spark.sql("SELECT rectangle, point FROM IDENTIFIER(:pairs)", args={"pairs": join_view})
 
 
 def _numbers(text: str, count: int) -> list[str]:
-    return [f"try_cast(split_part({text}, ',', {piece}) AS DOUBLE)" for piece in range(1, count + 1)]
+    pieces = (f"substring_index(substring_index({text}, ',', {place + 1}), ',', -1)" for place in range(count))
+    return [f"try_cast({piece} AS DOUBLE)" for piece in pieces]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from kerbheat.functions.times import epoch_seconds, from_epoch_seconds
 from kerbheat.operators.parsing import parse_events, parse_points, parse_rectangles, parse_times
 from kerbheat.operators.spatial_sql import register_functions, sql_spatial_join
+from kerbheat.sources.tables import read_table
 from tests.made_up import BAD_POINTS, BAD_RECTANGLES, BAD_TIMES, ODD_POINTS, ODD_RECTANGLES, ODD_TIMES, RANK
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 
 def texts(spark, values, column):
@@ -86,3 +87,32 @@ def test_users_can_join_text_geometry_in_their_own_sql(spark):
     assert_same_rows(joined, rows_of(own))
     answers = "SELECT st_contains('0,0,2,2', '(2,1)'), st_contains('0,0,2,2', '2,1'), st_contains(NULL, '2,1')"
     assert tuple(spark.sql(answers).first()) == (True, True, False)
+
+
+@pytest.mark.parametrize("limits", [None, "as_if_huge"])
+def test_all_three_forms_of_the_sql_join_give_the_pairs_worked_out_by_hand(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    trips = texts(spark, ["(1,1)", "(1,1)", "( 2e0,0,9)", "(2.0000001,1)", "(1d,1)", None], "pickup_point")
+    sql_spatial_join(trips, texts(spark, ["2,2,0,0", "1,1,1,1", "0,0,2", "0,0,200,2", None], "rectangle"))
+    expected = [("2,2,0,0", "1,1"), ("1,1,1,1", "1,1")] * 2 + [("2,2,0,0", " 2e0,0,9")]
+    by_text, by_bounds, tiled = (
+        spark.sql(f"SELECT rectangle, point FROM {source}")
+        for source in (
+            "zone_rectangles, pickup_points WHERE st_contains(rectangle, point)",
+            "zone_rectangles, pickup_points WHERE bounds_contain(bounds, position)",
+            "points_in_zones",
+        )
+    )
+    for pairs in (by_text, by_bounds, tiled):
+        assert_same_rows(pairs, expected)
+    plan = executed_plan(tiled)
+    assert "Join [tile" in plan and ("_salt" in plan) == bool(limits)
+
+
+def test_the_text_test_checks_each_form_once_and_before_the_join(spark, small_dir):
+    sql_spatial_join(read_table(spark, small_dir, "trips"), read_table(spark, small_dir, "zones"))
+    own = spark.sql("SELECT rectangle, point FROM zone_rectangles, pickup_points WHERE st_contains(rectangle, point)")
+    steps = [line for line in executed_plan(own).splitlines() if "FileScan" not in line]
+    assert sum(line.count("RLIKE") for line in steps) == 2
+    assert not any("RLIKE" in line for line in steps if "Join" in line)
