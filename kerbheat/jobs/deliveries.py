@@ -1,8 +1,8 @@
 """Stored tables that follow deliveries of new, repeated and corrected trips.
 
 Every delivery is one commit, and a store remembers which it has taken. After a stop, or with deliveries that
-were seen before, the jobs can simply be run again. Only stored trips within a delivery's range of ids are
-looked at, so where ids rise with time the cost of a delivery doesn't grow with the history.
+were seen before, the jobs can simply be run again. A delivery shuffles and writes about its own size,
+whatever its ids and however long the history.
 """
 
 from collections.abc import Iterable
@@ -15,6 +15,7 @@ from kerbheat.grid import CITY
 from kerbheat.operators.cells import clip_to_grid, within_period
 from kerbheat.operators.parsing import parse_events
 from kerbheat.operators.trip_versions import current_versions
+from kerbheat.plans.joins import possible_matches
 from kerbheat.plans.lineage import materialise, scratch_folder
 from kerbheat.sources.store import Batch, Change, Store, Table, by_month
 
@@ -24,11 +25,12 @@ CURRENT_TRIPS = Table(
     "trips",
     """trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double,
     first_received_at timestamp_ntz, received_at timestamp_ntz""",
-    by_month("first_received_at"),
 )
 CELL_COUNTS = Table("counts", "x bigint, y bigint, pickup_date date, point_count bigint", by_month("pickup_date"))
 _COUNTED_VERSIONS = Table(
-    "versions", "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double, received_at timestamp_ntz"
+    "versions",
+    "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double, received_at timestamp_ntz",
+    "pmod(hash(trip_id), 8)",
 )
 
 
@@ -72,28 +74,28 @@ def monthly_deliveries(trips: DataFrame) -> list[Delivery]:
 def merge_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
     """Merge deliveries, in any order, into the table of current trips in ``folder``, and return that table.
 
-    A trip is stored under the month in which it first came in. Months that a delivery can't concern stay as
-    they are.
+    A delivery's latest versions are appended, and no stored row is looked at for that. They replace the older
+    versions on reading, and for good whenever the store merges its small folders.
     """
     store = _store_for(spark, folder, CURRENT_TRIPS)
     for delivery in deliveries:
         if not store.has_applied(delivery.batch):
-            months = CURRENT_TRIPS.partitions_of(delivery.in_range(store.read(CURRENT_TRIPS)))
-            merged = current_versions(store.read(CURRENT_TRIPS, months).unionByName(delivery.versions))
-            store.commit(delivery.batch, Change(CURRENT_TRIPS, merged, months))
-    return store.read(CURRENT_TRIPS)
+            store.commit(delivery.batch, store.appended(CURRENT_TRIPS, delivery.versions, current_versions))
+    return current_versions(store.read(CURRENT_TRIPS))
 
 
 def refresh_cell_counts(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
     """Keep the current trips' count for each square and date in ``folder``, and return those counts.
 
     Only the difference that a delivery makes is counted, and only the months that it changes are rewritten.
-    Each version that was ever counted is logged, so that a later one can take it out again.
+    Each version that was ever counted is logged, so that a later one can take it out again. The log is bucketed by
+    id and probed where it lies, so only the versions of delivered trips are shuffled.
     """
     store = _store_for(spark, folder, CELL_COUNTS)
     for delivery in deliveries:
         if not store.has_applied(delivery.batch):
-            updates = materialise(_updates(delivery.in_range(store.read(_COUNTED_VERSIONS)), delivery.versions))
+            log = delivery.in_range(store.read(_COUNTED_VERSIONS, _COUNTED_VERSIONS.partitions_of(delivery.versions)))
+            updates = materialise(_updates(possible_matches(log, delivery.versions, ["trip_id"]), delivery.versions))
             counted = store.appended(_COUNTED_VERSIONS, updates.select("trip_id", "new.*"))
             store.commit(delivery.batch, counted, _moved_counts(store, updates))
     return store.read(CELL_COUNTS)
@@ -101,7 +103,7 @@ def refresh_cell_counts(spark: SparkSession, deliveries: Iterable[Delivery], fol
 
 def read_current_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`merge_deliveries` keeps in ``folder``."""
-    return _store_for(spark, folder, CURRENT_TRIPS).read(CURRENT_TRIPS)
+    return current_versions(_store_for(spark, folder, CURRENT_TRIPS).read(CURRENT_TRIPS))
 
 
 def read_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +119,12 @@ def _store_for(spark: SparkSession, folder: str, table: Table) -> Store:
 def _versions(trips: DataFrame) -> DataFrame:
     received = F.col("received_at")
     return parse_events(trips, on_error="keep").select(
-        "trip_id", F.col("ts").alias("pickup_ts"), "lon", "lat", received.alias("first_received_at"), received
+        F.col("trip_id").cast("long"),
+        F.col("ts").alias("pickup_ts"),
+        "lon",
+        "lat",
+        received.alias("first_received_at"),
+        received,
     )
 
 

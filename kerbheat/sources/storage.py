@@ -49,6 +49,12 @@ def depth(spark: SparkSession, folder: str) -> int:
     return system.makeQualified(path).depth()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file of this name."""
     return name.startswith(("_", "."))
@@ -91,7 +97,7 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller named and made itself in this run. It is not for paths from outside."""
+    """Remove a folder, or file, that the caller named and made itself in this run; never a path from outside."""
     system, path = _locate(spark, folder)
     system.delete(path, True)
 

@@ -2,13 +2,15 @@
 
 Overwriting Parquet in place can be interrupted halfway. Here a batch writes the partitions it touches to new
 folders and then creates one small commit file, which names the current folders and the batches applied. A stop
-before that leaves every table as it was. Nothing is ever deleted, and a store has one writer at a time.
+before that leaves every table as it was. A store has one writer at a time. A writer removes what it wrote itself
+once none of the last ``spark.kerbheat.keptVersions`` commits needs it, and never anything that it found there.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ from kerbheat.plans.literals import literal_table
 from kerbheat.plans.parallel import run_each
 from kerbheat.sources import storage
 
+VERSIONS_SETTING = "spark.kerbheat.keptVersions"
+
+_DEFAULT_VERSIONS = 16
 _MOST_PIECES = 32
 
 
@@ -42,11 +47,12 @@ class Table(NamedTuple):
 
 
 class Change(NamedTuple):
-    """Add ``rows`` to a table, in place of whatever its ``replaced`` partitions held."""
+    """Add ``rows`` to a table, in place of whatever its ``replaced`` partitions and ``absorbed`` folders held."""
 
     table: Table
     rows: DataFrame
     replaced: Collection[int] = ()
+    absorbed: Collection[str] = ()
 
 
 def by_month(column: str) -> str:
@@ -59,10 +65,11 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        commits = [name for name in storage.list_names(spark, f"{folder}/commits") if not storage.is_hidden(name)]
         self._state = {"version": 0, "applied": {}, "pieces": []}
-        if commits:
-            self._state = json.loads(storage.read_text(spark, f"{folder}/commits/{commits[-1]}"))
+        if latest := self._latest_commit():
+            self._state = json.loads(storage.read_text(spark, f"{folder}/commits/{latest}"))
+        self._own_paths: set[str] = set()
+        self._needed_paths = deque(maxlen=max(int(spark.conf.get(VERSIONS_SETTING, str(_DEFAULT_VERSIONS))), 1))
 
     def has_applied(self, batch: Batch) -> bool:
         return self._state["applied"].get(batch.source, -1) >= batch.number
@@ -70,24 +77,33 @@ class Store:
     def current_folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table now. Its others are spent once no reader needs them."""
         return [
-            f"{self._folder}/{name}/{write}/part={partition}"
+            self._path(name, partition, write)
             for name, partition, write in self._state["pieces"]
             if name == table.name and (partitions is None or partition in partitions)
         ]
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """A table's rows, of all partitions or only the given ones. Later commits don't disturb the frame."""
-        folders = self.current_folders(table, partitions)
-        if not folders:
-            return literal_table(self._spark, [], table.schema)
-        return self._spark.read.schema(table.schema).parquet(*map(storage.literal_path, folders))
-
-    def appended(self, table: Table, rows: DataFrame) -> Change:
-        """The change that adds ``rows``. Partitions that many appends have splintered are written anew with it."""
-        pieces = Counter(partition for name, partition, _ in self._state["pieces"] if name == table.name)
-        splintered = [partition for partition, count in pieces.items() if count >= _MOST_PIECES]
-        stored = self.read(table, splintered)
-        return Change(table, stored.unionByName(rows.select(stored.columns)), splintered)
+        """A table's rows, of all partitions or only the given ones. The frame lasts while its version is kept."""
+        return self._read(table, self.current_folders(table, partitions))
+
+    def appended(self, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None) -> Change:
+        """The change that adds ``rows``, after ``fold`` if that is given.
+
+        Where many appends have splintered a partition, its small folders are taken in with them. A folder is
+        rewritten only into one at least twice its size, so the bulk of a table is left alone.
+        """
+        by_partition, absorbed = defaultdict(list), []
+        for name, partition, write in self._state["pieces"]:
+            if name == table.name:
+                by_partition[partition].append(self._path(name, partition, write))
+        for folders in by_partition.values():
+            if len(folders) >= _MOST_PIECES:
+                sizes, folders = zip(*sorted((storage.total_bytes(self._spark, folder), folder) for folder in folders))
+                doubled = [count for count, total in enumerate(accumulate(sizes), 1) if total >= 2 * sizes[count - 1]]
+                absorbed += folders[: max(doubled, default=0)]
+        stored = self._read(table, absorbed)
+        together = stored.unionByName(rows.select(stored.columns))
+        return Change(table, fold(together) if fold else together, absorbed=absorbed)
 
     def upserted(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> Change:
         """The change that puts ``rows`` in place of those with equal ``keys``, which decide the partition."""
@@ -100,17 +116,49 @@ class Store:
         if self.has_applied(batch):
             return
         version = self._state["version"] + 1
-        write = f"{version:010d}-{uuid.uuid4().hex}"
+        commit_file, write = f"{version:010d}.json", f"{version:010d}-{uuid.uuid4().hex}"
         written = run_each(self._spark, lambda change: self._write(change, write), changes)
         replaced = {(change.table.name, partition) for change in changes for partition in change.replaced}
-        pieces = [piece for piece in self._state["pieces"] if (piece[0], piece[1]) not in replaced]
+        absorbed = {folder for change in changes for folder in change.absorbed}
+        pieces = [
+            piece
+            for piece in self._state["pieces"]
+            if (piece[0], piece[1]) not in replaced and self._path(*piece) not in absorbed
+        ]
         for change, partitions in zip(changes, written):
             pieces += [(change.table.name, partition, write) for partition in partitions]
         applied = {**self._state["applied"], batch.source: batch.number}
         state = {"version": version, "applied": applied, "pieces": pieces}
-        storage.create_text(self._spark, f"{self._folder}/commits", f"{version:010d}.json", json.dumps(state))
+        if self._latest_commit() > commit_file:
+            raise FileExistsError(f"another writer has committed to {self._folder}")
+        storage.create_text(self._spark, f"{self._folder}/commits", commit_file, json.dumps(state))
         self._state = state
 
+        current = {f"{self._folder}/commits/{commit_file}"}
+        self._own_paths |= current | {f"{self._folder}/{change.table.name}/{write}" for change in changes}
+        self._own_paths |= {self._path(*piece) for piece in pieces if piece[2] == write}
+        current |= {self._path(*piece) for piece in pieces}
+        self._keep(current | {path.rpartition("/")[0] for path in current})
+
+    def _keep(self, paths: set[str]) -> None:
+        """Note the ``paths`` that a new version needs, and remove this writer's own that no kept version does."""
+        self._needed_paths.append(paths)
+        for path in self._own_paths.difference(*self._needed_paths):
+            storage.remove_own_folder(self._spark, path)
+            self._own_paths.remove(path)
+
+    def _latest_commit(self) -> str:
+        names = storage.list_names(self._spark, f"{self._folder}/commits")
+        return max((name for name in names if not storage.is_hidden(name)), default="")
+
+    def _path(self, name: str, partition: int, write: str) -> str:
+        return f"{self._folder}/{name}/{write}/part={partition}"
+
+    def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self._spark, [], table.schema)
+        return self._spark.read.schema(table.schema).parquet(*map(storage.literal_path, folders))
+
     def _write(self, change: Change, write: str) -> list[int]:
         """Write a change's rows to a new folder and return the partitions that they fill."""
         table = change.table

@@ -8,7 +8,7 @@ from kerbheat.grid import CITY, MONTH_CUBE
 from kerbheat.operators.cells import clip_to_grid, count_by_cell, within_period
 from kerbheat.operators.getis_ord import getis_ord_scores, top_cells
 from kerbheat.operators.parsing import parse_events
-from kerbheat.plans.joins import with_summary
+from kerbheat.plans.joins import lookup_join, possible_matches
 from kerbheat.plans.lineage import materialise
 from kerbheat.sources.store import Change, Store, Table, by_month
 from kerbheat.streaming.live_job import LiveJob
@@ -47,8 +47,8 @@ class LiveCellCounts(LiveJob):
     """Records for each square and date, and how many of them came in more than 24 hours after the pickup.
 
     Rows equal in ``trip_id`` and ``received_at`` are copies and count once, however far apart they arrive. The
-    keys seen grow with the data, so they are kept in Parquet rather than in the state store, and a batch is
-    compared only with those received in the same span of time.
+    keys seen grow with the data, so they are kept in Parquet rather than in the state store. They are probed
+    where they lie with the keys of a batch, so a batch shuffles and writes about its own size.
     """
 
     table = Table(
@@ -61,8 +61,8 @@ class LiveCellCounts(LiveJob):
     def prepare(self, trips: DataFrame) -> DataFrame:
         deadline = F.col("ts") + F.make_dt_interval(hours=F.lit(_LATE_AFTER_HOURS))
         return clip_to_grid(within_period(parse_events(trips)), CITY).select(
-            "trip_id",
-            "received_at",
+            F.col("trip_id").cast("long"),
+            F.col("received_at").cast("timestamp_ntz"),
             *CITY.keys,
             F.col("ts").cast("date").alias("pickup_date"),
             F.lit(1).alias("point_count"),
@@ -70,22 +70,12 @@ class LiveCellCounts(LiveJob):
         )
 
     def changes(self, rows: DataFrame, store: Store) -> list[Change]:
-        fresh = materialise(self._unseen(materialise(rows), store))
+        key = ["trip_id", "received_at"]
+        records = materialise(rows.dropDuplicates(key))
+        known = possible_matches(store.read(self._seen, self._seen.partitions_of(records)), records, key)
+        fresh = lookup_join(records, known, key, "left_anti")
         months = self.table.partitions_of(fresh)
         stored = store.read(self.table, months)
         cells = stored.unionByName(fresh.select(stored.columns)).groupBy(*CITY.keys, "pickup_date")
         counts = cells.agg(*(F.sum(name).alias(name) for name in ("point_count", "late_count")))
         return [store.appended(self._seen, fresh), Change(self.table, counts, months)]
-
-    def _unseen(self, records: DataFrame, store: Store) -> DataFrame:
-        """One row for each record that no earlier batch had.
-
-        This is an aggregation, which shrinks copies before the shuffle. An anti-join would shuffle them all.
-        """
-        received = F.col("received_at")
-        span = records.agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
-        seen = with_summary(store.read(self._seen, self._seen.partitions_of(records)), span)
-        seen = seen.where(received.between(F.col("earliest"), F.col("latest"))).drop(*span.columns)
-        flagged = records.unionByName(seen.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        values = [F.max(name).alias(name) for name in flagged.columns if name not in seen.columns]
-        return flagged.groupBy(seen.columns).agg(*values).where(F.col("known").isNull())

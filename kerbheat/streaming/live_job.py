@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbheat.plans.parallel import task_count, using_task_count
 from kerbheat.sources.store import Batch, Change, Store, Table
 
-_FEWEST_STATE_PARTITIONS = 8
+STATE_SETTING = "spark.kerbheat.statePartitions"
 
 
 class LiveJob(ABC):
@@ -26,16 +27,21 @@ class LiveJob(ABC):
         self.spark, self.folder = spark, folder
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. It ends once it has caught up, unless given an ``interval`` such as ``1 minute``."""
+        """Start or resume. It ends once it has caught up, unless given an ``interval`` such as ``1 minute``.
+
+        State is kept in ``spark.kerbheat.statePartitions``, by default as many as the session shuffles into. The
+        first start fixes that number for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(trips)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._publish)
+            .foreachBatch(partial(self._publish, Store(self.spark, self.folder)))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with using_task_count(trips.sparkSession, self._partitions()):
+        partitions = int(self.spark.conf.get(STATE_SETTING, str(task_count(self.spark))))
+        with using_task_count(trips.sparkSession, partitions):
             return writer.start()
 
     def catch_up(self, trips: DataFrame) -> DataFrame:
@@ -55,13 +61,5 @@ class LiveJob(ABC):
     def changes(self, rows: DataFrame, store: Store) -> list[Change]:
         """What one batch of prepared rows does to the store. It has to read ``rows`` whole and only once."""
 
-    def _partitions(self) -> int:
-        """A job with state gets about one partition for each core, since each writes files in every batch."""
-        if self.output_mode == "append":
-            return task_count(self.spark)
-        cores = max(self.spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
-        return min(task_count(self.spark), cores)
-
-    def _publish(self, rows: DataFrame, number: int) -> None:
-        store = Store(self.spark, self.folder)
+    def _publish(self, store: Store, rows: DataFrame, number: int) -> None:
         store.commit(Batch("stream", number), *self.changes(rows, store))

@@ -1,5 +1,6 @@
 """Delivery and streaming jobs give the batch answer, however their input is cut up and wherever they stop."""
 
+import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -24,14 +25,25 @@ from kerbheat.queries.inputs import PERIOD_EVENTS_SQL, with_square_sql
 from kerbheat.queries.zone_history import ZONE_EVENTS_SQL
 from kerbheat.queries.zones import COUNT_BY_ZONE_SQL
 from kerbheat.sources import storage
-from kerbheat.sources.store import Batch, Change, Store, Table
+from kerbheat.sources.store import VERSIONS_SETTING, Batch, Change, Store, Table
 from kerbheat.sources.tables import SCHEMAS, read_table, stream_table
 from kerbheat.sources.trip_files import stream_trips
 from kerbheat.streaming.bursts import LiveSquareBursts
 from kerbheat.streaming.cells import LiveCellCounts, LiveHotCells
+from kerbheat.streaming.live_job import STATE_SETTING
 from kerbheat.streaming.zones import LiveHotZones, LiveZoneWindows
 from tests.made_up import RANK, odd_trips, trip_line
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, sql_frame
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_moved,
+    rows_of,
+    run_sql,
+    settings,
+    sql_frame,
+)
 
 PLACED_SQL = f"""
     WITH {PERIOD_EVENTS_SQL} SELECT x, y, ts, trip_id, received_at FROM {with_square_sql("events")} WHERE in_city
@@ -108,16 +120,77 @@ def test_many_appends_do_not_splinter_a_table(spark, state, monkeypatch):
     assert_same_rows(store.read(table), [(number,) for number in range(5)])
 
 
-def test_a_delivery_leaves_the_months_of_other_trips_alone(spark, state):
-    def files_after(name, *versions):
-        rows = [{"trip_id": trip_id, "received_at": datetime(2012, month, 1)} for trip_id, month in versions]
-        delivery = delivery_of(name, frame(spark, rows, SCHEMAS["trips"]))
-        return set(merge_deliveries(spark, [delivery], state).inputFiles())
+def scrambled_trips(count):
+    """Trips whose ids have nothing to do with when they came in. The first and last span all ids and times."""
+    ids = [0, *random.Random(0).sample(range(1, 10**9), count - 2), 10**9]
+    trip = {"pickup_point": RANK, "pickup_time": "2012-01-01 08:00:00"}
+    return [{**trip, "trip_id": n, "received_at": datetime(2012, 1, 2) + timedelta(minutes=m)} for m, n in enumerate(ids)]
+
+
+@pytest.mark.parametrize("job", [merge_deliveries, refresh_cell_counts])
+def test_a_small_delivery_neither_shuffles_nor_rewrites_the_store(spark, state, job):
+    history = scrambled_trips(5000)
+    moved = {"pickup_point": "(-74.105,40.705)", "received_at": datetime(2012, 2, 1)}
+    corrections = [{**history[0], **moved}, {**history[-1], **moved}]
+    first, empty, second = (
+        delivery_of(str(len(rows)), frame(spark, rows, SCHEMAS["trips"])) for rows in (history, [], corrections)
+    )
+    files = job(spark, [first], state).inputFiles()
+    assert job(spark, [empty], state).inputFiles() == files
+    with rows_moved(spark) as cost:
+        result = job(spark, [second], state)
+    assert 0 < cost["shuffled"] < 50 and 0 < cost["written"] < 10
+    if job is merge_deliveries:
+        assert result.count() == 5000 and result.where("lon = -74.105").count() == 2
+    else:
+        assert_same_rows(result.select("point_count"), [(2,), (4998,)])
+
+
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_keys_seen(spark, tmp_path, state):
+    def counts_after(name, trips):
+        land(tmp_path / "landing", name, trips)
+        return LiveCellCounts(spark, state).catch_up(stream_table(spark, str(tmp_path / "landing"), "trips"))
+
+    history = scrambled_trips(5000)
+    counts_after("history", history)
+    with rows_moved(spark) as cost:
+        counts = counts_after("copy and new", [history[0], {**history[-1], "trip_id": 7}])
+    assert 0 < cost["shuffled"] < 50 and 0 < cost["written"] < 10
+    assert counts.first().point_count == 5001
+
+
+def test_merging_small_folders_leaves_a_large_one_alone(spark, state, monkeypatch):
+    monkeypatch.setattr("kerbheat.sources.store._MOST_PIECES", 3)
+    store, table = Store(spark, state), Table("numbers", "id bigint")
+    store.commit(Batch("feed", 0), store.appended(table, spark.range(10, 50_000)))
+    (large,) = store.current_folders(table)
+    for number in range(1, 7):
+        store.commit(Batch("feed", number), store.appended(table, spark.range(number, number + 1, numPartitions=1)))
+    assert large in store.current_folders(table) and len(store.current_folders(table)) <= 4
+    assert store.read(table).distinct().count() == store.read(table).count() == 49_996
+
+
+def test_a_writer_keeps_a_set_number_of_its_versions_and_all_that_it_found(spark, tmp_path):
+    table, folder = Table("numbers", "id bigint", "id % 2"), tmp_path / "store"
+    Store(spark, str(folder)).commit(Batch("feed", 0), Change(table, spark.range(2)))
+    found, stale = set(folder.rglob("*")), Store(spark, str(folder))
+    with settings(spark, {VERSIONS_SETTING: "3"}):
+        store = Store(spark, str(folder))
+    store.commit(Batch("feed", 1), Change(table, spark.range(2, 4), replaced=[0, 1]))
+    for number in range(2, 14):
+        store.commit(Batch("feed", number), Change(table, spark.range(2 * number, 2 * number + 1), replaced=[0]))
+    assert found <= set(folder.rglob("*"))
+    assert len(set(folder.glob("numbers/*/part=*")) - found) == 3 + 1
+    assert len(set(folder.glob("commits/*.json")) - found) == 3
+    assert_same_rows(Store(spark, str(folder)).read(table), [(3,), (26,)])
+    with pytest.raises(FileExistsError):
+        stale.commit(Batch("other", 0), Change(table, spark.range(1)))
+
 
-    before = files_after("first", (1, 1), (2, 2))
-    assert files_after("empty") == before
-    (kept,) = files_after("correction", (2, 3), (3, 3)) & before
-    assert "part=201201" in kept
+def test_the_number_of_state_partitions_is_a_setting(spark, arriving, tmp_path, state):
+    with settings(spark, {STATE_SETTING: "3"}):
+        LiveHotCells(spark, state).catch_up(arriving)
+    assert len(list((tmp_path / "state" / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, state):
