@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _SAMPLE_SLICES = 64
 _FIT_TASKS = 16
+_TILE_CHARACTERS = 1 << 16
 _MATRIX_CELLS = 1 << 21
 _GRAM_BLOCK = 1 << 14
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -47,16 +48,18 @@ class LanguageModel:
 def fit_language_model(
     examples: DataFrame,
     max_examples_per_language: int = 1024,
+    max_languages: int = 128,
     max_landmarks: int = 256,
     longest_gram: int = 4,
     ridge: float = 0.01,
 ) -> LanguageModel:
     """Learn from ``examples`` (doc_id, text, lang), of which a language gives ``max_examples_per_language`` at most.
 
-    Ids only decide which rows are sampled. Rows with a null language, or without a letter, teach nothing; if none
-    is left, the model knows no language. Tasks add up the normal equations, whose size ``max_landmarks`` bounds.
+    The ``max_languages`` commonest labels are learned. Ids only decide which rows are sampled. Rows with a null
+    language, or without a letter, teach nothing; if none is left, the model knows no language. Tasks add up the
+    normal equations, whose size ``max_landmarks`` bounds.
     """
-    sample = _sample(examples, max_examples_per_language)
+    sample = _sample(examples, max_examples_per_language, max_languages)
     spectra = F.arrow_udf(lambda texts: _spectrum_lists(texts, longest_gram), "array<int>")("text")
     sample = materialise(sample.select("lang", "draw", "rank", spectra.alias("grams")))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
@@ -103,21 +106,26 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def spectrum(text: str, longest_gram: int) -> np.ndarray:
     """The ascending 32-bit codes of the distinct n-grams in ``text``, in lower case and with a space on each side."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    codes, found = np.ones_like(points), []
-    for shorter in range(min(longest_gram, len(points))):
-        codes = codes[: len(points) - shorter] * _MULTIPLIER
-        codes = (codes ^ (codes >> 15)) + points[shorter:]
-        found.append(codes)
-    grams = np.sort(np.concatenate(found).view(np.int32))
-    return grams[run_starts(grams)]
-
-
-def _sample(examples: DataFrame, per_language: int) -> DataFrame:
+    grams = np.empty(0, np.int32)
+    for first in range(0, len(points), _TILE_CHARACTERS):
+        tile = points[first : first + _TILE_CHARACTERS + longest_gram - 1]
+        codes, found = np.ones_like(tile), [grams]
+        for shorter in range(min(longest_gram, len(tile))):
+            codes = codes[: len(tile) - shorter] * _MULTIPLIER
+            codes = (codes ^ (codes >> 15)) + tile[shorter:]
+            found.append(codes.view(np.int32))
+        grams = np.sort(np.concatenate(found))
+        grams = grams[run_starts(grams)]
+    return grams
+
+
+def _sample(examples: DataFrame, per_language: int, max_languages: int) -> DataFrame:
     """Thin each language out at the scan, then hold it to its bound in slices, so that none fills a task."""
     usable = examples.select(
         text_column().alias("text"), text_column("lang").alias("lang"), uniform("doc_id", text_column()).alias("draw")
     ).where(F.col("lang").isNotNull())
-    thinned = lookup_join(usable, usable.groupBy("lang").count(), ["lang"])
+    commonest = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    thinned = lookup_join(usable, commonest, ["lang"])
     thinned = thinned.where(F.when(F.col("draw") * F.col("count") <= 2 * per_language, F.col("text").rlike(_LETTER)))
     slices = min(_SAMPLE_SLICES, per_language)
     sliced = thinned.withColumn("slice", F.pmod(F.hash("draw"), F.lit(slices)))
