@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     r"|[!?/][^<>]*>)",
     re.IGNORECASE | re.DOTALL,
 )
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:=|(?:\s[^"']*(?:=|$))|$)|display\s*:\s*none""", re.IGNORECASE)
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*", re.IGNORECASE)
@@ -94,7 +95,7 @@ class _Builder:
 
     def text(self, written: str) -> None:
         if not self._unseen:
-            self._pieces.append(text := html.unescape(written))
+            self._pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", written)))
             if self._open_counts["a"]:
                 self.tree.nodes[self._node].link_chars += len(" ".join(text.split()))
 

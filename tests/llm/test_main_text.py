@@ -82,6 +82,7 @@ def test_odd_pages_all_come_back(spark):
         ("http://a.net/", "<nav>Menu</nav><article></article><div class=ad>Buy</div>", ""),
         (None, "plain 😀 text", "plain 😀 text"),
         (None, "plain 😀 text", "plain 😀 text"),
+        ("http://b.net/", f"&#{'9' * 5000};", "\ufffd"),
         ("http://deep.net/", "<div>" * 5000 + "deep</b></p><script>never closed", "deep"),
         ("http://long.net/", "<p>word" * 50_000, "\n\n".join(["word"] * 50_000)),
     ]
