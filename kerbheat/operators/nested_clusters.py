@@ -4,80 +4,70 @@ One density threshold either merges the whole centre or misses the suburbs. Here
 every doubling, the regions of all levels form a tree, and each branch keeps the cluster that lasts longest.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbheat.grid import STREETS, Grid
 from kerbheat.operators.clusters import regions_by_level
 from kerbheat.operators.surfaces import kernel_density
-from kerbheat.plans.joins import with_summary
+from kerbheat.plans.joins import bounded_join, with_summary
 from kerbheat.plans.lineage import materialise
-from kerbheat.plans.literals import literal_table
+from kerbheat.plans.ranking import with_position
 
 
 def nested_density_clusters(
-    points: DataFrame,
-    grid: Grid = STREETS,
-    bandwidth: int = 4,
-    floor: float = 0.25,
-    min_count: int = 10,
-    one_in: int = 1000,
+    points: DataFrame, grid: Grid = STREETS, bandwidth: int = 4, floor: float = 0.125, min_count: int = 10
 ) -> DataFrame:
     """Each occupied square with its ``density`` and ``cluster_id``, from 0 by stability, or null for noise.
 
-    Level 0 lies at ``floor`` times the grid's mean density. A cluster needs ``min_count`` points and one in
-    ``one_in`` of all, so a level has at most ``one_in`` of them, which bounds the tree that is collected.
+    Level 0 lies at ``floor`` times the density that a single point gives its own square, and a cluster needs
+    ``min_count`` points. Neither depends on how busy other places are, so a growing centre hides no suburb.
     ``birth_level`` is where a cluster parts from its surroundings, and ``stability`` is its excess of mass.
     """
     surface = materialise(kernel_density(points, grid, bandwidth))
-    overall = surface.agg((floor * F.sum("density") / grid.size).alias("base"), F.sum("point_count").alias("total"))
-    graded = with_summary(surface, overall).withColumn("top_level", F.floor(F.log2(F.col("density") / F.col("base"))))
-    members = regions_by_level(materialise(graded.where(F.col("top_level") >= 0)), grid)
+    graded = surface.withColumn("top_level", F.floor(F.log2(F.col("density") / floor)))
+    members = regions_by_level(graded.where(F.col("top_level") >= 0), grid)
     enclosing = F.lag("region").over(Window.partitionBy("x", "y").orderBy("level"))
     members = materialise(members.where(F.col("point_count") > 0).withColumn("parent", enclosing))
 
-    mass = F.col("mass")
-    regions = (
-        members.groupBy("region", "parent", "level", "total")
-        .agg(F.sum("point_count").alias("mass"))
-        .where((mass >= min_count) & (mass * one_in >= F.col("total")))
-        .select("region", "parent", "level", (mass / F.col("total")).alias("share"))
-    )
-    chosen = most_stable(regions.collect())
-    clusters = literal_table(
-        points.sparkSession,
-        [(number, *cluster) for number, cluster in enumerate(chosen)],
-        "cluster_id bigint, region bigint, stability double",
-    )
-    labels = members.join(F.broadcast(clusters), "region").select(
-        "x", "y", "cluster_id", F.col("level").alias("birth_level"), "stability"
+    regions = members.groupBy("region", "parent", "level").agg(F.sum("point_count").alias("mass"))
+    regions = with_summary(regions.where(F.col("mass") >= min_count), surface.agg(F.sum("point_count").alias("total")))
+    chosen = most_stable(regions.select("region", "parent", "level", (F.col("mass") / F.col("total")).alias("share")))
+    clusters = with_position(chosen, [F.desc("stability"), "region"], "place")
+    labels = bounded_join(members, clusters, ["region"], grid.size).select(
+        "x", "y", (F.col("place") - 1).alias("cluster_id"), F.col("level").alias("birth_level"), "stability"
     )
     return surface.where(F.col("point_count") > 0).join(labels, ["x", "y"], "left")
 
 
-def most_stable(regions: Sequence[Row]) -> list[tuple[int, float]]:
-    """The disjoint clusters with the greatest total stability, as their first region and stability, best first.
+def most_stable(regions: DataFrame) -> DataFrame:
+    """The disjoint clusters with the greatest total ``stability``, each as its first ``region``.
 
-    A cluster lives on while exactly one region succeeds it on the next level. On each level it earns its share
-    of the points times the rise of the density's square root, which is an inverse distance between points.
+    ``regions`` have a ``parent`` on the ``level`` below and a ``share`` of the points. A cluster lives on while
+    exactly one region succeeds it. On each level it earns its share times the rise of the density's square root,
+    which is an inverse distance between points. The tree is folded from the top, one level at a time; a row
+    stands for a ``cluster`` that is still in the running inside the ``region`` reached so far.
     """
-    children = defaultdict(list)
-    for region in regions:
-        children[region.parent].append(region)
-
-    def earned(region: Row) -> float:
-        return region.share * (2 ** ((region.level + 1) / 2) - 2 ** (region.level / 2))
-
-    def best_within(first: Row) -> list[tuple[int, float]]:
-        last, stability = first, earned(first)
-        while len(children[last.region]) == 1:
-            last = children[last.region][0]
-            stability += earned(last)
-        parts = [cluster for child in children[last.region] for cluster in best_within(child)]
-        return parts if sum(score for _, score in parts) > stability else [(first.region, stability)]
+    level, stability, growing = F.col("level"), F.col("stability"), F.col("growing")
+    earned = F.col("share") * (F.pow(2, (level + 1) / 2) - F.pow(2, level / 2))
+    regions = materialise(regions.select("region", "parent", "level", earned.alias("earned")))
+    top = regions.agg(F.max("level")).first()[0] or 0
+    born = [F.col("region").alias("cluster"), F.lit(True).alias("growing")]
+    running = regions.limit(0).select("region", "parent", *born, F.col("earned").alias("stability"))
+    within, siblings, settled = Window.partitionBy("parent", "region"), Window.partitionBy("parent"), []
+    for current in range(top, -1, -1):
+        here = regions.where(level == current)
+        inner = running.drop("region").withColumnRenamed("parent", "region")
+        own = here.join(inner.where(growing).select("region", "stability"), "region", "left")
+        own = own.select("region", "parent", *born, (F.col("earned") + F.nvl(stability, F.lit(0))).alias("stability"))
+        rows = own.unionByName(inner.where(~growing).join(here.select("region", "parent"), "region"))
 
-    clusters = [cluster for root in children[None] for cluster in best_within(root)]
-    return sorted(clusters, key=lambda cluster: (-cluster[1], cluster[0]))
+        # Where a region merges with others, or with nothing, its cluster ends and is weighed against its parts.
+        ends = F.col("parent").isNull() | (F.count_if(growing).over(siblings) > 1)
+        outlasts = F.sum(F.when(growing, stability).otherwise(-stability)).over(within) >= 0
+        rows = rows.withColumns({"stays": ~ends | (growing == outlasts), "growing": growing & ~ends})
+        running = materialise(rows.where("stays").drop("stays"))
+        settled.append(running.where(F.col("parent").isNull()))
+    return reduce(DataFrame.union, settled).select(F.col("cluster").alias("region"), "stability")

@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.sql import Row
 
 from kerbheat.functions.arrays import points_in_boxes, unite
 from kerbheat.grid import CITY, Axis, Grid
@@ -97,9 +96,10 @@ def test_a_long_climb_reaches_its_peak(spark):
     assert_same_rows(hot_spot_basins(ramp, BOARD), [(x, 0, x + 1, 39, 0, 39 - x, 820) for x in range(40)])
 
 
-def test_nested_clusters_find_a_thin_suburb_beside_two_close_dense_peaks(spark):
+@pytest.mark.parametrize("peak", [6000, 150_000])
+def test_nested_clusters_find_a_thin_suburb_beside_two_close_dense_peaks(spark, peak):
     rng = np.random.default_rng(0)
-    places = [((-74.100, 40.70), 0.002, 6000), ((-74.086, 40.70), 0.002, 6000), ((-73.85, 40.85), 0.003, 250)]
+    places = [((-74.100, 40.70), 0.002, peak), ((-74.086, 40.70), 0.002, peak), ((-73.85, 40.85), 0.003, 250)]
     blobs = [rng.normal(centre, spread, (count, 2)) for centre, spread, count in places]
     background = rng.uniform((-74.5, 40.5), (-73.7, 40.9), (600, 2))
     squares = nested_density_clusters(points_frame(spark, np.vstack([*blobs, background]))).toPandas()
@@ -126,13 +126,14 @@ def test_nested_clusters_list_every_occupied_square_once(spark, request, tables)
     assert len(sizes) >= 4 and sizes.min() >= 10
 
 
-def test_a_cluster_splits_only_if_its_parts_outlast_it():
-    def tree(part_share):
+def test_a_cluster_splits_only_if_its_parts_outlast_it(spark):
+    def chosen(part_share):
         rows = [(1, None, 0, 0.5), (2, 1, 1, 0.5), (3, 2, 2, part_share), (4, 2, 2, part_share), (5, 4, 3, part_share)]
-        return [Row(region=region, parent=parent, level=level, share=share) for region, parent, level, share in rows]
+        clusters = most_stable(frame(spark, rows, "region bigint, parent bigint, level bigint, share double"))
+        return [row.region for row in clusters.orderBy("stability", ascending=False).collect()]
 
-    assert [region for region, _ in most_stable(tree(0.05))] == [1]
-    assert [region for region, _ in most_stable(tree(0.25))] == [4, 3]
+    assert chosen(0.05) == [1]
+    assert chosen(0.25) == [4, 3]
 
 
 def test_an_outline_has_a_hole_with_an_island_in_it(spark):
