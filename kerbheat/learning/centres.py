@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from kerbheat.grid import CITY, Grid
-from kerbheat.learning.kmeans import fill_clusters, fit_centres
+from kerbheat.learning.kmeans import fit_centres, settle_clusters
 from kerbheat.learning.summaries import summarise_points
 from kerbheat.operators.cells import clip_to_grid
 from kerbheat.plans.literals import literal_table
@@ -17,11 +17,11 @@ def pickup_centres(
 ) -> DataFrame:
     """``k`` centres for the points inside the grid, each with its nearest points and their ``squared_error``.
 
-    The centres are learned from weighted squares of ``resolution`` degrees, so the iterations cost the same
-    for any number of points. A second scan then measures them against every single point.
+    The many early steps run on weighted squares of ``resolution`` degrees, which the grid bounds. The fit is then
+    finished, and measured, on the true positions.
     """
-    inside = clip_to_grid(points, grid).select(*_POSITION)
-    summary = summarise_points(inside, resolution, at_least=10 * k)
-    clusters = fill_clusters(inside, _POSITION, fit_centres(summary, _POSITION, k, seed, weight="weight"), k)
-    rows = [(number, *centre, size, error) for number, (centre, size, error) in enumerate(clusters)]
+    squares, positions = summarise_points(clip_to_grid(points, grid), resolution)
+    seeds = fit_centres(squares, _POSITION, k, seed, weight="weight")
+    clusters = settle_clusters(positions, _POSITION, seeds, k, weight="weight")
+    rows = [(number, *centre, size, error) for number, (centre, size, error, _) in enumerate(clusters)]
     return literal_table(points.sparkSession, rows, _SCHEMA)

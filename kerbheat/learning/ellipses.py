@@ -44,22 +44,24 @@ def hot_spot_ellipses(
 ) -> DataFrame:
     """``k`` components for the points inside the grid, heaviest first; none if fewer positions differ.
 
-    No component has less than ``min_variance`` in any direction. Points are summarised in squares as wide as
-    that least deviation. Fitting ends when a step adds less than ``tolerance`` to the mean log density.
+    No component has less than ``min_variance`` in any direction. The fit starts on squares as wide as that least
+    deviation and is finished on the true positions, each time until a step adds less than ``tolerance`` to the
+    mean log density.
     """
     spark = points.sparkSession
-    summary = summarise_points(clip_to_grid(points, grid), min_variance**0.5, at_least=k)
-    seeds = fit_centres(summary, _POSITION, k, seed, _SEEDING_STEPS, weight="weight")
-    centres = np.array([cluster.centre for cluster in fill_clusters(summary, _POSITION, seeds, k)])
+    squares, positions = summarise_points(clip_to_grid(points, grid), min_variance**0.5)
+    seeds = fit_centres(squares, _POSITION, k, seed, _SEEDING_STEPS, weight="weight")
+    centres = np.array([cluster.centre for cluster in fill_clusters(positions, _POSITION, seeds, k)])
     if len(centres) < k:
         return literal_table(spark, [], _SCHEMA)
     mixture = _Mixture(np.full(k, 1 / k), centres, np.tile(min_variance * np.eye(2), (k, 1, 1)))
-    reached = -np.inf
-    for _ in range(max_steps):
-        mixture, log_density = _improve(summary, mixture, min_variance)
-        if log_density - reached < tolerance:
-            break
-        reached = log_density
+    for summary in (squares, positions):
+        reached = -np.inf
+        for _ in range(max_steps):
+            mixture, log_density = _improve(summary, mixture, min_variance)
+            if log_density - reached < tolerance:
+                break
+            reached = log_density
     spreads = mixture.covariances[:, [0, 1, 0], [0, 1, 1]]
     components = sorted(np.column_stack([mixture.weights, mixture.means, spreads]).tolist(), reverse=True)
     return literal_table(spark, [(number, *values) for number, values in enumerate(components)], _SCHEMA)
@@ -92,8 +94,6 @@ def _expected_sums(batches: Iterator[pd.DataFrame], mixture: _Mixture) -> Iterat
         log_totals = np.logaddexp.reduce(logs, axis=0)
         claims = np.exp(logs - log_totals) * weights
         extended = np.insert(offsets, 0, 1.0, axis=2)
-        within = batch[["var_lon", "covariance", "covariance", "var_lat"]].to_numpy()
         moments += (extended * claims[:, :, None]).transpose(0, 2, 1) @ extended
-        moments[:, 1:, 1:] += (claims @ within).reshape(-1, 2, 2)
         log_density += log_totals @ weights
     yield pd.DataFrame({"sums": [np.append(log_density, moments)]})

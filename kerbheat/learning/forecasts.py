@@ -1,7 +1,8 @@
 """One-day-ahead forecasts, tested on the last dates of the data.
 
-Every feature of a date is computed from earlier dates alone, and the models are fitted on the dates before
-the held-out ones. Spans shorter than ``min_days`` give no rows.
+Every feature of a date is computed from earlier dates alone, and the models are fitted on all dates before the
+held-out ones. Where a date is too early for a feature, the mean so far stands in, and 0 on the first date. Spans
+shorter than ``min_days`` give no rows.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,9 +21,7 @@ from kerbheat.plans.lineage import materialise
 from kerbheat.plans.parallel import spread_out
 
 _WEEK = 7
-_WARM_UP_DAYS = 14
 _RIDGE = 1e-3
-_FEATURE_STEPS = 10
 
 
 def forecast_zone_demand(
@@ -31,28 +30,27 @@ def forecast_zone_demand(
     """``actual_count`` and ``predicted_count`` for each zone and held-out date.
 
     One linear model for all zones learns how far to move from a zone's long-run mean towards its recent days
-    and its usual count on that weekday. It sees counts capped at about twice the level before them, so that a
-    one-off crowd doesn't echo through later forecasts. Rows weigh inversely to their variance.
+    and its usual count on that weekday. Medians stand beside the means, so that a one-off crowd need not echo
+    through later forecasts. Rows weigh inversely to their variance, which is greater where history is short.
     """
     history = _History(["rectangle"])
-    count, level, capped, usual = map(F.col, ("point_count", "level", "capped", "usual"))
+    count, usual = F.col("point_count"), F.col("usual")
     views = {
-        "weekday": history.weekday_mean(capped),
-        "yesterday": history.earlier(capped, 1),
-        "week_before": history.earlier(capped, _WEEK),
-        "last_week": history.recent_mean(capped, _WEEK),
-        "last_month": history.recent_mean(capped, 4 * _WEEK),
+        "weekday": history.weekday_mean(count),
+        "yesterday": history.earlier(count, 1),
+        "week_before": history.earlier(count, _WEEK),
+        "last_week": history.recent_mean(count, _WEEK),
+        "last_month": history.recent_mean(count, 4 * _WEEK),
+        "typical_weekday": history.weekday_median(count),
+        "typical_last_week": history.recent_median(count, _WEEK),
+        "typical_last_month": history.recent_median(count, 4 * _WEEK),
     }
-    days = (
-        _split(daily_counts(events, zones), held_out_days, min_days)
-        .withColumn("level", F.greatest(history.mean(count), history.recent_mean(count, _WEEK)))
-        .withColumn("capped", F.least(count, 2 * level + 3 * F.sqrt(level + 1)))
-        .withColumns({"usual": history.mean(capped), **views})
-    )
-    features = array_to_vector(F.array([F.col(view) - usual for view in views]))
-    table = materialise(days.where("warmed_up")).withColumns(
-        {"features": features, "label": capped - usual, "weight": 1 / (usual + 1)}
-    )
+    days = _split(daily_counts(events, zones), held_out_days, min_days)
+    days = materialise(days.withColumns({"usual": history.mean(count), **views}))
+    features = array_to_vector(F.array([F.coalesce(view, usual) - usual for view in views]))
+    age = F.datediff("pickup_date", "first_date") + 1
+    weight = age / (age + 2 * _WEEK) / (usual + 1)
+    table = days.withColumns({"features": features, "label": count - usual, "weight": weight})
     training, held_out = table.where(~F.col("held_out")), table.where("held_out")
     if _has_variety(training):
         learner = LinearRegression(solver="normal", weightCol="weight", fitIntercept=False, regParam=_RIDGE)
@@ -69,7 +67,7 @@ def forecast_hot_squares(
     """``is_hot`` and its predicted ``probability`` for every square of the grid on each held-out date.
 
     A logistic regression weighs how often the square was hot, overall, lately and on that weekday, and how
-    near its score usually comes. Features are coarsened so that equal examples merge into few weighted ones.
+    near its score usually comes. Equal examples, mostly of squares that are never warm, merge into weighted ones.
     """
     counts = materialise(daily_square_counts(events, grid))
     scored = getis_ord_scores(counts, grid, by=["pickup_date"], include_empty=True)
@@ -90,9 +88,9 @@ def forecast_hot_squares(
         "weekday": history.weekday_mean(label),
         "warmth": history.mean(F.least(F.greatest(F.col("gi_score") / HOT_SCORE, F.lit(0.0)), F.lit(1.0))),
     }
-    features = F.array([F.rint(_log_odds(F.col(view)) * _FEATURE_STEPS) / _FEATURE_STEPS for view in views])
+    features = F.array([_log_odds(F.coalesce(view, "usual")) for view in views])
     identity = [F.when(F.col("held_out"), F.col(name)).alias(name) for name in ("pickup_date", "x", "y", "usual")]
-    table = _split(days, held_out_days, min_days).withColumns(views).where("warmed_up")
+    table = _split(days, held_out_days, min_days).withColumns(views)
     examples = materialise(table.groupBy(features.alias("features"), "label", "held_out", *identity).count())
     examples = examples.withColumn("features", array_to_vector("features"))
     training, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
@@ -115,7 +113,7 @@ class _History:
         return F.lag(value, days).over(self._days)
 
     def mean(self, value: Column) -> Column:
-        return F.avg(value).over(self._days.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(F.avg(value).over(self._days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
 
     def recent_mean(self, value: Column, days: int) -> Column:
         return F.avg(value).over(self._days.rowsBetween(-days, -1))
@@ -123,22 +121,25 @@ class _History:
     def weekday_mean(self, value: Column) -> Column:
         return F.avg(value).over(self._weekdays.rowsBetween(Window.unboundedPreceding, -1))
 
+    def recent_median(self, value: Column, days: int) -> Column:
+        return F.percentile(value, 0.5).over(self._days.rowsBetween(-days, -1))
+
+    def weekday_median(self, value: Column) -> Column:
+        return F.percentile(value, 0.5).over(self._weekdays.rowsBetween(Window.unboundedPreceding, -1))
+
 
 def _split(days: DataFrame, held_out_days: int, min_days: int) -> DataFrame:
-    """Mark the ``held_out`` dates, and as ``warmed_up`` those with enough history for their features."""
-    if min_days <= held_out_days + _WARM_UP_DAYS:
-        raise ValueError(f"min_days must exceed held_out_days by more than {_WARM_UP_DAYS}")
-    return days.where(F.datediff("last_date", "first_date") + 1 >= min_days).withColumns(
-        {
-            "held_out": F.datediff("last_date", "pickup_date") < held_out_days,
-            "warmed_up": F.datediff("pickup_date", "first_date") >= _WARM_UP_DAYS,
-        }
-    )
+    """Mark the ``held_out`` dates."""
+    if min_days <= held_out_days:
+        raise ValueError("min_days must exceed held_out_days")
+    long_enough = days.where(F.datediff("last_date", "first_date") + 1 >= min_days)
+    return long_enough.withColumn("held_out", F.datediff("last_date", "pickup_date") < held_out_days)
 
 
 def _has_variety(training: DataFrame) -> bool:
-    """Whether the labels differ at all; otherwise there is nothing to fit."""
-    return bool(training.agg(F.min("label") < F.max("label")).first()[0])
+    """Whether the labels differ at all, and the features too; otherwise there is nothing to fit."""
+    features = vector_to_array("features")
+    return bool(training.agg((F.min("label") < F.max("label")) & (F.min(features) < F.max(features))).first()[0])
 
 
 def _log_odds(share: Column, margin: float = 1e-3) -> Column:

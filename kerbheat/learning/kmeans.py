@@ -14,11 +14,12 @@ _PARTS_OF_MEAN_ROW = 3
 
 
 class Cluster(NamedTuple):
-    """A centre, the number of rows nearest to it, and the sum of their squared distances."""
+    """A centre, and of the rows nearest to it the weight, the summed squared distances and the mean."""
 
     centre: Centre
     size: int
     squared_error: float
+    mean: Centre
 
 
 def fit_centres(
@@ -41,21 +42,38 @@ def fit_centres(
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
-def fill_clusters(rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], k: int) -> list[Cluster]:
+def settle_clusters(
+    rows: DataFrame,
+    features: Sequence[str],
+    centres: Sequence[Centre],
+    k: int,
+    weight: str | None = None,
+    tolerance: float = 1e-3,
+) -> list[Cluster]:
+    """Lloyd's steps from ``centres``, a pass each, until one lowers the error by less than the share ``tolerance``."""
+    clusters = fill_clusters(rows, features, centres, k, weight)
+    while error := sum(cluster.squared_error for cluster in clusters):
+        clusters = fill_clusters(rows, features, [cluster.mean for cluster in clusters], k, weight)
+        if sum(cluster.squared_error for cluster in clusters) >= (1 - tolerance) * error:
+            break
+    return clusters
+
+
+def fill_clusters(
+    rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], k: int, weight: str | None = None
+) -> list[Cluster]:
     """Measure ``centres`` against the rows: ``k`` clusters ascending by centre, or one for each different row.
 
     MLlib may return too few centres, or ones that no row is nearest to. Those are replaced, one at a time, by
     the row that is served worst. Usually none is, and this is a single pass.
     """
+    mass = F.col(weight) if weight else F.lit(1)
+    means = [F.sum(mass * F.col(name)) / F.sum(mass) for name in features]
     while centres:
         centres = sorted(centres)
-        measures = (
-            assign_centres(rows, features, centres)
-            .groupBy("centre")
-            .agg(F.count("*"), F.sum("squared_distance"))
-            .collect()
-        )
-        clusters = [Cluster(centres[number], size, error) for number, size, error in sorted(measures)]
+        nearest = assign_centres(rows, features, centres).groupBy("centre")
+        measures = nearest.agg(F.sum(mass), F.sum(mass * F.col("squared_distance")), *means).collect()
+        clusters = [Cluster(centres[number], size, error, tuple(mean)) for number, size, error, *mean in sorted(measures)]
         if len(clusters) == k or not any(cluster.squared_error for cluster in clusters):
             return clusters
         worst_first = assign_centres(rows, features, centres).orderBy(F.desc("squared_distance"), *features)

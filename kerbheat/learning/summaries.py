@@ -1,4 +1,6 @@
-"""A bounded stand-in for any number of points, for models that pass over their input many times."""
+"""Weighted stand-ins for points, for models that pass over their input many times."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,23 +8,17 @@ from pyspark.sql import functions as F
 from kerbheat.plans.lineage import materialise
 
 
-def summarise_points(points: DataFrame, step: float, at_least: int) -> DataFrame:
-    """Each square of ``step`` degrees as its ``weight``, mean ``lon`` and ``lat`` and population covariance.
-
-    If fewer than ``at_least`` squares are occupied, the distinct positions are returned in the same form.
-    """
-    moments = (
-        F.count("*").alias("weight"),
-        F.avg("lon").alias("lon"),
-        F.avg("lat").alias("lat"),
-        F.var_pop("lon").alias("var_lon"),
-        F.var_pop("lat").alias("var_lat"),
-        F.covar_pop("lon", "lat").alias("covariance"),
-    )
-    lon, lat = F.col("lon"), F.col("lat")
-    for column, row in ((F.floor(lon / step), F.floor(lat / step)), (lon, lat)):
-        groups = points.groupBy(column.alias("column"), row.alias("row"))
-        summary = materialise(groups.agg(*moments).drop("column", "row"))
-        if summary.count() >= at_least:
-            break
-    return summary
+class Summaries(NamedTuple):
+    """Tables of ``lon``, ``lat`` and ``weight``. A fit may start on the few ``squares``, and ends on ``positions``."""
+
+    squares: DataFrame
+    positions: DataFrame
+
+
+def summarise_points(points: DataFrame, step: float) -> Summaries:
+    """The mean of each square of ``step`` degrees, and every distinct position, each weighted by its points."""
+    positions = materialise(points.groupBy("lon", "lat").agg(F.count("*").alias("weight")))
+    means = [(F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name) for name in ("lon", "lat")]
+    squares = positions.groupBy(F.floor(F.col("lon") / step), F.floor(F.col("lat") / step))
+    squares = squares.agg(*means, F.sum("weight").alias("weight")).select(positions.columns)
+    return Summaries(materialise(squares), positions)

@@ -173,3 +173,14 @@ def test_forecasts_need_eight_weeks_and_cope_with_demand_that_never_varies(spark
     squares = forecast_hot_squares(events).toPandas()
     assert len(squares) == 3321 * held_out
     assert ((squares.probability > 0.5) == squares.is_hot).all()
+
+
+@pytest.mark.parametrize("scattered", [0, 400])
+def test_centres_end_on_true_positions_however_many_squares_are_occupied(spark, scattered):
+    rng = np.random.default_rng(0)
+    twins = [(-74.0035, 40.7005), (-74.0005, 40.7035)] * 3000
+    positions = np.vstack([twins, rng.uniform((-74.1, 40.6), (-73.9, 40.8), (scattered, 2))])
+    centres = pickup_centres(points_frame(spark, positions), k=6).toPandas()[["lon", "lat"]].to_numpy()
+    distances = ((positions[:, None] - centres) ** 2).sum(axis=2)
+    means = pd.DataFrame(positions).groupby(distances.argmin(axis=1)).transform("mean").to_numpy()
+    assert distances.min(axis=1).sum() <= 1.002 * ((positions - means) ** 2).sum() + 1e-18
