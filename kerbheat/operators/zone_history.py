@@ -11,9 +11,6 @@ from kerbheat.functions.times import month_of
 from kerbheat.operators.zones import count_by_zone, count_by_zone_and_overall, distinct_zones, index_zones
 from kerbheat.plans.joins import with_summary
 
-# 2**14 registers give a relative standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def daily_counts(events: DataFrame, zones: DataFrame) -> DataFrame:
     """``point_count`` for every zone and ``pickup_date`` from the first event's date to the last, zeros too.
@@ -94,18 +91,18 @@ def monthly_ranking(events: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def approx_zone_cabs(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Estimate how many different ``cab_id`` serve each zone, in each month and up to it.
+def zone_cabs(events: DataFrame, zones: DataFrame) -> DataFrame:
+    """How many different ``cab_id`` serve each zone, in each month and up to it.
 
-    HyperLogLog sketches have a fixed size and merge, so the figure to date needs no second look at the trips.
+    The counts are exact, so they depend on the set of cabs alone; a sketch's estimate would also depend on the
+    order in which it was filled. Tasks shuffle one row for each zone, month and cab, which the fleet bounds.
     """
     visits = events.select("lon", "lat", "cab_id", month_of(F.col("ts")).alias("pickup_month"))
-    months = (
-        index_zones(zones)
-        .join_points(visits)
-        .groupBy("zone.rectangle", "pickup_month")
-        .agg(F.count("*").alias("point_count"), F.hll_sketch_agg("cab_id", _SKETCH_BITS).alias("cabs"))
+    cab_months = index_zones(zones).join_points(visits).groupBy("zone.rectangle", "cab_id", "pickup_month").count()
+    first_month = F.min("pickup_month").over(Window.partitionBy("rectangle", "cab_id"))
+    newcomers = cab_months.withColumn("newcomer", F.when(F.col("pickup_month") == first_month, F.col("cab_id")))
+    months = newcomers.groupBy("rectangle", "pickup_month").agg(
+        F.sum("count").alias("point_count"), F.count("cab_id").alias("cab_count"), F.count("newcomer").alias("new")
     )
-    to_date = F.hll_union_agg("cabs").over(Window.partitionBy("rectangle").orderBy("pickup_month"))
-    estimates = {"cab_count": F.hll_sketch_estimate("cabs"), "cabs_to_date": F.hll_sketch_estimate(to_date)}
-    return months.withColumns(estimates).drop("cabs")
+    to_date = F.sum("new").over(Window.partitionBy("rectangle").orderBy("pickup_month"))
+    return months.withColumn("cabs_to_date", to_date).drop("new")

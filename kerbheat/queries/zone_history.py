@@ -94,5 +94,5 @@ ZONE_MONTHLY_RANKING_SQL = f"""
 
 
 def approx_zone_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different cabs serve each zone, in each month and to date."""
-    return zone_history.approx_zone_cabs(inputs.period_events(spark, data_dir), inputs.zones(spark, data_dir))
+    """How many different cabs serve each zone, in each month and to date."""
+    return zone_history.zone_cabs(inputs.period_events(spark, data_dir), inputs.zones(spark, data_dir))

@@ -2,17 +2,20 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbheat.operators.estimates import frequent_positions, sample_lines
+from kerbheat.operators.parsing import parse_rectangles
+from kerbheat.operators.zone_history import zone_cabs
 from kerbheat.queries import cells, inputs, trips, zone_history, zones
 from kerbheat.queries.inputs import PERIOD_EVENTS_SQL, POINTS_SQL
 from kerbheat.sources.tables import read_table
 from kerbheat.sources.trip_files import read_archive
-from tests.support import assert_same_rows, rows_of, run_sql, sql_frame
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sql_frame, write_tables
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -98,3 +101,34 @@ def test_frequent_positions_miss_no_very_common_one_and_report_no_rare_one(spark
     assert {position for position, count in exact.items() if count >= 2 * error} <= set(reported)
     for position, count in reported.items():
         assert abs(count - exact[position]) <= error <= exact[position]
+
+
+def test_repeating_or_moving_rows_changes_no_count_of_cabs(spark):
+    time = "make_timestamp_ntz(2012, 1 + id div 6000, 1, 8, 0, 0) AS ts"
+    events = spark.range(18_000).selectExpr("1D AS lon", "1D AS lat", time, "nullif(id * 7 % 9001, 0) AS cab_id")
+    zone = parse_rectangles(frame(spark, [("0,0,2,2",)], "rectangle string"))
+    for rows in (events, events.union(events.sample(0.7, 1)).repartition(13)):
+        counts = zone_cabs(rows, zone).orderBy("pickup_month").select("cab_count", "cabs_to_date")
+        assert rows_of(counts) == [(5999, 5999), (5999, 9000), (6000, 9000)]
+
+
+def test_a_zone_within_another_never_gets_the_higher_estimate(spark, tmp_path):
+    nested = [f"0,0,{50 + step / 10},1" for step in range(40)]
+    points = [{"pickup_point": f"({number / 100},0)"} for number in range(6000)]
+    data_dir = write_tables(tmp_path, trips=points, zones=[(rectangle,) for rectangle in nested])
+    estimates = {rectangle: count for rectangle, count, _ in rows_of(zones.sampled_hot_zones(spark, data_dir))}
+    assert all(estimates[inner] <= estimates[outer] for inner, outer in pairwise(nested))
+    assert estimates[nested[0]] < estimates[nested[-1]]
+
+
+def test_the_sampled_ranking_omits_no_cell_that_is_clearly_busier(spark, tmp_path):
+    counts = {(-7440 + 3 * (n // 10), 4055 + 3 * (n % 10)): 150 if n % 4 else 900 for n in range(80)}
+    points = [
+        {"pickup_point": f"({(x + 0.5) / 100},{(y + 0.5) / 100})", "pickup_time": "2012-01-15 08:00:00"}
+        for (x, y), count in counts.items()
+        for _ in range(count)
+    ]
+    ranking = rows_of(cells.sampled_hot_cells(spark, write_tables(tmp_path, trips=points)))
+    lowest = min(row[4] for row in ranking)
+    clear = {square for square, count in counts.items() if count - 15 * math.sqrt(count) - 30 > lowest}
+    assert len(ranking) == 50 and clear and clear <= {row[1:3] for row in ranking}
