@@ -83,7 +83,7 @@ class Box(NamedTuple):
         return cls.from_corners(*map(F.lit, numbers))
 
     @classmethod
-    def around(cls, lon: Column, lat: Column, margin: float) -> Box:
+    def around(cls, lon: Column, lat: Column, margin: float | Column) -> Box:
         return cls(lon - margin, lat - margin, lon + margin, lat + margin)
 
     @property
