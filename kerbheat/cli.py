@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 
 from kerbheat.jobs import archive, deliveries
 from kerbheat.jobs.batches import TASK_INPUTS, BatchRejected, Task, run_analyses
+from kerbheat.operators.getis_ord import TOP_CELLS
 from kerbheat.operators.line_quality import audit_lines
 from kerbheat.operators.parsing import parse_rectangles
-from kerbheat.queries.catalog import reports
+from kerbheat.queries.catalog import REPORTS
 from kerbheat.session import get_session
 from kerbheat.sources.tables import SCHEMAS, stream_table
 from kerbheat.sources.trip_files import read_archive, stream_trips
@@ -47,7 +48,8 @@ def _analyse(args: Namespace) -> None:
             tasks.append(Task(word, []))
         else:
             tasks[-1] = Task(tasks[-1].name, [*tasks[-1].params, word])
-    for step in run_analyses(get_session(), args.output_prefix, tasks, args.strict, args.profile):
+    options = {name: getattr(args, name) for name in ("strict", "profile", "include_empty", "top")}
+    for step in run_analyses(get_session(), args.output_prefix, tasks, **options):
         print(f"{step.analysis}: {step.path}")
 
 
@@ -61,7 +63,7 @@ def _audit(args: Namespace) -> None:
 
 def _ingest(args: Namespace) -> None:
     """Load trip files into a typed pickup table and set malformed lines aside."""
-    archive.ingest_trip_files(get_session(), args.archive, args.table, args.quarantine, args.only)
+    archive.ingest_trip_files(get_session(), args.archive, args.table, args.only)
 
 
 def _backfill(args: Namespace) -> None:
@@ -95,15 +97,23 @@ def _live(args: Namespace) -> None:
 
 def _report(args: Namespace) -> None:
     """Write one report over a folder of Parquet tables to a new folder."""
-    reports()[args.name].run(get_session(), args.data_dir).write.save(args.output, args.format, header=True)
+    report = REPORTS[args.name]
+    if report.exports and not args.export:
+        raise FileNotFoundError(f"{args.name} also writes {report.exports}; name a new folder for that with --export")
+    folders = [args.export] if report.exports else []
+    report.run(get_session(), args.data_dir, *folders).write.save(args.output, args.format, header=True)
 
 
 def _list_reports(_: Namespace) -> None:
     """List the reports and what each is for."""
-    for name, report in reports().items():
+    for name, report in REPORTS.items():
         print(f"{name:30}{report.purpose}")
 
 
+def _cell_count(word: str) -> int | None:
+    return None if word == "all" else int(word)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kerbheat", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -121,8 +131,10 @@ def _parser() -> ArgumentParser:
     analyse.add_argument("tasks", nargs="+", help="'hotzoneanalysis TRIPS ZONES' or 'hotcellanalysis TRIPS', repeated")
     analyse.add_argument("--strict", action="store_true", help="stop at the first malformed value")
     analyse.add_argument("--profile", choices=["standard", "legacy"], default="standard", help="how cells are scored")
+    analyse.add_argument("--include-empty", action="store_true", help="list the zones without a pickup too")
+    analyse.add_argument("--top", type=_cell_count, default=TOP_CELLS, help="how many cells to list, or 'all'")
     command("audit", _audit, "archive")
-    ingest = command("ingest", _ingest, "archive", "table", "quarantine")
+    ingest = command("ingest", _ingest, "archive", "table")
     ingest.add_argument("--only", nargs="+", metavar="FILE", help="load just these files")
     backfill = command("backfill", _backfill, "archive", "results")
     backfill.add_argument("--redo", nargs="+", default=(), metavar="FILE", help="score these files again")
@@ -131,7 +143,8 @@ def _parser() -> ArgumentParser:
     live.add_argument("--zones", help="the zone file, for hot-zones and zone-windows")
     live.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
     live.add_argument("--files-per-batch", type=int, default=1000, help="the most files in a batch (%(default)s)")
-    report = command("report", _report, "data_dir", "output", name=list(reports()))
+    report = command("report", _report, "data_dir", "output", name=list(REPORTS))
     report.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    report.add_argument("--export", metavar="FOLDER", help="new folder for the files that some reports write besides")
     command("reports", _list_reports)
     return parser

@@ -1,12 +1,12 @@
-"""The two core analyses, from trip files to a CSV folder.
+"""The two core analyses, from trip files to an ordered table or a CSV folder.
 
 Malformed lines are left out, unless ``strict`` is set: then the first one stops the job and is named.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbheat.grid import MONTH_CUBE
-from kerbheat.operators.getis_ord import Profile, hot_cells
+from kerbheat.operators.getis_ord import TOP_CELLS, Profile, hot_cells
 from kerbheat.operators.parsing import OnError, parse_events, parse_points, parse_rectangles
 from kerbheat.operators.zones import hot_zones, sort_zones
 from kerbheat.sources.results import write_csv
@@ -17,19 +17,40 @@ HOT_ZONES_SCHEMA = "rectangle string, point_count bigint"
 HOT_CELLS_SCHEMA = "x bigint, y bigint, z bigint"
 
 
-def run_hot_zones(spark: SparkSession, trip_path: str, zone_path: str, output: str, strict: bool = False) -> None:
-    """Write each zone that holds a pickup with its count, ascending by the rectangle's text."""
+def analyse_zones(
+    spark: SparkSession, trip_path: str, zone_path: str, strict: bool = False, include_empty: bool = False
+) -> DataFrame:
+    """Each ``rectangle`` that holds a pickup, or every one, with its ``point_count``, ascending by its text."""
     points = parse_points(read_trips(spark, trip_path), on_error=_on_error(strict))
     zones = parse_rectangles(read_zones(spark, zone_path), on_error=_on_error(strict))
-    write_csv(sort_zones(hot_zones(points, zones).select("rectangle", "point_count")), output)
+    return sort_zones(hot_zones(points, zones, include_empty).select("rectangle", "point_count"))
+
+
+def analyse_cells(
+    spark: SparkSession, trip_path: str, strict: bool = False, profile: Profile = "standard", k: int | None = TOP_CELLS
+) -> DataFrame:
+    """The ``k`` hottest cells of the day-of-month cube, or with ``None`` all occupied ones, ordered by ``rank``."""
+    events = parse_events(read_trips(spark, trip_path), on_error=_on_error(strict))
+    return hot_cells(events, MONTH_CUBE, k, profile).orderBy("rank")
+
+
+def run_hot_zones(
+    spark: SparkSession, trip_path: str, zone_path: str, output: str, strict: bool = False, include_empty: bool = False
+) -> None:
+    """Write :func:`analyse_zones`."""
+    write_csv(analyse_zones(spark, trip_path, zone_path, strict, include_empty), output)
 
 
 def run_hot_cells(
-    spark: SparkSession, trip_path: str, output: str, strict: bool = False, profile: Profile = "standard"
+    spark: SparkSession,
+    trip_path: str,
+    output: str,
+    strict: bool = False,
+    profile: Profile = "standard",
+    k: int | None = TOP_CELLS,
 ) -> None:
-    """Write ``x,y,z`` of the 50 hottest cells of the day-of-month cube, hottest first."""
-    events = parse_events(read_trips(spark, trip_path), on_error=_on_error(strict))
-    write_csv(hot_cells(events, MONTH_CUBE, profile=profile).orderBy("rank").select(MONTH_CUBE.keys), output)
+    """Write ``x,y,z`` of :func:`analyse_cells`."""
+    write_csv(analyse_cells(spark, trip_path, strict, profile, k).select(MONTH_CUBE.keys), output)
 
 
 def _on_error(strict: bool) -> OnError:

@@ -4,7 +4,7 @@ Each file's output has a folder of its own, so a file can be loaded or scored ag
 others. Every file is still read by the whole cluster, and several files are in flight at once.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +18,42 @@ from kerbheat.plans.parallel import run_each
 from kerbheat.sources import storage
 from kerbheat.sources.trip_files import list_archive, read_trips
 
+_GOOD = "ok"
+_INGESTED = """pickup_ts timestamp_ntz, lon double, lat double, rejected_text string,
+    file_name string, status string, pickup_month date"""
 
-def ingest_trip_files(
-    spark: SparkSession, archive: str, table: str, quarantine: str, only: Collection[str] | None = None
-) -> None:
-    """Load the archive's files, or ``only`` those named, into a typed pickup table partitioned by month.
 
-    Malformed lines go to ``quarantine`` with their reason. Loading a file again replaces its rows in both.
+def ingest_trip_files(spark: SparkSession, archive: str, table: str, only: Collection[str] | None = None) -> None:
+    """Load the archive's files, or ``only`` those named, into a typed table partitioned by status and month.
+
+    Status ``ok`` holds the pickups; the others are the quarantine, where malformed lines lie under their reason.
+    A file is read once and fills both in one write. Loading it again replaces its rows in both.
     """
     files = list_archive(spark, archive)
     _check_known(only or (), files)
 
     def load(name: str) -> None:
-        good, time = F.col("status") == "ok", F.col("pickup_ts")
-        rejected_text = F.when(~good, F.col("line_text")).alias("rejected_text")
-        trips = classify_trips(read_trips(spark, files[name])).withColumnRenamed("ts", "pickup_ts")
-        trips = trips.select("status", time, "lon", "lat", rejected_text).persist()
-        try:
-            pickups = trips.where(good).select(time, "lon", "lat", month_of(time).alias("pickup_month"))
-            _replace(pickups, _folder_for(table, name), partition_by="pickup_month")
-            _replace(trips.where(~good).select("status", "rejected_text"), _folder_for(quarantine, name))
-        finally:
-            trips.unpersist()
+        good, time = F.col("status") == _GOOD, F.col("ts")
+        typed = {"pickup_month": month_of(time), "pickup_ts": time, "lon": F.col("lon"), "lat": F.col("lat")}
+        lines = classify_trips(read_trips(spark, files[name])).select(
+            "status",
+            *(F.when(good, value).alias(column) for column, value in typed.items()),
+            F.when(~good, F.col("line_text")).alias("rejected_text"),
+        )
+        _replace(lines, _folder_for(table, name), partition_by=["status", "pickup_month"])
 
     run_each(spark, load, [name for name in files if only is None or name in only])
 
 
 def read_pickups(spark: SparkSession, table: str) -> DataFrame:
     """The ingested pickups. A filter on ``pickup_month`` or ``file_name`` reads only the folders concerned."""
-    return _read(spark, table, "pickup_ts timestamp_ntz, lon double, lat double, file_name string, pickup_month date")
+    pickups = _read(spark, table, _INGESTED).where(F.col("status") == _GOOD)
+    return pickups.select("pickup_ts", "lon", "lat", "file_name", "pickup_month")
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The lines that were set aside, each with its file and the reason as ``status``."""
-    return _read(spark, quarantine, "status string, rejected_text string, file_name string")
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The lines that were set aside, each with its file and the reason as ``status``. No pickup is read."""
+    return _read(spark, table, _INGESTED).where(F.col("status") != _GOOD).select("status", "rejected_text", "file_name")
 
 
 def backfill_hot_cells(spark: SparkSession, archive: str, results: str, redo: Collection[str] = ()) -> list[str]:
@@ -85,10 +87,10 @@ def _folder_for(table: str, file_name: str) -> str:
     return storage.partition_folder(table, "file_name", file_name)
 
 
-def _replace(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def _replace(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write one file's output in place of its earlier output, but of nothing else."""
-    storage.check_replaceable(rows.sparkSession, folder, f"{partition_by}=*" if partition_by else "part-*.parquet")
-    rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    storage.check_replaceable(rows.sparkSession, folder, f"{partition_by[0]}=*" if partition_by else "part-*.parquet")
+    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
 
 
 def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:

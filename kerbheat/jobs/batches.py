@@ -1,20 +1,22 @@
 """Batches of analyses: any number of zone and cell tasks, each written to its own numbered folder."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbheat.jobs.analyses import run_hot_cells, run_hot_zones
-from kerbheat.operators.getis_ord import Profile
+from kerbheat.grid import MONTH_CUBE
+from kerbheat.jobs.analyses import analyse_cells, analyse_zones
+from kerbheat.operators.getis_ord import TOP_CELLS, Profile
+from kerbheat.plans.lineage import materialise
 from kerbheat.plans.parallel import run_each
 from kerbheat.sources import storage
-from kerbheat.sources.results import CSV_PARTS
+from kerbheat.sources.results import CSV_PARTS, write_csv
 
 ZONE_TASK = "hotzoneanalysis"
 CELL_TASK = "hotcellanalysis"
@@ -37,12 +39,12 @@ class Task(NamedTuple):
 
 
 class Step(NamedTuple):
-    """A checked task: its ``analysis``, its ``folder`` below the root, that folder's full ``path``, its action."""
+    """A checked task: its ``analysis``, its ``folder`` below the root, that folder's full ``path``, its files."""
 
     analysis: str
     folder: str
     path: str
-    run: Callable[[], None]
+    inputs: tuple[str, ...]
 
 
 class Outcome(NamedTuple):
@@ -57,7 +59,8 @@ class BatchRunner:
     """Checks and runs batches whose output folders lie under ``root``.
 
     Parameters are paths, unless ``catalog`` maps ``"trip"`` and ``"zone"`` to the files that may be named and
-    their paths. Running a batch again replaces its folders, so a stopped run is simply repeated.
+    their paths. Running a batch again replaces its folders, so a stopped run is simply repeated. Zone tasks list
+    the empty zones too if ``include_empty``; cell tasks list ``top`` cells, or with ``None`` all.
     """
 
     spark: SparkSession
@@ -65,11 +68,13 @@ class BatchRunner:
     catalog: Mapping[str, Mapping[str, str]] | None = None
     strict: bool = False
     profile: Profile = "standard"
+    include_empty: bool = False
+    top: int | None = TOP_CELLS
 
     def run(self, output_prefix: str, tasks: Sequence[Task]) -> list[Step]:
         """Run one batch. Task ``i``, from 0, writes to ``output_prefix`` directly followed by ``i``."""
         steps = self.check(output_prefix, tasks)
-        run_each(self.spark, lambda step: step.run(), steps)
+        self._run_steps(steps)
         return steps
 
     def run_requests(self, requests: DataFrame) -> Outcome:
@@ -89,7 +94,7 @@ class BatchRunner:
                 outcome.rejected[prefix] = str(rejection)
             else:
                 outcome.written.update(zip(tasks, steps))
-        run_each(self.spark, lambda step: step.run(), outcome.written.values())
+        self._run_steps(outcome.written.values())
         return outcome
 
     def check(self, output_prefix: str, tasks: Sequence[Task]) -> list[Step]:
@@ -112,11 +117,28 @@ class BatchRunner:
         if len(task.params or ()) != len(kinds):
             wanted = " and ".join(f"a {kind} file" for kind in kinds)
             raise BatchRejected(f"{analysis} takes {wanted}, not {task.params}")
-        inputs = [self._locate(kind, name) for kind, name in zip(kinds, task.params)]
+        inputs = tuple(self._locate(kind, name) for kind, name in zip(kinds, task.params))
         path = f"{self.root}/{folder}" if self.root else folder
         storage.check_replaceable(self.spark, path, CSV_PARTS)
-        job = run_hot_zones if analysis == ZONE_TASK else partial(run_hot_cells, profile=self.profile)
-        return Step(analysis, folder, path, partial(job, self.spark, *inputs, path, strict=self.strict))
+        return Step(analysis, folder, path, inputs)
+
+    def _run_steps(self, steps: Iterable[Step]) -> None:
+        equal_steps = defaultdict(list)
+        for step in steps:
+            equal_steps[step.analysis, step.inputs].append(step)
+        run_each(self.spark, self._run_once, equal_steps.values())
+
+    def _run_once(self, steps: Sequence[Step]) -> None:
+        """Compute the analysis that all ``steps`` ask for, and write it to the folder of each."""
+        if steps[0].analysis == ZONE_TASK:
+            lines = analyse_zones(self.spark, *steps[0].inputs, self.strict, self.include_empty)
+        else:
+            cells = analyse_cells(self.spark, *steps[0].inputs, self.strict, self.profile, self.top)
+            lines = cells.select(MONTH_CUBE.keys)
+        if len(steps) > 1:
+            lines = materialise(lines)
+        for step in steps:
+            write_csv(lines, step.path)
 
     def _locate(self, kind: str, name: str | None) -> str:
         path = name if self.catalog is None else self.catalog[kind].get(name)
@@ -125,11 +147,12 @@ class BatchRunner:
         return path
 
 
-def run_analyses(
-    spark: SparkSession, output_prefix: str, tasks: Sequence[Task], strict: bool = False, profile: Profile = "standard"
-) -> list[Step]:
-    """Run one batch whose parameters are paths. Raises :class:`BatchRejected` before writing if any is wrong."""
-    return BatchRunner(spark, strict=strict, profile=profile).run(output_prefix, tasks)
+def run_analyses(spark: SparkSession, output_prefix: str, tasks: Sequence[Task], **options) -> list[Step]:
+    """Run one batch whose parameters are paths, with the ``options`` of :class:`BatchRunner`.
+
+    Raises :class:`BatchRejected` before writing if any task is wrong.
+    """
+    return BatchRunner(spark, **options).run(output_prefix, tasks)
 
 
 def _check_apart(steps: Sequence[Step], accepted: Sequence[Step]) -> None:

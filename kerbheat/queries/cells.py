@@ -151,13 +151,13 @@ GETIS_ORD_SCORES_SQL = f"""
 """
 
 
-def legacy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def getis_ord_scores_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy score for every occupied cell."""
     scored = getis_ord.getis_ord_scores(inputs.month_cube(spark, data_dir), MONTH_CUBE, "legacy")
     return scored.withColumnRenamed("gi_score", "score")
 
 
-LEGACY_SCORES_SQL = f"""
+GETIS_ORD_SCORES_AS_CODED_SQL = f"""
     WITH {_LEGACY_CUBE_SQL} SELECT x, y, z, point_count, neighbour_sum, w AS weight, legacy_score AS score FROM legacy
 """
 
@@ -170,13 +170,13 @@ def top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CELLS_SQL = f"WITH {SCORED_CUBE_SQL} SELECT rank, x, y, z, gi_score FROM scored WHERE rank <= 50"
 
 
-def legacy_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_cells_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 hottest cells under the legacy score, for users who must match earlier results."""
     ranking = getis_ord.hot_cells(inputs.events(spark, data_dir), profile="legacy")
     return ranking.select("rank", "x", "y", "z", "weight", F.col("gi_score").alias("score"))
 
 
-LEGACY_HOT_CELLS_SQL = f"""
+HOT_CELLS_AS_CODED_SQL = f"""
     WITH {_LEGACY_CUBE_SQL}
     SELECT legacy_rank AS rank, x, y, z, w AS weight, legacy_score AS score FROM legacy WHERE legacy_rank <= 50
 """

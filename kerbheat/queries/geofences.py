@@ -23,13 +23,13 @@ from kerbheat.sources.tables import read_table
 _DISTANCE_SQL = "sqrt((lon - stand_lon) * (lon - stand_lon) + (lat - stand_lat) * (lat - stand_lat))"
 
 
-def fence_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geofence's rectangle as ordered bounds, with the malformed ones flagged."""
     parsed = parse_rectangles(read_table(spark, data_dir, "geofences"), on_error="keep")
     return parsed.select("fence_id", F.col("min_lon").isNotNull().alias("is_valid"), *BOUNDS)
 
 
-FENCE_BOUNDS_SQL = f"""
+PARSE_ZONES_SQL = f"""
     SELECT fence_id, min_lon IS NOT NULL AS is_valid, min_lon, min_lat, max_lon, max_lat
     FROM {with_bounds_sql("geofences")}
 """

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kerbheat.cli import main
-from kerbheat.jobs.analyses import run_hot_cells, run_hot_zones
+from kerbheat.jobs import batches
+from kerbheat.jobs.analyses import analyse_cells, analyse_zones, run_hot_cells, run_hot_zones
 from kerbheat.jobs.archive import backfill_hot_cells, ingest_trip_files, read_backfill, read_pickups, read_quarantine
 from kerbheat.jobs.batches import BatchRejected, BatchRunner, Task
 from kerbheat.sources.results import read_numbered_csv, write_csv
@@ -15,7 +16,7 @@ from kerbheat.sources.tables import SCHEMAS
 from kerbheat.sources.trip_files import list_archive, read_archive, read_trips, write_archive
 from kerbheat.sources.zone_files import read_zones
 from tests.made_up import trip_line
-from tests.support import assert_same_rows, executed_plan, frame, settings
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 
 MIDTOWN, HARBOUR = "(-73.985,40.755)", "(-74.205,40.605)"
 ODD_NAMES = ["plain.csv", "resent for analysis.csv", "50% [draft]+{a}=b.csv"]
@@ -154,21 +155,21 @@ def test_rejected_batches_are_reported_while_the_others_run(spark, tmp_path, tri
 
 
 def test_loading_a_file_again_replaces_its_rows_and_only_those(spark, tmp_path):
-    archive, table, quarantine = (str(tmp_path / name) for name in ("archive", "table", "quarantine"))
+    archive, table = str(tmp_path / "archive"), str(tmp_path / "table")
     first, second = ODD_NAMES[1:]
     write_lines(Path(archive, first), trip_line("(1,2)"), "cut short", trip_line("?"), trip_line("(1,2)", "noon"), "")
     write_lines(Path(archive, second), trip_line("(3,4)"), "header")
-    ingest_trip_files(spark, archive, table, quarantine)
+    ingest_trip_files(spark, archive, table)
     reasons = [(first, "short"), (first, "bad_point"), (first, "bad_time"), (second, "short")]
-    assert_same_rows(read_quarantine(spark, quarantine).select("file_name", "status"), reasons)
+    assert_same_rows(read_quarantine(spark, table).select("file_name", "status"), reasons)
 
     write_lines(Path(archive, first), trip_line("(5,6)", "2012-03-11 02:30:00"))
-    ingest_trip_files(spark, archive, table, quarantine, only=[first])
-    assert_same_rows(read_quarantine(spark, quarantine), [("short", "header", second)])
+    ingest_trip_files(spark, archive, table, only=[first])
+    assert_same_rows(read_quarantine(spark, table), [("short", "header", second)])
     march = (datetime(2012, 3, 11, 2, 30), 5, 6, first, date(2012, 3, 1))
     assert_same_rows(read_pickups(spark, table), [march, (datetime(2012, 1, 15, 18), 3, 4, second, date(2012, 1, 1))])
     one_month = read_pickups(spark, table).where("pickup_month = DATE '2012-03-01'")
-    assert "PartitionFilters: [isnotnull(pickup_month" in executed_plan(one_month)
+    assert "isnotnull(pickup_month" in executed_plan(one_month).split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_a_backfill_finishes_what_is_missing_and_keeps_the_rest(spark, tmp_path):
@@ -213,3 +214,36 @@ def test_the_command_line_audits_and_reports(spark, tmp_path, trips, small_dir,
     assert capsys.readouterr().out.splitlines()[1].startswith("trips for analysis.csv\t4\t1\t")
     main(["report", "grid_moments", small_dir, str(tmp_path / "moments"), "--format", "csv"])
     assert [line.split(",")[0] for line in lines_in(tmp_path / "moments")] == ["n_cells", "102951"]
+
+
+def test_both_analyses_come_as_ordered_tables_without_a_folder(spark, tmp_path, zones):
+    lines = [trip_line(f"({-74.405 + cell / 100},40.755)") for cell in range(60) for _ in range(cell + 1)]
+    trips = write_lines(tmp_path / "ramp.csv", *lines)
+    assert rows_of(analyse_zones(spark, trips, zones, include_empty=True))[1:] == [("-75,40,-73,41", 1830), ("1,1,2,2", 0)]
+    ranking = rows_of(analyse_cells(spark, trips, k=None).select("rank", "x"))
+    assert [rank for rank, _ in ranking] == list(range(1, 61))
+    assert ranking[:50] == rows_of(analyse_cells(spark, trips).select("rank", "x"))
+
+
+def test_equal_tasks_are_computed_once(spark, tmp_path, trips, zones, monkeypatch):
+    calls = []
+    monkeypatch.setattr(batches, "analyse_zones", lambda *args: calls.append(args) or analyse_zones(*args))
+    steps = BatchRunner(spark, str(tmp_path)).run("out", [Task("hotzoneanalysis", [trips, zones])] * 3)
+    assert len(calls) == 1
+    assert [lines_in(step.path) for step in steps] == [['"-74,40.7,-73.9,40.8",2', '"-75,40,-73,41",3']] * 3
+
+
+def test_the_command_line_lists_empty_zones_and_any_number_of_cells(spark, tmp_path, trips, zones):
+    tasks = ["hotzoneanalysis", trips, zones, "hotcellanalysis", trips]
+    for top, cells in (("1", 1), ("all", 2)):
+        main(["analyse", "--include-empty", "--top", top, str(tmp_path / "output"), *tasks])
+        assert lines_in(tmp_path / "output0")[-1] == '"1,1,2,2",0' and len(lines_in(tmp_path / "output1")) == cells
+
+
+@pytest.mark.parametrize("name", ["sample_trip_files", "hot_region_outlines"])
+def test_a_report_exports_its_files_where_the_user_asks(spark, tmp_path, small_dir, capsys, name):
+    with pytest.raises(SystemExit):
+        main(["report", name, small_dir, str(tmp_path / "rows")])
+    assert "--export" in capsys.readouterr().err
+    main(["report", name, small_dir, str(tmp_path / "rows"), "--export", str(tmp_path / "files")])
+    assert any(part.stat().st_size for part in (tmp_path / "files").rglob("part-*"))

@@ -7,19 +7,56 @@ from pyspark.sql import functions as F
 
 from kerbheat.grid import CITY, KERBS
 from kerbheat.operators.cells import count_by_cell
+from kerbheat.operators.geofences import fence_counts
 from kerbheat.operators.neighbourhoods import neighbourhood_sums
 from kerbheat.operators.zones import points_in_rectangle
-from kerbheat.plans.joins import BROADCAST_SETTING, lookup_join, measure_bytes, salted_join
+from kerbheat.plans.joins import BROADCAST_SETTING, lookup_join, measure_bytes, possible_matches, salted_join
 from kerbheat.plans.lineage import CHECKPOINT_SETTING, materialise, scratch_folder
 from kerbheat.plans.parallel import run_each
 from kerbheat.plans.ranking import top_ranked, with_position
-from kerbheat.queries.catalog import reports
+from kerbheat.queries.catalog import REPORTS
 from kerbheat.sources.tables import read_table
-from tests.support import assert_same_rows, executed_plan, frame, points_frame, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    points_frame,
+    rows_moved,
+    rows_of,
+    settings,
+)
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The frames that are checkpointed during a test, whose plans a result no longer shows."""
+    kind, frames = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    return frames
+
+
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """For each table, a count of the rows that reports read from it, across all their jobs."""
+    counts = {name: spark.sparkContext.accumulator(0) for name in ("trips", "geofences")}
+
+    def read_counted(session, data_dir, table):
+        def counting(batches):
+            for batch in batches:
+                counts[table].add(batch.num_rows)
+                yield batch
+
+        rows = read_table(session, data_dir, table)
+        return rows.mapInArrow(counting, rows.schema) if table in counts else rows
+
+    monkeypatch.setattr("kerbheat.queries.inputs.read_table", read_counted)
+    return counts
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -37,9 +74,9 @@ UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
         "zone_flows",
     ],
 )
-def test_trips_are_scanned_once_without_python_or_nested_loops(spark, small_dir, name):
-    plan = executed_plan(reports()[name].run(spark, small_dir))
-    assert sum("FileScan" in line and "_point#" in line for line in plan.splitlines()) <= 1
+def test_trips_are_scanned_once_without_python_or_nested_loops(spark, small_dir, checkpointed, name):
+    plan = "\n".join(map(executed_plan, [REPORTS[name].run(spark, small_dir), *checkpointed]))
+    assert sum("FileScan" in line and "_point#" in line for line in plan.splitlines()) == 1
     assert not any(word in plan for word in ("Python", "InPandas", "CartesianProduct", "NestedLoop"))
 
 
@@ -47,31 +84,51 @@ def test_trips_are_scanned_once_without_python_or_nested_loops(spark, small_dir,
     "name",
     ["greedy_zone_cover", "hot_cells_fine_grid", "hot_regions", "top_cells", "zone_density", "zone_hot_cell_share"],
 )
-def test_trips_are_read_once_across_all_of_a_reports_jobs(spark, small_dir, monkeypatch, name):
-    rows_read = spark.sparkContext.accumulator(0)
+def test_trips_are_read_once_across_all_of_a_reports_jobs(spark, small_dir, rows_read, name):
+    REPORTS[name].run(spark, small_dir).collect()
+    assert rows_read["trips"].value == read_table(spark, small_dir, "trips").count()
 
-    def counting(batches):
-        for batch in batches:
-            rows_read.add(batch.num_rows)
-            yield batch
 
-    def read_counted(session, data_dir, table):
-        rows = read_table(session, data_dir, table)
-        return rows.mapInArrow(counting, rows.schema) if table == "trips" else rows
+@pytest.mark.parametrize(
+    "name", ["active_geofence_counts", "dissolve_geofences", "geofence_zone_overlaps", "hot_geofences"]
+)
+def test_fences_too_many_to_broadcast_are_read_once_and_so_are_the_trips(spark, small_dir, rows_read, name):
+    with settings(spark, {BROADCAST_SETTING: "20000"}):
+        assert_matches_sql(REPORTS[name].run(spark, small_dir), REPORTS[name].sql, small_dir)
+    assert rows_read["geofences"].value == read_table(spark, small_dir, "geofences").count()
+    trip_count = 0 if name == "geofence_zone_overlaps" else read_table(spark, small_dir, "trips").count()
+    assert rows_read["trips"].value == trip_count
 
-    monkeypatch.setattr("kerbheat.queries.inputs.read_table", read_counted)
-    reports()[name].run(spark, small_dir).collect()
-    assert rows_read.value == read_table(spark, small_dir, "trips").count()
+
+def test_pickups_far_from_small_fences_are_neither_copied_nor_shuffled(spark, checkpointed):
+    doorsteps = [(n, n / 100, 0.0, n / 100 + 1e-4, 1e-4) for n in range(100)]
+    schema = "fence_id bigint, min_lon double, min_lat double, max_lon double, max_lat double"
+    fences = frame(spark, [*doorsteps, (100, 0.0, 0.0, 1.0, 1.0)], schema)
+    points = spark.range(50_000).selectExpr("if(id % 2 = 0, 0, id / 50000) AS lon", "if(id % 2 = 0, 0, 0.5D) AS lat")
+    with settings(spark, {BROADCAST_SETTING: "20000"}), rows_moved(spark) as cost:
+        assert_same_rows(fence_counts(points, fences), [(0, 25_000), (100, 50_000)])
+    assert cost["shuffled"] < 5000 and max(rows.count() for rows in checkpointed) < 500
+
+
+def test_the_filter_of_possible_matches_misses_none_and_lets_few_others_through(spark, as_if_huge):
+    passed = possible_matches(spark.range(100_000), spark.range(0, 100_000, 50), ["id"])
+    assert passed.where("id % 50 = 0").count() == 2000 and passed.count() < 2500
+
+
+def test_without_a_limit_every_row_of_every_group_is_ranked(spark):
+    rows = spark.range(9).withColumn("group", F.nullif(F.col("id") % 3, F.lit(0)))
+    ranked = top_ranked(rows, [F.desc("id")], None, by=["group"])
+    assert_same_rows(ranked, [(number, number % 3 or None, 3 - number // 3) for number in range(9)])
 
 
 @pytest.mark.parametrize("name", ["join_points_to_zones", "assign_smallest_zone", "nearest_stand"])
 def test_trips_are_not_shuffled_to_meet_a_small_table(spark, small_dir, name):
-    plan = executed_plan(reports()[name].run(spark, small_dir))
+    plan = executed_plan(REPORTS[name].run(spark, small_dir))
     assert "Exchange" not in plan[: plan.index("FileScan parquet [trip_id")]
 
 
 def test_only_the_needed_columns_are_read_and_each_is_checked_once(spark, small_dir):
-    plan = executed_plan(reports()["count_by_cell"].run(spark, small_dir))
+    plan = executed_plan(REPORTS["count_by_cell"].run(spark, small_dir))
     assert "ReadSchema: struct<pickup_time:string,pickup_point:string>" in plan
     assert plan.count("RLIKE") == 2
 

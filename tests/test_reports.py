@@ -2,10 +2,9 @@
 
 import pytest
 
-from kerbheat.queries.catalog import reports
+from kerbheat.queries.catalog import REPORTS
 from tests.support import assert_matches_sql
 
-REPORTS = reports()
 STATED_IN_SQL = [name for name, report in REPORTS.items() if report.sql]
 WITH_A_PATH_FOR_HUGE_INPUTS = [
     "active_geofence_counts",
@@ -16,10 +15,12 @@ WITH_A_PATH_FOR_HUGE_INPUTS = [
     "hot_regions",
     "hot_spot_basins",
     "hot_zones_include_empty",
+    "isolated_pickup_points",
     "join_points_to_zones",
     "nearest_stand",
     "pickup_density_clusters",
     "pickups_near_stands",
+    "refresh_cell_counts",
     "sql_spatial_join",
     "zone_coverage_gaps",
     "zone_flows",
