@@ -104,7 +104,7 @@ def _placed_rows(docs: DataFrame, n_shards: int, tokens: Column | None, keep_tog
     lanes = math.ceil(small.count() / max(_LANE_GROUPS, _LANE_GROUPS_PER_SHARD * n_shards)) or 1
     homes = large.unionByName(_pack_lanes(small, lanes, capacity, residual)).select(*_GROUP, "shard")
 
-    ordered = with_position(lookup_join(rows, homes, _GROUP), ["shard", "doc_id", "text_key", "origin"], "place")
+    ordered = with_position(salted_join(rows, homes, _GROUP), ["shard", "doc_id", "text_key", "origin"], "place")
     firsts = ordered.groupBy("shard").agg(F.min("place").alias("first"))
     return bounded_join(ordered, firsts, ["shard"], n_shards).withColumn("slot", F.col("place") - F.col("first"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbheat.llm.columns import ascii_lower, hand_back, set_aside, text_column
 from kerbheat.llm.urls import declared_aliases, parent_domains, url_address, url_host, url_path
-from kerbheat.plans.joins import lookup_join
+from kerbheat.plans.joins import lookup_join, salted_join
 from kerbheat.plans.lineage import materialise
 from kerbheat.plans.literals import literal_table
 
@@ -46,18 +46,18 @@ def judge_urls(
     urls = materialise(links.select(F.explode(F.array("url", "target")).alias("url")).dropna().distinct())
     classes = alias_classes(links.select(url_address(F.col("url")), url_address(F.col("target"))))
 
-    members = lookup_join(urls, _longest_rules(urls, rules), ["url"], "left")
-    members = lookup_join(members.withColumn("node", url_address(F.col("url"))), classes, ["node"], "left")
+    members = salted_join(urls.withColumn("node", url_address(F.col("url"))).dropna(), classes, ["node"], "left")
+    members = members.join(_longest_rules(urls, rules), "url", "left")
     members = materialise(members.select("url", "rule", "ruling", F.coalesce("label", "node").alias("alias_class")))
     blocks = members.where(F.col("ruling").isNotNull()).groupBy("alias_class").agg(
         F.min(F.when(F.col("ruling") == BLOCK, F.col("url"))).alias("blocked_by"),
         F.bool_or(F.col("ruling") == ALLOW).alias("has_allow"),
     )
     blocks = blocks.where(F.col("blocked_by").isNotNull() & ~(F.col("has_allow") & F.lit(allow_clears_aliases)))
-    members = lookup_join(members, blocks.drop("has_allow"), ["alias_class"], "left")
+    members = salted_join(members, blocks.drop("has_allow"), ["alias_class"], "left")
 
     passed_on = F.when(F.col("blocked_by").isNull(), ALLOW).otherwise(BLOCK)
-    judged = lookup_join(set_aside(pages, url=url), members, ["url"], "left").withColumns(
+    judged = salted_join(set_aside(pages, url=url), members, ["url"], "left").withColumns(
         {
             "host": url_host(F.col("url")),
             "path": url_path(F.col("url")),
@@ -83,13 +83,12 @@ def alias_classes(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         renamings.append(materialise(_first_neighbours(edges, seed=len(renamings))))
-        for _ in range(2):
-            renamed = lookup_join(edges, renamings[-1].toDF("left", "label"), ["left"])
-            edges = renamed.select("right", "label").toDF("left", "right")
+        half = materialise(salted_join(edges, renamings[-1].toDF("left", "one"), ["left"]).drop("left"))
+        edges = salted_join(half, renamings[-1].toDF("right", "other"), ["right"]).drop("right").toDF("left", "right")
     labels = edges.toDF("node", "label")
     for renaming in reversed(renamings):
-        onward = lookup_join(renaming, labels.toDF("label", "final"), ["label"], "left")
-        labels = onward.select("node", F.coalesce("final", "label").alias("label"))
+        onward = salted_join(renaming, labels.toDF("label", "final"), ["label"], "left")
+        labels = materialise(onward.select("node", F.coalesce("final", "label").alias("label")))
     return labels
 
 
