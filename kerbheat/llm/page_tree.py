@@ -12,10 +12,11 @@ _AREAS = frozenset(
     "address article aside center details dialog div dl fieldset footer form header main menu nav ol section table "
     "td ul".split()
 )
-_BLOCKS = frozenset(
-    "blockquote body caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li p pre summary th tr".split()
-)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS.union("blockquote body caption dd dt figcaption figure hr legend li p pre summary th tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Areas that inside an article are only ways of setting its text.
+_LISTS_AND_TABLES = frozenset("dl ol table td ul".split())
 # Elements whose content a reader doesn't see as text, and those that end an open element of their own kind.
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _SIBLINGS = frozenset("a dd dt li p td th tr".split())
@@ -40,7 +41,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:=|(?:\s[^"']*(?:=|$))|$)|display\s*:\s*none""", re.IGNORECASE)
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"(?<![^\W_])[A-Za-z]*+\d++[A-Za-z][^\W_]*|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(slots=True)
@@ -119,12 +120,13 @@ class _Builder:
         self._open_counts[tag] += 1
         self._unseen = self._unseen or tag in _UNSEEN or bool(attributes and _HIDING.search(attributes))
         if not self._unseen and (tag in _AREAS or tag in _BLOCKS):
-            names = _names(attributes)
-            if tag in _AREAS or (tag[0] != "h" and names & _FURNITURE_WORDS):
+            node, names = self.tree.nodes[self._node], _names(attributes)
+            is_area = tag in _AREAS and not (node.in_article and tag in _LISTS_AND_TABLES)
+            if is_area or (tag not in _HEADINGS and names & _FURNITURE_WORDS):
                 self._descend(tag, names)
             else:
-                self.tree.nodes[self._node].style.append(tag)
-                self.tree.nodes[self._node].has_title |= tag == "h1"
+                node.style.append(tag)
+                node.has_title |= tag == "h1"
 
     def close(self, tag: str) -> None:
         if tag in _AREAS or tag in _BLOCKS:
@@ -158,7 +160,10 @@ class _Builder:
 
 
 def _names(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, without numbers and without what only describes it."""
+    """The words of an element's class, id and role, without numbers and without what only describes it.
+
+    A generated name, with digits before its letters, stays whole: it names the element but says nothing.
+    """
     if not attributes:
         return set()
     written = _DESCRIPTION.sub("", " ".join(_NAMING_ATTRIBUTE.findall(attributes)))

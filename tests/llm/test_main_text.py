@@ -54,7 +54,7 @@ def test_markup_decides_where_a_site_gives_no_evidence(spark):
     furnished = f"""<html><head><title>T</title><style>p{{}}</style></head><body class="nav-open">
         <form><div class="page has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div>
         <ul><li><a href="/">Home</a><li><a href="/b">More</a></ul><div>An offer that is new every time</div>
-        <article class="post tag-social"><header><h1>The  title</h1></header><script>x("</p><p>no")</script>
+        <article class="post tag-social x3ad9f"><header><h1>The  title</h1></header><script>x("</p><p>no")</script>
         <p title="a > b">One &amp; <b>t</b>wo&nbsp;&#x263A;<br>three &lt;p&gt; 1 < 2<p class="ad">Buy</p>
         <ul><li><a href="/x">First</a><li>Second</ul><table><tr><td>Cell<td>Cell</table><p hidden>No</p>
         <p>{line(1, 80)}<button>Like</button><section id="comments"><article><p>{line(2)}</p></article></section>
