@@ -6,6 +6,7 @@ and the manifest lists only those of attempts that Spark accepted, so a lost exe
 """
 
 import math
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbheat.llm.batches import cut_at, offsets_of, slabs, text_slices
+from kerbheat.llm.batches import SLICE_BYTES, cut_at, offsets_of, slabs, text_slices
 from kerbheat.llm.columns import text_column
 from kerbheat.llm.packed_ids import DOCUMENT, TokenFile, bits_for, write_token_file
 from kerbheat.llm.tokenization import TextEncoder
@@ -28,7 +29,6 @@ from kerbheat.plans.parallel import task_count
 from kerbheat.sources.storage import list_names, literal_path, qualified
 
 _TASK_BYTES = 256 << 20
-_ENCODE_BYTES = 2 << 20
 _READ_IDS = 1 << 20
 
 _FILE = "file string, task int, start long, n_documents long, n_tokens long, first_doc_id long, last_doc_id long"
@@ -55,7 +55,8 @@ def write_token_files(
     tasks = max(math.ceil(total_bytes / _TASK_BYTES), spark.sparkContext.defaultParallelism)
     order = ["doc_id", "text_hash", "origin"]
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    texts = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "text")
+    texts = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    texts = texts.select("doc_id", F.make_valid_utf8("text").alias("text"))
     write = partial(_write, folder=qualified(spark, folder), definition=definition, end_id=end_id, file_ids=file_ids)
     files = materialise(texts.mapInArrow(write, _FILE))
 
@@ -79,8 +80,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, file_ids: int
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     (system, path), encoder = _file_system(folder), TextEncoder(definition)
-    task, bits, start = TaskContext.get().partitionId(), bits_for(max(encoder.largest_id(), end_id)), 0
+    task, bits, start = TaskContext.get().partitionId(), bits_for(max(encoder.largest_id, end_id)), 0
     system.create_dir(path)
     for number, (doc_ids, lengths, ids) in enumerate(_filled_files(batches, encoder, end_id, file_ids)):
         documents = np.empty(len(lengths), DOCUMENT)
@@ -93,6 +96,7 @@ def _write(
         id_range = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
         yield pa.record_batch({"file": [name], "task": pa.array([task], pa.int32()), **counts, **id_range})
         start += len(ids)
+        pa.default_memory_pool().release_unused()
 
 
 def _filled_files(
@@ -106,7 +110,7 @@ def _filled_files(
 
     held, count = [], 0
     for batch in batches:
-        for part in text_slices(batch["text"], min(_ENCODE_BYTES, file_ids)):
+        for part in text_slices(batch["text"], min(SLICE_BYTES, file_ids)):
             ids, bounds = encoder.encode(batch["text"][part])
             # A slice of the ids would keep the batch's texts alive; taking them makes a copy.
             doc_ids = batch["doc_id"].take(np.arange(part.start, part.stop))

@@ -5,14 +5,16 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from kerbheat.llm.batches import cut_at, offsets_of, ranges, text_bytes
+from kerbheat.llm.batches import cut_at, offsets_of, text_bytes, text_slices
 from kerbheat.llm.words import in_class
 
-_REMEMBERED_BYTES = 96 << 20
-_ENTRY_OVERHEAD_BYTES = 130
-_PIECES_PER_CALL = 2048
+_REMEMBERED_BYTES = 48 << 20
+_CALL_BYTES = 1 << 15
+_PIECES_PER_TEXT = 64
+_ID_BYTES = 4
 
 # The bytes that a white-space or control character can begin with in UTF-8.
 _SPACE_LEADS = r"\x00-\x20\xC2\xE1-\xE3"
@@ -30,59 +32,78 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_lead = _word_lead(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._room = _REMEMBERED_BYTES if self._word_lead else 0
-
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._word_lead = _word_lead(json.loads(definition), vocabulary)
+        # A byte-level vocabulary spells each byte as one character; added tokens are spelled as they are.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+        self._known = pa.table(dict.fromkeys(("piece", "ids"), pa.array([], pa.large_binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and where those of each begin and the last end. Null has none."""
         data, bounds = text_bytes(texts)
+        if not self._word_lead:
+            return self._ask_library(cut_at(data, bounds))
         cuts = self._cuts(data, bounds)
         pieces = cut_at(data, cuts).dictionary_encode()
-        encoded, codes = self._encode_pieces(pieces.dictionary.to_pylist()), pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
-        firsts, lengths = offsets_of(lengths)[codes], lengths[codes]
-        return ids[ranges(firsts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, bounds)]
+        ids, ends = text_bytes(self._recall(pieces.dictionary).take(pieces.indices))
+        return ids.view(np.uint32), ends[np.searchsorted(cuts, bounds)] // _ID_BYTES
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Around texts, before the space that opens a word, after ASCII letters, and after a lone line break."""
         cut, edge = np.zeros((2, len(data) + 1), bool)
         edge[bounds] = True
-        if self._word_lead:
-            word_follows = in_class(data[1:], self._word_lead) & ~edge[1:-1]
-            cut[:-2] = (data[:-1] == ord(" ")) & word_follows
-            cut[1:-1] |= in_class(data[:-1], "[A-Za-z]") & in_class(data[1:], r"[.,;:!?\n]")
-            cut[2:-1] |= in_class(data[:-2], "[!-~]") & (data[1:-1] == ord("\n")) & word_follows[1:]
+        word_follows = in_class(data[1:], self._word_lead) & ~edge[1:-1]
+        cut[:-2] = (data[:-1] == ord(" ")) & word_follows
+        cut[1:-1] |= in_class(data[:-1], "[A-Za-z]") & in_class(data[1:], r"[.,;:!?\n]")
+        cut[2:-1] |= in_class(data[:-2], "[!-~]") & (data[1:-1] == ord("\n")) & word_follows[1:]
         return np.flatnonzero(cut | edge)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = ids = array("I", encoding.ids).tobytes()
-                if self._room > 0:
-                    self._known[pieces[place]] = ids
-                    self._room -= _ENTRY_OVERHEAD_BYTES + len(pieces[place]) + len(ids)
-        return encoded
-
-
-def _word_lead(definition: dict) -> str | None:
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct ``pieces``, as bytes. The first pieces met, which are the common ones, are remembered."""
+        places = pc.index_in(self._known["piece"], pieces)
+        known, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.flatnonzero(np.bincount(known, minlength=len(pieces)) == 0)
+        new_pieces = pieces.take(new)
+        new_ids = self._encode_joined(new_pieces)
+        if self._known.nbytes < _REMEMBERED_BYTES and len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"piece": new_pieces, "ids": new_ids})])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_joined(self, pieces: pa.Array) -> pa.Array:
+        """Pieces that open a word can follow any other in one text; their ids are told apart by their bytes."""
+        data, bounds = text_bytes(pieces)
+        follows, longer = np.zeros(len(bounds), bool), np.flatnonzero(np.diff(bounds) > 1)
+        follows[longer] = (data[bounds[longer]] == ord(" ")) & in_class(data[bounds[longer] + 1], self._word_lead)
+        follows[::_PIECES_PER_TEXT] = False
+        ids, _ = self._ask_library(cut_at(data, bounds[~follows]))
+        return cut_at(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for part in text_slices(texts, _CALL_BYTES):
+            decoded = texts[part].cast(pa.large_string()).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.frombuffer(ids, np.uint32), np.array(bounds)
+
+
+def _word_lead(definition: dict, vocabulary: dict[str, int]) -> str | None:
     """The class of bytes that surely begin an ordinary word; ``None`` if this tokenizer's texts can't be cut."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    in_context = splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout")
-    uncuttable = any(
+    by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    all_bytes = vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+    alters_text = splitter.get("add_prefix_space") or definition.get("normalizer")
+    alters_tokens = any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    spans_cuts = any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,;:!?")
         for token in added
     )
-    if not byte_level or in_context or uncuttable:
+    if not (by_words and all_bytes) or alters_text or alters_tokens or spans_cuts:
         return None
     added_leads = "".join(rf"\x{token['content'].encode()[0]:02X}" for token in added)
     return f"[^{_SPACE_LEADS}{added_leads}]"
