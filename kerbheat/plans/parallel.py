@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,14 +25,19 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_task_count(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change :func:`task_count` for a moment. A stream that is started meanwhile keeps the changed value."""
-    before = task_count(spark)
-    spark.conf.set(_TASKS_SETTING, count)
+def using_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting of the session for a moment. A stream that is started meanwhile keeps the changed value."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_TASKS_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def using_task_count(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Change :func:`task_count` for a moment."""
+    return using_setting(spark, _TASKS_SETTING, count)
 
 
 def spread_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
