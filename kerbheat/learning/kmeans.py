@@ -73,7 +73,7 @@ def fill_clusters(
         centres = sorted(centres)
         nearest = assign_centres(rows, features, centres).groupBy("centre")
         measures = nearest.agg(F.sum(mass), F.sum(mass * F.col("squared_distance")), *means).collect()
-        clusters = [Cluster(centres[number], size, error, tuple(mean)) for number, size, error, *mean in sorted(measures)]
+        clusters = [Cluster(centres[at], size, error, tuple(mean)) for at, size, error, *mean in sorted(measures)]
         if len(clusters) == k or not any(cluster.squared_error for cluster in clusters):
             return clusters
         worst_first = assign_centres(rows, features, centres).orderBy(F.desc("squared_distance"), *features)

@@ -111,7 +111,8 @@ def _totals(events: DataFrame, fences: DataFrame) -> DataFrame:
     parts = [tallied.where(F.col("tile").isNull()).drop(*place)]
     waiting = tallied.where(F.col("tile").isNotNull()).select(*place, "point_count")
     if heavy.level_bytes:
-        parts.append(_tally(lookup_join(waiting, heavy.tiles(), ["tile"], "inner", heavy.size_bytes).where(_in_fence())))
+        pairs = lookup_join(waiting, heavy.tiles(), ["tile"], "inner", heavy.size_bytes)
+        parts.append(_tally(pairs.where(_in_fence())))
     if crowded:
         parts.append(crowded.totals(waiting))
     return reduce(DataFrame.unionByName, parts).groupBy("fence_id").agg(*_extent("first_second", "last_second"))

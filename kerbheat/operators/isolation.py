@@ -72,5 +72,6 @@ def _compare(meetings: DataFrame, k: int, skip: int) -> DataFrame:
         return pa.array(found, pa.list_(pa.list_(pa.float64())))
 
     distances = F.arrow_udf(shortest, "array<array<double>>")("visitors", "residents")
-    paired = meetings.withColumn("distances", distances).select("chunk", F.inline(F.arrays_zip("visitors", "distances")))
+    measured = meetings.withColumn("distances", distances)
+    paired = measured.select("chunk", F.inline(F.arrays_zip("visitors", "distances")))
     return paired.select("chunk", "visitors.*", "distances")

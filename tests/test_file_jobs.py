@@ -219,7 +219,8 @@ def test_the_command_line_audits_and_reports(spark, tmp_path, trips, small_dir,
 def test_both_analyses_come_as_ordered_tables_without_a_folder(spark, tmp_path, zones):
     lines = [trip_line(f"({-74.405 + cell / 100},40.755)") for cell in range(60) for _ in range(cell + 1)]
     trips = write_lines(tmp_path / "ramp.csv", *lines)
-    assert rows_of(analyse_zones(spark, trips, zones, include_empty=True))[1:] == [("-75,40,-73,41", 1830), ("1,1,2,2", 0)]
+    counts = analyse_zones(spark, trips, zones, include_empty=True)
+    assert rows_of(counts)[1:] == [("-75,40,-73,41", 1830), ("1,1,2,2", 0)]
     ranking = rows_of(analyse_cells(spark, trips, k=None).select("rank", "x"))
     assert [rank for rank, _ in ranking] == list(range(1, 61))
     assert ranking[:50] == rows_of(analyse_cells(spark, trips).select("rank", "x"))

@@ -120,11 +120,12 @@ def test_many_appends_do_not_splinter_a_table(spark, state, monkeypatch):
     assert_same_rows(store.read(table), [(number,) for number in range(5)])
 
 
-def scrambled_trips(count):
+def scrambled_trips(size):
     """Trips whose ids have nothing to do with when they came in. The first and last span all ids and times."""
-    ids = [0, *random.Random(0).sample(range(1, 10**9), count - 2), 10**9]
+    ids = [0, *random.Random(0).sample(range(1, 10**9), size - 2), 10**9]
     trip = {"pickup_point": RANK, "pickup_time": "2012-01-01 08:00:00"}
-    return [{**trip, "trip_id": n, "received_at": datetime(2012, 1, 2) + timedelta(minutes=m)} for m, n in enumerate(ids)]
+    times = (datetime(2012, 1, 2) + timedelta(minutes=minute) for minute in range(size))
+    return [{**trip, "trip_id": trip_id, "received_at": time} for trip_id, time in zip(ids, times)]
 
 
 @pytest.mark.parametrize("job", [merge_deliveries, refresh_cell_counts])

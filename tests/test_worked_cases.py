@@ -154,8 +154,8 @@ def test_a_correction_breaks_a_stuck_run_and_a_malformed_trip_does_not(report):
 
 def weekly(series):
     """Trips for each square's weekly counts, between a first and a last week that don't count."""
-    edges = [trip for week in (-1, len(series[-7400])) for trip in in_square(-7371, 4089, 1, THURSDAY + timedelta(7 * week))]
-    return edges + [
+    first, last = (in_square(-7371, 4089, 1, THURSDAY + timedelta(weeks=week)) for week in (-1, len(series[-7400])))
+    return first + last + [
         trip
         for x, counts in series.items()
         for week, count in enumerate(counts)
@@ -180,7 +180,8 @@ def test_the_best_placement_stays_inside_the_grid_and_ties_go_to_the_lowest_corn
     eight = [(-74000, 40700, 2), (-73991, 40709, 2), (-73990, 40700, 1), (-73800, 40600, 4)]
     trips = [trip for x, y, count in eight for trip in in_square(x, y, count, step=0.001)]
     trips += in_square(-74498, 40909, 1, THURSDAY.replace(hour=23), 0.001) + in_square(-74501, 40700, 9, step=0.001)
-    assert_same_rows(report("best_zone_placement", trips=trips), [(8, -74000, 40700, 4, 4 / 9), (23, -74500, 40900, 1, 1.0)])
+    placements = report("best_zone_placement", trips=trips)
+    assert_same_rows(placements, [(8, -74000, 40700, 4, 4 / 9), (23, -74500, 40900, 1, 1.0)])
 
 
 def test_a_block_splits_only_above_ten_pickups(report):
@@ -239,7 +240,8 @@ def test_a_zones_hot_share_equals_a_dense_cube(report, cube):
         hot = own[own_scores >= 1.96].sum()
         expected.append((rectangle, own.sum(), hot, hot / own.sum(), own_scores[own > 0].max()))
     assert 0 < expected[0][3] < 1
-    assert_same_rows(report("zone_hot_cell_share", trips=trips, zones=zones("0,0,1,1", *(r[0] for r in expected))), expected)
+    listed = zones("0,0,1,1", *(row[0] for row in expected))
+    assert_same_rows(report("zone_hot_cell_share", trips=trips, zones=listed), expected)
 
 
 def test_the_scan_picks_what_trying_every_cylinder_picks(report, cube):
