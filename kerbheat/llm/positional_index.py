@@ -33,7 +33,7 @@ _NO_WORD = -1
 
 
 class _Phrases(NamedTuple):
-    """Distinct phrases as rows of places in ``terms``. Phrase ``i`` is in the items ``items[bounds[i]:bounds[i+1]]``."""
+    """Distinct phrases as rows of places in ``terms``. Phrase ``i`` is in ``items[bounds[i]:bounds[i + 1]]``."""
 
     terms: pa.Array
     words: np.ndarray

@@ -107,7 +107,8 @@ def _sorted_windows(words: Column) -> Column:
     """Every window with the place of its first word, sorted so that equal windows are neighbours."""
     count = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
     windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(_WINDOW_WORDS)))
-    return F.sort_array(F.arrays_zip(windows.alias("words"), F.slice(F.sequence(F.lit(0), count), 1, count).alias("at")))
+    places = F.slice(F.sequence(F.lit(0), count), 1, count)
+    return F.sort_array(F.arrays_zip(windows.alias("words"), places.alias("at")))
 
 
 def _words_in_equal_windows(windows: Column) -> Column:

@@ -49,7 +49,8 @@ def words_hit(text: str | None, item: str | None, window: int, slop: int = 0) ->
 
 
 def runs_of(places: set[int]) -> list[tuple[int, int]]:
-    return list(zip(sorted(n for n in places if n - 1 not in places), sorted(n + 1 for n in places if n + 1 not in places)))
+    following = {place + 1 for place in places}
+    return list(zip(sorted(places - following), sorted(following - places)))
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):

@@ -39,7 +39,8 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
     known = [example["text"] for example in EXAMPLES]
     gram, rows = (np.array([[kernel(text, example) for example in known] for text in side]) for side in (known, texts))
     values = rows @ np.linalg.inv(gram + 0.1 * np.eye(len(known)))
-    found = sorted(rows_of(identify_languages(table(spark, numbered(texts)), model).select("doc_id", "lang_pred", "score")))
+    identified = identify_languages(table(spark, numbered(texts)), model)
+    found = sorted(rows_of(identified.select("doc_id", "lang_pred", "score")))
     assert [lang for _, lang, _ in found] == [model.languages[best] for best in values.argmax(axis=1)]
     assert [score for *_, score in found] == pytest.approx(values.max(axis=1), abs=1e-5)
 
@@ -66,7 +67,8 @@ def test_the_end_of_a_text_counts_as_much_as_its_beginning(spark, model):
 
 
 def test_the_filter_drops_what_resembles_no_language(spark, model):
-    docs = with_clashing_columns(table(spark, numbered([prose(7, 50), "日本語の文章" * 9 + "はひふへほまみむめも", "1 2", None])))
+    unknown_script = "日本語の文章" * 9 + "はひふへほまみむめも"
+    docs = with_clashing_columns(table(spark, numbered([prose(7, 50), unknown_script, "1 2", None])))
     kept = keep_identified(docs, model, min_score=0.05)
     assert rows_of(kept.select("doc_id")) == [(0,)]
     assert_columns_passed_through(kept)

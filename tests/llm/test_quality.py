@@ -36,7 +36,8 @@ def test_statistics_equal_a_plain_count(spark, small_dir, tmp_path):
     docs = odd_documents() + read_rows(small_dir) + [(0, text, None, None, None) for text in more]
     labels = [(1, 1, 0), (1, 0, 0), (None, 0, 0), (14, None, None), (999_999, 0, 0)]
     judged = quality_verdicts(spark, write_corpus(tmp_path, documents=docs, labels=labels))
-    assert_same_rows(judged.drop("kept", "rejected_by"), [(doc_id, *counted_plainly(text)) for doc_id, text, *_ in docs])
+    expected = [(doc_id, *counted_plainly(text)) for doc_id, text, *_ in docs]
+    assert_same_rows(judged.drop("kept", "rejected_by"), expected)
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 

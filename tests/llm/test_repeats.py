@@ -47,8 +47,8 @@ SYMBOLS = st.sampled_from([b"aaaaaaaa", b"aaaaaaab", b"aaabaaaa", bytes(8), b"\x
 def test_inserting_columns_gives_the_order_and_prefixes_that_sorting_gives(strings):
     transform = collection_bwt.advance(collection_bwt.begin(strings, np.zeros(len(strings), int)), 7)
     kept = [strings[number] for number in transform.numbers]
-    suffixes = sorted((text[at:], n, text[at - 8 : at]) for n, text in enumerate(kept) for at in range(8, len(text) + 1, 8))
-    suffixes = sorted(suffixes + [(text, n, b"") for n, text in enumerate(kept)])
+    suffixes = [(text[at:], n, text[:at][-8:]) for n, text in enumerate(kept) for at in range(0, len(text) + 1, 8)]
+    suffixes.sort()
     assert list(zip(*collection_bwt.suffix_array(transform))) == [(n, len(suffix) // 8) for suffix, n, _ in suffixes]
     before = [int(transform.alphabet[symbol]).to_bytes(8) if symbol else b"" for symbol in transform.bwt]
     assert before == [symbol for *_, symbol in suffixes]
@@ -58,7 +58,8 @@ def test_inserting_columns_gives_the_order_and_prefixes_that_sorting_gives(strin
 
 def test_the_query_removes_what_counting_all_windows_removes(spark, small_dir, tmp_path):
     passage = prose(77, 200)
-    edges = [f"1{passage[:400]}1", f"22{passage[:400]}", f"3{passage[500:899]}3", f"4{passage[500:899]}4", "z" * 400, "y" * 401]
+    edges = [f"1{passage[:400]}1", f"22{passage[:400]}", f"3{passage[500:899]}3", f"4{passage[500:899]}4"]
+    edges += ["z" * 400, "y" * 401]
     docs = odd_documents() + read_rows(small_dir) + [(0, text, None, None, None) for text in edges]
     expected = [
         (doc_id, size := len((text or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

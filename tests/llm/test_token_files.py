@@ -18,7 +18,8 @@ from tests.llm.corpus import odd_documents, read_rows, table, with_clashing_colu
 from tests.support import assert_same_rows, rows_of
 
 # Made-up fragments that meet at every kind of border the tokenizer's split knows.
-FRAGMENTS = [*"ab Z1.,!'\n\t\r\x1c\x85\xa0\u2003\u3000é€😀<", "  ", "\n\n", "'s", "'ll", "the", " <|endoftext|>", "\0"]
+FRAGMENTS = [*"ab Z1.,!'\n\t\r\x1c\x85\xa0\u2003\u3000é€😀<\0", "  ", "\n\n", "'s", "'ll", "the", " <|endoftext|>"]
+TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def test_random_access_reads_only_the_blocks_it_needs():
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))

@@ -47,7 +47,8 @@ def test_a_block_reaches_all_aliases_but_those_explicitly_allowed(spark):
         (7, "http://clean.net/", f'<a href="{bad}">link</a><!-- {canonical(bad)} -->'),
     ]
     hops = [("http://short.net/s", "http://hop.net/"), ("http://hop.net", "http://mirror.net/x/2"), (None, bad)]
-    arguments = table(spark, pages, "pages"), rule_table(spark, URL_RULES), frame(spark, hops, "url string, target string")
+    redirects = frame(spark, hops, "url string, target string")
+    arguments = table(spark, pages, "pages"), rule_table(spark, URL_RULES), redirects
 
     judged = judge_urls(*arguments).where("verdict = 'block'").select("page_id", "blocked_by")
     assert_same_rows(judged, [(1, None), (2, bad), (3, bad), (5, bad), (6, "http://never-fetched.com/de/")])
