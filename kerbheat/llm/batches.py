@@ -1,9 +1,13 @@
 """NumPy views of the Arrow batches that Spark hands to a task."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from kerbheat.plans.parallel import using_setting
 
 SLICE_BYTES = 4 << 20
 
@@ -16,6 +20,11 @@ LARGE_ROWS = {
 }
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the jobs run inside hand texts to Python a slice at a time, which spares both sides large buffers."""
+    return using_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES * 7 // 8)
+
+
 def slabs(costs: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose ``costs`` add up to ``limit`` at most. A costlier element stands alone."""
     totals, first = offsets_of(costs), 0

@@ -17,15 +17,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbheat.functions.arrays import unite
-from kerbheat.llm.batches import cut_at, offsets_of, ranges, run_starts, scramble, slabs, text_bytes, text_slices
+from kerbheat.llm.batches import (
+    cut_at,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+    slabs,
+    small_batches,
+    text_bytes,
+    text_slices,
+)
 from kerbheat.llm.columns import fingerprint, hand_back, set_aside, text_column, uniform
 from kerbheat.llm.words import NOT_SPACE, split_words
 from kerbheat.operators.components import connected_components
-from kerbheat.plans.joins import lookup_join
+from kerbheat.plans.joins import lookup_join, salted_join
 from kerbheat.plans.lineage import materialise
 from kerbheat.plans.parallel import task_count
 
@@ -33,6 +43,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SAMPLED_PER_BLOCK = 64
 _MAX_COMMON_GRAMS = 1 << 21
 _COMMON_HOME = -1
+_MOST_TASKS = 1 << 17
 _SLAB_CELLS = 1 << 21
 _DENSE_SHARE = 1 / 256
 
@@ -60,7 +71,7 @@ def similarity_classes(
     """
     classes = _classify(docs, shingle_words, threshold, block_entries, block_rows)
     rows = set_aside(docs, text_key=fingerprint(text_column()), doc_id=F.col("doc_id"))
-    rows = lookup_join(rows, classes.drop("leads"), ["text_key"])
+    rows = salted_join(rows, classes.drop("leads"), ["text_key"])
     component_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return hand_back(rows.withColumn("component_id", component_id), docs, "n_shingles", "component_id", "n_links")
 
@@ -114,20 +125,18 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, block_entri
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     keyed = docs.select(fingerprint(text_column()).alias("text_key"), "doc_id", text_column().alias("text"))
-    texts = _distinct_texts(keyed, shingle_words, min(1.0, _SAMPLED_PER_BLOCK / block_entries))
-    entries = _shared_entries(keyed, texts, shingle_words, block_entries)
-    rows = materialise(_candidate_rows(entries, texts, ratio))
-    pairs = _block_pairs(rows, block_entries, block_rows).groupBy("home", "left", "right")
-    links = materialise(pairs.applyInArrow(lambda pair: _link(pair, ratio), "row long, root long, links long"))
+    with small_batches(docs.sparkSession):
+        texts = _distinct_texts(keyed, shingle_words, min(1.0, _SAMPLED_PER_BLOCK / block_entries))
+        entries = _shared_entries(keyed, texts, shingle_words, block_entries)
+        rows = materialise(_candidate_rows(entries, texts, ratio))
+    linked = _linked_rows(rows, ratio, block_entries, block_rows)
 
-    components = connected_components(links.select("row", "root")).toDF("row", "component")
-    linked = links.groupBy("row").agg(F.sum("links").alias("links")).join(components, "row")
-    members = texts.drop("sample").join(linked, "row", "left")
+    members = materialise(texts.drop("sample").join(linked, "row", "left"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
     firsts = members.where(F.col("component").isNotNull()).groupBy("component").agg(first)
     members = members.withColumn("component", F.coalesce("component", "row"))
     others = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    return lookup_join(members, firsts, ["component"], "left").select(
+    return salted_join(members, firsts, ["component"], "left").select(
         "text_key",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, others).otherwise(0).alias("n_links"),
@@ -140,13 +149,20 @@ def _distinct_texts(keyed: DataFrame, shingle_words: int, sample_share: float) -
     """The matrix ``row``, ``size``, ``copies`` and smallest id of each text. A few keep the text as a ``sample``."""
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shingle_sets(texts[part], shingle_words)[1] for part in text_slices(texts)]))
+        sizes = [shingle_sets(texts[part], shingle_words)[1] for part in text_slices(texts)]
+        return pa.array(np.concatenate(sizes))
 
     size = F.arrow_udf(count, "long")("text").alias("size")
     sample = F.when(uniform("text_key") < sample_share, F.col("text")).alias("sample")
     texts = keyed.select("text_key", "doc_id", size, sample).groupBy("text_key", "size", "sample")
-    texts = materialise(texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    return materialise(texts.withColumn("row", F.monotonically_increasing_id()))
+    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).withColumn("row", _row_number(0))
+    clashes = F.count("*").over(Window.partitionBy("row")) > 1
+    return materialise(texts.withColumn("row", F.when(clashes, _row_number(1)).otherwise(F.col("row"))))
+
+
+def _row_number(attempt: int) -> Column:
+    """Follows from the text, so texts need no join to learn it. The few whose numbers clash take a second."""
+    return F.shiftrightunsigned(F.xxhash64("text_key", F.lit(attempt)), 1)
 
 
 def _shared_entries(keyed: DataFrame, texts: DataFrame, shingle_words: int, block_entries: int) -> DataFrame:
@@ -167,23 +183,28 @@ def _shared_entries(keyed: DataFrame, texts: DataFrame, shingle_words: int, bloc
     total = texts.agg(F.sum("size")).first()[0] or 0
     blocks = max(math.ceil(total / block_entries), task_count(keyed.sparkSession))
 
-    firsts = lookup_join(keyed, texts.select("text_key", "row", F.col("doc_id").alias("first_id")), ["text_key"])
-    firsts = firsts.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("row", "text")
+    renumbered = texts.where(F.col("row") != _row_number(0)).select("text_key", "row")
+    numbered = lookup_join(keyed, renumbered, ["text_key"], "left")
+    numbered = numbered.select(F.coalesce("row", _row_number(0)).alias("row"), "text")
     cut = partial(_cut_by_column, shingle_words=shingle_words, blocks=blocks, common=common)
-    pieces = firsts.mapInArrow(cut, "block long, grams binary, rows binary")
-    by_block = pieces.repartition(task_count(keyed.sparkSession), "block").groupBy("block")
+    pieces = numbered.mapInArrow(cut, "block int, grams binary, rows binary")
+    by_block = pieces.repartitionById(min(blocks, _MOST_TASKS), "block").groupBy("block")
     return by_block.applyInArrow(lambda block: _merge_columns(block, common), _ENTRY)
 
 
 def _cut_by_column(
     batches: Iterator[pa.RecordBatch], shingle_words: int, blocks: int, common: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The entries of some rows at a time, packed into one piece for each block of columns."""
+    """The entries of some rows at a time, packed into one piece for each block of columns. A task skips copies."""
+    seen = set()
     for batch in batches:
         for part in text_slices(batch["text"]):
-            rows, firsts = np.unique(batch["row"][part].to_numpy(), return_index=True)
-            grams, sizes = shingle_sets(batch["text"][part].take(firsts), shingle_words)
-            rows = np.repeat(rows, sizes)
+            places = {row: place for place, row in enumerate(batch["row"][part].to_pylist()) if row not in seen}
+            if not places:
+                continue
+            seen.update(places)
+            grams, sizes = shingle_sets(batch["text"][part].take(list(places.values())), shingle_words)
+            rows = np.repeat(np.fromiter(places, np.int64), sizes)
             salted = np.where(_among(grams, common), scramble(grams + rows.view(np.uint64)), grams)
             homes = (salted % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
             order = np.argsort(homes, kind="stable")
@@ -191,7 +212,7 @@ def _cut_by_column(
             bounds = np.append(np.flatnonzero(run_starts(homes)), len(homes))
             packed = {name: cut_at(values[order], bounds) for name, values in (("grams", grams), ("rows", rows))}
             packed = {name: values.cast(pa.binary()) for name, values in packed.items()}
-            yield pa.record_batch({"block": homes[bounds[:-1]].astype(np.int64), **packed})
+            yield pa.record_batch({"block": homes[bounds[:-1]].astype(np.int32), **packed})
 
 
 def _merge_columns(block: pa.Table, common: np.ndarray) -> pa.Table:
@@ -238,8 +259,32 @@ def _candidate_rows(entries: DataFrame, texts: DataFrame, ratio: Fraction) -> Da
     from_commonest = Window.partitionBy("row").orderBy(F.desc("frequency"), "column")
     enough = F.sum("weight").over(from_commonest) * ratio.denominator >= F.col("size") * ratio.numerator
     rows = cells.withColumn("home", F.when(enough, F.col("home"))).groupBy("row", "size", "copies")
-    rows = rows.agg(F.collect_set("home").alias("homes"), F.collect_list(F.struct("column", "weight")).alias("cells"))
-    return rows.where(F.size("homes") > 0)
+    homes, cells = F.collect_set("home"), F.collect_list(F.struct("column", "weight"))
+    return rows.agg(F.sort_array(homes).alias("homes"), F.sort_array(cells).alias("cells")).where(F.size("homes") > 0)
+
+
+def _linked_rows(rows: DataFrame, ratio: Fraction, block_entries: int, block_rows: int) -> DataFrame:
+    """The ``component`` and the number of ``links`` of each row that has any.
+
+    Texts that differ only in n-grams of their own, such as one page with ever new timestamps, have equal rows by
+    now. One of such twins stands for all in the product, however many they are.
+    """
+    kinds = rows.groupBy("size", "homes", "cells").agg(F.min("row").alias("row"), F.sum("copies").alias("copies"))
+    kinds = materialise(kinds)
+    pairs = _block_pairs(kinds, block_entries, block_rows).groupBy("home", "left", "right")
+    links = materialise(pairs.applyInArrow(lambda pair: _link(pair, ratio), "row long, root long, links long"))
+    components = connected_components(links.select("row", "root")).toDF("row", "component")
+    outward = links.groupBy("row").agg(F.sum("links").alias("links")).join(components, "row")
+
+    kind = F.struct(F.xxhash64("size", "cells"), F.xxhash64("cells", "size")).alias("kind")
+    overlap = F.aggregate("cells.weight", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    twins_link = overlap * (ratio.numerator + ratio.denominator) >= 2 * ratio.numerator * F.col("size")
+    linked = kinds.join(outward, "row", "left").where(twins_link | F.col("links").isNotNull())
+    twins = F.when(twins_link, F.col("copies")).alias("twins")
+    linked = linked.select(kind, F.coalesce("component", "row").alias("component"), "links", twins)
+    total = F.zeroifnull("links") + F.zeroifnull(F.col("twins") - F.col("copies"))
+    members = salted_join(rows.select(kind, "row", "copies"), linked, ["kind"])
+    return members.select("row", "component", total.alias("links"))
 
 
 def _block_pairs(rows: DataFrame, block_entries: int, block_rows: int) -> DataFrame:

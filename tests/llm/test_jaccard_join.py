@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from kerbheat.llm import jaccard_join
 from kerbheat.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from kerbheat.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from tests.llm.corpus import (
@@ -9,6 +10,7 @@ from tests.llm.corpus import (
     corpus_sql,
     edited,
     lower_ascii,
+    numbered,
     odd_documents,
     prose,
     table,
@@ -16,7 +18,7 @@ from tests.llm.corpus import (
     words_of,
     write_corpus,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_moved
 
 RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
 
@@ -49,7 +51,9 @@ def test_the_query_matches_its_sql(spark, medium_dir):
     assert_same_rows(near_duplicate_classes(spark, medium_dir), corpus_sql(NEAR_DUPLICATE_CLASSES_SQL, medium_dir))
 
 
-def test_odd_rows_chains_and_the_exact_threshold(spark):
+def test_odd_rows_chains_and_the_exact_threshold_even_where_row_numbers_clash(spark, monkeypatch):
+    number = jaccard_join._row_number
+    monkeypatch.setattr(jaccard_join, "_row_number", lambda attempt: number(1) if attempt else number(0) % 40)
     words = [f"w{n}" for n in range(500)]
     chain = [" ".join(words[at : at + 104]) for at in range(0, 200, 10)]
     on_and_under = [" ".join(words[first:end]) for first, end in ((400, 414), (400, 412), (450, 464), (450, 461))]
@@ -68,6 +72,15 @@ def test_small_blocks_and_common_shingles_lose_no_link(spark, as_if_huge, width,
     assert_same_rows(classes.select(RESULT), by_comparing_all_pairs(docs, width, percent))
 
 
+def test_thousands_of_texts_that_differ_by_a_serial_number_are_not_multiplied_out(spark):
+    page, brief = prose(1, 60), prose(2, 8)
+    texts = [f"{text} serial{n}" for text in (page, brief) for n in range(3000)]
+    with rows_moved(spark) as cost:
+        classes = similarity_classes(table(spark, numbered(texts)), block_rows=8).select("component_id", "n_links")
+        assert_same_rows(classes, [(0, 2999)] * 3000 + [(n, 0) for n in range(3000, 6000)])
+    assert cost["shuffled"] < 30 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(table(spark, odd_documents())))
     assert_same_rows(kept.select("doc_id"), [(n,) for n in (1, 5, 6, 7, 8, 9, 10, 11, 13, 14, 14, None, -5, 2**62)])
