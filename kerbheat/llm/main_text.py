@@ -2,24 +2,22 @@
 
 The element trees of a host's pages are merged by path. What a site repeats is its template: a node matters as far
 as its presentation and its content vary from page to page, measured by entropy. The merged tree is a table of
-counts, so a host of any size is spread over all tasks.
+counts, so a host of any size is spread over all tasks. Each page is parsed once, into a table of its nodes and
+text blocks in the shared folder; the HTML itself is never copied or shuffled.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbheat.llm.batches import as_lists, offsets_of, text_slices
+from kerbheat.llm.batches import text_slices
 from kerbheat.llm.columns import aside_name, fingerprint, hand_back, set_aside, text_column
-from kerbheat.llm.page_tree import Node, PageTree, parse_page
+from kerbheat.llm.page_tree import markup_weights, parse_page
 from kerbheat.llm.urls import url_host
 from kerbheat.plans.joins import lookup_join
-from kerbheat.plans.lineage import materialise
+from kerbheat.plans.lineage import scratch_folder, written
 
 # The share of a node's importance that comes from below it is this to the power of its number of styles.
 _ATTENUATION = 0.9
@@ -28,9 +26,17 @@ _ATTENUATION = 0.9
 _PRIOR_PAGES = 2
 # The weight of text outside a page's own article element, where it has one.
 _OUTSIDE_ARTICLE = 0.4
-_ALL_BUT_SIGN = (1 << 63) - 1
 
-_OUTLINE = "page_key binary, nodes array<struct<node: long, parent: long, chars: long, style: long, blocks: array<long>>>"
+_PARSED = """struct<
+    nodes: array<struct<
+        node: long, above: long, chars: long, weight: double, in_article: boolean, style: long, contents: array<long>>>,
+    blocks: array<struct<owner: long, text: string>>>"""
+_NODE = pa.struct(
+    dict.fromkeys(("node", "above", "chars"), pa.int64())
+    | {"weight": pa.float64(), "in_article": pa.bool_(), "style": pa.int64(), "contents": pa.list_(pa.int64())}
+)
+_BLOCK = pa.struct({"owner": pa.int64(), "text": pa.string()})
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
@@ -41,46 +47,73 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     and ``content`` one minus the mean entropy of a text block's spread over the pages, both to the base ``pages``
     and from 0, for a template, to 1. ``content`` is null for a node that never has text of its own.
     """
-    return _merge(_page_nodes(pages))
+    return _merge(_parsed(pages.select("url", "html")))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, use_markup: bool = True) -> DataFrame:
-    """Add ``text`` to ``pages`` (url, html): its blocks in page order, two line breaks apart, without the noise.
+    """``pages`` (url, html) with ``text`` in place of the HTML: its blocks in page order, two line breaks apart.
 
-    A branch is noise if nothing in it reaches ``threshold`` times the importance of the page's main node. Entropy
-    alone can't know a small site's template, nor that reader comments and changing adverts aren't the article.
-    With ``use_markup``, importance is therefore weighted by what the page says of itself: by 0 in announced menus,
-    comments and the like, by less outside its article element, and by the share of text that isn't links.
+    A branch is left out if nothing in it reaches ``threshold`` times the importance of the page's main node.
+    Entropy alone can't know a small site's template, nor that reader comments and changing adverts aren't the
+    article. With ``use_markup``, importance is therefore weighted by what the page says of itself: by 0 in announced
+    menus, comments and the like, by less outside its article element, and by the share of text that isn't links.
 
     Scripts, styles and hidden elements are never text. Character references are decoded and white space becomes
     one space. Null or empty HTML gives an empty text. Pages with a null or hostless URL count as one site. Repeated
     pages count once in the tree and all come back. The result replaces an input column of its name.
     """
-    nodes = _page_nodes(pages)
-    shared = _merge(nodes).where(F.col("pages") > 1).drop("parent", "pages")
-    known = lookup_join(nodes.select("page_key", "node"), shared, ["node"]).groupBy("page_key")
-    known = known.agg(F.collect_list(F.struct(*shared.columns)).alias("site"))
-    rows = lookup_join(set_aside(pages, page_key=_page_key(), host=_host()), known, ["page_key"], "left")
-    clean = partial(_clean, threshold=threshold, use_markup=use_markup)
-    clean_all = F.arrow_udf(lambda hosts, htmls, sites: clean(hosts, htmls, sites), "string")
-    text = clean_all("host", text_column(aside_name(pages, "html")), "site")
-    return hand_back(rows.withColumn("text", text), pages, "text")
-
-
-def _host() -> Column:
-    return url_host(text_column("url"))
-
-
-def _page_key() -> Column:
-    return fingerprint(F.concat_ws("/", _host(), text_column("html")))
+    parsed = _parsed(pages).withColumn("layout", fingerprint(F.col("nodes.node").cast("string")))
+    shared = _merge(parsed).where(F.col("pages") > 1).drop("parent", "pages")
+    layouts = parsed.select("layout", F.explode("nodes.node").alias("node")).distinct()
+    known = lookup_join(layouts, shared, ["node"]).groupBy("layout")
+    rows = lookup_join(parsed, known.agg(F.collect_list(F.struct(*shared.columns)).alias("site")), ["layout"], "left")
+
+    def decide(trees: pa.Array, sites: pa.Array) -> pa.Array:
+        kept = (_important(tree.as_py(), site.as_py() or [], threshold, use_markup) for tree, site in zip(trees, sites))
+        return pa.array(kept, pa.list_(pa.bool_()))
+
+    outline = F.transform("nodes", lambda node: node.dropFields("style", "contents"))
+    rows = rows.withColumn("kept", F.arrow_udf(decide, "array<boolean>")(outline, "site"))
+    blocks = F.filter("blocks", lambda block: F.get("kept", block["owner"].cast("int")))
+    return hand_back(rows.withColumn("text", F.concat_ws("\n\n", blocks["text"])), pages, "text")
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    host, html = url_host(text_column("url")), text_column("html")
+    tree = F.arrow_udf(_parse_all, _PARSED)(F.make_valid_utf8(host), F.make_valid_utf8(html))
+    rows = set_aside(pages, page_key=fingerprint(F.concat_ws("/", host, html)), tree=tree)
+    rows = rows.select("*", "tree.*").drop("tree", aside_name(pages, "html"))
+    return written(rows, scratch_folder(pages.sparkSession, "pages"), _TABLE_OPTIONS)
+
+
+def _parse_all(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+    kind = pa.struct({"nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)})
+    parts = (map(_parse, hosts[part].to_pylist(), htmls[part].to_pylist()) for part in text_slices(htmls))
+    return pa.concat_arrays([pa.array(part, kind) for part in parts])
+
+
+def _parse(host: str, html: str | None) -> tuple[list[tuple], list[tuple]]:
+    """A page's nodes, with hashes of their style and of their distinct blocks, and its blocks."""
+    tree = parse_page(host, html or "")
+    contents = [set() for _ in tree.nodes]
+    for owner, text in tree.blocks:
+        contents[owner].add(_hash(text))
+    nodes = [
+        (node.key >> 1, node.parent, node.chars, weight, node.in_article, _hash(">".join(node.style)), sorted(own))
+        for node, weight, own in zip(tree.nodes, markup_weights(tree.nodes), contents)
+    ]
+    return nodes, tree.blocks
 
 
-def _page_nodes(pages: DataFrame) -> DataFrame:
-    keyed = pages.select(_page_key().alias("page_key"), _host().alias("host"), text_column("html").alias("html"))
-    return materialise(keyed.mapInArrow(_outline, _OUTLINE).distinct()).select("page_key", F.inline("nodes"))
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _merge(nodes: DataFrame) -> DataFrame:
+def _merge(parsed: DataFrame) -> DataFrame:
+    with_parents = F.transform(
+        "nodes", lambda node: node.withField("parent", F.get("nodes", node["above"].cast("int"))["node"])
+    )
+    nodes = parsed.select("page_key", "nodes").distinct().select(F.inline(with_parents))
     count, pages = F.col("count"), F.col("pages")
     styles = nodes.groupBy("node", "parent", "style").agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
     styles = styles.groupBy("node", "parent").agg(
@@ -89,7 +122,7 @@ def _merge(nodes: DataFrame) -> DataFrame:
         F.count("*").alias("styles"),
         (F.sum(count * F.log(count)) / F.sum(count)).alias("style_repetition"),
     )
-    blocks = nodes.select("node", F.explode("blocks").alias("block")).groupBy("node", "block").count()
+    blocks = nodes.select("node", F.explode("contents").alias("block")).groupBy("node", "block").count()
     blocks = blocks.groupBy("node").agg(F.avg(F.log(count)).alias("block_repetition"))
 
     def importance(repetition: str) -> Column:
@@ -100,69 +133,28 @@ def _merge(nodes: DataFrame) -> DataFrame:
     return styles.join(blocks, "node", "left").withColumns(scores).drop("style_repetition", "block_repetition")
 
 
-def _parse_all(hosts: pa.Array, htmls: pa.Array) -> Iterator[PageTree]:
-    for host, page in zip(hosts.cast(pa.large_binary()).to_pylist(), htmls.cast(pa.large_binary()).to_pylist()):
-        yield parse_page(host.decode(errors="replace"), (page or b"").decode(errors="replace"))
-
-
-def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's nodes, with hashes in place of their style and their blocks."""
-    for batch in batches:
-        for part in text_slices(batch["html"]):
-            node_counts, facts, blocks = [], [], []
-            for tree in _parse_all(batch["host"][part], batch["html"][part]):
-                own_blocks = [set() for _ in tree.nodes]
-                for number, text in tree.blocks:
-                    own_blocks[number].add(_hash(text))
-                keys = [node.key & _ALL_BUT_SIGN for node in tree.nodes] + [None]
-                facts += [
-                    (key, keys[node.parent], node.chars, _hash(">".join(node.style)))
-                    for key, node in zip(keys, tree.nodes)
-                ]
-                node_counts.append(len(tree.nodes))
-                blocks += map(sorted, own_blocks)
-            fields = [*(pa.array(values, pa.int64()) for values in zip(*facts)), pa.array(blocks, pa.list_(pa.int64()))]
-            nodes = pa.StructArray.from_arrays(fields, ["node", "parent", "chars", "style", "blocks"])
-            nodes = as_lists(nodes, offsets_of(node_counts))
-            yield pa.record_batch({"page_key": batch["page_key"][part], "nodes": nodes})
-
-
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) & _ALL_BUT_SIGN
-
-
-def _clean(hosts: pa.Array, htmls: pa.Array, sites: pa.Array, threshold: float, use_markup: bool) -> pa.Array:
-    def main_text(tree: PageTree, site: list[dict] | None) -> str:
-        kept = _important(tree.nodes, {facts["node"]: facts for facts in site or ()}, threshold, use_markup)
-        return "\n\n".join(text for number, text in tree.blocks if kept[number])
-
-    parts = [
-        pa.array(map(main_text, _parse_all(hosts[part], htmls[part]), sites[part].to_pylist()), pa.string())
-        for part in text_slices(htmls)
-    ]
-    return pa.concat_arrays(parts)
-
-
-def _important(nodes: list[Node], site: dict[int, dict], threshold: float, use_markup: bool) -> np.ndarray:
+def _important(nodes: list[dict], site: list[dict], threshold: float, use_markup: bool) -> list[bool]:
     """Whether each node's own text stays, for its own importance or that of the branch which it is part of.
 
     A node that only this page has is as important as a node can be. The yardstick is the page's main node, which
     has much text and high importance, so a site of nothing but copies doesn't lose its one article.
     """
-    importance, bulk, below = [1.0] * len(nodes), [node.chars for node in nodes], [[] for _ in nodes]
+    known = {facts["node"]: facts for facts in site}
+    scores, bulk, below = np.ones(len(nodes)), [node["chars"] for node in nodes], [[] for _ in nodes]
     for number in reversed(range(len(nodes))):
         branch = 1.0
-        if facts := site.get(nodes[number].key & _ALL_BUT_SIGN):
+        if facts := known.get(nodes[number]["node"]):
             branch = _composite(facts, below[number])
-            importance[number], bulk[number] = max(branch, facts["content"] or 0.0), facts["mean_chars"]
+            scores[number], bulk[number] = max(branch, facts["content"] or 0.0), facts["mean_chars"]
         if number and (bulk[number] or below[number]):
-            below[nodes[number].parent].append(branch)
+            below[nodes[number]["above"]].append(branch)
 
-    scores = np.array(importance) * (_markup_weights(nodes) if use_markup else 1)
-    in_article, mass = np.array([node.in_article and use_markup for node in nodes]), scores * bulk
-    if mass[in_article].sum() > _OUTSIDE_ARTICLE * mass[~in_article].sum():
-        scores[~in_article] *= _OUTSIDE_ARTICLE
-    return (scores > 0) & (scores >= threshold * scores[np.argmax(scores**2 * bulk)])
+    if use_markup:
+        scores *= [node["weight"] for node in nodes]
+        outside, mass = np.array([not node["in_article"] for node in nodes]), scores * bulk
+        if mass[~outside].sum() > _OUTSIDE_ARTICLE * mass[outside].sum():
+            scores[outside] *= _OUTSIDE_ARTICLE
+    return ((scores > 0) & (scores >= threshold * scores[np.argmax(scores**2 * bulk)])).tolist()
 
 
 def _composite(facts: dict, children: list[float]) -> float:
@@ -172,22 +164,3 @@ def _composite(facts: dict, children: list[float]) -> float:
     held = children if facts["content"] is None else [facts["content"], *children]
     from_below = _ATTENUATION ** facts["styles"]
     return (1 - from_below) * facts["presentation"] + from_below * sum(held) / len(held)
-
-
-def _markup_weights(nodes: list[Node]) -> np.ndarray:
-    """0 in furniture; else 1 in an article, and elsewhere the share of text outside links.
-
-    An element with the title is no furniture, whatever its name, if it is inside the article or wraps most of the
-    page.
-    """
-    chars, titled = [node.chars for node in nodes], [node.has_title for node in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        chars[nodes[number].parent] += chars[number]
-        titled[nodes[number].parent] |= titled[number]
-    furniture = [False] * len(nodes)
-    for number, node in enumerate(nodes[1:], 1):
-        wrapper = node.tag in ("article", "div", "form", "section") and 2 * chars[number] > chars[0]
-        excused = titled[number] and (wrapper or nodes[node.parent].in_article)
-        furniture[number] = furniture[node.parent] or (node.furniture and not excused)
-    plain = [1 if node.in_article else 1 - node.link_chars / max(node.chars, node.link_chars, 1) for node in nodes]
-    return np.where(furniture, 0.0, plain)

@@ -85,6 +85,25 @@ def parse_page(host: str, page: str) -> PageTree:
     return builder.tree
 
 
+def markup_weights(nodes: list[Node]) -> list[float]:
+    """How far markup lets each node's text count: 0 in furniture, 1 in an article, else its share outside links.
+
+    An element with the title is no furniture, whatever its name, if it is inside the article or wraps most of the
+    page.
+    """
+    chars, titled = [node.chars for node in nodes], [node.has_title for node in nodes]
+    for number in range(len(nodes) - 1, 0, -1):
+        chars[nodes[number].parent] += chars[number]
+        titled[nodes[number].parent] |= titled[number]
+    furniture = [False] * len(nodes)
+    for number, node in enumerate(nodes[1:], 1):
+        wrapper = node.tag in ("article", "div", "form", "section") and 2 * chars[number] > chars[0]
+        excused = titled[number] and (wrapper or nodes[node.parent].in_article)
+        furniture[number] = furniture[node.parent] or (node.furniture and not excused)
+    linked = [0.0 if node.in_article else node.link_chars / max(node.chars, node.link_chars, 1) for node in nodes]
+    return [0.0 if is_furniture else 1 - share for is_furniture, share in zip(furniture, linked)]
+
+
 class _Builder:
     def __init__(self, host: str):
         self.tree = PageTree([Node(xxhash.xxh3_64_intdigest(host.encode()), -1, "")], [])

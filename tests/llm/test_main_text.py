@@ -34,7 +34,8 @@ def texts_of(spark, pages: list[tuple], **settings) -> list[str]:
 
 
 def test_entropy_alone_removes_a_site_template(spark, as_if_huge):
-    articles = [article(n) + ["A line that many articles share."] * (n % 2) for n in range(30)] + [article(0)] * 20 + [[]]
+    articles = [article(n) + ["A line that many articles share."] * (n % 2) for n in range(30)]
+    articles += [article(0)] * 20 + [[]]
     pages = [(f"http://site.net/{n}", unmarked_page(n, blocks) + f"<!-- {n} -->") for n, blocks in enumerate(articles)]
     pages.append(("http://elsewhere.net/", "<div><div>Welcome</div></div><div>All rights reserved</div>"))
     expected = [*map("\n\n".join, articles), "Welcome\n\nAll rights reserved"]
@@ -45,7 +46,8 @@ def test_importance_is_the_entropy_of_styles_and_blocks(spark):
     bodies = ["<p>a</p>", "<p>a</p><p>b</p>", "<p>c</p>", "<h2>d</h2>"]
     pages = [(n, "http://s.net/", f"<div>{body}</div>") for n, body in enumerate(bodies + bodies[:1])]
     root, leaf = site_style_tree(table(spark, pages, "pages")).orderBy("styles").collect()
-    assert (root.parent, root.styles, root.content, leaf.parent, leaf.pages, leaf.styles) == (None, 1, None, root.node, 4, 3)
+    assert (root.parent, root.styles, root.content) == (None, 1, None)
+    assert (leaf.parent, leaf.pages, leaf.styles) == (root.node, 4, 3)
     styles, blocks = -sum(p * math.log(p, 4) for p in (0.5, 0.25, 0.25)), 1 - math.log(2, 4) / 4
     assert (leaf.presentation, leaf.content) == pytest.approx([(4 * styles + 2) / 6, (4 * blocks + 2) / 6])
 
@@ -86,8 +88,10 @@ def test_odd_pages_all_come_back(spark):
         ("http://deep.net/", "<div>" * 5000 + "deep</b></p><script>never closed", "deep"),
         ("http://long.net/", "<p>word" * 50_000, "\n\n".join(["word"] * 50_000)),
     ]
-    extracted = extract_main_text(with_clashing_columns(table(spark, [(None, *case[:2]) for case in cases], "pages")))
-    assert_same_rows(extracted.select("url", "html", "text"), cases)
+    pages = [(len(page) if page else None, url, page) for url, page, _ in cases]
+    extracted = extract_main_text(with_clashing_columns(table(spark, pages, "pages")))
+    expected = [(page_id, url, text) for (page_id, url, _), (*_, text) in zip(pages, cases)]
+    assert_same_rows(extracted.select("page_id", "url", "text"), expected)
     assert_columns_passed_through(extracted)
 
 
