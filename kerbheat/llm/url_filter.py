@@ -9,14 +9,15 @@ from kerbheat.llm.columns import ascii_lower, hand_back, set_aside, text_column
 from kerbheat.llm.urls import declared_aliases, parent_domains, url_address, url_host, url_path
 from kerbheat.plans.joins import lookup_join, salted_join
 from kerbheat.plans.lineage import materialise
-from kerbheat.plans.literals import literal_table
 
 ALLOW, BLOCK = "allow", "block"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """Rules given as ``(verdict, host, path)``, in the form that :func:`judge_urls` takes."""
-    return literal_table(spark, list(rules), "verdict string, host string, path string")
+    """A few rules, given as ``(verdict, host, path)``, as the table that :func:`judge_urls` takes."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    typed = listed.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(typed))
 
 
 def judge_urls(
