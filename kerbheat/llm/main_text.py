@@ -24,16 +24,20 @@ _ATTENUATION = 0.9
 # Every node is taken to have been seen on this many further pages, all different, so that little evidence can't
 # condemn it.
 _PRIOR_PAGES = 2
-# The weight of text outside a page's own article element, where it has one.
+# The weight of text outside a page's own article element. Where it has none, the element with its title counts as
+# that, and so does any other with this share of its text, which may be the article going on.
 _OUTSIDE_ARTICLE = 0.4
+_SEQUEL_SHARE = 0.25
 
 _PARSED = """struct<
     nodes: array<struct<
-        node: long, above: long, chars: long, weight: double, in_article: boolean, style: long, contents: array<long>>>,
+        node: long, above: long, chars: long, in_article: boolean, has_title: boolean, weight: double,
+        style: long, contents: array<long>>>,
     blocks: array<struct<owner: long, text: string>>>"""
 _NODE = pa.struct(
     dict.fromkeys(("node", "above", "chars"), pa.int64())
-    | {"weight": pa.float64(), "in_article": pa.bool_(), "style": pa.int64(), "contents": pa.list_(pa.int64())}
+    | dict.fromkeys(("in_article", "has_title"), pa.bool_())
+    | {"weight": pa.float64(), "style": pa.int64(), "contents": pa.list_(pa.int64())}
 )
 _BLOCK = pa.struct({"owner": pa.int64(), "text": pa.string()})
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
@@ -98,9 +102,10 @@ def _parse(host: str, html: str | None) -> tuple[list[tuple], list[tuple]]:
     contents = [set() for _ in tree.nodes]
     for owner, text in tree.blocks:
         contents[owner].add(_hash(text))
+    styles = [_hash(">".join(node.style)) for node in tree.nodes]
     nodes = [
-        (node.key >> 1, node.parent, node.chars, weight, node.in_article, _hash(">".join(node.style)), sorted(own))
-        for node, weight, own in zip(tree.nodes, markup_weights(tree.nodes), contents)
+        (node.key >> 1, node.parent, node.chars, node.in_article, node.has_title, weight, style, sorted(own))
+        for node, weight, style, own in zip(tree.nodes, markup_weights(tree.nodes), styles, contents)
     ]
     return nodes, tree.blocks
 
@@ -151,12 +156,21 @@ def _important(nodes: list[dict], site: list[dict], threshold: float, use_markup
 
     if use_markup:
         scores *= [node["weight"] for node in nodes]
-        outside, mass = np.array([not node["in_article"] for node in nodes]), scores * bulk
-        if mass[~outside].sum() > _OUTSIDE_ARTICLE * mass[outside].sum():
-            scores[outside] *= _OUTSIDE_ARTICLE
+        scores[_beside_article(nodes, scores * bulk)] *= _OUTSIDE_ARTICLE
     return ((scores > 0) & (scores >= threshold * scores[np.argmax(scores**2 * bulk)])).tolist()
 
 
+def _beside_article(nodes: list[dict], mass: np.ndarray) -> np.ndarray:
+    """The nodes outside what the page marks as its article, if that has enough ``mass`` of text to be believed."""
+    declared, titled = np.array([node["in_article"] for node in nodes]), np.zeros(len(nodes), bool)
+    for number, node in enumerate(nodes):
+        titled[number] = node["has_title"] or titled[max(node["above"], 0)]
+    for article, minor in ((declared, True), (titled, mass < _SEQUEL_SHARE * mass[titled].sum())):
+        if mass[article].sum() > _OUTSIDE_ARTICLE * mass[~article].sum():
+            return ~article & minor
+    return np.zeros(len(nodes), bool)
+
+
 def _composite(facts: dict, children: list[float]) -> float:
     """A leaf is as important as its content. Any other node blends its presentation with what it holds."""
     if not children:

@@ -108,7 +108,7 @@ class _Builder:
     def __init__(self, host: str):
         self.tree = PageTree([Node(xxhash.xxh3_64_intdigest(host.encode()), -1, "")], [])
         self._node = 0
-        self._unseen = False
+        self._unseen = self._after_break = False
         self._open: list[tuple[str, int, bool]] = []
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -116,6 +116,7 @@ class _Builder:
     def text(self, written: str) -> None:
         if not self._unseen:
             self._pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", written)))
+            self._after_break = self._after_break and text.isspace()
             if self._open_counts["a"]:
                 self.tree.nodes[self._node].link_chars += len(" ".join(text.split()))
 
@@ -132,7 +133,7 @@ class _Builder:
         if tag in _AREAS or tag in _BLOCKS:
             self.end_block()
         elif tag == "br":
-            self.text(" ")
+            self._break_line()
         if tag in _VOID or tag in ("html", "head", "body") or (attributes.endswith("/") and tag != "a"):
             return
         self._open.append((tag, self._node, self._unseen))
@@ -159,6 +160,13 @@ class _Builder:
             if closed == tag:
                 break
 
+    def _break_line(self) -> None:
+        """One line break is white space; a second right after it leaves a blank line, which ends the block."""
+        if self._after_break:
+            self.end_block()
+        self.text(" ")
+        self._after_break = True
+
     def _left_open(self, tag: str) -> bool:
         """Whether an element of this kind is open in the current area."""
         for opened, _, _ in reversed(self._open) if self._open_counts[tag] else ():

@@ -68,6 +68,16 @@ def test_markup_decides_where_a_site_gives_no_evidence(spark):
     assert set(others) == {f"{line(4)}\n\n{line(5)}"}
 
 
+def test_without_an_article_element_the_title_shows_where_the_article_is(spark):
+    def page(number: int) -> str:
+        first, second, third = (line(10 * number + n, 60) for n in range(3))
+        remarks = "".join(f"<div><p>{line(-10 * number - n - 1000, 12)}</div>" for n in range(3))
+        return f"<div><h1>No. {number}</h1>{first}<br> <br>{second}</div><div><p>{third}</div><div>{remarks}</div>"
+
+    expected = ["\n\n".join([f"No. {number}", *(line(10 * number + n, 60) for n in range(3))]) for number in range(5)]
+    assert texts_of(spark, [(f"http://site.net/{number}", page(number)) for number in range(5)]) == expected
+
+
 def test_every_page_gives_exactly_its_article(spark, medium_dir):
     expected = []
     for page_id, url, page in read_rows(medium_dir, "pages"):
