@@ -62,17 +62,20 @@ def bounded_join(
     return lookup_join(rows, lookup, keys, how, max_rows * (len(lookup.columns) + 1) * _WORD_BYTES)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over as many tasks as its share calls for.
 
-    Only the hot keys' ``lookup`` rows are copied. A stream's load isn't known ahead, so there every key is
-    spread alike.
+    Only the hot keys' ``lookup`` rows are copied. They are found in ``counts``, the ``count`` of rows for each key,
+    or without that by one more pass over ``rows``. A stream's load isn't known ahead, so there every key is spread
+    alike.
     """
     keys = list(keys)
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
+        hot = F.broadcast(_hot_keys(rows, keys, counts))
         rows, lookup = rows.join(hot, keys, "left"), lookup.join(hot, keys, "left")
         salts = F.coalesce("_salts", F.lit(1))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
@@ -119,13 +122,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: list[str], counts: DataFrame | None) -> DataFrame:
     """Keys that would fill more than half a shuffle partition: fewer than twice the number of partitions.
 
     The sample decides only how work is spread, never which rows are joined.
     """
     slots = 2 * task_count(rows.sparkSession)
-    loads = rows.select(keys).sample(_LOAD_SAMPLE, seed=0).groupBy(keys).agg(F.count("*").alias("_load"))
+    if counts is None:
+        counts = rows.select(keys).sample(_LOAD_SAMPLE, seed=0).groupBy(keys).count()
+    loads = counts.select(*keys, F.col("count").alias("_load"))
     shares = with_summary(loads, loads.agg(F.sum("_load").alias("_total")))
     salts = F.ceil(F.col("_load") * slots / F.col("_total")).cast("int")
     return materialise(shares.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
