@@ -95,7 +95,7 @@ def assert_columns_passed_through(result: DataFrame, *added: str) -> None:
     found = result.toArrow()
     assert len({name.lower() for name in found.column_names}) == found.num_columns
     for name in CLASHING_NAMES:
-        assert (set(found[name].to_pylist()) == {"mine"}) != (name in added), name
+        assert {value == "mine" for value in found[name].to_pylist()} == {name not in added}, name
 
 
 def write_corpus(folder: Path, **tables: Iterable[tuple | dict]) -> str:
