@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbheat.llm.batches import SLICE_BYTES, cut_at, offsets_of, slabs, text_slices
+from kerbheat.llm.batches import SLICE_BYTES, cut_at, offsets_of, slabs, small_batches, text_slices
 from kerbheat.llm.columns import text_column
 from kerbheat.llm.packed_ids import DOCUMENT, TokenFile, bits_for, write_token_file
 from kerbheat.llm.tokenization import TextEncoder
@@ -58,7 +58,8 @@ def write_token_files(
     texts = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     texts = texts.select("doc_id", F.make_valid_utf8("text").alias("text"))
     write = partial(_write, folder=qualified(spark, folder), definition=definition, end_id=end_id, file_ids=file_ids)
-    files = materialise(texts.mapInArrow(write, _FILE))
+    with small_batches(spark):
+        files = materialise(texts.mapInArrow(write, _FILE))
 
     totals = files.groupBy("task").agg(F.sum("n_tokens").alias("total"))
     shifts = totals.select("task", (F.sum("total").over(Window.orderBy("task")) - F.col("total")).alias("shift"))
