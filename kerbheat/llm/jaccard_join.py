@@ -44,6 +44,8 @@ _SAMPLED_PER_BLOCK = 64
 _MAX_COMMON_GRAMS = 1 << 21
 _COMMON_HOME = -1
 _MOST_TASKS = 1 << 17
+# A cell of a block of rows, two of which meet, takes the memory of this many entries of a block of columns.
+_CELL_ENTRIES = 4
 _SLAB_CELLS = 1 << 21
 _DENSE_SHARE = 1 / 256
 
@@ -54,7 +56,7 @@ def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    block_entries: int = 1 << 20,
+    block_entries: int = 1 << 21,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``n_links`` to ``docs`` (doc_id, text).
@@ -69,9 +71,9 @@ def similarity_classes(
     id is never the smallest, so ``component_id`` is null only where all are. Results replace input columns of
     their names.
     """
-    classes = _classify(docs, shingle_words, threshold, block_entries, block_rows)
+    classes = materialise(_classify(docs, shingle_words, threshold, block_entries, block_rows))
     rows = set_aside(docs, text_key=fingerprint(text_column()), doc_id=F.col("doc_id"))
-    rows = salted_join(rows, classes.drop("leads"), ["text_key"])
+    rows = salted_join(rows, classes, ["text_key"], counts=classes.withColumnRenamed("copies", "count"))
     component_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return hand_back(rows.withColumn("component_id", component_id), docs, "n_shingles", "component_id", "n_links")
 
@@ -80,7 +82,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    block_entries: int = 1 << 20,
+    block_entries: int = 1 << 21,
     block_rows: int = 1024,
 ) -> DataFrame:
     """One unchanged row of each class of :func:`similarity_classes`: one with the smallest id.
@@ -120,7 +122,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 
 def _classify(docs: DataFrame, shingle_words: int, threshold: float, block_entries: int, block_rows: int) -> DataFrame:
-    """For each distinct text: its size, its links, its class's ``first_id``, and whether it ``leads`` the class."""
+    """For each distinct text: its copies, size and links, its class's ``first_id``, and whether it ``leads`` that."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -138,6 +140,7 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, block_entri
     others = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     return salted_join(members, firsts, ["component"], "left").select(
         "text_key",
+        "copies",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, others).otherwise(0).alias("n_links"),
         F.coalesce("first.doc_id", "doc_id").alias("first_id"),
@@ -254,8 +257,8 @@ def _candidate_rows(entries: DataFrame, texts: DataFrame, ratio: Fraction) -> Da
     A link needs an overlap of ``threshold`` times the row's size. So the rarest column that two linked rows share
     has, with the commoner ones, at least that much weight in both, and they meet at its home.
     """
-    cells = entries.groupBy("row", "frequency", "column", "home").agg(F.sum("weight").alias("weight"))
-    cells = cells.join(texts.select("row", "size", "copies"), "row")
+    cells = entries.repartition("row").groupBy("row", "frequency", "column", "home")
+    cells = cells.agg(F.sum("weight").alias("weight")).join(texts.select("row", "size", "copies"), "row")
     from_commonest = Window.partitionBy("row").orderBy(F.desc("frequency"), "column")
     enough = F.sum("weight").over(from_commonest) * ratio.denominator >= F.col("size") * ratio.numerator
     rows = cells.withColumn("home", F.when(enough, F.col("home"))).groupBy("row", "size", "copies")
@@ -291,7 +294,7 @@ def _block_pairs(rows: DataFrame, block_entries: int, block_rows: int) -> DataFr
     """Each home's rows in blocks of bounded size, with a copy of a block for every block that it has to meet."""
     rows = rows.withColumn("home", F.explode("homes"))
     loads = rows.groupBy("home").agg(F.count("*").alias("rows"), F.sum(F.size("cells")).alias("entries"))
-    blocks = F.ceil(F.greatest(F.col("rows") / block_rows, F.col("entries") / block_entries))
+    blocks = F.ceil(F.greatest(F.col("rows") / block_rows, F.col("entries") * _CELL_ENTRIES / block_entries))
     loads = loads.where(F.col("rows") > 1).select("home", F.least(blocks, "rows").alias("blocks"))
     rows = lookup_join(rows, loads, ["home"]).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
