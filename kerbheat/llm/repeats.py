@@ -8,7 +8,7 @@ transform and common prefixes, built column by column, decide which windows are
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -24,11 +24,12 @@ from kerbheat.llm.batches import LARGE_ROWS, run_starts, scramble, text_bytes, t
 from kerbheat.llm.collection_bwt import FIELD_TYPES, MAX_STRING_BYTES, SYMBOL_BYTES, Transform
 from kerbheat.llm.columns import KEY_BYTES, aside_name, fingerprint, hand_back, let, set_aside, text_column
 from kerbheat.llm.spans import SPANS_TYPE, merged_spans, unite_spans
-from kerbheat.plans.joins import lookup_join
+from kerbheat.plans.joins import lookup_join, possible_matches, salted_join
 from kerbheat.plans.lineage import Workspace, materialise
 from kerbheat.plans.parallel import task_count
 
 _ANCHOR_BYTES = 64
+_NO_ANCHOR = -1
 _TILE_WINDOWS = 1 << 16
 _COLLECTION_BYTES = 1 << 18
 _REFINEMENT_STEPS = (64, 8, 1)
@@ -41,10 +42,15 @@ _SPAN = "text_key binary, start long, end long"
 
 
 class _Collection(NamedTuple):
+    """The transform of some excerpts, and the text and the byte at which each begins."""
+
     places: np.ndarray
     transform: Transform
 
 
+_Loader = Callable[[Iterable[pa.RecordBatch]], Iterator[_Collection]]
+
+
 def remove_repeats(
     docs: DataFrame, min_length: int = 400, columns_per_pass: int = 32, max_excerpts_per_anchor: int = 512
 ) -> DataFrame:
@@ -64,19 +70,21 @@ def remove_repeats(
     if not 2 * SYMBOL_BYTES <= min_length <= MAX_STRING_BYTES // 2:
         raise ValueError(f"min_length must lie between {2 * SYMBOL_BYTES} and {MAX_STRING_BYTES // 2}")
     texts = docs.select(fingerprint(text_column()).alias("text_key"), _bytes(text_column()).alias("content"))
-    texts = texts.where(F.length("content") >= min_length)
     with Workspace(docs.sparkSession, "repeats") as workspace:
         outlines = workspace.table(texts.mapInArrow(partial(_outline, min_length=min_length), _OUTLINE))
-        excerpts = workspace.table(_fetch_shared(texts, outlines.dropna(), max_excerpts_per_anchor))
+        copies = materialise(outlines.where(F.col("start") == 0).groupBy("text_key").count())
+        by_text = _shared(outlines.dropna(), max_excerpts_per_anchor).groupBy("text_key")
+        wanted = by_text.agg(F.collect_set(F.struct("start", "length", "lead", "anchor", "crowded")).alias("wanted"))
+        excerpts = workspace.table(_fetch(texts, workspace.table(wanted), copies))
         excerpts, twins = _thin_out(excerpts, min_length, max_excerpts_per_anchor, workspace)
         spans = [
             _search(excerpts, min_length, columns_per_pass, workspace),
-            outlines.where(F.col("anchor").isNull()).select("text_key", "start", F.col("start") + F.col("length")),
+            outlines.where("anchor IS NULL AND length > 0").selectExpr("text_key", "start", "start + length"),
             *twins,
         ]
         by_text = reduce(DataFrame.union, spans).groupBy("text_key")
         removed = materialise(by_text.agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("removed")))
-    rows = lookup_join(set_aside(docs, text_key=fingerprint(text_column())), removed, ["text_key"], "left")
+    rows = salted_join(set_aside(docs, text_key=fingerprint(text_column())), removed, ["text_key"], "left", copies)
     rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS_TYPE)))
     kept = _without(_bytes(text_column(aside_name(docs, "text"))), F.col("removed"))
     return hand_back(rows.withColumn("kept_bytes", kept), docs, "removed", "kept_bytes")
@@ -96,19 +104,24 @@ def _without(content: Column, spans: Column) -> Column:
 
 
 def _outline(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """Where each excerpt lies, and how far into it its anchor does. A row without an anchor is a known repeat."""
+    """Where each excerpt lies, and how far into it its anchor does. Every text has one row that starts at 0.
+
+    A row without an anchor is a known repeat, or has no length and stands for a text shorter than a window.
+    """
     for batch in batches:
         for part in text_slices(batch["content"]):
             data, bounds = text_bytes(batch["content"][part])
             found = [_excerpts_of(data[first:end], min_length) for first, end in zip(bounds, bounds[1:])]
             start, length, lead, anchor = np.hstack(found)
             keys = batch["text_key"][part].take(np.repeat(np.arange(len(found)), [own.shape[1] for own in found]))
-            columns = {"start": start, "length": length, "lead": lead, "anchor": pa.array(anchor, mask=lead < 0)}
-            yield pa.record_batch({"text_key": keys, **columns})
+            anchor = pa.array(anchor, mask=lead == _NO_ANCHOR)
+            yield pa.record_batch({"text_key": keys, "start": start, "length": length, "lead": lead, "anchor": anchor})
 
 
 def _excerpts_of(text: np.ndarray, min_length: int) -> np.ndarray:
     """The rows start, length, lead and anchor, with a column for each excerpt. Every window is in exactly one."""
+    if len(text) < min_length:
+        return np.array([[0], [0], [_NO_ANCHOR], [0]])
     tiles = []
     for first in range(0, len(text) - min_length + 1, _TILE_WINDOWS):
         hashes, chosen = _anchors(text[first : first + _TILE_WINDOWS + min_length - 1], min_length)
@@ -127,7 +140,7 @@ def _excerpts_of(text: np.ndarray, min_length: int) -> np.ndarray:
         surplus.append(times > 2)
     starts, lengths = excerpts[:2, surplus]
     zeros, starts, ends = unite_spans(np.zeros_like(starts), starts, starts + lengths)
-    return np.hstack([excerpts[:, np.logical_not(surplus)], [starts, ends - starts, zeros - 1, zeros]])
+    return np.hstack([excerpts[:, np.logical_not(surplus)], [starts, ends - starts, zeros + _NO_ANCHOR, zeros]])
 
 
 def _anchors(text: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,10 +157,8 @@ def _anchors(text: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]
     return hashes.view(np.int64), lowest.view(np.int64) & 0xFFFFFFFF
 
 
-def _fetch_shared(texts: DataFrame, outlines: DataFrame, crowd: int) -> DataFrame:
-    """The excerpts whose anchor occurs again, with their ``content``: once for every row that has the text."""
-    wanted = _shared(outlines, crowd).groupBy("text_key")
-    wanted = wanted.agg(F.collect_set(F.struct("start", "length", "lead", "anchor", "crowded")).alias("wanted"))
+def _fetch(texts: DataFrame, wanted: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``wanted`` excerpts with their ``content``, once for every row that has the text. Other texts stay put."""
 
     def cut(content: Column) -> Column:
         def with_content(at: Column) -> Column:
@@ -155,13 +166,14 @@ def _fetch_shared(texts: DataFrame, outlines: DataFrame, crowd: int) -> DataFram
 
         return F.transform(F.sort_array("wanted"), with_content)
 
-    fetched = lookup_join(texts, wanted, ["text_key"]).select("text_key", F.inline(let(F.col("content"), cut)))
-    return fetched.drop("length")
+    fetched = salted_join(possible_matches(texts, wanted, ["text_key"]), wanted, ["text_key"], counts=copies)
+    return fetched.select("text_key", F.inline(let(F.col("content"), cut))).drop("length")
 
 
 def _shared(excerpts: DataFrame, crowd: int) -> DataFrame:
+    """The excerpts whose anchor occurs again, and whether that anchor is ``crowded``."""
     counts = excerpts.groupBy("anchor").count().where(F.col("count") > 1)
-    return lookup_join(excerpts, counts.select("anchor", (F.col("count") > crowd).alias("crowded")), ["anchor"])
+    return salted_join(excerpts, counts.select("anchor", (F.col("count") > crowd).alias("crowded")), ["anchor"])
 
 
 def _thin_out(
@@ -242,14 +254,16 @@ def _restore(batches: Iterable[pa.RecordBatch]) -> Iterator[_Collection]:
             yield _Collection(np.frombuffer(batch["places"][row].as_py(), _PLACE), Transform(**fields))
 
 
-def _pass(batches: Iterator[pa.RecordBatch], load, columns: int) -> Iterator[pa.RecordBatch]:
+def _pass(batches: Iterator[pa.RecordBatch], load: _Loader, columns: int) -> Iterator[pa.RecordBatch]:
     for places, transform in load(batches):
         fields = collection_bwt.advance(transform, columns)._asdict()
         saved = {name: [values.astype(FIELD_TYPES[name], copy=False).tobytes()] for name, values in fields.items()}
         yield pa.record_batch({"places": [places.tobytes()], **saved})
 
 
-def _last_pass(batches: Iterator[pa.RecordBatch], load, columns: int, min_length: int) -> Iterator[pa.RecordBatch]:
+def _last_pass(
+    batches: Iterator[pa.RecordBatch], load: _Loader, columns: int, min_length: int
+) -> Iterator[pa.RecordBatch]:
     for places, transform in load(batches):
         numbers, offsets = collection_bwt.repeated_windows(collection_bwt.advance(transform, columns), min_length)
         numbers, starts, ends = unite_spans(numbers, offsets, offsets + min_length)
