@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from kerbheat.plans.parallel import using_setting
 
 SLICE_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch only once it is over the limit; this leaves room for the last text within one slice.
+BATCH_BYTES = SLICE_BYTES * 7 // 8
 
 # Parquet options for rows of megabytes: small row groups, since Spark reads thousands of a group's rows at once.
 LARGE_ROWS = {
@@ -22,7 +25,7 @@ LARGE_ROWS = {
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the jobs run inside hand texts to Python a slice at a time, which spares both sides large buffers."""
-    return using_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES * 7 // 8)
+    return using_setting(spark, BATCH_SETTING, BATCH_BYTES)
 
 
 def slabs(costs: np.ndarray, limit: int) -> Iterator[slice]:
