@@ -8,9 +8,12 @@ rows and further columns; all but the last return rows of their input unchanged.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbheat.llm.batches import BATCH_BYTES, BATCH_SETTING
 from kerbheat.llm.decontamination import drop_contaminated
 from kerbheat.llm.jaccard_join import drop_near_duplicates
 from kerbheat.llm.language import fit_language_model, keep_identified
@@ -23,7 +26,21 @@ from kerbheat.session import get_session
 
 MIN_LANGUAGE_SCORE = 0.05
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python a few megabytes at a time, also when the stage's result is written."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that resemble none of them.
 
@@ -33,11 +50,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each class of exact and near copies. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
@@ -46,6 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its weight. A second copy is a second, equal row.
 
@@ -54,6 +74,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_VOLUME, MAX_COPIES)
 
 
+@in_small_batches
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, also a repeated one, its ``shard`` and ``slot``, with its size, tokens and checksum."""
     return shard_documents(docs, SHARDS)
