@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbheat.functions.arrays import unite
@@ -35,7 +35,7 @@ from kerbheat.llm.batches import (
 from kerbheat.llm.columns import fingerprint, hand_back, set_aside, text_column, uniform
 from kerbheat.llm.words import NOT_SPACE, split_words
 from kerbheat.operators.components import connected_components
-from kerbheat.plans.joins import lookup_join, salted_join
+from kerbheat.plans.joins import lookup_join, salted_join, with_summary
 from kerbheat.plans.lineage import materialise
 from kerbheat.plans.parallel import task_count
 
@@ -274,7 +274,7 @@ def _linked_rows(rows: DataFrame, ratio: Fraction, block_entries: int, block_row
     """
     kinds = rows.groupBy("size", "homes", "cells").agg(F.min("row").alias("row"), F.sum("copies").alias("copies"))
     kinds = materialise(kinds)
-    pairs = _block_pairs(kinds, block_entries, block_rows).groupBy("home", "left", "right")
+    pairs = _block_pairs(kinds, block_entries, block_rows)
     links = materialise(pairs.applyInArrow(lambda pair: _link(pair, ratio), "row long, root long, links long"))
     components = connected_components(links.select("row", "root")).toDF("row", "component")
     outward = links.groupBy("row").agg(F.sum("links").alias("links")).join(components, "row")
@@ -290,15 +290,25 @@ def _linked_rows(rows: DataFrame, ratio: Fraction, block_entries: int, block_row
     return members.select("row", "component", total.alias("links"))
 
 
-def _block_pairs(rows: DataFrame, block_entries: int, block_rows: int) -> DataFrame:
-    """Each home's rows in blocks of bounded size, with a copy of a block for every block that it has to meet."""
+def _block_pairs(rows: DataFrame, block_entries: int, block_rows: int) -> GroupedData:
+    """Each home's rows in blocks of bounded size, with a copy of a block for every block that it has to meet.
+
+    A home with a large share of all rows is cut finer still, until its pairs of blocks fill that share of the tasks.
+    """
+    tasks, left, right = task_count(rows.sparkSession), F.col("left"), F.col("right")
     rows = rows.withColumn("home", F.explode("homes"))
     loads = rows.groupBy("home").agg(F.count("*").alias("rows"), F.sum(F.size("cells")).alias("entries"))
-    blocks = F.ceil(F.greatest(F.col("rows") / block_rows, F.col("entries") * _CELL_ENTRIES / block_entries))
-    loads = loads.where(F.col("rows") > 1).select("home", F.least(blocks, "rows").alias("blocks"))
-    rows = lookup_join(rows, loads, ["home"]).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+    loads = loads.where(F.col("rows") > 1)
+    for_memory = F.ceil(F.greatest(F.col("rows") / block_rows, F.col("entries") * _CELL_ENTRIES / block_entries))
+    for_balance = F.floor(F.sqrt(2 * tasks * F.col("rows") / F.col("total")))
+    blocks = F.least(F.greatest(for_memory, for_balance), "rows").alias("blocks")
+    loads = with_summary(loads, loads.agg(F.sum("rows").alias("total")))
+    rows = lookup_join(rows, loads.select("home", blocks), ["home"])
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return rows.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    rows = rows.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    task = F.pmod(F.hash("home") + F.shiftright(right * (right + 1), 1) + left, F.lit(tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "home", "left", "right")
 
 
 class _Sparse(NamedTuple):
