@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbheat.llm import collection_bwt
@@ -171,9 +171,16 @@ def _fetch(texts: DataFrame, wanted: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _shared(excerpts: DataFrame, crowd: int) -> DataFrame:
-    """The excerpts whose anchor occurs again, and whether that anchor is ``crowded``."""
-    counts = excerpts.groupBy("anchor").count().where(F.col("count") > 1)
-    return salted_join(excerpts, counts.select("anchor", (F.col("count") > crowd).alias("crowded")), ["anchor"])
+    """The excerpts whose anchor occurs again, and whether that anchor is ``crowded``.
+
+    Crowded anchors are found first and stay spread out, so that only small groups are brought together.
+    """
+    crowds = excerpts.groupBy("anchor").count().where(F.col("count") > crowd)
+    crowded = F.col("count").isNotNull()
+    marked = lookup_join(excerpts, crowds, ["anchor"], "left")
+    marked = marked.withColumns({"crowded": crowded, "origin": F.when(crowded, F.spark_partition_id())})
+    counted = marked.withColumn("count", F.count("*").over(Window.partitionBy("anchor", "origin")))
+    return counted.where(F.col("crowded") | (F.col("count") > 1)).drop("count", "origin")
 
 
 def _thin_out(
