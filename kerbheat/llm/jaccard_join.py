@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbheat.functions.arrays import unite
@@ -35,7 +35,7 @@ from kerbheat.llm.batches import (
 from kerbheat.llm.columns import fingerprint, hand_back, set_aside, text_column, uniform
 from kerbheat.llm.words import NOT_SPACE, split_words
 from kerbheat.operators.components import connected_components
-from kerbheat.plans.joins import lookup_join, salted_join, with_summary
+from kerbheat.plans.joins import lookup_join, measure_bytes, salted_join, with_summary
 from kerbheat.plans.lineage import materialise
 from kerbheat.plans.parallel import task_count
 
@@ -46,12 +46,25 @@ _COMMON_HOME = -1
 _MOST_TASKS = 1 << 17
 # A cell of a block of rows, two of which meet, takes the memory of this many entries of a block of columns.
 _CELL_ENTRIES = 4
+# Beyond this many full blocks in one home, a second pass is cheaper than multiplying every two of them.
+_CROWDED_BLOCKS = 32
 _SLAB_CELLS = 1 << 21
 _DENSE_SHARE = 1 / 256
 
 _ENTRY = "row long, column long, frequency long, home long, weight long"
 
 
+class _BlockSize(NamedTuple):
+    """The ``entries`` of a block of columns, and the most ``rows`` of a block of rows."""
+
+    entries: int
+    rows: int
+
+    def blocks_for(self, rows: Column, cells: Column) -> Column:
+        """How many blocks it takes to hold ``rows`` that have ``cells`` in all."""
+        return F.ceil(F.greatest(rows / self.rows, cells * _CELL_ENTRIES / self.entries))
+
+
 def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -71,7 +84,8 @@ def similarity_classes(
     id is never the smallest, so ``component_id`` is null only where all are. Results replace input columns of
     their names.
     """
-    classes = materialise(_classify(docs, shingle_words, threshold, block_entries, block_rows))
+    block_size = _BlockSize(block_entries, block_rows)
+    classes = materialise(_classify(docs, shingle_words, threshold, block_size, count_links=True))
     rows = set_aside(docs, text_key=fingerprint(text_column()), doc_id=F.col("doc_id"))
     rows = salted_join(rows, classes, ["text_key"], counts=classes.withColumnRenamed("copies", "count"))
     component_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
@@ -87,9 +101,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each class of :func:`similarity_classes`: one with the smallest id.
 
-    Rows without words are classes of their own, so all of them stay.
+    Rows without words are classes of their own, so all of them stay. The classes are exact, but as links needn't be
+    counted, most pairs within a very large class are never multiplied.
     """
-    classes = _classify(docs, shingle_words, threshold, block_entries, block_rows)
+    classes = _classify(docs, shingle_words, threshold, _BlockSize(block_entries, block_rows), count_links=False)
     linked = classes.where(F.col("n_links") > 0).select("text_key", "leads", "first_id")
     rows = set_aside(docs, text_key=fingerprint(text_column()), doc_id=F.col("doc_id"))
     rows = lookup_join(rows, linked, ["text_key"], "left")
@@ -121,17 +136,22 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return hashes[distinct], np.diff(offsets_of(distinct)[ends])
 
 
-def _classify(docs: DataFrame, shingle_words: int, threshold: float, block_entries: int, block_rows: int) -> DataFrame:
-    """For each distinct text: its copies, size and links, its class's ``first_id``, and whether it ``leads`` that."""
+def _classify(
+    docs: DataFrame, shingle_words: int, threshold: float, block_size: _BlockSize, count_links: bool
+) -> DataFrame:
+    """For each distinct text: its copies, size and links, its class's ``first_id``, and whether it ``leads`` that.
+
+    Without ``count_links``, ``n_links`` only tells by being above 0 that a text has any.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     keyed = docs.select(fingerprint(text_column()).alias("text_key"), "doc_id", text_column().alias("text"))
     with small_batches(docs.sparkSession):
-        texts = _distinct_texts(keyed, shingle_words, min(1.0, _SAMPLED_PER_BLOCK / block_entries))
-        entries = _shared_entries(keyed, texts, shingle_words, block_entries)
+        texts = _distinct_texts(keyed, shingle_words, min(1.0, _SAMPLED_PER_BLOCK / block_size.entries))
+        entries = _shared_entries(keyed, texts, shingle_words, block_size.entries)
         rows = materialise(_candidate_rows(entries, texts, ratio))
-    linked = _linked_rows(rows, ratio, block_entries, block_rows)
+    linked = _linked_rows(rows, ratio, block_size, count_links)
 
     members = materialise(texts.drop("sample").join(linked, "row", "left"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
@@ -259,14 +279,19 @@ def _candidate_rows(entries: DataFrame, texts: DataFrame, ratio: Fraction) -> Da
     """
     cells = entries.repartition("row").groupBy("row", "frequency", "column", "home")
     cells = cells.agg(F.sum("weight").alias("weight")).join(texts.select("row", "size", "copies"), "row")
-    from_commonest = Window.partitionBy("row").orderBy(F.desc("frequency"), "column")
-    enough = F.sum("weight").over(from_commonest) * ratio.denominator >= F.col("size") * ratio.numerator
+    enough = _enough_for_a_link(ratio, F.desc("frequency"), "column")
     rows = cells.withColumn("home", F.when(enough, F.col("home"))).groupBy("row", "size", "copies")
     homes, cells = F.collect_set("home"), F.collect_list(F.struct("column", "weight"))
     return rows.agg(F.sort_array(homes).alias("homes"), F.sort_array(cells).alias("cells")).where(F.size("homes") > 0)
 
 
-def _linked_rows(rows: DataFrame, ratio: Fraction, block_entries: int, block_rows: int) -> DataFrame:
+def _enough_for_a_link(ratio: Fraction, *order: Column | str) -> Column:
+    """Whether a cell, with those before it in ``order``, has the ``weight`` that any link of its row needs."""
+    so_far = F.sum("weight").over(Window.partitionBy("row").orderBy(*order))
+    return so_far * ratio.denominator >= F.col("size") * ratio.numerator
+
+
+def _linked_rows(rows: DataFrame, ratio: Fraction, block_size: _BlockSize, count_links: bool) -> DataFrame:
     """The ``component`` and the number of ``links`` of each row that has any.
 
     Texts that differ only in n-grams of their own, such as one page with ever new timestamps, have equal rows by
@@ -274,8 +299,7 @@ def _linked_rows(rows: DataFrame, ratio: Fraction, block_entries: int, block_row
     """
     kinds = rows.groupBy("size", "homes", "cells").agg(F.min("row").alias("row"), F.sum("copies").alias("copies"))
     kinds = materialise(kinds)
-    pairs = _block_pairs(kinds, block_entries, block_rows)
-    links = materialise(pairs.applyInArrow(lambda pair: _link(pair, ratio), "row long, root long, links long"))
+    links = _find_links(kinds, ratio, block_size, count_links)
     components = connected_components(links.select("row", "root")).toDF("row", "component")
     outward = links.groupBy("row").agg(F.sum("links").alias("links")).join(components, "row")
 
@@ -290,25 +314,87 @@ def _linked_rows(rows: DataFrame, ratio: Fraction, block_entries: int, block_row
     return members.select("row", "component", total.alias("links"))
 
 
-def _block_pairs(rows: DataFrame, block_entries: int, block_rows: int) -> GroupedData:
-    """Each home's rows in blocks of bounded size, with a copy of a block for every block that it has to meet.
+def _find_links(rows: DataFrame, ratio: Fraction, block_size: _BlockSize, count_links: bool) -> DataFrame:
+    """Multiply every two blocks of each home.
 
-    A home with a large share of all rows is cut finer still, until its pairs of blocks fill that share of the tasks.
+    Without ``count_links``, a block of a crowded home meets only itself and its neighbours in a ring. That ties
+    nearly all of a large class into one part, and a second pass looks only for links between different parts.
+    """
+    block, blocks = F.col("block"), F.col("blocks")
+    visits = rows.withColumn("home", F.explode("homes"))
+    homes = materialise(_blocks_of_homes(visits, block_size))
+    visits = lookup_join(visits, homes, ["home"], lookup_bytes=measure_bytes(homes))
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("row"), blocks))
+    all_blocks = F.sequence(F.lit(0), blocks - 1)
+    if count_links or homes.where("crowded").isEmpty():
+        return _multiply_blocks(visits, all_blocks, ratio)
+
+    ring = F.array(*(F.pmod(block + step, blocks) for step in (-1, 0, 1)))
+    # A link is kept at any home that finds it, since its rows may not meet at their lowest.
+    visits = visits.withColumn("homes", F.array("home"))
+    links = _multiply_blocks(visits, F.when(F.col("crowded"), ring).otherwise(all_blocks), ratio)
+    parts = connected_components(links.select("row", "root")).toDF("row", "part")
+    crowd = rows.join(visits.where("crowded").select("row"), "row", "left_semi").join(parts, "row", "left")
+    crowd = materialise(crowd.withColumn("part", F.coalesce("part", "row")))
+    return links.union(_links_between_parts(crowd, ratio, block_size))
+
+
+def _blocks_of_homes(visits: DataFrame, block_size: _BlockSize) -> DataFrame:
+    """The number of ``blocks`` of each home where rows meet, and whether it is ``crowded``.
+
+    A home with a large share of all rows is cut finer than memory asks, until its pairs of blocks fill that share
+    of the tasks.
     """
-    tasks, left, right = task_count(rows.sparkSession), F.col("left"), F.col("right")
-    rows = rows.withColumn("home", F.explode("homes"))
-    loads = rows.groupBy("home").agg(F.count("*").alias("rows"), F.sum(F.size("cells")).alias("entries"))
+    loads = visits.groupBy("home").agg(F.count("*").alias("rows"), F.sum(F.size("cells")).alias("cells"))
     loads = loads.where(F.col("rows") > 1)
-    for_memory = F.ceil(F.greatest(F.col("rows") / block_rows, F.col("entries") * _CELL_ENTRIES / block_entries))
-    for_balance = F.floor(F.sqrt(2 * tasks * F.col("rows") / F.col("total")))
+    for_memory = block_size.blocks_for(F.col("rows"), F.col("cells"))
+    for_balance = F.floor(F.sqrt(2 * task_count(visits.sparkSession) * F.col("rows") / F.col("total")))
     blocks = F.least(F.greatest(for_memory, for_balance), "rows").alias("blocks")
     loads = with_summary(loads, loads.agg(F.sum("rows").alias("total")))
-    rows = lookup_join(rows, loads.select("home", blocks), ["home"])
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    return loads.select("home", blocks, (for_memory > _CROWDED_BLOCKS).alias("crowded"))
+
+
+def _links_between_parts(rows: DataFrame, ratio: Fraction, block_size: _BlockSize) -> DataFrame:
+    """Find every link between ``rows`` that differ in their ``part``, some of them more than once.
+
+    The guests at a part's home meet each other and the hosts. The hosts, its own rows, are connected already.
+    """
+    guest, guest_blocks, host_blocks = F.col("part") != F.col("home"), F.col("guest_blocks"), F.col("host_blocks")
+    visits = materialise(rows.drop("homes").join(_parts_to_visit(rows, ratio), "row"))
+
+    def blocks_of(kind: Column) -> Column:
+        return block_size.blocks_for(F.count_if(kind), F.sum(F.when(kind, F.size("cells"))))
+
+    homes = visits.groupBy("home").agg(blocks_of(guest).alias("guest_blocks"), blocks_of(~guest).alias("host_blocks"))
+    visits = lookup_join(visits, homes.where(guest_blocks > 0), ["home"])
+    draw = F.xxhash64("row")
+    block = F.when(guest, F.pmod(draw, guest_blocks)).otherwise(guest_blocks + F.pmod(draw, host_blocks))
+    partners = F.sequence(F.lit(0), guest_blocks + F.when(guest, host_blocks).otherwise(0) - 1)
+    return _multiply_blocks(visits.withColumns({"block": block, "homes": F.array("home")}), partners, ratio)
+
+
+def _parts_to_visit(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """The parts at whose ``home`` each ``row`` may find a link.
+
+    A column belongs to the largest part that has it. The bound of :func:`_candidate_rows` holds in any order of the
+    columns, so also from the largest owner down. Two classes that share only a passage thus never meet.
+    """
+    cells = lookup_join(rows, rows.groupBy("part").count(), ["part"])
+    cells = cells.select("row", "size", F.struct("count", "part").alias("holder"), F.inline("cells"))
+    owners = cells.groupBy("column").agg(F.max("holder").alias("owner"))
+    shares = lookup_join(cells.drop("holder"), owners, ["column"]).groupBy("row", "size", "owner")
+    home = F.when(_enough_for_a_link(ratio, F.desc("owner")), F.col("owner.part")).alias("home")
+    return shares.agg(F.sum("weight").alias("weight")).select("row", home).dropna()
+
+
+def _multiply_blocks(visits: DataFrame, partners: Column, ratio: Fraction) -> DataFrame:
+    """Copy each ``block`` of a ``home`` for every one of its ``partners``, which must list it too, and link them."""
+    tasks, left, right = task_count(visits.sparkSession), F.col("left"), F.col("right")
+    copies = visits.select("home", "block", "row", "size", "copies", "homes", "cells", F.explode(partners).alias("to"))
+    copies = copies.withColumns({"left": F.least("block", "to"), "right": F.greatest("block", "to")}).drop("to")
     task = F.pmod(F.hash("home") + F.shiftright(right * (right + 1), 1) + left, F.lit(tasks)).cast("int")
-    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "home", "left", "right")
+    pairs = copies.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "home", "left", "right")
+    return materialise(pairs.applyInArrow(lambda pair: _link(pair, ratio), "row long, root long, links long"))
 
 
 class _Sparse(NamedTuple):

@@ -87,5 +87,32 @@ def test_one_row_of_each_class_stays(spark):
     assert_columns_passed_through(kept)
 
 
+def test_large_classes_that_differ_in_shared_shingles_are_dropped_without_all_their_pairs(spark):
+    notice = prose(3, 10)
+    pages = [f"{prose(seed, 40)} {notice}" for seed in (1, 2)]
+    texts = [f"day{n % 30} {page} edition{n // 30}" for page in pages for n in range(900)]
+    with rows_moved(spark) as cost:
+        kept = drop_near_duplicates(table(spark, numbered(texts)), block_rows=5)
+        assert_same_rows(kept.select("doc_id"), [(0,), (900,)])
+    # To meet all 180 blocks of its class, each text would be shuffled 180 times.
+    assert cost["shuffled"] < 90 * len(texts)
+
+
+def test_links_between_far_blocks_of_a_crowded_home_still_join_their_classes(spark):
+    def around(hub: list[str], name: str, count: int, more: int) -> list[list[str]]:
+        """Texts with ``more`` words than ``hub``, one of them shared with the next. Only the hub can link them."""
+        return [hub + [f"{name}{(more - 1) * at + n}" for n in range(more)] for at in range(count)]
+
+    short, long = ([f"w{n}" for n in range(size)] for size in (40, 60))
+    on_the_threshold = around(short, "a", 110, 10) + around(long, "b", 100, 15)
+    just_under = around(short, "c", 6, 11) + around(long, "d", 6, 16)
+    beyond_the_crowd = around(on_the_threshold[0], "e", 1, 5)
+    docs = as_documents([" ".join(words) for words in [short, long, *on_the_threshold, *just_under, *beyond_the_crowd]])
+    leaders = {(row[2],) for row in by_comparing_all_pairs(docs, width=1)}
+    assert len(leaders) == 2 + len(just_under)
+    kept = drop_near_duplicates(table(spark, docs), shingle_words=1, block_rows=3)
+    assert_same_rows(kept.select("doc_id"), list(leaders))
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert near_duplicate_classes(spark, write_corpus(tmp_path)).isEmpty()
