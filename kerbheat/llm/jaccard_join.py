@@ -44,6 +44,8 @@ _SAMPLED_PER_BLOCK = 64
 _MAX_COMMON_GRAMS = 1 << 21
 _COMMON_HOME = -1
 _MOST_TASKS = 1 << 17
+_EXPECTED_CLASHES = 1 << 17
+_LONG_WIDTH = 8
 # A cell of a block of rows, two of which meet, takes the memory of this many entries of a block of columns.
 _CELL_ENTRIES = 4
 # Beyond this many full blocks in one home, a second pass is cheaper than multiplying every two of them.
@@ -147,9 +149,10 @@ def _classify(
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     keyed = docs.select(fingerprint(text_column()).alias("text_key"), "doc_id", text_column().alias("text"))
+    width = _row_width(docs.count())
     with small_batches(docs.sparkSession):
-        texts = _distinct_texts(keyed, shingle_words, min(1.0, _SAMPLED_PER_BLOCK / block_size.entries))
-        entries = _shared_entries(keyed, texts, shingle_words, block_size.entries)
+        texts = _distinct_texts(keyed, shingle_words, min(1.0, _SAMPLED_PER_BLOCK / block_size.entries), width)
+        entries = _shared_entries(keyed, texts, shingle_words, block_size.entries, width)
         rows = materialise(_candidate_rows(entries, texts, ratio))
     linked = _linked_rows(rows, ratio, block_size, count_links)
 
@@ -168,8 +171,11 @@ def _classify(
     )
 
 
-def _distinct_texts(keyed: DataFrame, shingle_words: int, sample_share: float) -> DataFrame:
-    """The matrix ``row``, ``size``, ``copies`` and smallest id of each text. A few keep the text as a ``sample``."""
+def _distinct_texts(keyed: DataFrame, shingle_words: int, sample_share: float, width: int) -> DataFrame:
+    """The matrix ``row``, ``size``, ``copies`` and smallest id of each text. A few keep the text as a ``sample``.
+
+    Of texts whose short numbers clash, the first keeps it. The others get long ones, with their turn in front.
+    """
 
     def count(texts: pa.Array) -> pa.Array:
         sizes = [shingle_sets(texts[part], shingle_words)[1] for part in text_slices(texts)]
@@ -178,17 +184,26 @@ def _distinct_texts(keyed: DataFrame, shingle_words: int, sample_share: float) -
     size = F.arrow_udf(count, "long")("text").alias("size")
     sample = F.when(uniform("text_key") < sample_share, F.col("text")).alias("sample")
     texts = keyed.select("text_key", "doc_id", size, sample).groupBy("text_key", "size", "sample")
-    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).withColumn("row", _row_number(0))
-    clashes = F.count("*").over(Window.partitionBy("row")) > 1
-    return materialise(texts.withColumn("row", F.when(clashes, _row_number(1)).otherwise(F.col("row"))))
+    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    texts = texts.withColumn("row", _short_row_number(width))
+    turn = F.row_number().over(Window.partitionBy("row").orderBy("text_key")).cast("long") - 1
+    return materialise(texts.withColumn("row", F.shiftleft(turn, 8 * width) + F.col("row")))
+
+
+def _row_width(texts: int) -> int:
+    """The bytes of a short row number. Every entry is shuffled with one, so they are few, as long as few clash."""
+    enough = (width for width in range(4, _LONG_WIDTH) if math.comb(texts, 2) <= _EXPECTED_CLASHES * 256**width)
+    return next(enough, _LONG_WIDTH - 1)
 
 
-def _row_number(attempt: int) -> Column:
-    """Follows from the text, so texts need no join to learn it. The few whose numbers clash take a second."""
-    return F.shiftrightunsigned(F.xxhash64("text_key", F.lit(attempt)), 1)
+def _short_row_number(width: int) -> Column:
+    """Follows from the text, so texts need no join to learn it."""
+    return F.shiftrightunsigned(F.xxhash64("text_key"), 8 * (_LONG_WIDTH - width))
 
 
-def _shared_entries(keyed: DataFrame, texts: DataFrame, shingle_words: int, block_entries: int) -> DataFrame:
+def _shared_entries(
+    keyed: DataFrame, texts: DataFrame, shingle_words: int, block_entries: int, width: int
+) -> DataFrame:
     """The matrix without its single-entry columns and with equal columns merged.
 
     An n-gram so common that it would swell its block of columns skips that step and stays a column of its own.
@@ -206,41 +221,66 @@ def _shared_entries(keyed: DataFrame, texts: DataFrame, shingle_words: int, bloc
     total = texts.agg(F.sum("size")).first()[0] or 0
     blocks = max(math.ceil(total / block_entries), task_count(keyed.sparkSession))
 
-    renumbered = texts.where(F.col("row") != _row_number(0)).select("text_key", "row")
+    renumbered = texts.where(F.col("row") != _short_row_number(width)).select("text_key", "row")
     numbered = lookup_join(keyed, renumbered, ["text_key"], "left")
-    numbered = numbered.select(F.coalesce("row", _row_number(0)).alias("row"), "text")
-    cut = partial(_cut_by_column, shingle_words=shingle_words, blocks=blocks, common=common)
-    pieces = numbered.mapInArrow(cut, "block int, grams binary, rows binary")
+    numbered = numbered.select(F.coalesce("row", _short_row_number(width)).alias("row"), "text")
+    cut = partial(_cut_by_column, shingle_words=shingle_words, blocks=blocks, common=common, width=width)
+    pieces = numbered.mapInArrow(cut, "block int, width int, grams binary, rows binary")
     by_block = pieces.repartitionById(min(blocks, _MOST_TASKS), "block").groupBy("block")
     return by_block.applyInArrow(lambda block: _merge_columns(block, common), _ENTRY)
 
 
 def _cut_by_column(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, blocks: int, common: np.ndarray
+    batches: Iterator[pa.RecordBatch], shingle_words: int, blocks: int, common: np.ndarray, width: int
 ) -> Iterator[pa.RecordBatch]:
     """The entries of some rows at a time, packed into one piece for each block of columns. A task skips copies."""
     seen = set()
     for batch in batches:
         for part in text_slices(batch["text"]):
             places = {row: place for place, row in enumerate(batch["row"][part].to_pylist()) if row not in seen}
-            if not places:
-                continue
             seen.update(places)
-            grams, sizes = shingle_sets(batch["text"][part].take(list(places.values())), shingle_words)
-            rows = np.repeat(np.fromiter(places, np.int64), sizes)
-            salted = np.where(_among(grams, common), scramble(grams + rows.view(np.uint64)), grams)
-            homes = (salted % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
-            order = np.argsort(homes, kind="stable")
-            homes = homes[order]
-            bounds = np.append(np.flatnonzero(run_starts(homes)), len(homes))
-            packed = {name: cut_at(values[order], bounds) for name, values in (("grams", grams), ("rows", rows))}
-            packed = {name: values.cast(pa.binary()) for name, values in packed.items()}
-            yield pa.record_batch({"block": homes[bounds[:-1]].astype(np.int32), **packed})
+            long_rows = {row: places.pop(row) for row in list(places) if row >= 256**width}
+            for own, own_width in ((places, width), (long_rows, _LONG_WIDTH)):
+                if own:
+                    grams, sizes = shingle_sets(batch["text"][part].take(list(own.values())), shingle_words)
+                    yield _pack(grams, np.repeat(np.fromiter(own, "<u8"), sizes), own_width, blocks, common)
+
+
+def _pack(grams: np.ndarray, rows: np.ndarray, width: int, blocks: int, common: np.ndarray) -> pa.RecordBatch:
+    """One piece for each block that gets any of the entries, with ``width`` bytes for each of their ``rows``."""
+    salted = np.where(_among(grams, common), scramble(grams + rows), grams)
+    homes = (salted % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+    order = np.argsort(homes, kind="stable")
+    homes = homes[order]
+    bounds = np.append(np.flatnonzero(run_starts(homes)), len(homes))
+    low_bytes = rows[order].view(np.uint8).reshape(-1, _LONG_WIDTH)[:, :width].ravel()
+    return pa.record_batch(
+        {
+            "block": homes[bounds[:-1]].astype(np.int32),
+            "width": np.full(len(bounds) - 1, width, np.int32),
+            "grams": cut_at(grams[order], bounds).cast(pa.binary()),
+            "rows": cut_at(low_bytes, bounds * width).cast(pa.binary()),
+        }
+    )
+
+
+def _unpack(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and the rows of all entries in ``pieces``."""
+    pieces = pieces.sort_by("width")
+    grams, gram_bounds = text_bytes(pieces["grams"].combine_chunks())
+    low_bytes, bounds = text_bytes(pieces["rows"].combine_chunks())
+    grams, entry_bounds, widths = grams.view(np.uint64), gram_bounds // 8, pieces["width"].to_numpy()
+    rows = np.zeros((len(grams), _LONG_WIDTH), np.uint8)
+    for width in np.unique(widths):
+        first, end = np.searchsorted(widths, [width, width + 1])
+        own = slice(entry_bounds[first], entry_bounds[end])
+        rows[own, :width] = low_bytes[bounds[first] : bounds[end]].reshape(-1, width)
+    return grams, rows.view("<u8").ravel()
 
 
 def _merge_columns(block: pa.Table, common: np.ndarray) -> pa.Table:
     """A merged column is named by a hash of its rows, so it has one name in every block. Its home is its first row."""
-    grams, rows = (text_bytes(block[name].combine_chunks())[0].view(np.uint64) for name in ("grams", "rows"))
+    grams, rows = _unpack(block)
     order = np.argsort(grams)
     ordered = grams[order]
     bypassed, again = _among(ordered, common), ~run_starts(ordered)

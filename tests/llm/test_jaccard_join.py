@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbheat.llm import jaccard_join
@@ -52,8 +54,8 @@ def test_the_query_matches_its_sql(spark, medium_dir):
 
 
 def test_odd_rows_chains_and_the_exact_threshold_even_where_row_numbers_clash(spark, monkeypatch):
-    number = jaccard_join._row_number
-    monkeypatch.setattr(jaccard_join, "_row_number", lambda attempt: number(1) if attempt else number(0) % 40)
+    number = jaccard_join._short_row_number
+    monkeypatch.setattr(jaccard_join, "_short_row_number", lambda width: number(width) % 40)
     words = [f"w{n}" for n in range(500)]
     chain = [" ".join(words[at : at + 104]) for at in range(0, 200, 10)]
     on_and_under = [" ".join(words[first:end]) for first, end in ((400, 414), (400, 412), (450, 464), (450, 461))]
@@ -63,6 +65,17 @@ def test_odd_rows_chains_and_the_exact_threshold_even_where_row_numbers_clash(sp
     assert_columns_passed_through(classes, "component_id")
 
 
+@pytest.mark.parametrize(("texts", "width"), [(0, 4), (3 * 10**7, 4), (10**8, 5), (10**9, 6), (10**11, 7), (10**13, 7)])
+def test_row_numbers_widen_with_the_corpus_and_survive_packing(texts, width):
+    assert jaccard_join._row_width(texts) == width
+    rows = [0, 256**width - 1, 256**width, 2**63 - 1, 5, 6]
+    batch = pa.record_batch({"row": rows, "text": [prose(n, 30) for n in range(4)] + ["", None]})
+    pieces = jaccard_join._cut_by_column(iter([batch[:4], batch]), 5, 7, np.array([], np.uint64), width)
+    grams, sizes = jaccard_join.shingle_sets(batch["text"], 5)
+    unpacked = (values.tolist() for values in jaccard_join._unpack(pa.Table.from_batches(list(pieces))))
+    assert_same_rows(zip(*unpacked), zip(grams.tolist(), np.repeat(rows, sizes).tolist()))
+
+
 @pytest.mark.parametrize(("width", "percent", "block_entries", "block_rows"), [(5, 80, 100, 16), (1, 60, 5000, 50)])
 def test_small_blocks_and_common_shingles_lose_no_link(spark, as_if_huge, width, percent, block_entries, block_rows):
     base, notice = prose(1, 70), prose(2, 40)
