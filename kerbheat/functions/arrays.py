@@ -1,10 +1,12 @@
-"""Two NumPy helpers for the bounded chunks of rows that Spark hands to a task."""
+"""NumPy helpers for the bounded chunks of rows that Spark hands to a task."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
 _LEAF_POINTS = 128
+_NEAREST_LEAF_POINTS = 12
+_PAIRS_AT_ONCE = 8192
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -56,3 +58,66 @@ def points_in_boxes(
                 holds &= (lows[:, axis, None] <= values) & (highs[:, axis, None] >= values)
             matched = holds.any(axis=1)
             yield boxes[matched], members, holds[matched]
+
+
+def shortest_distances(origins: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    """A row for each of ``origins`` with its ``k`` shortest distances to ``points``, ascending, filled up with inf.
+
+    Both have a row for each axis. An origin starts with the points of its own leaf of a k-d tree, and then enters
+    only the nodes that are nearer than the longest of its distances so far. NaN is near nothing.
+    """
+    leaves, cuts, boxes = _kd_tree(points, max(_NEAREST_LEAF_POINTS, 2 * k))
+    everyone, home = np.arange(origins.shape[1]), np.zeros(origins.shape[1], np.int64)
+    for axis, cut in cuts:
+        home = 2 * home + (origins[axis[home], everyone] >= cut[home])
+
+    def squares_to(who: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        return sum((own[who, None] - theirs[leaf]) ** 2 for own, theirs in zip(origins, leaves))
+
+    best = np.fmin(np.sort(squares_to(everyone, home))[:, :k], np.inf)
+    pending = [(0, everyone, np.zeros_like(home))]
+    while pending:
+        level, who, node = pending.pop()
+        if len(who) > _PAIRS_AT_ONCE:
+            pending += zip((level, level), np.array_split(who, 2), np.array_split(node, 2))
+        elif level < len(boxes):
+            who, node = who.repeat(2), np.column_stack([2 * node, 2 * node + 1]).ravel()
+            at, (low, high) = origins.take(who, axis=1), boxes[level].take(node, axis=2)
+            near = np.flatnonzero(((at - at.clip(low, high)) ** 2).sum(axis=0) < best[who, -1])
+            pending.append((level + 1, who[near], node[near]))
+        else:
+            away = node != home[who]
+            _keep_least(best, who[away], squares_to(who[away], node[away]))
+    return np.sqrt(best)
+
+
+def _kd_tree(points: np.ndarray, leaf: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]:
+    """Halve ``points`` into equal leaves of at least ``leaf`` places, the spare ones NaN.
+
+    Also gives, for each halving, the axis and value at which each node was cut, and the bounds of the halves.
+    """
+    axes, count = points.shape
+    depth = max(count // leaf, 1).bit_length() - 1
+    spare = max(-count % (1 << depth), leaf - count)
+    nodes, cuts, boxes = np.pad(points, ((0, 0), (0, spare)), constant_values=np.nan)[:, None], [], []
+    while True:
+        low, high = np.fmin.reduce(nodes, axis=2), np.fmax.reduce(nodes, axis=2)
+        boxes.append(np.array([low, high]))
+        if len(cuts) == depth:
+            return nodes, cuts, boxes[1:]
+        axis, each, half = (high - low).argmax(axis=0), np.arange(nodes.shape[1]), nodes.shape[2] // 2
+        order = np.argpartition(nodes[axis, each], half) + 2 * half * each[:, None]
+        nodes = nodes.reshape(axes, -1).take(order.reshape(-1, half), axis=1)
+        cuts.append((axis, nodes[axis, 2 * each + 1, 0]))
+
+
+def _keep_least(best: np.ndarray, rows: np.ndarray, offers: np.ndarray) -> None:
+    """Merge each row of ``offers`` into the ascending row of ``best`` that ``rows`` names, which keeps its length."""
+    k = best.shape[1]
+    offer, place = np.nonzero(offers < best[rows, -1:])
+    rows, values = rows[offer], offers[offer, place]
+    values = values[np.lexsort((values, rows))]
+    rows, counts = np.unique(rows, return_counts=True)
+    least = values.take((counts.cumsum() - counts)[:, None] + np.arange(k), mode="clip")
+    least[np.arange(k) >= counts[:, None]] = np.inf
+    best[rows] = np.sort(np.hstack([best[rows], least]))[:, :k]

@@ -5,10 +5,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbheat.functions.geometry import MAX_LAT, MAX_LON
+
 # The curve runs through 4,096 by 4,096 squares of 0.1 degrees, which cover the earth, and is about 2 cm fine.
 _SQUARE_DEGREES = 0.1
 _SQUARE_BITS = 12
 _INNER_BITS = 19
+_BITS = _SQUARE_BITS + _INNER_BITS
 
 
 def hilbert_key(lon: Column, lat: Column) -> Column:
@@ -19,16 +22,46 @@ def hilbert_key(lon: Column, lat: Column) -> Column:
     return F.arrow_udf(_hilbert_keys, "long")(lon, lat)
 
 
-def _hilbert_keys(lon: pa.Array, lat: pa.Array) -> pa.Array:
-    bits = _SQUARE_BITS + _INNER_BITS
-    x, y = (
-        (np.floor(degrees.to_numpy() / _SQUARE_DEGREES * (1 << _INNER_BITS)) + (1 << bits - 1)).astype(np.uint32)
-        for degrees in (lon.fill_null(0), lat.fill_null(0))
+def stays_on_stretch(lon: np.ndarray, lat: np.ndarray, margin: np.ndarray, first: int, last: int) -> np.ndarray:
+    """Whether everything within ``margin`` of a position has a key above ``first`` and below ``last``.
+
+    The box around it meets at most four of the curve's squares that are wider than itself, one at each corner,
+    and the keys of such a square agree in their leading bits.
+    """
+    (west, east), (south, north) = (
+        [_steps(np.clip(degrees + offset, -limit, limit)) for offset in (-margin, margin)]
+        for degrees, limit in ((lon, MAX_LON), (lat, MAX_LAT))
     )
+    inner = 2 * _bit_length(np.maximum(east - west, north - south))
+    squares = np.array([_keys(x, y) >> inner for x in (west, east) for y in (south, north)])
+    return ((squares > first >> inner) & (squares < last >> inner)).all(axis=0)
+
+
+def stretch_blocks(keys: np.ndarray) -> np.ndarray:
+    """For each of the ascending ``keys``, a number for the largest block around it that their stretch fills.
+
+    A block is told by the highest bits in which its keys differ from the two ends.
+    """
+    return 64 * _bit_length(keys ^ keys[0]) + _bit_length(keys ^ keys[-1])
+
+
+def _hilbert_keys(lon: pa.Array, lat: pa.Array) -> pa.Array:
+    return pa.array(_keys(*(_steps(degrees.fill_null(0).to_numpy()) for degrees in (lon, lat))))
+
+
+def _steps(degrees: np.ndarray) -> np.ndarray:
+    return (np.floor(degrees / _SQUARE_DEGREES * (1 << _INNER_BITS)) + (1 << _BITS - 1)).astype(np.uint32)
+
+
+def _keys(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     keys = np.zeros(len(x), np.int64)
-    for bit in reversed(range(bits)):
+    for bit in reversed(range(_BITS)):
         east, north = (x >> bit) & 1, (y >> bit) & 1
         keys = (keys << 2) | ((3 * east) ^ north)
         # In the two southern quarters the curve is mirrored, along one diagonal or the other.
         x, y = np.where(north, x, y ^ -east), np.where(north, y, x ^ -east)
-    return pa.array(keys)
+    return keys
+
+
+def _bit_length(numbers: np.ndarray) -> np.ndarray:
+    return np.searchsorted(1 << np.arange(2 * _BITS, dtype=np.int64), numbers, side="right")

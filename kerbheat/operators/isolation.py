@@ -1,77 +1,112 @@
 """Exact distances from every position to its nearest others, however unevenly positions are spread.
 
-Positions are cut, along a Hilbert curve, into chunks of a few hundred. A position's nearest in its own chunk give
-a radius that its true nearest lie within, and it visits the other chunks that have positions within that reach.
-Every comparison is of at most one chunk with another, and hands on only the shortest distances.
+Positions are cut, along a Hilbert curve, into chunks of bounded size. A position's nearest in its own chunk give
+a radius that its true nearest lie within. Mostly that reach stays on the chunk's own stretch of the curve, which
+settles the position. Only those on a chunk's rim visit the other chunks that have positions within their reach.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbheat.functions.curves import hilbert_key
+from kerbheat.functions.arrays import shortest_distances
+from kerbheat.functions.curves import hilbert_key, stays_on_stretch, stretch_blocks
 from kerbheat.functions.geometry import MAX_LAT, MAX_LON, Box
 from kerbheat.operators.rectangle_index import RectangleIndex, merge_equal_points
-from kerbheat.plans.joins import lookup_join
+from kerbheat.plans.joins import lookup_join, measure_bytes
 from kerbheat.plans.lineage import materialise
-from kerbheat.plans.parallel import task_count
-from kerbheat.plans.ranking import in_even_parts
+from kerbheat.plans.parallel import in_chunks, task_count
 
 # Far more than rounding can move a coordinate or a distance, in degrees.
 _ROUNDING = 1e-11
 
+_PLACE = ["lon", "lat", "point_count"]
+_MEASURED = "lon double, lat double, point_count long, distances array<double>"
+_AT_HOME = f"{_MEASURED}, chunk long, block long, reach double"
+
 
-def nearest_distances(points: DataFrame, k: int = 5, chunk_size: int = 256) -> DataFrame:
+def nearest_distances(points: DataFrame, k: int = 5, chunk_size: int = 65_536) -> DataFrame:
     """Each distinct ``lon`` and ``lat`` with its ``point_count`` and ``distances`` to the ``k`` nearest others.
 
-    Distances are planar degrees, ascending, and fewer only if there are no more positions.
+    Distances are planar degrees, ascending, and fewer only if there are no more positions. A task searches at most
+    ``chunk_size`` positions at once, which doesn't change the result.
     """
-    positions = materialise(merge_equal_points(points).withColumn("key", hilbert_key(F.col("lon"), F.col("lat"))))
-    size = max(chunk_size, k + 1)
-    positions = in_even_parts(positions, ["key", "lon", "lat"], "chunk", lambda total: max(total // size, 1))
-    positions = positions.repartition(task_count(points.sparkSession), "chunk")
-    place = F.struct("lon", "lat", "point_count")
-    chunks = materialise(positions.groupBy("chunk").agg(F.collect_list(place).alias("residents")))
-    at_home = materialise(_compare(chunks.withColumn("visitors", F.col("residents")), k, skip=1))
+    size, order = max(chunk_size, k + 1), ["key", "lon", "lat"]
+    positions = merge_equal_points(points.select(F.col("lon").cast("double"), F.col("lat").cast("double")))
+    positions = positions.withColumn("key", hilbert_key(F.col("lon"), F.col("lat")))
+    positions = positions.repartitionByRange(task_count(points.sparkSession), *order).sortWithinPartitions(*order)
+    positions = positions.withColumn("serial", F.monotonically_increasing_id())
+    at_home = materialise(positions.mapInArrow(partial(_search_at_home, k=k, size=size), _AT_HOME))
 
-    earth = Box(*map(F.lit, (-MAX_LON, -MAX_LAT, MAX_LON, MAX_LAT)))
-    reach = Box.around(F.col("lon"), F.col("lat"), F.array_max("distances") + _ROUNDING).intersection(earth)
-    reaches = at_home.where(F.size("distances") > 0).withColumns(reach.columns()).drop("distances")
-    areas = RectangleIndex.build(materialise(_areas(positions)), "area")
-    visits = RectangleIndex.build(reaches, "visitor").join_rectangles(areas).select("visitor.*", "area.host")
-    visits = visits.where(F.col("host") != F.col("chunk")).groupBy("chunk", "host")
-    visits = visits.agg(F.collect_set(place).alias("visitors"))
-    abroad = _compare(lookup_join(visits, chunks.withColumnRenamed("chunk", "host"), ["host"]), k, skip=0)
+    on_rim = F.col("reach").isNotNull()
+    rim = materialise(at_home.where(on_rim))
+    abroad = _search_abroad(materialise(_visits(rim, at_home)), at_home, k, size)
     shortest = F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, k)
-    return at_home.union(abroad).groupBy("lon", "lat", "point_count").agg(shortest.alias("distances"))
+    merged = rim.select(*abroad.columns).union(abroad).groupBy(*_PLACE).agg(shortest.alias("distances"))
+    return at_home.where(~on_rim).select(*merged.columns).union(merged)
+
 
+def _search_at_home(batches: Iterator[pa.RecordBatch], k: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut positions that come in the curve's order into chunks, and measure each within its own.
+
+    ``reach`` is null for a settled position, and infinite for one whose chunk has too few others.
+    """
+    for held in in_chunks(batches, 3 * size):
+        for rows in np.array_split(np.arange(held.num_rows), -(-held.num_rows // size)):
+            chunk = held.slice(rows[0], len(rows))
+            places, keys = _coordinates(chunk), chunk["key"].to_numpy()
+            distances = shortest_distances(places, places, k + 1)
+            reach = distances[:, -1] + _ROUNDING
+            found = {
+                "distances": _as_lists(distances[:, 1:]),
+                "chunk": pa.repeat(chunk["serial"][0], len(rows)),
+                "block": stretch_blocks(keys),
+                "reach": pa.array(reach, mask=stays_on_stretch(*places, reach, keys[0], keys[-1])),
+            }
+            yield from pa.table({name: chunk[name] for name in _PLACE} | found).to_batches()
 
-def _areas(positions: DataFrame) -> DataFrame:
-    """A few boxes around the positions of each ``host`` chunk that hold no other chunk's.
 
-    One box would not do: a chunk of stray fixes can surround the whole city. Its stretch of the curve is cut into
-    the largest blocks that the curve fills, which are told by the highest bit in which a key differs from an end.
+def _visits(rim: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each position of the ``rim`` once for every other chunk, its ``host``, that may have positions in its reach.
+
+    A host is known by a box around each block of its stretch of the curve. One box would not do: a chunk of stray
+    fixes can surround the whole city.
     """
-    key, chunk = F.col("key"), Window.partitionBy("chunk")
-    first, last = (key.bitwiseXOR(end(key).over(chunk)) for end in (F.min, F.max))
-    blocks = positions.withColumns({"from_first": F.length(F.bin(first)), "from_last": F.length(F.bin(last))})
-    extent = Box.around(F.col("lon"), F.col("lat"), 0).envelope()
-    boxes = blocks.groupBy("chunk", "from_first", "from_last").agg(*extent)
-    return boxes.withColumnRenamed("chunk", "host").drop("from_first", "from_last")
-
-
-def _compare(meetings: DataFrame, k: int, skip: int) -> DataFrame:
-    """Each of a row's ``visitors`` with its ``k`` shortest distances to the ``residents``, after the first ``skip``."""
-
-    def shortest(visitors: pa.Array, residents: pa.Array) -> pa.Array:
-        found = []
-        for guests, hosts in zip(visitors, residents):
-            dx, dy = (np.subtract.outer(guests.values.field(axis), hosts.values.field(axis)) for axis in ("lon", "lat"))
-            found.append(np.sqrt(np.sort(dx * dx + dy * dy)[:, skip : skip + k]).tolist())
-        return pa.array(found, pa.list_(pa.list_(pa.float64())))
-
-    distances = F.arrow_udf(shortest, "array<array<double>>")("visitors", "residents")
-    measured = meetings.withColumn("distances", distances)
-    paired = measured.select("chunk", F.inline(F.arrays_zip("visitors", "distances")))
-    return paired.select("chunk", "visitors.*", "distances")
+    lon, lat = F.col("lon"), F.col("lat")
+    earth = Box(*map(F.lit, (-MAX_LON, -MAX_LAT, MAX_LON, MAX_LAT)))
+    reaches = rim.withColumns(Box.around(lon, lat, F.col("reach")).intersection(earth).columns())
+    visitors = RectangleIndex.build(reaches.drop("distances", "block", "reach"), "visitor")
+    boxes = positions.groupBy(F.col("chunk").alias("host"), "block").agg(*Box.around(lon, lat, 0).envelope())
+    areas = RectangleIndex.build(materialise(boxes.drop("block")), "area")
+    visits = visitors.join_rectangles(areas).select("visitor.*", "area.host")
+    return visits.where(F.col("host") != F.col("chunk")).select(*_PLACE, "host").distinct()
+
+
+def _search_abroad(visits: DataFrame, positions: DataFrame, k: int, size: int) -> DataFrame:
+    """Each visit with its ``k`` shortest distances in the host, which takes visitors in parties of about ``size``."""
+
+    def measure(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        distances = shortest_distances(_coordinates(guests), _coordinates(hosts), k)
+        return guests.select(_PLACE).append_column("distances", _as_lists(distances))
+
+    parties = materialise(visits.groupBy("host").agg(F.ceil(F.count("*") / size).alias("parties")))
+    with_parties = partial(lookup_join, lookup=parties, keys=["host"], lookup_bytes=measure_bytes(parties))
+    own_party, every_party = F.pmod(F.xxhash64("lon", "lat"), "parties"), F.sequence(F.lit(0), F.col("parties") - 1)
+    visitors = with_parties(visits).select("host", own_party.alias("party"), *_PLACE)
+    residents = with_parties(positions.select(F.col("chunk").alias("host"), "lon", "lat"))
+    residents = residents.select("host", F.explode(every_party).alias("party"), "lon", "lat")
+    meetings = visitors.groupBy("host", "party").cogroup(residents.groupBy("host", "party"))
+    return meetings.applyInArrow(measure, _MEASURED)
+
+
+def _coordinates(positions: pa.Table) -> np.ndarray:
+    return np.array([positions[axis].to_numpy() for axis in ("lon", "lat")])
+
+
+def _as_lists(distances: np.ndarray) -> pa.Array:
+    found = np.isfinite(distances)
+    return pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()).astype(np.int32), distances[found])

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbheat.functions.arrays import shortest_distances
 from kerbheat.functions.curves import hilbert_key
 from kerbheat.jobs.spatial_store import read_part_index, stored_points_in
 from kerbheat.operators.isolation import nearest_distances
 from kerbheat.operators.pair_counts import space_time_pairs
 from kerbheat.queries.inputs import POINTS_SQL
 from kerbheat.queries.points import build_spatial_store
-from tests.support import assert_same_rows, executed_plan, frame, points_frame, rows_of, sql_frame
+from tests.support import assert_same_rows, executed_plan, frame, points_frame, rows_moved, rows_of, sql_frame
 
 RNG = np.random.default_rng(0)
 LAYOUTS = {
@@ -66,6 +67,31 @@ def test_nearest_distances_equal_trying_all_pairs(spark, layout):
     assert_same_rows(found, zip(*positions.T.tolist(), counts.tolist(), distances.tolist()))
 
 
+def by_trying_all(origins: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    lons, lats = points.T.copy()
+    return np.array([np.sqrt(np.sort((lons - lon) ** 2 + (lats - lat) ** 2)[:k]) for lon, lat in origins])
+
+
+@pytest.mark.parametrize(("count", "k"), [(1, 1), (3, 5), (25, 6), (1537, 6), (3000, 40)])
+def test_the_search_in_a_chunk_equals_trying_all_pairs(count, k):
+    draw, angles = np.random.default_rng(count), np.arange(2500)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)]) + 50
+    points = draw.permutation(np.vstack([*LAYOUTS.values(), circle]))[:count]
+    origins = np.vstack([points, draw.normal(50, 1e-9, (500, 2)), draw.uniform(-90, 90, (500, 2))])
+    found = shortest_distances(origins.T, points.T, k)
+    assert np.array_equal(found[:, :count], by_trying_all(origins, points, k)) and np.isinf(found[:, count:]).all()
+
+
+def test_only_positions_on_the_rim_of_a_chunk_are_sent_to_others(spark, as_if_huge):
+    town = np.random.default_rng(1).normal((-74, 40.7), 0.01, (60_000, 2)).round(6)
+    positions = np.unique(np.vstack([town, LAYOUTS["town, lattice and strays"]]) + 0.0, axis=0)
+    with rows_moved(spark) as moved:
+        found = sorted(rows_of(nearest_distances(points_frame(spark, positions))))
+    assert [[lon, lat] for lon, lat, *_ in found] == positions.tolist()
+    assert [distances for *_, distances in found[::20]] == by_trying_all(positions[::20], positions, 6)[:, 1:].tolist()
+    assert moved["shuffled"] < 5 * len(positions)
+
+
 def test_pairs_on_the_edge_of_radius_and_lag_count(spark):
     start = datetime(2012, 1, 1, 0, 59)
     cells = [(0, 0, 0)] * 3 + [(3, -4, 24), (1, 1, 2), (40, 0, 26)]
