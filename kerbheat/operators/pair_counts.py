@@ -1,23 +1,30 @@
 """Over what distances and time lags events cluster: Ripley's K and the Knox ratio.
 
-Pairs are counted, never listed. Each cell's count is carried to the squares around it, and there multiplied by a
-moving sum over time, so the work grows with the occupied cells however busy they are.
+Pairs are counted, never listed. The grid is cut into patches of a fixed number of cells, and a cell's count is sent
+to its own patch and to those that it borders. There each count is multiplied by sums over time in the squares
+around it, so the work grows with the occupied cells however busy they are.
 """
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbheat.functions.logic import sum_if
+from kerbheat.functions.logic import all_of
 from kerbheat.grid import STREETS, STUDY_PERIOD, Grid
 from kerbheat.operators.cells import count_by_cell
 from kerbheat.plans.joins import with_summary
 from kerbheat.plans.lineage import materialise
+from kerbheat.plans.parallel import task_count
 
 STREET_HOURS = STREETS.over(STUDY_PERIOD.hours())
 
+_PATCH_SQUARES = 32
+_PATCH_STEPS = 512
+
 
 def space_time_pairs(
     events: DataFrame, grid: Grid = STREET_HOURS, radii: Sequence[int] = (1, 2, 5), lags: Sequence[int] = (1, 6, 24)
@@ -28,7 +35,8 @@ def space_time_pairs(
     grid's area times the share of all pairs that are close in space, without edge correction. ``knox_ratio`` is
     the close pairs over what independence of space and time would give. Either is null if its divisor is 0.
     """
-    cells = materialise(count_by_cell(events, grid))
+    # An axis that folds keeps events without a time. They share a step that is near no other.
+    cells = materialise(count_by_cell(events, grid).fillna({"z": grid.time.low - max(lags) - 1}))
     total = F.sum("point_count").alias("point_count")
     squares = cells.groupBy("x", "y", F.lit(0).alias("z")).agg(total)
     steps = cells.groupBy(F.lit(0).alias("x"), F.lit(0).alias("y"), "z").agg(total)
@@ -57,25 +65,52 @@ def space_time_pairs(
 def _close_pairs(cells: DataFrame, radii: Sequence[int], lags: Sequence[int], name: str) -> DataFrame:
     """One row with the pairs for each radius and lag, in columns ``name_radius_lag``.
 
-    Counts travel in half of the directions only and weigh double there, which gives the ordered pairs, each event
-    with itself among them.
+    A pair is counted at the earlier of its cells by ``x``, ``y`` and ``z``, so no patch needs cells from its west.
     """
-    widest = max(radii)
-    shifts = [shift for shift in product(range(-widest, widest + 1), repeat=2) if shift >= (0, 0)]
-    shifts = [f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in shifts if dx * dx + dy * dy <= widest**2]
-    dx, dy, count = F.col("dx"), F.col("dy"), F.col("point_count")
-    at_home = (dx == 0) & (dy == 0)
-    weight = F.when(at_home, count).otherwise(2 * count)
-    copies = cells.select("*", F.expr(f"inline(array({', '.join(shifts)}))"))
-    met = copies.groupBy((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y"), "z").agg(
-        sum_if(at_home, count).alias("own"),
-        *(sum_if(dx * dx + dy * dy <= radius**2, weight).alias(f"within_{radius}") for radius in radii),
-    )
-    in_time = Window.partitionBy("x", "y").orderBy("z")
-    met = met.withColumns({f"around_{lag}": F.sum("own").over(in_time.rangeBetween(-lag, lag)) for lag in lags})
-
-    def unordered(radius: int, lag: int) -> Column:
-        ordered = F.sum(F.col(f"within_{radius}").cast("decimal(18,0)") * F.col(f"around_{lag}")) - F.sum("own")
-        return F.coalesce(F.call_function("div", ordered, F.lit(2)), F.lit(0)).alias(f"{name}_{radius}_{lag}")
-
-    return met.where(F.col(f"around_{max(lags)}") > 0).agg(*(unordered(*reach) for reach in product(radii, lags)))
+    widest, longest = max(radii), max(lags)
+    side, steps = max(_PATCH_SQUARES, widest), max(_PATCH_STEPS, longest)
+    borders = {"x": (side, widest, 0), "y": (side, widest, widest), "z": (steps, longest, longest)}
+    patches, at_home = [], []
+    for axis, (size, back, ahead) in borders.items():
+        index, patch = F.col(axis), f"patch_{axis}"
+        reached = F.sequence(F.floor((index - back) / size), F.floor((index + ahead) / size))
+        cells = cells.withColumn(patch, F.explode(reached))
+        patches.append(patch)
+        at_home.append(F.col(patch) == F.floor(index / size))
+    columns = [f"{name}_{radius}_{lag}" for radius, lag in product(radii, lags)]
+
+    def count(patch: pa.Table) -> pa.Table:
+        found = _pairs_in(patch, radii, lags).reshape(-1, 1)
+        return pa.table([pa.array(pairs, pa.int64()) for pairs in found], columns)
+
+    cells = cells.repartition(task_count(cells.sparkSession), *patches).withColumn("at_home", all_of(at_home))
+    counted = cells.groupBy(*patches).applyInArrow(count, ", ".join(f"{column} long" for column in columns))
+    return counted.agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns))
+
+
+def _pairs_in(patch: pa.Table, radii: Sequence[int], lags: Sequence[int]) -> np.ndarray:
+    """The pairs whose earlier cell is ``at_home`` in the patch, with a row for each radius and a column for each lag.
+
+    Cells are numbered square by square, with gaps that no shift or lag can cross. The events of some time steps in
+    a square are then the difference of two running totals.
+    """
+    widest, lags = max(radii), np.array(lags)[:, None]
+    x, y, z = (index - index.min() for index in (patch[axis].to_numpy().astype(np.int64) for axis in "xyz"))
+    rows, steps = y.max() + widest + 1, z.max() + lags.max() + 1
+    numbers = (x * rows + y) * steps + z
+    order = np.argsort(numbers)
+    numbers, counts = numbers[order], patch["point_count"].to_numpy().astype(np.uint64)[order]
+    at_home = patch["at_home"].to_numpy()[order]
+    own, own_counts, totals = numbers[at_home], counts[at_home], np.insert(counts.cumsum(), 0, 0)
+
+    def pairs_with(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (totals[numbers.searchsorted(last, "right")] - totals[numbers.searchsorted(first)]) @ own_counts
+
+    in_one_square = (own_counts * (own_counts - 1) // 2).sum() + pairs_with(own + 1, own + lags)
+    pairs = np.tile(in_one_square, (len(radii), 1))
+    for dx, dy in product(range(widest + 1), range(-widest, widest + 1)):
+        within = dx * dx + dy * dy <= np.square(radii)
+        if (dx, dy) > (0, 0) and within.any():
+            beside = own + (dx * rows + dy) * steps
+            pairs[within] += pairs_with(beside - lags, beside + lags)
+    return pairs

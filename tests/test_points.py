@@ -100,3 +100,28 @@ def test_pairs_on_the_edge_of_radius_and_lag_count(spark):
     pairs = space_time_pairs(events, radii=(1, 5), lags=(1, 24))
     counts = [(1, 1, 3, 3, 3), (1, 24, 3, 12, 3), (5, 1, 9, 3, 3), (5, 24, 9, 12, 9)]
     assert_same_rows(pairs, [(*row, 0.3321 * row[2] / 15, row[4] * 15 / (row[2] * row[3])) for row in counts])
+
+
+def events_in(spark, cells: np.ndarray):
+    start = datetime(2012, 1, 1, 0, 30)
+    events = [((x - 73999.5) / 1000, (y + 40700.5) / 1000, start + timedelta(hours=z)) for x, y, z in cells.tolist()]
+    return frame(spark, events, "lon double, lat double, ts timestamp_ntz")
+
+
+@pytest.mark.parametrize(("radii", "lags"), [((1, 2, 5), (1, 6, 24)), ((35, 0), (600, 0))])
+def test_pairs_across_patches_count_once(spark, radii, lags):
+    draw = np.random.default_rng(2)
+    cells = draw.integers(0, (70, 70, 1100), (150, 3)).repeat(16, axis=0) + draw.integers(0, (4, 4, 30), (2400, 3))
+    dx, dy, dz = (cells[:, None] - cells)[np.triu_indices(len(cells), 1)].T
+    near = {radius: dx * dx + dy * dy <= radius**2 for radius in radii}
+    soon = {lag: np.abs(dz) <= lag for lag in lags}
+    counts = [(r, lag, near[r].sum(), soon[lag].sum(), (near[r] & soon[lag]).sum()) for r in radii for lag in lags]
+    pairs = space_time_pairs(events_in(spark, cells), radii=radii, lags=lags)
+    assert_same_rows(pairs.drop("ripley_k", "knox_ratio"), counts)
+
+
+def test_cells_are_not_copied_to_every_square_in_the_radius(spark):
+    cells = np.random.default_rng(3).integers(0, (60, 60, 2000), (5000, 3))
+    with rows_moved(spark) as moved:
+        space_time_pairs(events_in(spark, cells)).collect()
+    assert moved["shuffled"] < 8 * len(cells)
