@@ -32,6 +32,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
 SHARDS = 40
+MIN_SHARED_WORDS = 51
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -74,13 +75,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in a 400-byte string that occurs again, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    """How much of each document lies in a 400-byte string that occurs again, and a digest of the rest.
+
+    ``n_shared_words`` counts the words, removed or not, in passages of over 50 words that another document has too.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, min_shared_words=MIN_SHARED_WORDS).select(
         "doc_id",
         F.coalesce(F.octet_length(text_column()), F.lit(0)).cast("long").alias("n_bytes"),
         covered_length(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered_length(F.col("shared")).alias("n_shared_words"),
     )
 
 

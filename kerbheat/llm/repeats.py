@@ -23,6 +23,7 @@ from kerbheat.llm import collection_bwt
 from kerbheat.llm.batches import LARGE_ROWS, run_starts, scramble, text_bytes, text_slices
 from kerbheat.llm.collection_bwt import FIELD_TYPES, MAX_STRING_BYTES, SYMBOL_BYTES, Transform
 from kerbheat.llm.columns import KEY_BYTES, aside_name, fingerprint, hand_back, let, set_aside, text_column
+from kerbheat.llm.shared_passages import shared_passages
 from kerbheat.llm.spans import SPANS_TYPE, merged_spans, unite_spans
 from kerbheat.plans.joins import lookup_join, possible_matches, salted_join
 from kerbheat.plans.lineage import Workspace, materialise
@@ -52,7 +53,11 @@ _Loader = Callable[[Iterable[pa.RecordBatch]], Iterator[_Collection]]
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, columns_per_pass: int = 32, max_excerpts_per_anchor: int = 512
+    docs: DataFrame,
+    min_length: int = 400,
+    columns_per_pass: int = 32,
+    max_excerpts_per_anchor: int = 512,
+    min_shared_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the maximal runs of repeated bytes in ``text``, and ``kept_bytes``, the rest in a row.
 
@@ -60,6 +65,10 @@ def remove_repeats(
     else in the input, in the same document or another, overlapping or not. No match crosses documents. The kept
     bytes can end inside a character.
 
+    A passage of many words can be shorter than that, or differ from its copy in case or spacing. With
+    ``min_shared_words``, ``shared`` is added too: the maximal runs of words, numbered from 0, that lie in so many
+    consecutive words of another document. They are only reported, and have no effect on what is removed.
+
     The transforms pass through sequential files in the shared folder after every ``columns_per_pass`` columns, so
     a lost executor costs one pass. An anchor with more than ``max_excerpts_per_anchor`` is split into finer ones.
     Neither setting changes the result.
@@ -69,6 +78,8 @@ def remove_repeats(
     """
     if not 2 * SYMBOL_BYTES <= min_length <= MAX_STRING_BYTES // 2:
         raise ValueError(f"min_length must lie between {2 * SYMBOL_BYTES} and {MAX_STRING_BYTES // 2}")
+    if min_shared_words is not None and min_shared_words < 1:
+        raise ValueError("min_shared_words must be positive")
     texts = docs.select(fingerprint(text_column()).alias("text_key"), _bytes(text_column()).alias("content"))
     with Workspace(docs.sparkSession, "repeats") as workspace:
         outlines = workspace.table(texts.mapInArrow(partial(_outline, min_length=min_length), _OUTLINE))
@@ -83,11 +94,14 @@ def remove_repeats(
             *twins,
         ]
         by_text = reduce(DataFrame.union, spans).groupBy("text_key")
-        removed = materialise(by_text.agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("removed")))
-    rows = salted_join(set_aside(docs, text_key=fingerprint(text_column())), removed, ["text_key"], "left", copies)
-    rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS_TYPE)))
+        found = materialise(by_text.agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("removed")))
+    if min_shared_words:
+        found = found.join(shared_passages(texts, min_shared_words, max_excerpts_per_anchor), "text_key", "full")
+    span_columns = found.drop("text_key").columns
+    rows = salted_join(set_aside(docs, text_key=fingerprint(text_column())), found, ["text_key"], "left", copies)
+    rows = rows.withColumns({name: F.coalesce(name, F.array().cast(SPANS_TYPE)) for name in span_columns})
     kept = _without(_bytes(text_column(aside_name(docs, "text"))), F.col("removed"))
-    return hand_back(rows.withColumn("kept_bytes", kept), docs, "removed", "kept_bytes")
+    return hand_back(rows.withColumn("kept_bytes", kept), docs, *span_columns, "kept_bytes")
 
 
 def _bytes(text: Column) -> Column:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbheat.llm import collection_bwt
 from kerbheat.llm.queries import repeated_passages
@@ -15,12 +16,14 @@ from kerbheat.llm.repeats import remove_repeats
 from tests.llm.corpus import (
     assert_columns_passed_through,
     edited,
+    lower_ascii,
     numbered,
     odd_documents,
     prose,
     read_rows,
     table,
     with_clashing_columns,
+    words_of,
     write_corpus,
 )
 from tests.support import assert_same_rows, rows_of
@@ -39,6 +42,18 @@ def by_counting_windows(texts: list[str | None], length: int) -> list[tuple[list
     return results
 
 
+def by_counting_passages(texts: list[str | None], n_words: int) -> list[list[dict]]:
+    split = [words_of(lower_ascii(text)) for text in texts]
+    passages = [[" ".join(words[at : at + n_words]) for at in range(len(words) - n_words + 1)] for words in split]
+    holders, results = Counter(passage for own in passages for passage in set(own)), []
+    for words, own in zip(split, passages):
+        marks = bytearray(len(words))
+        for at in (at for at, passage in enumerate(own) if holders[passage] > 1):
+            marks[at : at + n_words] = b"x" * n_words
+        results.append([{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)])
+    return results
+
+
 SYMBOLS = st.sampled_from([b"aaaaaaaa", b"aaaaaaab", b"aaabaaaa", bytes(8), b"\xff" * 8])
 
 
@@ -65,9 +80,35 @@ def test_the_query_removes_what_counting_all_windows_removes(spark, small_dir, t
         (doc_id, size := len((text or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text, *_), (spans, kept) in zip(docs, by_counting_windows([row[1] for row in docs], 400))
     ]
+    shared = by_counting_passages([row[1] for row in docs], 51)
+    expected = [(*row, sum(span["end"] - span["start"] for span in spans)) for row, spans in zip(expected, shared)]
     assert_same_rows(repeated_passages(spark, write_corpus(tmp_path, documents=docs)), expected)
 
 
+def test_over_fifty_words_in_two_documents_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    def passage(letter: str, n_words: int) -> str:
+        return " ".join(f"{letter}{n}" for n in range(n_words))
+
+    shared, short, own, copied = passage("a", 51), passage("b", 50), passage("c", 60), passage("d", 55)
+    texts = [f"{prose(1, 90)} {shared} one", f"two {shared}", shared.upper().replace(" ", "\t\n"), copied, copied]
+    texts += [f"three {short} four", f"five {short} six", f"{own} seven {own}", short, short, prose(2, 200), None]
+    found = repeated_passages(spark, write_corpus(tmp_path, documents=numbered(texts))).orderBy("doc_id")
+    assert rows_of(found.select("n_removed", "n_shared_words")) == [(0, 51)] * 3 + [(0, 55)] * 2 + [(0, 0)] * 7
+
+
+@pytest.mark.parametrize(("n_words", "crowd"), [(1, 3), (12, 3), (51, 512)])
+def test_shared_passages_are_those_that_counting_all_finds(spark, as_if_huge, n_words, crowd):
+    draw, passage = random.Random(n_words), prose(1, 120)
+    texts = [prose(n, 20) + passage[draw.randrange(300) : -draw.randrange(1, 300)] + prose(-n, 9) for n in range(60)]
+    texts += [edited(passage, n, 2) for n in range(30)] + [passage] * 20 + [None, None, "", "é " * 3000, "é " * 51]
+    texts += [" ".join(draw.choices("ab", weights=(19, 1), k=200)) for _ in range(10)] + ["x y z " * 900]
+    texts += [edited(prose(100 + n // 2, 300), n, 3) for n in range(10)]
+    docs = table(spark, numbered(texts)).withColumn("Shared", F.lit("mine"))
+    found = remove_repeats(with_clashing_columns(docs), max_excerpts_per_anchor=crowd, min_shared_words=n_words)
+    assert found.orderBy("doc_id").toArrow()["shared"].to_pylist() == by_counting_passages(texts, n_words)
+    assert_columns_passed_through(found, "removed")
+
+
 @pytest.mark.parametrize(("length", "columns_per_pass"), [(19, 1), (150, 16)])
 def test_crowded_anchors_are_split_without_losing_a_repeat(spark, as_if_huge, length, columns_per_pass):
     draw, passage = random.Random(length), prose(1, 60)
